@@ -1,0 +1,62 @@
+"""Folders on any file system that Spark can reach, and Parquet output to them."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark's default encoding of timestamps has no statistics, so time filters would skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the user hasn't chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a folder that must not exist yet."""
+    with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.partitionBy(list(partition_by)).parquet(path)
+
+
+class Folder:
+    """A folder, reached through Hadoop's file system client."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._system.mkdirs(self._location)
+
+    def create_for_this_run(self) -> None:
+        """Make a new folder that goes away when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder another name, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")

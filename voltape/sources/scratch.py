@@ -1,0 +1,39 @@
+"""Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from voltape.sources.files import Folder, write_parquet
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+    folder = Folder(spark, f"{_shared_root(spark)}/voltape-{purpose}-{uuid4().hex}")
+    folder.create_for_this_run()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and continue from a written copy.
+
+    This cuts the lineage and pins values that would differ on recomputation. It also gives
+    Spark the true size, by which it decides whether the table is small enough to broadcast.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltape-"))
+    return spark.sparkContext.getCheckpointDir()
