@@ -41,6 +41,11 @@ def shift(time: Column | str, duration: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))
 
 
+def elapsed(microseconds: Column) -> Column:
+    """An interval without calendar days, which is equally long in every time zone."""
+    return F.make_interval(secs=microseconds.cast("decimal(19,0)") / micros(SECOND))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The elapsed microseconds from one instant to the other."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -54,6 +54,10 @@ class Folder:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern below the folder."""
+        return len(self._system.globStatus(self._location.suffix(f"/{pattern}")) or ())
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder another name, which must be free."""
         if target.exists():

@@ -32,22 +32,31 @@ class Load:
     n_rows: int
 
 
+@dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows. With ``period``, it is partitioned by that column's UTC date."""
+    """A table that only grows.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, period: str | None = None
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.period = period
-        Folder(spark, self.path).create()
+    With ``period``, it is partitioned by that column's UTC date. Each load is marked with the
+    name of its ``writer``, so jobs that take turns on a table can each tell how far they got.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    period: str | None = None
+    writer: str = "loader"
+
+    def __post_init__(self):
+        Folder(self.spark, self.path).create()
 
     @property
     def name(self) -> str:
         """The last part of the table's path."""
-        return self.path.rpartition("/")[2]
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def own_loads(self) -> int:
+        """How many loads this writer has stored."""
+        return Folder(self.spark, self.path).count(f"{LOAD}=*/_by-{self.writer}")
 
     def last_load(self) -> int:
         """The number of the newest load; 0 for an empty table."""
@@ -86,6 +95,7 @@ class AppendTable:
         n_rows = self._read_folder(staged).count()
         if not n_rows:
             return Load(rows.limit(0), 0)
+        Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
         staged.rename_to(target)
         return Load(self._read_folder(target), n_rows)
 
@@ -115,9 +125,9 @@ class KeyedTable:
         entry = StructType([*schema, StructField(DELETED, BooleanType())])
         self._entries = AppendTable(spark, path, entry, period)
 
-    def last_load(self) -> int:
-        """The number of merges that have changed the table."""
-        return self._entries.last_load()
+    def own_loads(self) -> int:
+        """How many merges have changed the table."""
+        return self._entries.own_loads()
 
     def read(self, within: TimeSpan | None = None) -> DataFrame:
         """The current rows, optionally only those of some periods."""
