@@ -27,6 +27,12 @@ def with_group_starts(
         yield batch, starts
 
 
+def stretches(starts: np.ndarray) -> np.ndarray:
+    """The (first, end) row numbers of each group's stretch in a batch."""
+    bounds = np.concatenate([[0], np.flatnonzero(starts[1:]) + 1, [len(starts)]])
+    return np.column_stack([bounds[:-1], bounds[1:]])
+
+
 def float_columns(rows: pa.RecordBatch | pa.Table, names: Iterable[str]) -> dict[str, np.ndarray]:
     """The named numeric columns as float arrays, with NaN for null."""
     return {name: np.asarray(rows[name].cast(pa.float64(), safe=False)) for name in names}

@@ -5,11 +5,14 @@ ones are cut into consecutive pieces, which run in parallel and pass on only a s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from voltape.functions.columns import all_of
 from voltape.sources.scratch import materialize
@@ -71,6 +74,19 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def apply_to_groups(
+    groups: GroupedData | PandasCogroupedOps, function: Callable[..., pa.Table], schema: StructType
+) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size, with the result cast to the schema.
+
+    Spark labels incoming timestamps with the session's time zone, yet accepts only UTC back.
+    """
+    expected = to_arrow_schema(schema)
+    if isinstance(groups, GroupedData):
+        return groups.applyInArrow(lambda rows: function(rows).cast(expected), schema)
+    return groups.applyInArrow(lambda left, right: function(left, right).cast(expected), schema)
+
+
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
     """Count the groups now, and name those above the limit; None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))

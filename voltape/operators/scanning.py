@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from voltape.functions.columns import require_columns
-from voltape.kernels.batches import float_columns, with_group_starts
+from voltape.kernels.batches import float_columns, stretches, with_group_starts
 from voltape.kernels.scans import Scan, ScanSet
-from voltape.operators.groups import PIECE, Ordering, split_groups
+from voltape.operators.groups import PIECE, Ordering, apply_to_groups, split_groups
 
 SUMMARY = "_summary"
 
@@ -69,7 +69,7 @@ def summaries_before(
         before = [pickle.dumps(summary) for summary in accumulate(own, combine, initial=empty)]
         return group.drop_columns(SUMMARY).append_column(SUMMARY, pa.array(before))
 
-    return summaries.groupBy(*keys).applyInArrow(fold, summaries.schema)
+    return apply_to_groups(summaries.groupBy(*keys), fold, summaries.schema)
 
 
 def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet) -> DataFrame:
@@ -81,7 +81,7 @@ def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet) -> DataFra
     def summarize(batches: Batches) -> Batches:
         key, summary = None, scans.empty
         for batch, starts in with_group_starts(batches, keys):
-            for first, end in _stretches(starts):
+            for first, end in stretches(starts):
                 if starts[first]:
                     if key is not None:
                         yield as_row(key, summary)
@@ -101,13 +101,13 @@ def _scan(in_order: DataFrame, keys: Sequence[str], scans: ScanSet) -> DataFrame
         before = scans.empty
         for batch, starts in with_group_starts(batches, keys):
             yield _evaluate(scans, batch, starts, before)
-            last_start, _ = _stretches(starts)[-1]
+            last_start, _ = stretches(starts)[-1]
             before = _extend(scans, scans.empty if starts.any() else before, batch[last_start:])
 
     def scan_pieces(batches: Batches) -> Batches:
         before = scans.empty
         for batch, starts in with_group_starts(batches, keys):
-            for first, end in _stretches(starts):
+            for first, end in stretches(starts):
                 rows = batch[first:end]
                 if starts[first]:
                     before, rows = pickle.loads(rows[SUMMARY][0].as_py()), rows[1:]
@@ -129,9 +129,3 @@ def _evaluate(
 
 def _extend(scans: ScanSet, summary: dict, rows: pa.RecordBatch) -> dict:
     return scans.combine(summary, scans.summarize(float_columns(rows, scans.inputs), rows.num_rows))
-
-
-def _stretches(starts: np.ndarray) -> np.ndarray:
-    """The (first, end) row numbers of each group's stretch in a batch."""
-    bounds = np.concatenate([[0], np.flatnonzero(starts[1:]) + 1, [len(starts)]])
-    return np.column_stack([bounds[:-1], bounds[1:]])

@@ -14,6 +14,7 @@ from voltape.catalog import job
 from voltape.functions.columns import all_present
 from voltape.kernels.networks import imports_by_origin, least_connected
 from voltape.names import AREA, DELIVERY, PERIOD
+from voltape.operators.groups import apply_to_groups
 from voltape.plans.flows.current import (
     current_flows,
     from_both_ends,
@@ -49,7 +50,7 @@ def coupling_zones(spot: DataFrame, borders: DataFrame, max_gap: float = 1e-4) -
     )
     by_itself = priced.select(*DELIVERY, F.col(AREA).alias("neighbour_area"))
     links = coupled.select(*by_itself.columns).unionByName(by_itself)
-    return links.groupBy(PERIOD).applyInArrow(label_zones, ZONES)
+    return apply_to_groups(links.groupBy(PERIOD), label_zones, ZONES)
 
 
 def import_origins(flows: DataFrame, min_megawatts: float = 0.05) -> DataFrame:
@@ -69,7 +70,7 @@ def import_origins(flows: DataFrame, min_megawatts: float = 0.05) -> DataFrame:
         .agg(F.sum("outflow").alias("outflow"))
         .where(F.col("outflow") > 0)
     )
-    return netted.groupBy(PERIOD).applyInArrow(trace, ORIGINS)
+    return apply_to_groups(netted.groupBy(PERIOD), trace, ORIGINS)
 
 
 @job

@@ -24,10 +24,10 @@ from voltape.plans.signal.momentum import (
     first_signals,
 )
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
-from voltape.plans.signal.tape import TAPE_ORDER, flagged_tape, product_contracts
+from voltape.plans.signal.tape import TAPE_ORDER, flagged_tape, product_contracts, read_tape_inputs
 from voltape.plans.spot.hourly import hourly_spot
 from voltape.sources.scratch import materialize
-from voltape.sources.tables import Market, read_tables
+from voltape.sources.tables import Market
 
 
 def funnel(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
@@ -173,14 +173,14 @@ def signal_lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def momentum_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moved 5, 15 and 60 minutes after every flagged trade."""
-    trades, contracts, day_ahead = read_tables(spark, data_dir, "trades", "contract_info", "day_ahead")
+    trades, contracts, day_ahead = read_tape_inputs(spark, data_dir)
     return markouts(flagged_tape(trades, contracts, day_ahead), hourly_prints(trades, contracts))
 
 
 @job
 def momentum_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of flagged trades: how long momentum lasts once it starts."""
-    return episodes(flagged_tape(*read_tables(spark, data_dir, "trades", "contract_info", "day_ahead")))
+    return episodes(flagged_tape(*read_tape_inputs(spark, data_dir)))
 
 
 @job

@@ -5,40 +5,51 @@ from pyspark.sql import functions as F
 
 from voltape.catalog import job
 from voltape.names import DELIVERY
-from voltape.operators.groups import Ordering
-from voltape.operators.picking import last_row
 from voltape.plans.research.diagnostics import known_errors
 from voltape.plans.research.outcomes import closing_prices
-from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
+from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import flagged_tape, product_contracts
 from voltape.sources.tables import Market
 
+FEATURES = ["n_trades", "vwap_short", "vwap_gap", "ema_gap", "spot_gap", "known_delta"]
 
-def deadline_features(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
-    """The last tape row's indicators, the load error known then, and the later price move."""
-    tape = flagged_tape(market.trades, market.contract_info, market.day_ahead, strategy)
-    last = last_row(tape.select(*DELIVERY, "seq", *INDICATORS, "spot"), Ordering(DELIVERY, ["seq"]))
+
+def deadline_states(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """Each traded delivery at its deadline, and the prices that came after.
+
+    The ``FEATURES`` come from the last tape row and the load error known then. ``choppiness`` is
+    the mean distance of trades from their short average, and ``flagged_price`` the short average
+    price at the first flag. Only ``closing_price`` and ``price_move`` look past the deadline.
+    """
+    price = F.col("vwap_short")
+    at_deadline = {
+        "vwap_short": price,
+        "vwap_gap": price - F.col("vwap_long"),
+        "ema_gap": F.col("ema_short") - F.col("ema_long"),
+        "spot_gap": price - F.col("spot"),
+    }
+    states = (
+        flagged_tape(market.trades, market.contract_info, market.day_ahead, strategy)
+        .groupBy(*DELIVERY)
+        .agg(
+            F.count("*").alias("n_trades"),
+            *(F.max_by(value, "seq").alias(name) for name, value in at_deadline.items()),
+            F.avg(F.abs(F.col("price") - F.col("ema_short"))).alias("choppiness"),
+            F.min_by(price, F.when(F.col("signal"), F.col("seq"))).alias("flagged_price"),
+        )
+    )
+    errors = known_errors(market, strategy).withColumnRenamed("forecasted_delta", "known_delta")
     watched = product_contracts(market.contract_info, strategy.product)
     closing = closing_prices(market.trades, watched, strategy.closes, "closing_price")
-    price = F.col("vwap_short")
     return (
-        last.join(known_errors(market, strategy), DELIVERY, "left")
+        states.join(errors, DELIVERY, "left")
         .join(closing, DELIVERY, "left")
-        .select(
-            *DELIVERY,
-            F.col("seq").alias("n_trades"),
-            "vwap_short",
-            (price - F.col("vwap_long")).alias("vwap_gap"),
-            (F.col("ema_short") - F.col("ema_long")).alias("ema_gap"),
-            (price - F.col("spot")).alias("spot_gap"),
-            F.col("forecasted_delta").alias("known_delta"),
-            "closing_price",
-            (F.col("closing_price") - price).alias("price_move"),
-        )
+        .withColumn("price_move", F.col("closing_price") - price)
     )
 
 
 @job
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: indicators and load error at the deadline, and the price move after it."""
-    return deadline_features(Market.read(spark, data_dir))
+    states = deadline_states(Market.read(spark, data_dir))
+    return states.select(*DELIVERY, *FEATURES, "closing_price", "price_move")

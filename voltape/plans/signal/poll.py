@@ -19,6 +19,7 @@ from voltape.sources.tables import Market
 # Unless told otherwise, the job looks at the scarcity hour of 26 October near its deadline.
 DEFAULT_START = datetime(2025, 10, 26, 13, 10, tzinfo=UTC)
 DEFAULT_POLL = datetime(2025, 10, 26, 14, 50, tzinfo=UTC)
+DEFAULT_LOOKBACK = timedelta(hours=24)
 
 
 def seen_at(market: Market, now: datetime, lookback: timedelta) -> Market:
@@ -72,7 +73,7 @@ def poll_target_delivery(
     data_dir: str,
     started_at: datetime = DEFAULT_START,
     polled_at: datetime = DEFAULT_POLL,
-    lookback: timedelta = timedelta(hours=24),
+    lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> DataFrame:
     """One live evaluation: every area's trades, spot, load error and signal for the target hour."""
     return poll_once(Market.read(spark, data_dir), started_at, polled_at, lookback)

@@ -15,7 +15,7 @@ from voltape.functions.columns import all_present
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, PollRule, records
 from voltape.kernels.scans import ScanSet
 from voltape.names import DELIVERY, EXECUTED, PERIOD, RECEIVED
-from voltape.operators.groups import PIECE, Ordering, cut_into_pieces, join_groups
+from voltape.operators.groups import PIECE, Ordering, apply_to_groups, cut_into_pieces, join_groups
 from voltape.operators.picking import first_row
 from voltape.operators.scanning import SUMMARY, summaries_before, summary_schema
 from voltape.plans.signal.strategy import INDICATORS, Strategy
@@ -83,21 +83,17 @@ def replay_polls(tape: DataFrame, conditions: DataFrame, strategy: Strategy) ->
 
     tape = tape.select(*DELIVERY, *TRADE_RECORD.names)
     pieces = cut_into_pieces(tape, Ordering(DELIVERY, ["executed", "trade_id"]), tape.count())
-    summaries = pieces.groupBy(*piece_key).applyInArrow(summarize, summary_schema(pieces, piece_key))
+    by_piece = pieces.groupBy(*piece_key)
+    summaries = apply_to_groups(by_piece, summarize, summary_schema(pieces, piece_key))
     # A delivery's conditions change at most once per poll, which bounds the list.
     changes = conditions.groupBy(*DELIVERY).agg(
         F.collect_set(F.struct(*CONDITION_RECORD.names)).alias("changes")
     )
-    contexts = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades).join(
-        changes, DELIVERY, "left"
-    )
-    reports = (
-        pieces.groupBy(*piece_key)
-        .cogroup(contexts.groupBy(*piece_key))
-        .applyInArrow(search, pieces.select(*piece_key).schema.add("found", FINDING))
-        .select(*piece_key, "found.*")
-    )
-    findings = first_row(reports, Ordering(DELIVERY, ["poll", PIECE]))
+    earlier = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades)
+    contexts = earlier.join(changes, DELIVERY, "left").groupBy(*piece_key)
+    report = pieces.select(*piece_key).schema.add("found", FINDING)
+    reports = apply_to_groups(by_piece.cogroup(contexts), search, report)
+    findings = first_row(reports.select(*piece_key, "found.*"), Ordering(DELIVERY, ["poll", PIECE]))
 
     arrivals = pieces.groupBy(*DELIVERY, F.col("poll").alias("arrival")).count()
     seen = F.isnull("poll") | (F.col("arrival") <= F.col("poll"))

@@ -19,6 +19,11 @@ TAPE_ORDER = Ordering(DELIVERY, EXECUTION_ORDER)
 TRADE = ["trade_id", EXECUTED, "price", "qt"]
 
 
+def read_tape_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The trade feed, the contract listing and the auction results."""
+    return read_tables(spark, data_dir, "trades", "contract_info", "day_ahead")
+
+
 def product_contracts(contracts: DataFrame, product: str = HOURLY_PRODUCT) -> DataFrame:
     """The delivery of each ``contract_id`` of one product."""
     require_columns(contracts, ["contract_id", AREA, "prod", "dlvrystart"], "contract_info")
@@ -48,6 +53,18 @@ def numbered_tape(
     return numbered.select(*DELIVERY, "seq", "trade_id", EXECUTED, product, "price", "qt")
 
 
+def tape_with_spot(
+    trades: DataFrame,
+    contracts: DataFrame,
+    day_ahead: DataFrame,
+    strategy: Strategy = DEFAULT_STRATEGY,
+) -> DataFrame:
+    """The whole tape with each delivery's ``spot``, or null."""
+    spot = hourly_spot(day_ahead, strategy.spot_series)
+    watched = product_contracts(contracts, strategy.product).join(spot, DELIVERY, "left")
+    return select_tape(trades, materialize(watched), strategy).select(*DELIVERY, *TRADE, "spot")
+
+
 def with_momentum(tape: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Add ``seq``, the four indicators and the flag ``signal`` to a tape that carries ``spot``."""
     indicated = with_indicators(tape, TAPE_ORDER, strategy.indicators())
@@ -61,10 +78,7 @@ def flagged_tape(
     strategy: Strategy = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """The whole tape with indicators, spot price and momentum flag."""
-    spot = hourly_spot(day_ahead, strategy.spot_series)
-    watched = product_contracts(contracts, strategy.product).join(spot, DELIVERY, "left")
-    tape = select_tape(trades, materialize(watched), strategy).select(*DELIVERY, *TRADE, "spot")
-    flagged = with_momentum(tape, strategy)
+    flagged = with_momentum(tape_with_spot(trades, contracts, day_ahead, strategy), strategy)
     return flagged.select(*DELIVERY, "seq", *TRADE, *INDICATORS, "spot", "signal")
 
 
@@ -77,4 +91,4 @@ def trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tape_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tape trade with its average prices, moving averages, spot price and momentum flag."""
-    return flagged_tape(*read_tables(spark, data_dir, "trades", "contract_info", "day_ahead"))
+    return flagged_tape(*read_tape_inputs(spark, data_dir))

@@ -24,8 +24,8 @@ from voltape.sources.schemas import (
     TIME,
     schema_of,
 )
-from voltape.sources.scratch import materialize, scratch_folder
-from voltape.sources.store import AppendTable
+from voltape.sources.scratch import materialize
+from voltape.sources.store import AppendTable, scratch_table
 from voltape.sources.tables import read_table
 from voltape.warehouse.changes import changed_in_turn, identity_of
 from voltape.warehouse.conform import conform_batch
@@ -107,7 +107,7 @@ def load_flow_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def load_forecast_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a forecast fact table in which unchanged reissues store nothing."""
-    table = _new_table(spark, "fact_consumption_forecast", FORECAST_FACTS, PERIOD)
+    table = scratch_table(spark, "fact_consumption_forecast", FORECAST_FACTS, PERIOD)
     issues = read_table(spark, data_dir, "load_forecast")
     return backfill_forecasts(issues, table, Dimensions.read(spark, data_dir)).rows
 
@@ -116,7 +116,7 @@ def load_forecast_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_day_ahead_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the auction results in two overlapping runs; the second stores only what changed."""
     day_ahead, dimensions = read_table(spark, data_dir, "day_ahead"), Dimensions.read(spark, data_dir)
-    table = _new_table(spark, "fact_day_ahead", DAY_AHEAD_FACTS, PERIOD)
+    table = scratch_table(spark, "fact_day_ahead", DAY_AHEAD_FACTS, PERIOD)
     known_early = day_ahead.where(F.col(INSERTED) <= shift(PERIOD, -FIRST_RUN_LEAD))
     for run, seen in enumerate([known_early, day_ahead], start=1):
         load_auction_results(seen, table, dimensions, run)
@@ -132,7 +132,7 @@ def insert_contracts_if_absent(
 ) -> DataFrame:
     """Build a contract listing load by load, in which the first contract of a delivery wins."""
     contracts = read_table(spark, data_dir, "contract_info")
-    table = _new_table(spark, "contract_listing", contracts.schema)
+    table = scratch_table(spark, "contract_listing", contracts.schema)
     for load in instalments(contracts, F.col("contract_id"), n_loads):
         insert_absent(load, table, conflict_key, offered_by=["contract_id"])
     return table.read()
@@ -141,11 +141,5 @@ def insert_contracts_if_absent(
 @job
 def bulk_append_load_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all meter readings to a new table, typed like it and stamped by the load."""
-    table = _new_table(spark, "meter_readings", METER_READINGS, PERIOD)
+    table = scratch_table(spark, "meter_readings", METER_READINGS, PERIOD)
     return append_all(read_table(spark, data_dir, "load_actual").drop(INSERTED), table).rows
-
-
-def _new_table(
-    spark: SparkSession, name: str, schema: StructType, period: str | None = None
-) -> AppendTable:
-    return AppendTable(spark, f"{scratch_folder(spark, 'warehouse')}/{name}", schema, period)

@@ -18,8 +18,8 @@ from voltape.operators.running import previous, with_running
 from voltape.operators.spans import count_in_ranges, time_span
 from voltape.plans.spot.reports import DAY_AHEAD_LABELS
 from voltape.plans.warehouse.loads import keyed_flows
-from voltape.sources.scratch import materialize, scratch_folder
-from voltape.sources.store import LOAD, AppendTable
+from voltape.sources.scratch import materialize
+from voltape.sources.store import LOAD, AppendTable, scratch_table
 from voltape.sources.tables import read_table, read_tables
 from voltape.warehouse.changes import identity_of, new_or_changed
 from voltape.warehouse.dimensions import Dimensions, dimension_columns
@@ -152,5 +152,5 @@ def register_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_flow_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flow facts anew without the revisions that changed nothing."""
     facts = read_table(spark, data_dir, "fact_power_flow")
-    path = f"{scratch_folder(spark, 'compaction')}/fact_power_flow"
-    return AppendTable(spark, path, facts.schema, PERIOD).append(without_idle_revisions(facts)).rows
+    table = scratch_table(spark, "fact_power_flow", facts.schema, PERIOD)
+    return table.append(without_idle_revisions(facts)).rows

@@ -6,8 +6,8 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from voltape.functions.columns import require_columns
 from voltape.functions.numbers import finite
-from voltape.functions.parsing import convert
-from voltape.sources.schemas import TEXT
+from voltape.functions.parsing import with_types
+from voltape.sources.schemas import types_of
 
 NULL_TEXT = "None"
 
@@ -63,8 +63,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> tuple[DataFr
     texts = split.withColumns(
         {name: _unquote(F.get("_fields", nth)) for nth, name in enumerate(schema.names)}
     )
-    typed = {field.name: convert(F.col(field.name), TEXT, field.dataType) for field in schema}
-    return texts.withColumns(typed).drop("_fields", text), rejected
+    return with_types(texts, types_of(schema)).drop("_fields", text), rejected
 
 
 def _unquote(field: Column) -> Column:

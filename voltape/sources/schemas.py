@@ -27,6 +27,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def types_of(schema: StructType) -> dict[str, DataType]:
+    """A schema's types by column name."""
+    return {field.name: field.dataType for field in schema}
+
+
 _REVISION = dict(
     revision_id=BIGINT, datetime_begin=TIME, fact_value=DOUBLE, row_insert_datetime=TIME
 )

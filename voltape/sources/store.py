@@ -18,6 +18,7 @@ from voltape.operators.groups import Ordering, join_groups
 from voltape.operators.picking import last_row
 from voltape.operators.spans import TimeSpan
 from voltape.sources.files import Folder, write_parquet
+from voltape.sources.scratch import scratch_folder
 
 LOAD = "load"
 DATE = "period_date"
@@ -103,6 +104,13 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 
 
+def scratch_table(
+    spark: SparkSession, name: str, schema: StructType, period: str | None = None
+) -> AppendTable:
+    """A new, empty table in the shared working folder, which lasts as long as the application."""
+    return AppendTable(spark, f"{scratch_folder(spark, 'table')}/{name}", schema, period)
+
+
 class KeyedTable:
     """A table with one row per key, changed by merges.
 

@@ -28,6 +28,8 @@ from voltape.streaming.watch import CONDITION_CHANGES, Watch
 from voltape.warehouse.dimensions import Dimensions
 from voltape.warehouse.loader import GENERATED, LoadReport, working_copy
 
+SIGNAL_FEEDS = ["trades", "day_ahead", "load_forecast", "load_actual"]
+
 
 def with_fixed_conditions(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """All the product's contracts, with their current conditions where those allow a signal."""
@@ -51,26 +53,37 @@ def emitted_signals(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == "signal").withColumnRenamed("closed_at", "emitted_at")
 
 
-def watch_and_publish(
-    trades: Feed,
+def publish_outcomes(
+    outcomes: AppendTable,
     folder: str,
-    watched: DataFrame,
     facts: AppendTable,
     dimensions: Dimensions,
     strategy: Strategy = DEFAULT_STRATEGY,
     writer: str = "live-signals",
 ) -> LoadReport:
-    """Poll, and offer each emitted signal to the fact table exactly once.
+    """Offer each signal among a watch's outcomes to the fact table, exactly once.
 
     Jobs that publish to the same table in turn each need a ``writer`` name of their own.
     """
-    outcomes = watch_trades(trades, folder, watched, strategy)
     closings = Feed(outcomes.spark, outcomes.path, outcomes.schema, clock=None)
     facts = replace(facts, writer=writer)
     signals = stage(emitted_signals(closings.stream()), f"{folder}/signals", facts).new
     return publish_signals(signals, facts, dimensions, strategy)
 
 
+def watch_and_publish(
+    trades: Feed,
+    folder: str,
+    watched: DataFrame,
+    facts: AppendTable,
+    dimensions: Dimensions,
+    strategy: Strategy = DEFAULT_STRATEGY,
+) -> LoadReport:
+    """One step from the arriving trades to stored signal facts, under fixed conditions."""
+    outcomes = watch_trades(trades, folder, watched, strategy)
+    return publish_outcomes(outcomes, folder, facts, dimensions, strategy)
+
+
 def condition_changes(
     prices: DataFrame, load: DataFrame, areas: DataFrame, strategy: Strategy
 ) -> DataFrame:
@@ -172,9 +185,8 @@ def stream_publish_signals(spark: SparkSession, data_dir: str, n_loads: int = 2)
 def stream_signal_live_revisions(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """Replay all four feeds, so that a revised price or load can release an earlier trade."""
     contracts, areas = read_tables(spark, data_dir, "contract_info", "dim_power_price_area")
-    feeds = ["trades", "day_ahead", "load_forecast", "load_actual"]
     advance = partial(watch_all_feeds, contracts=contracts, areas=areas)
-    signals = emitted_signals(replay(spark, data_dir, feeds, advance, n_loads).read())
+    signals = emitted_signals(replay(spark, data_dir, SIGNAL_FEEDS, advance, n_loads).read())
     return signals.select(*DELIVERY, "emitted_at", "trade_id", "vwap_short", *CONDITIONS)
 
 

@@ -4,6 +4,7 @@ No watermark could ever release the state of these jobs, so they keep it in tabl
 date, and each step reads and recomputes only what the new rows touch.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from voltape.plans.signal.tape import TAPE_ORDER, TRADE, product_contracts, sele
 from voltape.plans.spot.hourly import current_hourly_means, spot_revisions
 from voltape.plans.warehouse.loads import keyed_flows
 from voltape.sources.schemas import BIGINT, DOUBLE, SCHEMAS, TEXT, TIME, schema_of
-from voltape.sources.scratch import materialize, scratch_folder
-from voltape.sources.store import AppendTable, KeyedTable
+from voltape.sources.scratch import materialize
+from voltape.sources.store import AppendTable, KeyedTable, scratch_table
 from voltape.sources.tables import read_table
 from voltape.streaming.feeds import Feed, replay
 from voltape.streaming.sinks import stage
@@ -115,7 +116,9 @@ def load_arriving_flows(
     batches: Feed, folder: str, table: AppendTable, dimensions: Dimensions
 ) -> LoadReport:
     """Apply the arriving flow batches to a table of ``FLOWS_BY_BATCH``, as if one at a time."""
-    keyed = materialize(keyed_flows(stage(batches.stream(), f"{folder}/batches", table).new, dimensions))
+    table = replace(table, writer="flow-feed")
+    arrived = stage(batches.stream(), f"{folder}/batches", table).new
+    keyed = materialize(keyed_flows(arrived, dimensions))
     span = time_span(keyed, PERIOD)
     identity = identity_of(keyed, ["batch_id"])
     changed = materialize(changed_in_turn(keyed, identity, "batch_id", table.read(span)))
@@ -158,8 +161,7 @@ def stream_load_forecast_error(spark: SparkSession, data_dir: str, n_loads: int
 @job
 def stream_load_flow_facts(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """Replay the flow batches into a copy of the flow facts; return the appended rows."""
-    path = f"{scratch_folder(spark, 'warehouse')}/fact_power_flow"
-    table = AppendTable(spark, path, FLOWS_BY_BATCH, PERIOD, writer="flow-feed")
+    table = scratch_table(spark, "fact_power_flow", FLOWS_BY_BATCH, PERIOD)
     table.append(read_table(spark, data_dir, "fact_power_flow").withColumn("batch_id", F.lit(None)))
     copied = table.last_load()
     advance = partial(load_arriving_flows, table=table, dimensions=Dimensions.read(spark, data_dir))

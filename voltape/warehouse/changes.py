@@ -14,8 +14,8 @@ from voltape.functions.columns import all_present
 from voltape.kernels.batches import with_group_starts
 from voltape.names import INSERTED, UPDATED, VALUE
 from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups
-from voltape.operators.picking import last_row
 from voltape.operators.revisions import latest_revisions_with_ties
+from voltape.operators.running import last_known
 from voltape.operators.scanning import sort_groups
 from voltape.sources.scratch import materialize
 
@@ -24,6 +24,8 @@ UNCOMPARED = (INSERTED, UPDATED, "datetime_forecast", "forecast_datetime")
 
 # Stands for null among values written as text. Like null, it equals nothing.
 _MISSING = ""
+# Where a set of values comes from, in the order in which they take effect.
+_CARRIED, _STORED, _OFFERED = range(3)
 
 
 def identity_of(batch: DataFrame, uncompared: Sequence[str] = ()) -> list[str]:
@@ -64,12 +66,12 @@ def changed_in_turn(
     token = F.coalesce(text, F.lit(_MISSING))
     attributable = batches.where(all_present(*identity))
     offers = attributable.groupBy(*identity, turn).agg(
-        F.collect_set(token).alias("_values"), F.lit(2).alias("_stage")
+        F.collect_set(token).alias("_values"), F.lit(_OFFERED).alias("_stage")
     )
     if stored is not None:
         current = current_values(stored.where(all_present(*identity)), identity)
         history = current.groupBy(*identity).agg(
-            F.collect_set(token).alias("_values"), F.lit(1).alias("_stage")
+            F.collect_set(token).alias("_values"), F.lit(_STORED).alias("_stage")
         )
         offers = offers.unionByName(history, allowMissingColumns=True)
 
@@ -93,8 +95,9 @@ def _accept_changes(offers: DataFrame, ordering: Ordering) -> DataFrame:
         for batch, starts in with_group_starts(batches, keys):
             accepted = []
             for is_first, values in zip(starts, batch["_values"].to_pylist(), strict=True):
-                fresh = set(values) if is_first else set(values) - current
-                if fresh:
+                if is_first:
+                    current = set()
+                if fresh := set(values or ()) - current:
                     current = fresh - {_MISSING}
                 accepted.append(sorted(fresh))
             position = batch.schema.get_field_index("_values")
@@ -111,13 +114,16 @@ def _accept_in_pieces(pieces: DataFrame, ordering: Ordering) -> DataFrame:
     settles at least one more piece.
     """
     by_piece = Ordering([*ordering.keys, PIECE], ordering.by)
-    next_piece = F.lead(PIECE).over(Window.partitionBy(*ordering.keys).orderBy(PIECE))
-    starts = pieces.limit(0)
+    last_stored = last_known(F.when(F.size("_values") > 0, F.col("_values")))
+    across = Window.partitionBy(*ordering.keys).orderBy(PIECE)
+    starts = pieces.select(*by_piece.keys, "_values").limit(0)
     while True:
-        accepted = _accept_changes(pieces.unionByName(starts), by_piece)
-        ends = last_row(accepted.where(F.size("_values") > 0), by_piece)
-        handed_on = ends.withColumns({PIECE: next_piece, "_stage": F.lit(0)})
-        next_starts = materialize(handed_on.where(all_present(PIECE)))
-        if next_starts.subtract(starts).isEmpty():
-            return accepted.where(F.col("_stage") > 0).drop(PIECE)
-        starts = next_starts
+        seeded = pieces.unionByName(starts.withColumn("_stage", F.lit(_CARRIED)), True)
+        accepted = _accept_changes(seeded, by_piece).where(F.col("_stage") != _CARRIED)
+        ends = accepted.groupBy(*by_piece.keys).agg(
+            last_stored.summary(ordering.position()).alias("_values")
+        )
+        handed_on = materialize(ends.withColumn("_values", last_stored.carry(ends["_values"], across)))
+        if handed_on.subtract(starts).isEmpty():
+            return accepted.drop(PIECE)
+        starts = handed_on

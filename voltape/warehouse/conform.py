@@ -6,10 +6,9 @@ This comes before any comparison: a 64-bit 0.1 never equals a stored 32-bit 0.1.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from voltape.functions.parsing import convert
+from voltape.functions.parsing import with_types
 from voltape.names import VALUE
 from voltape.sources.schemas import DECIMAL, FLOAT, TEXT, TIME
 
@@ -24,17 +23,6 @@ SINGLE_PRECISION_FACTS = {
 }
 
 
-def with_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Convert those of the named columns that are present. Unfit values become null."""
-    return rows.withColumns(
-        {
-            field.name: convert(F.col(field.name), field.dataType, types[field.name])
-            for field in rows.schema
-            if field.name in types
-        }
-    )
-
-
 def conform_batch(
     batch: DataFrame, table_name: str, overrides: Mapping[str, DataType] | None = None
 ) -> DataFrame:

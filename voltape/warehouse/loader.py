@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from voltape.functions.columns import all_present, require_columns
+from voltape.functions.parsing import with_types
 from voltape.functions.times import EPOCH, micros
 from voltape.names import INSERTED, PERIOD, UPDATED, VALUE
 from voltape.operators.groups import Ordering
 from voltape.operators.picking import first_row
 from voltape.operators.spans import time_span
 from voltape.sources.csv import NULL_TEXT
-from voltape.sources.schemas import SCHEMAS, TEXT
-from voltape.sources.scratch import scratch_folder
-from voltape.sources.store import AppendTable
+from voltape.sources.schemas import SCHEMAS, TEXT, types_of
+from voltape.sources.store import AppendTable, scratch_table
 from voltape.sources.tables import read_table
 from voltape.warehouse.changes import identity_of, new_or_changed
-from voltape.warehouse.conform import conform_batch, with_types
+from voltape.warehouse.conform import conform_batch
 from voltape.warehouse.dimensions import Dimensions
 
 FACT_ID = "fact_id"
@@ -51,7 +51,7 @@ def working_copy(spark: SparkSession, data_dir: str, name: str) -> AppendTable:
     """A stored copy of an input table, for loading into without touching the original."""
     schema = SCHEMAS[name]
     period = PERIOD if PERIOD in schema.names else None
-    table = AppendTable(spark, f"{scratch_folder(spark, 'warehouse')}/{name}", schema, period)
+    table = scratch_table(spark, name, schema, period)
     table.append(read_table(spark, data_dir, name))
     return table
 
@@ -142,7 +142,7 @@ def append_all(batch: DataFrame, table: AppendTable) -> LoadReport:
     absent = set(table.schema.names) - {*batch.columns, *GENERATED}
     cleaned = batch.withColumns({name: F.nullif(name, F.lit(NULL_TEXT)) for name in texts})
     whole = cleaned.withColumns({name: F.lit(None) for name in absent})
-    typed = with_types(whole, {field.name: field.dataType for field in table.schema})
+    typed = with_types(whole, types_of(table.schema))
     return store(typed, table, batch.count())
 
 
