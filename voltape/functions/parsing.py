@@ -18,13 +18,19 @@ from pyspark.sql.types import (
 )
 
 from voltape.functions.numbers import finite
-from voltape.functions.times import MINUTE, from_utc_clock, micros
+from voltape.functions.times import from_utc_clock
 
 _NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _DATE = r"(?!0000)\d{4}(?:-\d\d-\d\d|/\d\d/\d\d)"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
-_OFFSET = r"Z|[+-](?:[01]\d|2[0-3])(?::[0-5]\d)?"
-_TIME = rf"\A{_DATE}(?:[ T]{_CLOCK}({_OFFSET})?)?\z"
+_OFFSET = r"Z|[+-]\d\d(?::[0-5]\d)?"
+_TIME = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:{_OFFSET})?)?\z"
+# Add the time of day, the seconds and the offset where they are left out.
+_COMPLETIONS = [
+    (r"\A.{10}\z", "$0 00:00"),
+    (r"\A.{16}(?!:)", "$0:00"),
+    (r"\A.{19}[.\d]*\z", "$0Z"),
+]
 
 
 def parse_number(text: Column | str, number_type: DataType | str = "double") -> Column:
@@ -39,14 +45,10 @@ def parse_time(text: Column | str) -> Column:
     The date is YYYY-MM-DD or YYYY/MM/DD. A time without an offset is in UTC.
     """
     text = F.trim(text)
-    offset = F.regexp_extract(text, _TIME, 1)
-    clock = F.translate(F.left(text, F.length(text) - F.length(offset)), "/", "-")
-    hours, minutes = (
-        F.coalesce(F.substring(offset, start, 2).try_cast("bigint"), F.lit(0)) for start in (2, 5)
-    )
-    minutes_east = F.when(offset.startswith("-"), -1).otherwise(1) * (60 * hours + minutes)
-    as_if_utc = F.unix_micros(from_utc_clock(clock.try_cast("timestamp_ntz")))
-    return F.when(text.rlike(_TIME), F.timestamp_micros(as_if_utc - minutes_east * micros(MINUTE)))
+    complete = F.replace(text, F.lit("/"), F.lit("-"))
+    for pattern, replacement in _COMPLETIONS:
+        complete = F.regexp_replace(complete, pattern, replacement)
+    return F.when(text.rlike(_TIME), complete).try_cast("timestamp")
 
 
 def convert(value: Column, source: DataType, target: DataType) -> Column:

@@ -1,11 +1,12 @@
 """Finding the first poll at which a delivery's trades show a signal."""
 
 from bisect import bisect_right
-from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from voltape.functions.numbers import TOLERANCE
 from voltape.kernels.scans import ScanSet
@@ -21,9 +22,12 @@ CONDITION_RECORD = np.dtype([("poll", "i8"), ("spot", "f8"), ("forecasted_delta"
 Timeline = list[tuple[int, dict]]
 
 
-def records(columns: Mapping, record: np.dtype) -> np.ndarray:
+def records(columns: pd.DataFrame | pa.Table | np.ndarray, record: np.dtype) -> np.ndarray:
     """The columns of a table that a record type names, as one array."""
-    return np.asarray(np.rec.fromarrays([np.asarray(columns[name]) for name in record.names], record))
+    packed = np.empty(len(columns), record)
+    for name in record.names:
+        packed[name] = np.asarray(columns[name])
+    return packed
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,8 @@ class PollRule:
         As long as trades arrive in execution order, each poll sees a longer stretch of the same
         indicator values. They are computed anew only when a late trade changes the past.
         """
+        if np.isnan(conditions["spot"]).all():
+            return None
         before = before or self.no_trades
         in_force = self._in_force(conditions)
         trades = _in_execution_order(trades)
@@ -62,7 +68,8 @@ class PollRule:
                 values["ema_short"] - values["ema_long"] > TOLERANCE
             )
             peak = np.maximum.accumulate(np.where(rising, values["vwap_short"], -np.inf))
-            n_seen = np.searchsorted(np.maximum(seen["poll"], first), np.arange(first, end), "right")
+            arrival = np.maximum(seen["poll"], first)
+            n_seen = np.searchsorted(arrival, np.arange(first, end), side="right")
             hits = np.flatnonzero((n_seen > 0) & (peak[n_seen - 1] - spot > TOLERANCE))
             if len(hits):
                 poll, row = first + hits[0], np.argmax(peak - spot[hits[0]] > TOLERANCE)
@@ -87,7 +94,8 @@ class PollRule:
     def combine(self, earlier: Timeline, later: Timeline) -> Timeline:
         """The timeline of two consecutive stretches."""
         polls = sorted({poll for poll, _ in earlier + later})
-        return [(poll, self.indicators.combine(_at(earlier, poll), _at(later, poll))) for poll in polls]
+        joined = (self.indicators.combine(_at(earlier, poll), _at(later, poll)) for poll in polls)
+        return list(zip(polls, joined, strict=True))
 
     def _in_force(self, conditions: np.ndarray) -> np.ndarray:
         """The conditions at each poll."""

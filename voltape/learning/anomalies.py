@@ -71,7 +71,9 @@ def rank_unusual(patterns: DataFrame) -> DataFrame:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
     independent = [sum(weight * score for weight, score in zip(row, scores)) for row in whitening]
 
-    sizes = (F.struct(F.abs(score), F.lit(name).alias("name")) for score, name in zip(scores, PATTERNS))
+    sizes = (
+        F.struct(F.abs(score), F.lit(name).alias("name")) for score, name in zip(scores, PATTERNS)
+    )
     judged = scored.withColumns(
         {
             "score": F.sqrt(sum(part * part for part in independent)),

@@ -15,7 +15,9 @@ from voltape.plans.load.series import both_sides, side_by_side
 from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from voltape.sources.scratch import materialize
 
-LINES = schema_of(power_grid=TEXT, n_periods=BIGINT, intercept=DOUBLE, slope=DOUBLE, mean_loss=DOUBLE)
+LINES = schema_of(
+    power_grid=TEXT, n_periods=BIGINT, intercept=DOUBLE, slope=DOUBLE, mean_loss=DOUBLE
+)
 
 # Reweighting ends once a step lowers no grid's loss by more than this share.
 _SETTLED = 1e-9
@@ -30,7 +32,8 @@ def calibrate(pairs: DataFrame, delta: float = 200) -> DataFrame:
 
     def fit_whole(rows: pa.Table) -> pa.Table:
         line = huber_line(np.asarray(rows["forecast"]), np.asarray(rows["actual"]), delta)
-        return pa.table([rows[GRID][:1], [rows.num_rows], *([value] for value in line)], LINES.names)
+        columns = [rows[GRID][:1], [rows.num_rows], *([value] for value in line)]
+        return pa.table(columns, LINES.names)
 
     pairs = materialize(pairs.where(all_present(*SIDES)).select(GRID, *SIDES))
     grids = (
@@ -61,7 +64,8 @@ def _fit_by_reweighting(pairs: DataFrame, grids: DataFrame, delta: float) -> Dat
     grid = [GRID, "n_periods", "pivot"]
     residual = F.col("actual") - F.col("intercept") - F.col("slope") * F.col("forecast")
     capped = F.least(F.abs(residual), F.lit(delta))
-    weight, x = delta / F.greatest(F.abs(residual), F.lit(delta)), F.col("forecast") - F.col("pivot")
+    weight = delta / F.greatest(F.abs(residual), F.lit(delta))
+    x = F.col("forecast") - F.col("pivot")
     mean_x, mean_r, mean_xx, mean_xr = (
         F.sum(weight * term) / F.sum(weight) for term in (x, residual, x * x, x * residual)
     )

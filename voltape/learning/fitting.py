@@ -80,12 +80,11 @@ def standardize_by(
     value scores 0.
     """
     pooled = fit_scales(training, {name: F.col(name) for name in names})
-    quartiles = training.groupBy(key).agg(
-        *(
-            F.when(F.count(name) >= min_rows, F.percentile_approx(name, _QUARTILES)).alias(f"_{name}")
-            for name in names
-        )
-    )
+    own = {
+        name: F.when(F.count(name) >= min_rows, F.percentile_approx(name, _QUARTILES))
+        for name in names
+    }
+    quartiles = training.groupBy(key).agg(*(own[name].alias(f"_{name}") for name in names))
 
     def score(name: str) -> Column:
         low, median, high = (F.col(f"_{name}")[nth] for nth in range(3))
@@ -123,7 +122,9 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict(features)))
 
 
-def fit_least_squares(training: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
+def fit_least_squares(
+    training: DataFrame, features: Mapping[str, Column], label: Column
+) -> LinearModel:
     """A ridge regression, solved from one pass over the rows."""
     return _fit(LinearRegression(solver="normal", regParam=RIDGE), training, features, label)
 
@@ -165,6 +166,7 @@ def _fit(
     if training.isEmpty():
         return LinearModel()
     vector = array_to_vector(F.array(*features.values()))
-    fitted = learner.fit(training.select(vector.alias("features"), label.cast("double").alias("label")))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    fitted = learner.fit(examples)
     weights = dict(zip(features, map(float, fitted.coefficients.toArray()), strict=True))
     return LinearModel(fitted.intercept, weights)

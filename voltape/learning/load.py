@@ -41,7 +41,7 @@ def load_examples(forecast: DataFrame, actual: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(age == 0, F.col("forecast"))).alias("forecast"),
             F.min_by(excess(), F.when(excess().isNotNull(), age)).alias("last_excess"),
-            *(F.median(F.when(age <= back, excess())).alias(name) for name, back in MEMORIES.items()),
+            *(F.median(F.when(age <= MEMORIES[name], excess())).alias(name) for name in MEMORIES),
         )
     )
     metered = hourly_load(revisions).drop("forecast")
@@ -82,7 +82,8 @@ class LoadModel:
 def learn_load_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned correction of the load forecast, applied to the held-out latest hours."""
     model, test = _fit_and_hold_out(spark, data_dir)
-    return test.select(GRID, PERIOD, "forecast", "actual", model.predict().alias("predicted_actual"))
+    predicted = model.predict().alias("predicted_actual")
+    return test.select(GRID, PERIOD, "forecast", "actual", predicted)
 
 
 @job

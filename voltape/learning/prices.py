@@ -60,8 +60,9 @@ class ClosingPriceModel:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         scales = _fit_scales(training)
-        move = scales["price_move"].limit(F.col("closing_price") - _credible_price(scales), ranges=2)
-        return cls(scales, fit_least_squares(training, _features(scales), move))
+        move = F.col("closing_price") - _credible_price(scales)
+        limited = scales["price_move"].limit(move, ranges=2)
+        return cls(scales, fit_least_squares(training, _features(scales), limited))
 
     def predict(self) -> Column:
         return _credible_price(self.scales) + self.drift.predict(_features(self.scales))

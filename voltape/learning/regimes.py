@@ -14,6 +14,7 @@ from voltape.learning.fitting import (
     standardize_by,
 )
 from voltape.names import AREA, DELIVERY
+from voltape.operators.revisions import tagged_union
 from voltape.plans.research.features import deadline_states
 from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
@@ -40,9 +41,10 @@ def label_regimes(states: DataFrame) -> DataFrame:
     }
     described = materialize(states.withColumns(traits).select(*DELIVERY, *TRAITS, "paid"))
     training, test = split_in_time(described)
-    marked = training.withColumn("is_test", F.lit(False)).union(test.withColumn("is_test", F.lit(True)))
+    marked = tagged_union({False: training, True: test}, "is_test")
     limited = F.transform("scores", lambda score: clamp(score, _SCORE_LIMIT))
-    scored = materialize(standardize_by(marked, training, AREA, TRAITS).withColumn("scores", limited))
+    standardized = standardize_by(marked, training, AREA, TRAITS)
+    scored = materialize(standardized.withColumn("scores", limited))
 
     centres = fit_centres(scored.where(~F.col("is_test")), "scores", k=3)
     names = _name_clusters(np.array(centres)) if centres else [CALM]

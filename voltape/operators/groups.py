@@ -55,9 +55,14 @@ class LargeGroups:
     n_rows: int
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows that one group may bring to one task before it is split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+def max_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
+    """The most rows that one group may bring to one task before it is split.
+
+    Unless the user has set a limit, a group of a table with ``table_rows`` may also be as large
+    as a shuffle partition's even share, which its task would have to read in any case.
+    """
+    even_share = table_rows // _shuffle_partitions(spark)
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(max(DEFAULT_MAX_GROUP_ROWS, even_share))))
 
 
 def join_groups(
@@ -87,15 +92,21 @@ def apply_to_groups(
     return groups.applyInArrow(lambda left, right: function(left, right).cast(expected), schema)
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-    """Count the groups now, and name those above the limit; None if there are none."""
+def find_large_groups(
+    rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False
+) -> LargeGroups | None:
+    """Count the groups now, and name those above the limit; None if there are none.
+
+    The limit for groups that are ``held_in_memory`` doesn't grow with the table.
+    """
+    spark, size = rows.sparkSession, F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).persist()
-    try:
-        n_rows = large.agg(F.sum("_size")).first()[0]
-        return LargeGroups(materialize(large.select(*keys)), n_rows) if n_rows else None
-    finally:
-        large.unpersist()
+    table_rows, largest = sizes.agg(F.sum(size), F.max(size)).first()
+    limit = max_group_rows(spark, 0 if held_in_memory else table_rows or 0)
+    if (largest or 0) <= limit:
+        return None
+    large = materialize(sizes.where(size > limit))
+    return LargeGroups(large.select(*keys), large.agg(F.sum(size)).first()[0])
 
 
 def cut_into_pieces(rows: DataFrame, ordering: Ordering, n_rows: int) -> DataFrame:
@@ -106,10 +117,8 @@ def cut_into_pieces(rows: DataFrame, ordering: Ordering, n_rows: int) -> DataFra
     result is written down before anything builds on it.
     """
     spark = rows.sparkSession
-    n_pieces = min(
-        math.ceil(2 * n_rows / max_group_rows(spark)),
-        _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    most_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(spark)
+    n_pieces = min(math.ceil(2 * n_rows / max_group_rows(spark)), most_pieces) or 1
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
         n_pieces, *ordering.keys, *ordering.sort_order(), "_origin"
     )
@@ -130,3 +139,7 @@ def split_groups(
     ordinary = join_groups(rows, large.keys, ordering.keys, "left_anti")
     oversized = join_groups(rows, large.keys, ordering.keys, "left_semi")
     return ordinary, cut_into_pieces(oversized, ordering, large.n_rows)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

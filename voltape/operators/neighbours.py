@@ -24,10 +24,16 @@ MAX_PIVOTS = 2048
 BLOCK_ROWS = 1024
 
 Batches = Iterator[pa.RecordBatch]
+Rows = pa.Table | pa.RecordBatch
 
 
 def nearest_earlier(
-    rows: DataFrame, keys: Sequence[str], time: str, vector: str, k: int, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    vector: str,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows among those with the same or a smaller ``time``.
 
@@ -88,7 +94,8 @@ def _plan_visits(members: DataFrame, cells: DataFrame, pivots: np.ndarray, k: in
 
     schema = members.withColumn("visits", F.lit(None).cast("array<bigint>")).schema
     chosen = apply_to_groups(members.groupBy("cell", "block"), choose_cells, schema)
-    by_cell = chosen.withColumn("home", F.struct("cell", "block")).withColumn("cell", F.explode("visits"))
+    at_home = chosen.withColumn("home", F.struct("cell", "block"))
+    by_cell = at_home.withColumn("cell", F.explode("visits"))
     return (
         join_groups(by_cell, cells, ["cell"])
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -103,14 +110,15 @@ def _search(members: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
     ordering = Ordering(["cell", "block"], ["is_visitor"])
 
     def search(batches: Batches) -> Batches:
-        held = []
+        block = None
         for batch, starts in with_group_starts(batches, ["cell", "block"]):
             for first, end in stretches(starts):
                 rows = batch[first:end]
                 n_members = rows["is_visitor"].false_count
-                held = [*([] if starts[first] else held), *([rows[:n_members]] if n_members else [])]
+                earlier = [] if starts[first] else [block]
+                block = pa.concat_batches([*earlier, rows[:n_members]])
                 if n_members < rows.num_rows:
-                    yield _nearest(rows[n_members:], pa.concat_batches(held or [rows[:0]]), k)
+                    yield _nearest(rows[n_members:], block, k)
 
     both = members.withColumn("is_visitor", F.lit(False)).union(
         visitors.withColumn("is_visitor", F.lit(True))
@@ -128,7 +136,7 @@ def _nearest(visitors: pa.RecordBatch, block: pa.RecordBatch, k: int) -> pa.Reco
     return pa.record_batch(columns, ["key", "match", "distance"])
 
 
-def _eligible_distances(asking: pa.Table | pa.RecordBatch, block: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _eligible_distances(asking: Rows, block: Rows) -> np.ndarray:
     """The distances from some rows to a block's, infinite to itself and to later rows."""
     if not block.num_rows:
         return np.empty((asking.num_rows, 0))
@@ -137,5 +145,5 @@ def _eligible_distances(asking: pa.Table | pa.RecordBatch, block: pa.Table | pa.
     return np.where(is_other & in_time, distances(_vectors(asking), _vectors(block)), np.inf)
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _vectors(rows: Rows) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(rows.num_rows, -1)

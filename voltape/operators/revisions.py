@@ -36,7 +36,7 @@ def latest_revisions_with_ties(
     return join_groups(rows, newest, ordering.columns, "left_semi")
 
 
-def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def tagged_union(tables: Mapping[object, DataFrame], tag: str) -> DataFrame:
     """All rows of all tables, with the name of each row's table in the column ``tag``."""
     tagged = (rows.withColumn(tag, F.lit(name)) for name, rows in tables.items())
     return reduce(DataFrame.unionByName, tagged)

@@ -43,7 +43,9 @@ def time_span(rows: DataFrame, time: str) -> TimeSpan:
     return TimeSpan(*rows.agg(n_rows, F.min(at), F.max(at), F.count(at) < n_rows).first())
 
 
-def count_in_ranges(ranges: DataFrame, first: str, last: str, rows: DataFrame, time: str) -> DataFrame:
+def count_in_ranges(
+    ranges: DataFrame, first: str, last: str, rows: DataFrame, time: str
+) -> DataFrame:
     """For each distinct (``first``, ``last``), ``n_in_range``: the rows from one to the other.
 
     Ranges and rows aren't paired. On each day that a range touches, its count is the difference

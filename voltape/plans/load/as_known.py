@@ -47,7 +47,8 @@ def hours_as_seen(revisions: DataFrame, looks: Looks, horizon: timedelta = HORIZ
         _hour_versions(revisions, looks, horizon)
         .withColumn("hours_ahead", hours_ahead)
         .withColumn(PERIOD, delivery)
-        .withColumns({SINCE: F.greatest(F.col(SINCE) - first, F.lit(0)), UNTIL: F.col(UNTIL) - first})
+        .withColumn(SINCE, F.greatest(F.col(SINCE) - first, F.lit(0)))
+        .withColumn(UNTIL, F.col(UNTIL) - first)
         .where((F.col(SINCE) < looks.count) & (F.col(UNTIL) > 0))
     )
 

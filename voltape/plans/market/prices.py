@@ -118,7 +118,9 @@ def border_spreads(
     prints = materialize(hourly_prints(trades, contracts).distinct())
     # Each trade asks in its neighbours' markets; the area register bounds how many it has.
     probes = prints.join(borders, AREA).select(
-        F.col(AREA).alias("home"), F.col("neighbour_area").alias(AREA), PERIOD, EXECUTED, "px", "qty"
+        F.col(AREA).alias("home"),
+        F.col("neighbour_area").alias(AREA),
+        *(PERIOD, EXECUTED, "px", "qty"),
     )
     quoted = asof_join(probes, EXECUTED, prints, TAPE_ORDER, [EXECUTED, "px"])
     spread = F.col("px").cast("double") - F.col("quote.px")

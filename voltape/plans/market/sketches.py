@@ -22,17 +22,14 @@ DISTINCT_SKETCH_BITS = 14
 def price_distributions(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     """Price quantiles of each area's valid trades, per delivery date and for the period 'all'."""
     priced = usable_trades(trades).join(described_contracts(contracts), "contract_id")
-    periods = F.explode(F.array(utc_date(PERIOD).cast("string"), F.lit("all")))
-    return (
-        priced.select(AREA, periods.alias("period"), to_price("px").alias("price"))
-        .groupBy(AREA, "period")
-        .agg(
-            F.count("*").alias("n_trades"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            *_quantiles(F.col("price"), PRICE_QUANTILES, rank_error=0.002),
-        )
+    dated = priced.select(AREA, utc_date(PERIOD).alias("period"), to_price("px").alias("price"))
+    summarised = dated.groupingSets([[AREA, "period"], [AREA]], AREA, "period").agg(
+        F.count("*").alias("n_trades"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        *_quantiles(F.col("price"), PRICE_QUANTILES, rank_error=0.002),
     )
+    return summarised.withColumn("period", F.coalesce(F.col("period").cast("string"), F.lit("all")))
 
 
 def delay_distributions(trades: DataFrame) -> DataFrame:

@@ -109,9 +109,8 @@ def trade_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listing(contracts: DataFrame) -> DataFrame:
     require_columns(contracts, ["contract_id", AREA, "prod", "dlvrystart"], "contract_info")
-    return contracts.select(
-        "contract_id", AREA, "prod", F.col("dlvrystart").alias(PERIOD), F.lit(True).alias("is_listed")
-    )
+    details = contracts.select("contract_id", AREA, "prod", F.col("dlvrystart").alias(PERIOD))
+    return details.withColumn("is_listed", F.lit(True))
 
 
 def _reason() -> Column:

@@ -99,7 +99,8 @@ def markouts(
     tape: DataFrame, prints: DataFrame, horizon_minutes: Sequence[int] = (5, 15, 60)
 ) -> DataFrame:
     """For each flagged trade and horizon, the last trade within the horizon and the price move."""
-    flagged = materialize(tape.where("signal").select(*DELIVERY, "seq", "trade_id", EXECUTED, "price"))
+    kept = [*DELIVERY, "seq", "trade_id", EXECUTED, "price"]
+    flagged = materialize(tape.where("signal").select(*kept))
     horizon = F.col("horizon_minutes").cast("bigint") * micros(MINUTE)
     probes = flagged.withColumn("horizon_minutes", F.explode(F.lit(list(horizon_minutes))))
     probes = probes.withColumn("marked_at", F.timestamp_micros(F.unix_micros(EXECUTED) + horizon))

@@ -40,11 +40,8 @@ def score_signals(
     A delivery has one signal per value of the ``variant`` columns.
     """
     order = [*DELIVERY, *variant]
-    orders = materialize(
-        signals.select(
-            *order, F.col(EXECUTED).alias("signalled_at"), strategy.limit_price().alias("limit_price")
-        )
-    )
+    terms = F.col(EXECUTED).alias("signalled_at"), strategy.limit_price().alias("limit_price")
+    orders = materialize(signals.select(*order, *terms))
     listed = product_contracts(market.contract_info, strategy.product)
     watched = listed.join(orders, DELIVERY, "left_semi")
     prints = complete_rows(market.trades).select(*TRADE_FACTS).join(watched, "contract_id")

@@ -25,6 +25,7 @@ from voltape.plans.signal.tape import TAPE_ORDER, TRADE, product_contracts, sele
 from voltape.plans.spot.hourly import hourly_spot
 from voltape.sources.tables import Market
 
+AREA_DATE = [AREA, "delivery_date"]
 # Training profits this close count as equal.
 PROFIT_TIE = 1e-6
 
@@ -130,19 +131,20 @@ def walk_forward(
     )
     watched = product_contracts(market.contract_info, strategy.product)
     traded_days = select_tape(market.trades, watched, strategy).select(*day).distinct()
-    choices = traded_days.select("*", F.posexplode(F.lit(list(thresholds))).alias("rule", "threshold"))
+    each_threshold = F.posexplode(F.lit(list(thresholds))).alias("rule", "threshold")
+    choices = traded_days.select("*", each_threshold)
 
     by_date = Window.partitionBy(AREA, "rule").orderBy(F.unix_date("delivery_date"))
     earned = F.coalesce(F.sum("profit").over(by_date.rangeBetween(-training_days, -1)), F.lit(0.0))
     trained = (
-        choices.join(results, [AREA, "delivery_date", "rule"], "left")
+        choices.join(results, [*AREA_DATE, "rule"], "left")
         .fillna(0, ["n_signals", "profit"])
         .withColumn("training_profit", earned)
-        .withColumn("best", F.max("training_profit").over(Window.partitionBy(AREA, "delivery_date")))
+        .withColumn("best", F.max("training_profit").over(Window.partitionBy(*AREA_DATE)))
     )
     among_the_best = F.col("best") - F.col("training_profit") <= PROFIT_TIE
-    chosen = first_match(trained, Ordering([AREA, "delivery_date"], ["rule"]), among_the_best)
-    return chosen.select(AREA, "delivery_date", "threshold", "training_profit", "n_signals", "profit")
+    chosen = first_match(trained, Ordering(AREA_DATE, ["rule"]), among_the_best)
+    return chosen.select(*AREA_DATE, "threshold", "training_profit", "n_signals", "profit")
 
 
 def span_errors(

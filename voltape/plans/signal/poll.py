@@ -49,8 +49,8 @@ def poll_once(
     seen = seen_at(market, polled_at, lookback)
     target = strategy.target_delivery(instant(started_at))
     # The tape implies this range; as literals, its bounds let the scan skip all other trading.
-    watched_hours = F.col(EXECUTED).between(shift(target, -strategy.opens), strategy.deadline(target))
-    trades = seen.trades.where(watched_hours)
+    opening, deadline = shift(target, -strategy.opens), strategy.deadline(target)
+    trades = seen.trades.where(F.col(EXECUTED).between(opening, deadline))
     contracts = seen.contract_info.where(F.col("dlvrystart") == target)
     spot = hourly_spot(seen.day_ahead, strategy.spot_series).where(F.col(PERIOD) == target)
     errors = materialize(delivery_errors(seen, strategy).where(F.col(PERIOD) == target))

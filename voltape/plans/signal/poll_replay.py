@@ -78,8 +78,9 @@ def replay_polls(tape: DataFrame, conditions: DataFrame, strategy: Strategy) ->
     def search(piece: pa.Table, context: pa.Table) -> pa.Table:
         before = pickle.loads(context[SUMMARY][0].as_py())
         changes = pa.Table.from_struct_array(context["changes"].combine_chunks().flatten())
-        signal = rule.first_signal(records(piece, TRADE_RECORD), records(changes, CONDITION_RECORD), before)
-        return context.select(piece_key).append_column("found", pa.array([signal], pa.struct(finding)))
+        trades, in_force = records(piece, TRADE_RECORD), records(changes, CONDITION_RECORD)
+        found = pa.array([rule.first_signal(trades, in_force, before)], pa.struct(finding))
+        return context.select(piece_key).append_column("found", found)
 
     tape = tape.select(*DELIVERY, *TRADE_RECORD.names)
     pieces = cut_into_pieces(tape, Ordering(DELIVERY, ["executed", "trade_id"]), tape.count())

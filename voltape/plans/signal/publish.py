@@ -31,7 +31,8 @@ DESK_LABELS = {
 
 def priced_signals(signals: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Each signal's delivery with its limit price and a flag of 1."""
-    return signals.select(*DELIVERY, strategy.limit_price().alias(LIMIT_PRICE), F.lit(1).alias(FLAG))
+    values = strategy.limit_price().alias(LIMIT_PRICE), F.lit(1).alias(FLAG)
+    return signals.select(*DELIVERY, *values)
 
 
 def signal_values(priced: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def signal_values(priced: DataFrame) -> DataFrame:
 
 
 def signal_facts(
-    signals: DataFrame, strategy: Strategy = DEFAULT_STRATEGY, labels: Mapping[str, str] = DESK_LABELS
+    signals: DataFrame,
+    strategy: Strategy = DEFAULT_STRATEGY,
+    labels: Mapping[str, str] = DESK_LABELS,
 ) -> DataFrame:
     """A batch for the fact loader: two rows per signal, with dimension members by name."""
     signal_type = F.when(F.col("value_type") == FLAG, SIGNAL_TYPES[FLAG]).otherwise(

@@ -69,8 +69,8 @@ def base_and_peak_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hours_in_day(date: Column, zone: str) -> Column:
     def midnight(day: Column) -> Column:
-        zero = F.lit(0)
-        return F.make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, F.lit(zone))
+        calendar, clock = (F.year(day), F.month(day), F.day(day)), [F.lit(0)] * 3
+        return F.make_timestamp(*calendar, *clock, F.lit(zone))
 
     length = micros_between(midnight(date), midnight(F.date_add(date, 1)))
     return whole_steps(length, HOUR).cast("int")

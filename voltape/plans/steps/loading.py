@@ -79,7 +79,8 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def resolve_by_eic_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed flow batches with areas and grids looked up by their EIC codes."""
-    return keyed_flows(read_table(spark, data_dir, "flow_batches"), Dimensions.read(spark, data_dir))
+    batches = read_table(spark, data_dir, "flow_batches")
+    return keyed_flows(batches, Dimensions.read(spark, data_dir))
 
 
 @job
@@ -101,14 +102,15 @@ def batch_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting flows that differ from their latest stored revision, with their batch."""
-    keyed = resolve_by_eic_code(spark, data_dir)
-    return new_or_changed(keyed, batch_time_slice(spark, data_dir), identity_of(keyed, ["batch_id"]))
+    keyed, stored = resolve_by_eic_code(spark, data_dir), batch_time_slice(spark, data_dir)
+    return new_or_changed(keyed, stored, identity_of(keyed, ["batch_id"]))
 
 
 @job
 def append_changed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the meter readings known after an hour, then all; the second run adds corrections."""
-    readings, dimensions = read_table(spark, data_dir, "load_actual"), Dimensions.read(spark, data_dir)
+    readings = read_table(spark, data_dir, "load_actual")
+    dimensions = Dimensions.read(spark, data_dir)
     table = scratch_table(spark, "fact_consumption_actual", METERED_FACTS, PERIOD)
     for seen in (readings.where(F.col(INSERTED) <= shift(PERIOD, HOUR)), readings):
         current = latest_revision(seen, SERIES_PERIOD).drop("revision_id", INSERTED)
@@ -129,9 +131,10 @@ def insert_if_absent(spark: SparkSession, data_dir: str, n_loads: int = 2) -> Da
 
 @job
 def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All forecast issues appended to an archive, which orders and types its columns its own way."""
+    """All forecast issues appended to an archive with its own column order and types."""
     table = scratch_table(spark, "forecast_archive", FORECAST_ARCHIVE, PERIOD)
-    return loader.append_all(read_table(spark, data_dir, "load_forecast").drop(INSERTED), table).facts
+    issues = read_table(spark, data_dir, "load_forecast").drop(INSERTED)
+    return loader.append_all(issues, table).facts
 
 
 def _tape_texts(spark: SparkSession, data_dir: str) -> DataFrame:

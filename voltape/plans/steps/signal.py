@@ -29,7 +29,8 @@ def momentum_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def first_match_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's first flagged trade, before the load gate."""
-    return first_match(tape_indicators(spark, data_dir), Ordering(DELIVERY, ["seq"]), F.col("signal"))
+    tape = tape_indicators(spark, data_dir)
+    return first_match(tape, Ordering(DELIVERY, ["seq"]), F.col("signal"))
 
 
 @job

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from voltape.catalog import job
 from voltape.functions.columns import all_present
@@ -91,8 +91,9 @@ def load_auction_results(
     """Offer the current rows of every series. Null equals null, as most rows have no block."""
     current = latest_revisions_with_ties(day_ahead, [*DAY_AHEAD_SERIES, PERIOD]).drop(INSERTED)
     batch = as_key_columns(current, DAY_AHEAD_DIMENSIONS).withColumn("load_run", F.lit(run))
+    provenance = ["revision_id", "load_run"]
     return append_changed_facts(
-        materialize(batch), table, dimensions, null_safe=True, uncompared=["revision_id", "load_run"]
+        materialize(batch), table, dimensions, null_safe=True, uncompared=provenance
     )
 
 
@@ -115,7 +116,8 @@ def load_forecast_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def load_day_ahead_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the auction results in two overlapping runs; the second stores only what changed."""
-    day_ahead, dimensions = read_table(spark, data_dir, "day_ahead"), Dimensions.read(spark, data_dir)
+    day_ahead = read_table(spark, data_dir, "day_ahead")
+    dimensions = Dimensions.read(spark, data_dir)
     table = scratch_table(spark, "fact_day_ahead", DAY_AHEAD_FACTS, PERIOD)
     known_early = day_ahead.where(F.col(INSERTED) <= shift(PERIOD, -FIRST_RUN_LEAD))
     for run, seen in enumerate([known_early, day_ahead], start=1):

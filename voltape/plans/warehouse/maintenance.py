@@ -62,9 +62,8 @@ def dry_run(batches: DataFrame, stored: DataFrame, dimensions: Dimensions) -> Da
 def unknown_members(batches: DataFrame, dimensions: Dimensions, by_eic: bool = False) -> DataFrame:
     """The texts in key columns that name no member, with the key that a tidier text would get."""
     columns = dimension_columns(batches)
-    members = tagged_union(
-        {column: dimensions.members(name, by_eic) for column, name in columns.items()}, "column_name"
-    ).withColumnRenamed("member", "member_text")
+    known = {column: dimensions.members(name, by_eic) for column, name in columns.items()}
+    members = tagged_union(known, "column_name").withColumnRenamed("member", "member_text")
     text = ["column_name", "member_text"]
     unknown = (
         batches.unpivot(["batch_id", PERIOD], list(columns), *text)
@@ -82,8 +81,11 @@ def unknown_members(batches: DataFrame, dimensions: Dimensions, by_eic: bool = F
     suggestions = members.groupBy("column_name", tidied.alias("tidied")).agg(
         F.min("key").alias("suggested_sk")
     )
-    suggested = unknown.withColumn("tidied", tidied).join(suggestions, ["column_name", "tidied"], "left")
-    return suggested.select(*unknown.columns, "suggested_sk")
+    return (
+        unknown.withColumn("tidied", tidied)
+        .join(suggestions, ["column_name", "tidied"], "left")
+        .select(*unknown.columns, "suggested_sk")
+    )
 
 
 def register_labels(feeds: Sequence[DataFrame], labels: AppendTable) -> LoadReport:
@@ -104,7 +106,8 @@ def without_idle_revisions(facts: DataFrame) -> DataFrame:
     revision = [*identity, INSERTED]
     cleaned = facts.withColumn(VALUE, finite(VALUE))
     attributable = all_present(*identity)
-    values = materialize(first_row(cleaned.where(attributable), Ordering([*revision, VALUE], [FACT_ID])))
+    copies_of_a_value = Ordering([*revision, VALUE], [FACT_ID])
+    values = materialize(first_row(cleaned.where(attributable), copies_of_a_value))
 
     revisions = with_running(
         values.groupBy(*revision).agg(F.count("*").alias("n_values")),
@@ -143,7 +146,7 @@ def register_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feeds' unknown labels to a copy of the label dimension, and return all of it."""
     labels = working_copy(spark, data_dir, "dim_labels")
     is_new = F.col(LOAD) > labels.last_load()
-    feeds = [read_table(spark, data_dir, name).select(*held) for name, held in LABEL_COLUMNS.items()]
+    feeds = [read_table(spark, data_dir, name)[held] for name, held in LABEL_COLUMNS.items()]
     register_labels(feeds, labels)
     return labels.read_with_load().select("dim_name", "label", "label_sk", is_new.alias("is_new"))
 

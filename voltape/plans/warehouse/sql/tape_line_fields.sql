@@ -15,7 +15,7 @@ SELECT line_id, texts,
            list_transform(texts, lambda f: regexp_extract(
                trim(f, ' '),
                '^(\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d)'
-               || '(:[0-5]\d(?:\.\d{1,6})?)?(?:Z|([+-])([01]\d|2[0-3])(?::([0-5]\d))?)?)?$',
+               || '(:[0-5]\d(?:\.\d{1,6})?)?(?:Z|([+-])(0\d|1[0-7])(?::([0-5]\d))?)?)?$',
                ['date', 'clock', 'seconds', 'sign', 'east_hours', 'east_minutes']
            )),
            lambda p: timezone('UTC', TRY_CAST(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from voltape.functions.columns import require_columns
 from voltape.functions.numbers import finite
@@ -30,15 +30,15 @@ _FIELD = r'(?:"[^"]*+")++|[^",]*+'
 
 def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
     """Write the rows to a new folder of CSV files. Null and non-finite values become ``None``."""
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, FloatType | DoubleType)]
+    floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
     cleaned = rows.withColumns({name: finite(name) for name in floats})
     cleaned.write.options(**_FILE_FORMAT).csv(path, header=header)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read files in the format of ``write_csv``. A malformed record is an error."""
-    reader = spark.read.schema(schema).options(**_FILE_FORMAT)
-    return reader.csv(path, header=header, enforceSchema=not header, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_FILE_FORMAT, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, header=header, enforceSchema=not header)
 
 
 def parse_lines(lines: DataFrame, text: str, schema: StructType) -> tuple[DataFrame, DataFrame]:

@@ -39,6 +39,12 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def modified_at(self) -> int | None:
+        """When the folder, or a file of this name, last changed; None if there is none."""
+        if not self.exists():
+            return None
+        return self._system.getFileStatus(self._location).getModificationTime()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._location)

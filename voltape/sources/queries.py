@@ -11,7 +11,11 @@ from voltape.sources.schemas import TIME
 
 
 def fetch(
-    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], as_of: datetime, total_hours: int
+    spark: SparkSession,
+    sql: str,
+    tables: Mapping[str, DataFrame],
+    as_of: datetime,
+    total_hours: int,
 ) -> DataFrame:
     """Run SQL that names tables as ``{name}`` and may use ``:as_of`` and ``:total_hours``.
 

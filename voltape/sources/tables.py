@@ -1,11 +1,13 @@
 """Readers for the input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
 from dataclasses import dataclass, fields
+from functools import lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltape.functions.columns import require_columns
+from voltape.sources.files import Folder
 from voltape.sources.schemas import SCHEMAS
 
 
@@ -16,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lack with nulls, and a broken feed would pass for a quiet market.
     """
     path = f"{data_dir}/{name}.parquet"
-    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)
+    _check_columns(spark, path, name, Folder(spark, path).modified_at())
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -40,3 +42,9 @@ class Market:
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read all six from one folder."""
         return cls(*read_tables(spark, data_dir, *(field.name for field in fields(cls))))
+
+
+@lru_cache(maxsize=256)
+def _check_columns(spark: SparkSession, path: str, name: str, version: int | None) -> None:
+    """Looking at a table's own columns takes a Spark job, so each version is checked once."""
+    require_columns(spark.read.parquet(path), SCHEMAS[name].names, name)

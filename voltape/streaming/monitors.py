@@ -77,7 +77,8 @@ def live_scores(
 
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
-    same_period = all_of(F.col(f"forecast.{key}") == F.col(f"actual.{key}") for key in SERIES_PERIOD)
+    keys = ((F.col(f"forecast.{key}"), F.col(f"actual.{key}")) for key in SERIES_PERIOD)
+    same_period = all_of(left == right for left, right in keys)
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")
     pairs = side(forecast, "forecast").join(side(actual, "actual"), same_period & in_time)
     return pairs.select(
@@ -111,7 +112,9 @@ def live_silences(
             ends = slots.aggregate([("at", "min"), ("at", "max")])
             yield from ends.select([AREA, "at_min", "at_max"]).to_batches()
 
-    def gaps(key: tuple, slots: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def gaps(
+        key: tuple, slots: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         ends = [frame[["at_min", "at_max"]].to_numpy().ravel() for frame in slots]
         times = np.unique(np.concatenate(ends))
         if state.exists:

@@ -66,7 +66,8 @@ def update_board(
 ) -> KeyedTable:
     """Keep each delivery's last tape trade and its indicators, with late trades put in place."""
     board = KeyedTable(contracts.sparkSession, f"{folder}/board", BOARD, DELIVERY, PERIOD)
-    arriving = select_tape(trades.stream(), product_contracts(contracts, strategy.product), strategy)
+    watched = product_contracts(contracts, strategy.product)
+    arriving = select_tape(trades.stream(), watched, strategy)
     staged = stage(arriving.select(*DELIVERY, *TRADE), f"{folder}/tape", board, PERIOD)
 
     span = time_span(staged.new, PERIOD)

@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from voltape.functions.times import instant, micros, shift
+from voltape.functions.times import from_micros, instant, micros, shift, utc_date
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, records
 from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
 from voltape.operators.groups import find_large_groups
@@ -31,13 +31,15 @@ from voltape.plans.signal.poll_replay import (
     replay_polls,
 )
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
-from voltape.sources.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIME, schema_of
+from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
 from voltape.sources.scratch import materialize
 from voltape.sources.store import AppendTable
 from voltape.streaming.feeds import Feed, common_clock
 from voltape.streaming.sinks import stage
 from voltape.warehouse.loader import insert_absent
 
+Frames = Iterator[pd.DataFrame]
+
 DELIVERIES = schema_of(power_price_area=TEXT, datetime_begin=TIME)
 OUTCOMES = schema_of(
     power_price_area=TEXT,
@@ -57,7 +59,12 @@ CONDITION_CHANGES = schema_of(
     received_at=TIME,
 )
 
-_STATE = schema_of(trades=BinaryType(), conditions=BinaryType(), is_closed=BOOLEAN)
+_EVENT = np.dtype(
+    [("begin", "i8"), ("is_trade", "?")]
+    + TRADE_RECORD.descr
+    + [(name, "f8") for name in CONDITIONS]
+)
+_STATE = schema_of(open_events=BinaryType(), signalled=ArrayType(BIGINT))
 _CLOSING = StructType([*schema_of(power_price_area=TEXT, begin=BIGINT, n_trades=BIGINT), *FINDING])
 
 
@@ -66,44 +73,61 @@ def watch_events(events: DataFrame, strategy: Strategy) -> DataFrame:
 
     A watermarked event with ``is_trade`` is a row of a ``polled_tape``; if it has a ``spot``,
     its conditions hold throughout. Any other event changes them from its ``poll`` on.
+
+    State is keyed by area and day, because calling into Python costs more than evaluating a
+    typical delivery. It holds the events of the open deliveries, and remembers those that have
+    signalled until their deadline.
     """
     rule, lead, pause = poll_rule(strategy), micros(strategy.opens), micros(strategy.poll_pause)
-    closing_columns = _CLOSING.names
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        area, begin = key
+    last_poll, columns = rule.n_polls - 1, _CLOSING.names
+
+    def due_after(begin: int, poll: int) -> int:
+        """The poll takes place once the watermark, in milliseconds, is beyond this."""
+        return -((lead - begin - int(poll) * pause) // 1000)
+
+    def review(begin: int, own: np.ndarray, watermark: int) -> tuple[int, dict]:
+        """When a delivery can close at the earliest, and how it would on these events."""
+        earliest = due_after(begin, own["poll"].min())
+        if earliest >= watermark:
+            return earliest, {}
+        trades = own[own["is_trade"]]
+        signal = rule.first_signal(trades, _conditions(own)) or {}
+        poll = signal.get("poll", last_poll)
+        return due_after(begin, poll), {"n_trades": np.sum(trades["poll"] <= poll), **signal}
+
+    def step(key: tuple, frames: Frames, state: GroupState) -> Frames:
         watermark = state.getCurrentWatermarkMs()
-
-        def due_after(poll: int) -> int:
-            return int(-((lead - begin - poll * pause) // 1000))
-
-        trades, conditions, is_closed = state.get if state.exists else (b"", b"", False)
-        last_poll = wake_up = due_after(rule.n_polls - 1)
-        closing = None
-        if not is_closed:
-            trades, conditions = _take_in(frames, trades, conditions, state.hasTimedOut)
-            tape = np.frombuffer(trades, TRADE_RECORD)
-            signal = rule.first_signal(tape, np.frombuffer(conditions, CONDITION_RECORD))
-            final_poll = signal["poll"] if signal else rule.n_polls - 1
-            is_closed = due_after(final_poll) < watermark
-            if not is_closed:
-                wake_up = due_after(final_poll)
-            elif n_trades := np.count_nonzero(tape["poll"] <= final_poll):
-                closing = {AREA: area, "begin": begin, "n_trades": n_trades, **(signal or {})}
-
-        if last_poll < watermark:
-            state.remove()
+        packed, signalled = state.get if state.exists else (b"", [])
+        arrived = [] if state.hasTimedOut else [records(frame, _EVENT) for frame in frames]
+        known = np.concatenate([np.frombuffer(packed, _EVENT), *arrived])
+
+        closed, closings, alarms = set(signalled), [], []
+        for begin in set(np.unique(known["begin"]).tolist()) - closed:
+            closes_after, closing = review(begin, known[known["begin"] == begin], watermark)
+            if closes_after >= watermark:
+                alarms.append(closes_after)
+                continue
+            closed.add(begin)
+            if closing["n_trades"]:
+                closings.append([key[0], begin, *map(closing.get, columns[2:])])
+
+        signalled = [begin for begin in closed if due_after(begin, last_poll) >= watermark]
+        alarms += [due_after(begin, last_poll) for begin in signalled]
+        if alarms:
+            state.update((known[~np.isin(known["begin"], list(closed))].tobytes(), signalled))
+            state.setTimeoutTimestamp(min(alarms))
         else:
-            state.update((b"", b"", True) if is_closed else (trades, conditions, False))
-            state.setTimeoutTimestamp(wake_up)
-        if closing:
-            yield pd.DataFrame([map(closing.get, closing_columns)], columns=closing_columns, dtype=object)
+            state.remove()
+        if closings:
+            yield pd.DataFrame(closings, columns=columns, dtype=object)
 
     closings = (
-        events.withColumn("begin", F.unix_micros(PERIOD))
-        .select(AREA, "begin", RECEIVED, "is_trade", *TRADE_RECORD.names, *CONDITIONS)
-        .groupBy(AREA, "begin")
-        .applyInPandasWithState(step, _CLOSING, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        events.withColumns({"begin": F.unix_micros(PERIOD), "day": F.unix_date(utc_date(PERIOD))})
+        .select(AREA, "day", RECEIVED, *_EVENT.names)
+        .groupBy(AREA, "day")
+        .applyInPandasWithState(
+            step, _CLOSING, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
     return as_outcomes(closings.withColumn(PERIOD, F.timestamp_micros("begin")), strategy)
 
@@ -166,8 +190,9 @@ class Watch:
         if newest := outcomes.last_load():
             latest = time_span(outcomes.read(after_load=newest - 1), "closed_at").last
             watch_length = self.strategy.opens - self.strategy.closes
-            trades = trades.where(F.col(EXECUTED) > shift(F.timestamp_micros(F.lit(latest)), -watch_length))
-        large = find_large_groups(polled_tape(trades, self.watched, self.strategy), DELIVERY)
+            trades = trades.where(F.col(EXECUTED) > instant(from_micros(latest) - watch_length))
+        tape = polled_tape(trades, self.watched, self.strategy)
+        large = find_large_groups(tape, DELIVERY, held_in_memory=True)
         if large is not None:
             insert_absent(large.keys, self.crowded, DELIVERY)
 
@@ -182,22 +207,17 @@ class Watch:
 
         opening = shift(F.timestamp_micros(F.lit(span.first)), -self.strategy.opens)
         trades = self.trades.arrived().where(F.col(EXECUTED) >= opening)
-        conditions = self.changes.arrived() if self.changes else watched.withColumn("poll", F.lit(0))
-        outcomes = replay_polls(polled_tape(trades, watched, self.strategy), conditions, self.strategy)
+        fixed = watched.withColumn("poll", F.lit(0))
+        conditions = self.changes.arrived() if self.changes else fixed
+        tape = polled_tape(trades, watched, self.strategy)
+        outcomes = replay_polls(tape, conditions, self.strategy)
         polls = self.strategy.polls()
         decided_at = F.least("closed_at", polls.time_of(polls.count - 1, PERIOD))
         return outcomes.where(decided_at < instant(clock))
 
 
-def _take_in(
-    frames: Iterator[pd.DataFrame], trades: bytes, conditions: bytes, timed_out: bool
-) -> tuple[bytes, bytes]:
-    """Add a delivery's new events to its packed trades and conditions."""
-    for frame in () if timed_out else frames:
-        is_trade = frame["is_trade"].to_numpy()
-        stated = records(frame, CONDITION_RECORD)
-        stated["poll"][is_trade] = 0
-        fixed = stated[is_trade & ~np.isnan(stated["spot"])][:1]
-        conditions = fixed.tobytes() or conditions + stated[~is_trade].tobytes()
-        trades += records(frame, TRADE_RECORD)[is_trade].tobytes()
-    return trades, conditions
+def _conditions(events: np.ndarray) -> np.ndarray:
+    """A delivery's changes of conditions, or the fixed ones that its trades carry."""
+    fixed = events[events["is_trade"] & ~np.isnan(events["spot"])][:1]
+    fixed["poll"] = 0
+    return records(np.concatenate([fixed, events[~events["is_trade"]]]), CONDITION_RECORD)

@@ -123,7 +123,8 @@ def _accept_in_pieces(pieces: DataFrame, ordering: Ordering) -> DataFrame:
         ends = accepted.groupBy(*by_piece.keys).agg(
             last_stored.summary(ordering.position()).alias("_values")
         )
-        handed_on = materialize(ends.withColumn("_values", last_stored.carry(ends["_values"], across)))
+        end_before = last_stored.carry(F.col("_values"), across)
+        handed_on = materialize(ends.withColumn("_values", end_before))
         if handed_on.subtract(starts).isEmpty():
             return accepted.drop(PIECE)
         starts = handed_on

@@ -127,7 +127,8 @@ def insert_absent(
     span = time_span(batch, table.period) if table.period else None
     complete = all_present(*conflict_key)
     absent = batch.where(complete).join(table.read(span), list(conflict_key), "left_anti")
-    once = first_row(absent, Ordering(conflict_key, offered_by)) if offered_by else absent.distinct()
+    in_turn = Ordering(conflict_key, offered_by)
+    once = first_row(absent, in_turn) if offered_by else absent.distinct()
     n_offered = span.n_rows if span else batch.count()
     return store(once.unionByName(batch.where(~complete)), table, n_offered, key)
 
