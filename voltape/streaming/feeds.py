@@ -63,7 +63,7 @@ class Feed:
 
     def clock_stream(self) -> DataFrame:
         """The arrival times of all rows and heartbeats as a stream."""
-        return self._read_stream().select(self.clock)
+        return self._read_stream().select(self.clock).dropna()
 
     def arrived(self) -> DataFrame:
         """The rows that have arrived so far."""

@@ -15,6 +15,7 @@ from voltape.catalog import job
 from voltape.functions.columns import all_of, all_present
 from voltape.functions.forecasts import percent_error
 from voltape.functions.times import (
+    HOUR,
     QUARTER_HOUR,
     SECOND,
     elapsed,
@@ -29,7 +30,7 @@ from voltape.plans.load.series import SERIES_PERIOD, attributable
 from voltape.plans.market.bars import bar_measures
 from voltape.plans.market.validation import complete_rows
 from voltape.sources.tables import read_table
-from voltape.streaming.feeds import WATERMARK_DELAY, Feed, replay
+from voltape.streaming.feeds import Feed, replay
 from voltape.streaming.sinks import drain
 
 
@@ -63,17 +64,15 @@ def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
     return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
 
 
-def live_scores(
-    forecast: DataFrame, actual: DataFrame, max_wait: timedelta = timedelta(hours=48)
-) -> DataFrame:
+def live_scores(forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
     The bounds on the two insert times let Spark release the rows that can no longer match.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        usable = attributable(rows).where(all_present(INSERTED, VALUE))
-        return usable.withWatermark(INSERTED, WATERMARK_DELAY).alias(name)
+    def side(feed: Feed, name: str) -> DataFrame:
+        usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
+        return feed.on_the_clock(usable).alias(name)
 
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
@@ -93,7 +92,7 @@ def live_scores(
 
 def publish_scores(forecast: Feed, actual: Feed, folder: str) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    return drain(live_scores(forecast.stream(), actual.stream()), f"{folder}/scores")
+    return drain(live_scores(forecast, actual), f"{folder}/scores")
 
 
 def live_silences(
