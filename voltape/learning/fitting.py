@@ -139,7 +139,8 @@ def fit_centres(training: DataFrame, point: str, k: int, seed: int = 1) -> list[
     if training.isEmpty():
         return []
     vectors = training.select(array_to_vector(F.col(point)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=60).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=60, solver="row").fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voltape.catalog import job
-from voltape.functions.columns import all_of, all_present
+from voltape.functions.columns import all_present
 from voltape.functions.forecasts import percent_error
 from voltape.functions.times import (
     HOUR,
@@ -72,19 +72,20 @@ def live_scores(forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR) -
 
     def side(feed: Feed, name: str) -> DataFrame:
         usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        return feed.on_the_clock(usable).alias(name)
+        period = F.struct(*SERIES_PERIOD).alias("period")
+        return feed.on_the_clock(usable.select(period, "revision_id", INSERTED, VALUE)).alias(name)
 
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
-    keys = ((F.col(f"forecast.{key}"), F.col(f"actual.{key}")) for key in SERIES_PERIOD)
-    same_period = all_of(left == right for left, right in keys)
+    # From a plain equality Spark would infer null checks that drop the heartbeats too early.
+    same_period = F.col("forecast.period").eqNullSafe(F.col("actual.period"))
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")
     pairs = side(forecast, "forecast").join(side(actual, "actual"), same_period & in_time)
     return pairs.select(
         F.col("forecast.revision_id").alias("forecast_revision_id"),
         F.col("actual.revision_id").alias("actual_revision_id"),
-        f"forecast.{GRID}",
-        f"forecast.{PERIOD}",
+        f"forecast.period.{GRID}",
+        f"forecast.period.{PERIOD}",
         (expected - measured).alias("error_mw"),
         percent_error(expected, measured).alias("pct_delta"),
     )
