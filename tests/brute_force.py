@@ -24,7 +24,8 @@ def moving_averages(prices: list[float | None], span: int) -> list[float | None]
     for price in prices:
         weight *= 1 - alpha
         if price is not None:
-            average = price if average is None else (weight * average + alpha * price) / (weight + alpha)
+            before = price if average is None else average
+            average = (weight * before + alpha * price) / (weight + alpha)
             weight = 1.0
         values.append(average)
     return values

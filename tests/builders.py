@@ -31,7 +31,9 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
 
 
-def trade(trade_id: int, executed: str, price: float, mw: float, received: str | None = None) -> dict:
+def trade(
+    trade_id: int, executed: str, price: float, mw: float, received: str | None = None
+) -> dict:
     return {
         "trade_id": trade_id,
         "contract_id": 1,
@@ -42,12 +44,12 @@ def trade(trade_id: int, executed: str, price: float, mw: float, received: str |
     }
 
 
-def price(revision_id: int, period: str, value: float | None, inserted: str | None = "00:00") -> dict:
-    return {**_revision(revision_id, period, value, inserted), "power_price_area": "A", **SPOT_SERIES}
+def price(nth: int, period: str, value: float | None, inserted: str | None = "00:00") -> dict:
+    return {**_revision(nth, period, value, inserted), "power_price_area": "A", **SPOT_SERIES}
 
 
-def load(revision_id: int, period: str, value: float | None, inserted: str | None = "05:00") -> dict:
-    return {**_revision(revision_id, period, value, inserted), "power_grid": "G", **LOAD_SERIES}
+def load(nth: int, period: str, value: float | None, inserted: str | None = "05:00") -> dict:
+    return {**_revision(nth, period, value, inserted), "power_grid": "G", **LOAD_SERIES}
 
 
 def one_delivery(spark: SparkSession, spot: float | None = 75, forecast: float = 3600) -> Market:
@@ -72,8 +74,9 @@ def one_delivery(spark: SparkSession, spot: float | None = 75, forecast: float =
 
 def small_dimensions(spark: SparkSession) -> Dimensions:
     """Two areas, a former name that shares a code with one of them, and a single label."""
+    areas = [(1, "A", "EIC-A", "G"), (2, "B", "EIC-B", "G"), (9, "B0", "EIC-B", None)]
     rows = {
-        "dim_power_price_area": [(1, "A", "EIC-A", "G"), (2, "B", "EIC-B", "G"), (9, "B0", "EIC-B", None)],
+        "dim_power_price_area": areas,
         "dim_power_grid": [(20, "G", "EIC-G")],
         "dim_labels": [(100, "data_provider", "FEED")],
     }

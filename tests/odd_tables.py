@@ -16,9 +16,10 @@ NEVER_NULL = {
     "fact_signal": {"row_insert_datetime"},
     "tape_lines": {"file_name"},
 }
-ODD_TEXTS = ["", " ", "None", "NA", "#x", 'a "b", c', "\\", '\\"', "a\r\nb", "\r", "\n", "Ø🙂", "﻿"]
+ODD_TEXTS = ["", " ", "None", "NA", "#x", 'a "b", c', "\\", '\\"', "a\r\nb", "\r", "\n"]
+ODD_TEXTS += ["\N{SLIGHTLY SMILING FACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
 ODD_VALUES = [math.nan, math.inf, -math.inf, 0.0, -0.0, -250.5, 1e-3]
-ODD_SHIFTS = [timedelta(microseconds=1), timedelta(minutes=-7), timedelta(minutes=30), timedelta(days=-2)]
+ODD_SHIFTS = [timedelta.resolution, *(timedelta(minutes=shift) for shift in (-7, 30, -2880))]
 ODD_LINES = [
     "A,2025-10-26,2025/10/26T01:30-02:30,,+.5,5.",
     "A,2025-02-29,2025-10-26 24:00,None,1e999,1d",

@@ -42,7 +42,8 @@ def test_times_are_read_strictly_and_in_utc(check):
 
 def test_numbers_are_read_strictly(check):
     refused = ["", "NA", "NaN", "inf", "1d", "12,5", "1e999", "0x10", "1\n", None]
-    check(parse_number("x"), "string", {"1e3": 1000, " -.5 ": -0.5, "+5.": 5} | dict.fromkeys(refused))
+    accepted = {"1e3": 1000, " -.5 ": -0.5, "+5.": 5}
+    check(parse_number("x"), "string", accepted | dict.fromkeys(refused))
 
 
 def test_values_that_dont_fit_become_null(check):

@@ -111,12 +111,14 @@ def test_polling_matches_evaluating_every_poll_from_scratch(seed):
     trades["price"] = 100 + np.cumsum(chance.integers(-9, 11, n_trades))
     trades["qt"] = chance.choice([0, 2, 5, 12], n_trades)
     spots = chance.choice([np.nan, 90, 110, 130], 3)
-    conditions = np.array([(4 * nth, spot, -400) for nth, spot in enumerate(spots)], CONDITION_RECORD)
+    changes = [(4 * nth, spot, -400) for nth, spot in enumerate(spots)]
+    conditions = np.array(changes, CONDITION_RECORD)
 
     expected = None
     for poll in reversed(range(n_polls)):
         seen, spot = trades[trades["poll"] <= poll], spots[poll // 4]
-        flag = None if np.isnan(spot) else brute_force.first_flag(seen[["price", "qt"]].tolist(), spot)
+        tape = seen[["price", "qt"]].tolist()
+        flag = None if np.isnan(spot) else brute_force.first_flag(tape, spot)
         expected = expected if flag is None else (poll, seen["trade_id"][flag])
 
     rule = PollRule(ScanSet(DEFAULT_STRATEGY.indicators()), 5, n_polls)
@@ -155,5 +157,6 @@ def test_no_nearby_line_beats_the_huber_line(n_points):
         return np.where(miss <= 200, miss * miss / 2, 200 * (miss - 100)).mean()
 
     assert loss == pytest.approx(loss_of(intercept, slope), abs=1e-9)
-    for lift, tilt in chance.normal(size=(300, 2)) * [1, 1e-3] * 10 ** chance.uniform(-3, 2, (300, 1)):
+    sizes = 10 ** chance.uniform(-3, 2, (300, 1))
+    for lift, tilt in chance.normal(size=(300, 2)) * [1, 1e-3] * sizes:
         assert loss_of(intercept + lift - tilt * x.mean(), slope + tilt) >= loss * (1 - 1e-9) - 1e-9

@@ -83,7 +83,8 @@ def test_the_load_model_beats_the_forecast_and_its_band_holds(spark, large_dir):
     raw_band = np.ptp((past.actual - past.forecast).quantile([0.1, 0.9]))
 
     assert len(rows) >= 1000
-    assert (rows.guess - rows.actual).abs().mean() <= 0.85 * (rows.forecast - rows.actual).abs().mean()
+    learned, raw = ((guess - rows.actual).abs().mean() for guess in (rows.guess, rows.forecast))
+    assert learned <= 0.85 * raw
     assert 0.7 <= rows.actual.between(rows.lower, rows.upper).mean() <= 0.9
     assert (rows.upper - rows.lower).mean() < raw_band
 
@@ -95,7 +96,8 @@ def test_the_direction_model_ranks_rises_and_is_calibrated(deliveries):
     base_rate = training.agg(F.avg(went_up().cast("int"))).first()[0]
 
     assert len(rows) >= 1000
-    assert np.greater.outer(rows.chance[rows.up].values, rows.chance[~rows.up].values).mean() >= 0.62
+    ranked_right = np.greater.outer(rows.chance[rows.up].values, rows.chance[~rows.up].values)
+    assert ranked_right.mean() >= 0.62
     assert ((rows.chance - rows.up) ** 2).mean() < ((base_rate - rows.up) ** 2).mean()
 
 
@@ -114,7 +116,8 @@ def test_analogues_are_the_true_nearest_days(curves):
     for day in days:
         others = [other.curve for other in days if other is not day and other[1] <= day[1]]
         nearest = np.sort(np.linalg.norm(np.subtract(others, day.curve), axis=1))[:5]
-        assert found.loc[day[:2]].sort_values("match_rank").distance.values == pytest.approx(nearest)
+        matches = found.loc[day[:2]].sort_values("match_rank")
+        assert matches.distance.values == pytest.approx(nearest)
 
 
 def test_shapes_form_six_tight_clusters(curves):
@@ -173,7 +176,8 @@ def test_planted_manipulations_rank_first(spark):
         (trade_id, nth, hour(nth) + timedelta(minutes=minute), px, qty, hour(nth))
         for trade_id, (nth, minute, px, qty) in enumerate(prints)
     ]
-    patterns = trading_patterns(table(spark, "trades", trades), table(spark, "contract_info", contracts))
+    listing = table(spark, "contract_info", contracts)
+    patterns = trading_patterns(table(spark, "trades", trades), listing)
     top = rank_unusual(patterns).where("review_rank <= 3")
     expected = [(hour(9), "price_spike"), (hour(10), "large_trade"), (hour(11), "burst")]
     assert rows_of(top, "datetime_begin", "main_pattern") == expected

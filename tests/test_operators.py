@@ -113,8 +113,9 @@ def test_asof_join(frame, ticks, group_limit, limit):
 def test_exact_median(frame, ticks, group_limit, limit):
     group_limit(limit)
     histogram = frame.dropna(subset="price").groupBy("key", "price").count()
-    prices = {rows[0][0]: [row[3] for row in rows if row[3] is not None] for rows in groups_of(ticks)}
-    expected = {key: statistics.median(values) for key, values in prices.items() if values}
+    priced = groups_of([row for row in ticks if row[3] is not None])
+    prices = {rows[0][0]: [row[3] for row in rows] for rows in priced}
+    expected = {key: statistics.median(values) for key, values in prices.items()}
     found = exact_median(histogram, ["key"], "price", "count")
     assert dict(rows_of(found, "key", "median")) == pytest.approx(expected)
 
@@ -171,7 +172,7 @@ def test_missing_columns_are_named(frame):
 
 def test_counts_in_ranges_across_days(spark):
     times = [at("00:00") + timedelta(hours=5 * nth) for nth in range(20)]
-    ranges = [(times[first], times[last]) for first in range(0, 20, 3) for last in range(first, 20, 4)]
+    ranges = [(times[a], times[b]) for a in range(0, 20, 3) for b in range(a, 20, 4)]
     stored = [*times[2:17], times[6], None]
     counted = count_in_ranges(
         spark.createDataFrame([*ranges, (None, None)], "first timestamp, last timestamp"),

@@ -63,7 +63,8 @@ def test_a_revision_at_the_deadline_is_not_known(spark):
 
 def test_the_tape_includes_both_ends_of_the_watched_hours(spark):
     market = one_delivery(spark)
-    outside = table(spark, "trades", [trade(8, "05:59:59.999", 1, 50), trade(9, "08:00:00.001", 1, 50)])
+    just_outside = [trade(8, "05:59:59.999", 1, 50), trade(9, "08:00:00.001", 1, 50)]
+    outside = table(spark, "trades", just_outside)
     tape = flagged_tape(market.trades.union(outside), market.contract_info, market.day_ahead)
     expected = [
         (1, 100, 100, 100, 100, False),

@@ -46,9 +46,14 @@ def test_a_database_returns_each_row_once_however_the_read_is_split(spark):
     database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", max_connections=3)
     rows = [(None, None, None, None)]
     rows += [(nth**3 - 50, text, at("00:30:00.000001"), 0.1) for nth, text in enumerate(ODD_TEXTS)]
-    database.append(spark.createDataFrame([*rows, (7, "old", at("00:30"), 0.0)], RECORD), "notes")
-
-    query = 'SELECT * FROM notes WHERE "moment" > :since OR "moment" IS NULL -- or :never'
+    rows += [(9000, "in the hour that Europe skips", datetime(2026, 3, 29, 2, 30, tzinfo=UTC), 0.0)]
+    notes = spark.createDataFrame([*rows, (7, "old", at("00:30"), 0.0)], RECORD)
+    database.append(notes, "notes", times_as_text=True)
+
+    query = """
+        SELECT * FROM notes
+        WHERE CAST(CAST("moment" AS VARCHAR(32)) AS TIMESTAMP) > :since
+           OR "moment" IS NULL -- or :never"""
     found = database.read_query(spark, query, {"since": at("00:30")}, RECORD, split_by="id")
     assert found.rdd.getNumPartitions() == 3
     assert rows_of(found) == rows

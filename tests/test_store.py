@@ -37,7 +37,8 @@ def test_a_failed_or_empty_load_leaves_no_trace(spark, tmp_path, frame, period):
         table.append(failing_at_the_end(spark))
     assert table.append(frame()).n_rows == 0
     assert table.last_load() == 1
-    assert rows_of(spark.read.parquet(str(tmp_path)), *SCHEMA.names) == [(1, TODAY, 1), (2, None, 2)]
+    as_plain_parquet = spark.read.parquet(str(tmp_path))
+    assert rows_of(as_plain_parquet, *SCHEMA.names) == [(1, TODAY, 1), (2, None, 2)]
 
 
 def test_a_read_is_a_snapshot_and_writers_count_their_own_loads(spark, tmp_path, frame):

@@ -93,7 +93,9 @@ def test_other_batches_and_crowded_deliveries_give_the_same_signals(spark, odd_d
     assert_same_rows(stream_signal_live_revisions(spark, odd_dir, n_loads=3), expected)
 
 
-def test_facts_with_null_keys_are_stored_once_despite_a_failed_write(spark, desk, watched, monkeypatch):
+def test_facts_with_null_keys_are_stored_once_despite_a_failed_write(
+    spark, desk, watched, monkeypatch
+):
     facts = scratch_table(spark, "fact_signal", SCHEMAS["fact_signal"], "datetime_begin")
     trades, rename = desk.feeds["trades"], Folder.rename_to
     trades.publish(one_delivery(spark).trades)
@@ -129,15 +131,16 @@ def test_bars_close_by_arrival_time_and_late_trades_go_aside(desk):
 def test_scoring_releases_rows_that_can_no_longer_match(desk):
     forecast = desk.send("load_forecast", load(1, "03:00", 4500), until=END_OF_FEED)
     readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59")
-    scores = publish_scores(forecast, desk.send("load_actual", *readings, until=END_OF_FEED), desk.folder)
+    actual = desk.send("load_actual", *readings, until=END_OF_FEED)
+    scores = publish_scores(forecast, actual, desk.folder)
     assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == [(1, -500, -10)]
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
 
 
 def test_a_trade_sent_again_after_a_restart_is_stored_once(spark, desk):
     contracts, first = one_delivery(spark).contract_info, trade(1, "06:00", 100, 1)
-    ingest_trades(desk.send("trades", first, first, trade(2, "23:00", 1, 1)), desk.folder, contracts)
-    stored = ingest_trades(desk.send("trades", first, trade(3, "01:00", 1, 1)), desk.folder, contracts)
+    for rows in ([first, first, trade(2, "23:00", 1, 1)], [first, trade(3, "01:00", 1, 1)]):
+        stored = ingest_trades(desk.send("trades", *rows), desk.folder, contracts)
     assert rows_of(stored.read(), "trade_id", "power_price_area") == [(1, "A"), (2, "A"), (3, "A")]
 
 
@@ -152,7 +155,8 @@ def test_spot_revisions_may_arrive_in_any_order(desk):
 
 def test_a_withdrawn_reading_corrects_the_hours_it_filled(desk):
     def step(*readings):
-        errors = update_load_errors(forecast, desk.send("load_actual", *readings), desk.folder).read()
+        actual = desk.send("load_actual", *readings)
+        errors = update_load_errors(forecast, actual, desk.folder).read()
         return errors.where(F.col("datetime_begin") == at("10:00")).first().pct_delta_filled
 
     hours = [load(nth, f"{hour:02}:00", 4500) for nth, hour in enumerate([2, 3, 10])]

@@ -59,7 +59,8 @@ def test_only_changes_are_appended(spark):
         "equal in 32 bits": ([(0.1, 1)], [0.1], 0),
         "stamped in the future": ([(10, 900_000)], [20], 1),
     }
-    table, dimensions = scratch_table(spark, "fact_power_flow", FACTS, "datetime_begin"), small_dimensions(spark)
+    table = scratch_table(spark, "fact_power_flow", FACTS, "datetime_begin")
+    dimensions = small_dimensions(spark)
     stored = [
         (7, case, NOON, 1, float(value), at("01:00"), NOON + timedelta(hours=hour), None)
         for case, (revisions, _, _) in cases.items()
@@ -79,7 +80,8 @@ def test_only_changes_are_appended(spark):
     assert (report.n_offered, report.n_appended) == (9, 6)
     assert report.rows.where("row_insert_datetime = row_update_datetime").count() == 6
 
-    assert rows_of(append_changed_facts(batch, table, dimensions).rows, "case") == [("unknown member",)]
+    rerun = append_changed_facts(batch, table, dimensions)
+    assert rows_of(rerun.rows, "case") == [("unknown member",)]
     assert append_changed_facts(batch, table, dimensions, null_safe=True).n_appended == 0
     assert table.read().where("fact_id > 7").select("fact_id").distinct().count() == 7
 
@@ -129,8 +131,8 @@ def test_the_stored_row_wins_a_conflict(spark):
     table.append(spark.createDataFrame([(1, "a")], PAIRS))
     batch = spark.createDataFrame([(1, "b"), (2, "d"), (2, "c"), (None, "e"), (None, "f")], PAIRS)
     never_conflict = [(None, "e"), (None, "f")]
-    assert rows_of(insert_absent(batch, table, ["key"], ["value"]).rows) == [*never_conflict, (2, "c")]
-    assert rows_of(insert_absent(batch, table, ["key"], ["value"]).rows) == never_conflict
+    for expected in ([*never_conflict, (2, "c")], never_conflict):
+        assert rows_of(insert_absent(batch, table, ["key"], ["value"]).rows) == expected
 
 
 def test_bulk_append_matches_columns_by_name(spark):

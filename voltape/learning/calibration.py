@@ -47,7 +47,7 @@ def calibrate(pairs: DataFrame, delta: float = 200) -> DataFrame:
     )
     is_large = F.col("n_periods") > max_group_rows(pairs.sparkSession)
     ordinary = join_groups(pairs, grids.where(~is_large), [GRID], "left_semi")
-    lines = apply_to_groups(ordinary.groupBy(GRID), fit_whole, LINES)
+    lines = apply_to_groups(ordinary, [GRID], fit_whole, LINES)
     large = grids.where(is_large)
     return lines if large.isEmpty() else lines.unionByName(_fit_by_reweighting(pairs, large, delta))
 

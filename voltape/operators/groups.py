@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,17 +79,36 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def apply_to_groups(
-    groups: GroupedData | PandasCogroupedOps, function: Callable[..., pa.Table], schema: StructType
-) -> DataFrame:
-    """``applyInArrow`` for groups of bounded size, with the result cast to the schema.
+def differing_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others``, with one row per key, lacks or holds other values for.
 
-    Spark labels incoming timestamps with the session's time zone, yet accepts only UTC back.
+    Only the keys steer the shuffle. A recomputed mean can differ in its last digit, and would
+    take a retried task's row to another partition.
     """
+    whole_row = F.struct(*rows.columns)
+    paired = join_groups(rows, others.select(*keys, whole_row.alias("_other")), keys, "left")
+    return paired.where(~whole_row.eqNullSafe(F.col("_other"))).drop("_other")
+
+
+def apply_to_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply a function to each group, which must be of bounded size, on all available tasks."""
+    # Spark labels incoming timestamps with the session's time zone, yet accepts only UTC back.
     expected = to_arrow_schema(schema)
-    if isinstance(groups, GroupedData):
-        return groups.applyInArrow(lambda rows: function(rows).cast(expected), schema)
-    return groups.applyInArrow(lambda left, right: function(left, right).cast(expected), schema)
+    groups = spread(rows, keys).groupBy(*keys)
+    return groups.applyInArrow(lambda group: function(group).cast(expected), schema)
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by the keys. Pieces are dealt out in turn, since hashing would pile some up."""
+    n_partitions = _shuffle_partitions(rows.sparkSession)
+    if PIECE in keys:
+        return rows.repartitionById(n_partitions, PIECE)
+    return rows.repartition(n_partitions, *keys)
 
 
 def find_large_groups(

@@ -93,7 +93,7 @@ def _plan_visits(members: DataFrame, cells: DataFrame, pivots: np.ndarray, k: in
         return block.append_column("visits", pa.array([np.flatnonzero(row) for row in promising]))
 
     schema = members.withColumn("visits", F.lit(None).cast("array<bigint>")).schema
-    chosen = apply_to_groups(members.groupBy("cell", "block"), choose_cells, schema)
+    chosen = apply_to_groups(members, ["cell", "block"], choose_cells, schema)
     at_home = chosen.withColumn("home", F.struct("cell", "block"))
     by_cell = at_home.withColumn("cell", F.explode("visits"))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltape.functions.columns import as_column, require_columns
-from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups
+from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups, spread
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def _run_pieces(pieces: DataFrame, ordering: Ordering, columns: Mapping[str, Run
     values = {
         name: step.merge(step.within(piece), F.col(carried[name])) for name, step in columns.items()
     }
-    joined = join_groups(pieces, carries, piece_key)
+    joined = spread(join_groups(pieces, carries, piece_key), piece_key)
     return joined.withColumns(values).drop(PIECE, *carried.values())
 
 

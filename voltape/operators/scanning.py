@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from voltape.functions.columns import require_columns
 from voltape.kernels.batches import float_columns, stretches, with_group_starts
 from voltape.kernels.scans import Scan, ScanSet
-from voltape.operators.groups import PIECE, Ordering, apply_to_groups, split_groups
+from voltape.operators.groups import PIECE, Ordering, apply_to_groups, split_groups, spread
 
 SUMMARY = "_summary"
 
@@ -49,8 +49,7 @@ def with_scans(
 
 def sort_groups(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Bring each group's rows together in one partition, in order."""
-    shuffled = rows.repartition(*ordering.keys)
-    return shuffled.sortWithinPartitions(*ordering.keys, *ordering.sort_order())
+    return spread(rows, ordering.keys).sortWithinPartitions(*ordering.keys, *ordering.sort_order())
 
 
 def summary_schema(pieces: DataFrame, piece_key: Sequence[str]) -> StructType:
@@ -69,7 +68,7 @@ def summaries_before(
         before = [pickle.dumps(summary) for summary in accumulate(own, combine, initial=empty)]
         return group.drop_columns(SUMMARY).append_column(SUMMARY, pa.array(before))
 
-    return apply_to_groups(summaries.groupBy(*keys), fold, summaries.schema)
+    return apply_to_groups(summaries, keys, fold, summaries.schema)
 
 
 def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet) -> DataFrame:

@@ -50,7 +50,7 @@ def coupling_zones(spot: DataFrame, borders: DataFrame, max_gap: float = 1e-4) -
     )
     by_itself = priced.select(*DELIVERY, F.col(AREA).alias("neighbour_area"))
     links = coupled.select(*by_itself.columns).unionByName(by_itself)
-    return apply_to_groups(links.groupBy(PERIOD), label_zones, ZONES)
+    return apply_to_groups(links, [PERIOD], label_zones, ZONES)
 
 
 def import_origins(flows: DataFrame, min_megawatts: float = 0.05) -> DataFrame:
@@ -70,7 +70,7 @@ def import_origins(flows: DataFrame, min_megawatts: float = 0.05) -> DataFrame:
         .agg(F.sum("outflow").alias("outflow"))
         .where(F.col("outflow") > 0)
     )
-    return apply_to_groups(netted.groupBy(PERIOD), trace, ORIGINS)
+    return apply_to_groups(netted, [PERIOD], trace, ORIGINS)
 
 
 @job

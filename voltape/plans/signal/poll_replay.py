@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from voltape.functions.columns import all_present
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, PollRule, records
@@ -69,32 +70,32 @@ def replay_polls(tape: DataFrame, conditions: DataFrame, strategy: Strategy) ->
 
     ``conditions`` holds each delivery's ``while_open`` values from each ``poll`` on.
     """
-    rule, piece_key, finding = poll_rule(strategy), [*DELIVERY, PIECE], to_arrow_schema(FINDING)
+    rule, piece_key = poll_rule(strategy), [*DELIVERY, PIECE]
+    tape = tape.select(*DELIVERY, *TRADE_RECORD.names)
+    pieces = cut_into_pieces(tape, Ordering(DELIVERY, ["executed", "trade_id"]), tape.count())
+    report = StructType([*pieces.select(*piece_key).schema, *FINDING])
+    arrow_report = to_arrow_schema(report)
 
     def summarize(piece: pa.Table) -> pa.Table:
         timeline = pickle.dumps(rule.summarize(records(piece, TRADE_RECORD)))
         return piece.select(piece_key)[:1].append_column(SUMMARY, pa.array([timeline]))
 
-    def search(piece: pa.Table, context: pa.Table) -> pa.Table:
-        before = pickle.loads(context[SUMMARY][0].as_py())
-        changes = pa.Table.from_struct_array(context["changes"].combine_chunks().flatten())
+    def search(piece: pa.Table, contexts: pa.Table) -> pa.Table:
+        [context] = contexts.to_pylist()
+        changes = pa.Table.from_struct_array(contexts["changes"].combine_chunks().flatten())
         trades, in_force = records(piece, TRADE_RECORD), records(changes, CONDITION_RECORD)
-        found = pa.array([rule.first_signal(trades, in_force, before)], pa.struct(finding))
-        return context.select(piece_key).append_column("found", found)
+        found = rule.first_signal(trades, in_force, pickle.loads(context[SUMMARY]))
+        return pa.Table.from_pylist([context | (found or {})], arrow_report)
 
-    tape = tape.select(*DELIVERY, *TRADE_RECORD.names)
-    pieces = cut_into_pieces(tape, Ordering(DELIVERY, ["executed", "trade_id"]), tape.count())
-    by_piece = pieces.groupBy(*piece_key)
-    summaries = apply_to_groups(by_piece, summarize, summary_schema(pieces, piece_key))
+    summaries = apply_to_groups(pieces, piece_key, summarize, summary_schema(pieces, piece_key))
+    earlier = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades)
     # A delivery's conditions change at most once per poll, which bounds the list.
     changes = conditions.groupBy(*DELIVERY).agg(
         F.collect_set(F.struct(*CONDITION_RECORD.names)).alias("changes")
     )
-    earlier = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades)
-    contexts = earlier.join(changes, DELIVERY, "left").groupBy(*piece_key)
-    report = pieces.select(*piece_key).schema.add("found", FINDING)
-    reports = apply_to_groups(by_piece.cogroup(contexts), search, report)
-    findings = first_row(reports.select(*piece_key, "found.*"), Ordering(DELIVERY, ["poll", PIECE]))
+    contexts = earlier.join(changes, DELIVERY, "left")
+    paired = pieces.groupBy(*piece_key).cogroup(contexts.groupBy(*piece_key))
+    findings = first_row(paired.applyInArrow(search, report), Ordering(DELIVERY, ["poll", PIECE]))
 
     arrivals = pieces.groupBy(*DELIVERY, F.col("poll").alias("arrival")).count()
     seen = F.isnull("poll") | (F.col("arrival") <= F.col("poll"))

@@ -10,7 +10,7 @@ from voltape.catalog import job
 from voltape.functions.numbers import exceeds
 from voltape.functions.times import HOUR, floor_time, shift
 from voltape.names import AREA, DELIVERY, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED
-from voltape.operators.groups import join_groups
+from voltape.operators.groups import differing_rows, join_groups
 from voltape.operators.spans import time_span
 from voltape.plans.load.error import SIDE, by_area, hourly_load, load_revisions, project_errors
 from voltape.plans.signal.momentum import find_signals
@@ -106,8 +106,8 @@ def _revised_load_hours(market: Market, arrivals: Market, strategy: Strategy) ->
     known = load_revisions(market.load_forecast, market.load_actual, strategy.load_series)
     now = join_groups(known, arrived.select(GRID).distinct(), [GRID], "left_semi")
     earlier = now.join(arrived, [SIDE, "revision_id"], "left_anti")
-    changed = project_errors(hourly_load(now)).subtract(project_errors(hourly_load(earlier)))
-    return changed.select(GRID, PERIOD)
+    errors = [project_errors(hourly_load(revisions)) for revisions in (now, earlier)]
+    return differing_rows(*errors, [GRID, PERIOD]).select(GRID, PERIOD)
 
 
 def _change_type() -> Column:

@@ -4,17 +4,17 @@ A load is written to a hidden folder and then renamed to ``load=<n>``, so reader
 or none of it. Stored files are never changed or removed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from voltape.functions.columns import require_columns
 from voltape.functions.times import utc_date
-from voltape.operators.groups import Ordering, join_groups
+from voltape.operators.groups import Ordering, differing_rows, join_groups
 from voltape.operators.picking import last_row
 from voltape.operators.spans import TimeSpan
 from voltape.sources.files import Folder, write_parquet
@@ -79,23 +79,30 @@ class AppendTable:
             rows = rows.where(within.covers_date(DATE) & within.covers(self.period))
         return rows.select(*self.schema.names, LOAD)
 
-    def append(self, rows: DataFrame) -> Load:
-        """Store all the rows, or none if anything fails. No rows make no load."""
-        require_columns(rows, self.schema.names, f"the load for {self.name}")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def append(self, rows: DataFrame, generated: Mapping[str, Column] | None = None) -> Load:
+        """Store all the rows, or none if anything fails. No rows make no load.
+
+        The ``generated`` columns are computed by the tasks that write, after the last shuffle,
+        so that row ids stay unique even if earlier tasks are run again.
+        """
+        generated = dict(generated or {})
+        given = [name for name in self.schema.names if name not in generated]
+        require_columns(rows, given, f"the load for {self.name}")
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        layout = [] if self.period is None else [DATE]
+        if self.period is not None:
+            # Rebalancing gathers each date in few files, yet splits a date that is very large.
+            rows = rows.withColumn(DATE, utc_date(self.period)).hint("rebalance", F.col(DATE))
+        rows = rows.withColumns(generated).select(*typed, *layout)
+
         target = Folder(self.spark, f"{self.path}/{LOAD}={self.last_load() + 1}")
         workspace = Folder(self.spark, f"{self.path}/_staging-{uuid4().hex}")
         workspace.create_for_this_run()
         staged = Folder(self.spark, f"{workspace.path}/rows")
-        if self.period is None:
-            write_parquet(rows, staged.path)
-        else:
-            # Rebalancing gathers each date in few files, yet splits a date that is very large.
-            dated = rows.withColumn(DATE, utc_date(self.period)).hint("rebalance", F.col(DATE))
-            write_parquet(dated, staged.path, [DATE])
+        write_parquet(rows, staged.path, layout)
         n_rows = self._read_folder(staged).count()
         if not n_rows:
-            return Load(rows.limit(0), 0)
+            return Load(rows.drop(*layout).limit(0), 0)
         Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
         staged.rename_to(target)
         return Load(self._read_folder(target), n_rows)
@@ -152,8 +159,7 @@ class KeyedTable:
         """
         rows = rows.select(*self.schema.names)
         stored = self.read(within)
-        changes = join_groups(rows, stored, rows.columns, "left_anti")
-        changes = changes.withColumn(DELETED, F.lit(False))
+        changes = differing_rows(rows, stored, self.keys).withColumn(DELETED, F.lit(False))
         if replacing is not None:
             replaced = join_groups(stored, replacing.select(*self.keys), self.keys, "left_semi")
             gone = join_groups(replaced, rows.select(*self.keys), self.keys, "left_anti")

@@ -102,20 +102,14 @@ def live_silences(
     """The gaps between an area's arrivals, each reported when the next arrival ends it.
 
     No silence fits inside a slot of ``longer_than``, so each task passes on only a slot's first
-    and last arrival. The state is one time per area.
+    and last arrival, both into the join and into the state. That state is one time per area.
     """
     limit = micros(longer_than)
 
-    def ends_of_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = pa.table(batch).group_by([AREA, "slot"], use_threads=False)
-            ends = slots.aggregate([("at", "min"), ("at", "max")])
-            yield from ends.select([AREA, "at_min", "at_max"]).to_batches()
-
     def gaps(
         key: tuple, slots: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        ends = [frame[["at_min", "at_max"]].to_numpy().ravel() for frame in slots]
+        ends = [frame[["earliest", "latest"]].to_numpy().ravel() for frame in slots]
         times = np.unique(np.concatenate(ends))
         if state.exists:
             times = np.concatenate([state.get, times[times > state.get[0]]])
@@ -125,10 +119,10 @@ def live_silences(
 
     areas = contracts.where(all_present(AREA)).select("contract_id", AREA)
     at = F.unix_micros(RECEIVED)
+    slot = whole_steps(at, longer_than).alias("slot")
+    arrivals = trades.select("contract_id", slot, at.alias("earliest"), at.alias("latest"))
     return (
-        trades.join(areas, "contract_id")
-        .select(AREA, whole_steps(at, longer_than).alias("slot"), at.alias("at"))
-        .mapInArrow(ends_of_slots, f"{AREA} string, at_min bigint, at_max bigint")
+        _ends_of_slots(_ends_of_slots(arrivals, "contract_id").join(areas, "contract_id"), AREA)
         .groupBy(AREA)
         .applyInPandasWithState(
             gaps,
@@ -169,3 +163,17 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, n_loads: int = 2) -
     """Replay the trade feed, reporting where an area fell silent for over fifteen minutes."""
     advance = partial(publish_silences, contracts=read_table(spark, data_dir, "contract_info"))
     return replay(spark, data_dir, ["trades"], advance, n_loads)
+
+
+def _ends_of_slots(arrivals: DataFrame, key: str) -> DataFrame:
+    """Merge the rows of a key and slot within each Arrow batch, with no shuffle and no state."""
+    slots = arrivals.select(key, "slot", "earliest", "latest")
+    names = slots.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by([key, "slot"], use_threads=False)
+            ends = grouped.aggregate([("earliest", "min"), ("latest", "max")])
+            yield from ends.rename_columns(names).to_batches()
+
+    return slots.mapInArrow(merge, slots.schema)

@@ -9,6 +9,7 @@ a single task leaves the stream, and is evaluated in pieces from the stored feed
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from voltape.functions.times import from_micros, instant, micros, shift, utc_date
+from voltape.functions.times import EPOCH, from_micros, instant, micros, utc_date
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, records
 from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
 from voltape.operators.groups import find_large_groups
@@ -162,58 +163,65 @@ class Watch:
 
     def advance(self) -> AppendTable:
         """Hold all polls that have become due, and return the ``outcomes``."""
-        self._set_aside_crowded()
-        closings = watch_events(self._events(), self.strategy)
-        closed = stage(closings, f"{self.folder}/closings", self.outcomes).new
-        if self.crowded.last_load():
-            ordinary = closed.join(self.crowded.read(), DELIVERY, "left_anti")
-            closed = materialize(ordinary.unionByName(self._crowded_outcomes()))
+        closed_until = self._latest_closing()
+        unsettled = self.watched.where(self.strategy.deadline() > instant(closed_until))
+        self._set_aside_crowded(unsettled, closed_until)
+        trades = self.trades.stream()
+        if not self.crowded.last_load():
+            closed = self._poll_in_state(trades, unsettled)
+        else:
+            # Read before the stream runs, the clock can't be ahead of what the stream takes in.
+            clock = common_clock([self.changes or self.trades]) or EPOCH
+            crowded = materialize(self.watched.join(self.crowded.read(), DELIVERY, "left_semi"))
+            others = trades.join(crowded.select("contract_id"), "contract_id", "left_anti")
+            in_state = self._poll_in_state(others, unsettled).join(crowded, DELIVERY, "left_anti")
+            closed = materialize(in_state.unionByName(self._poll_in_pieces(crowded, clock)))
         insert_absent(closed, self.outcomes, DELIVERY)
         return self.outcomes
 
-    def _events(self) -> DataFrame:
-        watched = self.watched
-        if self.crowded.last_load():
-            watched = watched.join(self.crowded.read(), DELIVERY, "left_anti")
-        tape = polled_tape(self.trades.stream(), watched, self.strategy)
-        trades = tape.withColumn("is_trade", F.lit(True))
-        if self.changes is None:
-            return self.trades.on_the_clock(trades)
-        # Zeros, because pandas would turn whole numbers with nulls among them into floats.
-        no_trade = {"is_trade": F.lit(False), "trade_id": F.lit(0), "executed": F.lit(0)}
-        changes = self.changes.on_the_clock(self.changes.stream().withColumns(no_trade))
-        return changes.unionByName(trades, allowMissingColumns=True)
-
-    def _set_aside_crowded(self) -> None:
-        """Count the trades of the deliveries whose deadline lies beyond the latest closing."""
-        trades, outcomes = self.trades.arrived(), self.outcomes
-        if newest := outcomes.last_load():
-            latest = time_span(outcomes.read(after_load=newest - 1), "closed_at").last
-            watch_length = self.strategy.opens - self.strategy.closes
-            trades = trades.where(F.col(EXECUTED) > instant(from_micros(latest) - watch_length))
-        tape = polled_tape(trades, self.watched, self.strategy)
-        large = find_large_groups(tape, DELIVERY, held_in_memory=True)
-        if large is not None:
+    def _latest_closing(self) -> datetime:
+        """The stream has taken in every trade of the deliveries with a deadline up to this."""
+        newest = self.outcomes.last_load()
+        if not newest:
+            return EPOCH
+        return from_micros(time_span(self.outcomes.read(after_load=newest - 1), "closed_at").last)
+
+    def _stored_tape(self, watched: DataFrame, first_deadline: datetime) -> DataFrame:
+        """The tape so far, reading no trade executed before that deadline's watch opened."""
+        opening = first_deadline - (self.strategy.opens - self.strategy.closes)
+        recent = self.trades.arrived().where(F.col(EXECUTED) >= instant(opening))
+        return polled_tape(recent, watched, self.strategy)
+
+    def _set_aside_crowded(self, watched: DataFrame, first_deadline: datetime) -> None:
+        tape = self._stored_tape(watched, first_deadline)
+        if large := find_large_groups(tape, DELIVERY, held_in_memory=True):
             insert_absent(large.keys, self.crowded, DELIVERY)
 
-    def _crowded_outcomes(self) -> DataFrame:
-        """The outcomes of the open crowded deliveries whose deciding poll is due."""
-        still_open = self.crowded.read().join(self.outcomes.read(), DELIVERY, "left_anti")
-        watched = materialize(self.watched.join(still_open, DELIVERY, "left_semi"))
+    def _poll_in_state(self, trades: DataFrame, watched: DataFrame) -> DataFrame:
+        """Run the stream; return those of its outcomes that haven't been stored."""
+        events = polled_tape(trades, watched, self.strategy).withColumn("is_trade", F.lit(True))
+        if self.changes is None:
+            events = self.trades.on_the_clock(events)
+        else:
+            # Zeros, because pandas would turn whole numbers with nulls among them into floats.
+            no_trade = {"is_trade": F.lit(False), "trade_id": F.lit(0), "executed": F.lit(0)}
+            changes = self.changes.on_the_clock(self.changes.stream().withColumns(no_trade))
+            events = changes.unionByName(events, allowMissingColumns=True)
+        closings = watch_events(events, self.strategy)
+        return stage(closings, f"{self.folder}/closings", self.outcomes).new
+
+    def _poll_in_pieces(self, crowded: DataFrame, clock: datetime) -> DataFrame:
+        """The outcomes of the open crowded deliveries that a poll before ``clock`` decides."""
+        watched = materialize(crowded.join(self.outcomes.read(), DELIVERY, "left_anti"))
         span = time_span(watched, PERIOD)
-        clock = common_clock([self.changes or self.trades])
-        if not span.n_rows or clock is None:
+        if not span.n_rows:
             return self.outcomes.read().limit(0)
-
-        opening = shift(F.timestamp_micros(F.lit(span.first)), -self.strategy.opens)
-        trades = self.trades.arrived().where(F.col(EXECUTED) >= opening)
+        tape = self._stored_tape(watched, from_micros(span.first) - self.strategy.closes)
         fixed = watched.withColumn("poll", F.lit(0))
         conditions = self.changes.arrived() if self.changes else fixed
-        tape = polled_tape(trades, watched, self.strategy)
-        outcomes = replay_polls(tape, conditions, self.strategy)
         polls = self.strategy.polls()
         decided_at = F.least("closed_at", polls.time_of(polls.count - 1, PERIOD))
-        return outcomes.where(decided_at < instant(clock))
+        return replay_polls(tape, conditions, self.strategy).where(decided_at < instant(clock))
 
 
 def _conditions(events: np.ndarray) -> np.ndarray:

@@ -69,13 +69,14 @@ def store(
     clock says. A row's stamp is ``revision`` microseconds later still.
     """
     lacking = {key, INSERTED, UPDATED} & set(table.schema.names) - set(rows.columns)
+    generated = {}
     if lacking:
         last_key, last_stamp = _high_water_marks(table, key)
         now = max(micros(datetime.now(UTC) - EPOCH), last_stamp + 1)
         stamp = F.timestamp_micros(F.lit(now) + revision)
         new_key = F.monotonically_increasing_id() + (last_key + 1)
-        rows = rows.withColumns({name: new_key if name == key else stamp for name in lacking})
-    load = table.append(rows)
+        generated = {name: new_key if name == key else stamp for name in lacking}
+    load = table.append(rows, generated)
     log.info("%s: appended %d of %d offered rows", table.name, load.n_rows, n_offered)
     return LoadReport(n_offered, load.n_rows, load.rows)
 
