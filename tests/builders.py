@@ -2,7 +2,9 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltape.plans.load.error import LOAD_SERIES
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
@@ -26,9 +28,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in chosen.orderBy(*chosen.columns).toArrow().to_pylist()]
 
 
-def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+def table(spark: SparkSession, name: str, rows: list[dict | tuple]) -> DataFrame:
     """An input table. Columns that a row leaves out are null."""
-    return spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
+    schema = SCHEMAS[name]
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def trade(

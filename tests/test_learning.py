@@ -18,11 +18,11 @@ from voltape.learning.price_days import analogues, price_curves, typical_shapes
 from voltape.learning.prices import ClosingPriceModel, DirectionModel, went_up
 from voltape.learning.regimes import label_regimes
 from voltape.plans.load.error import read_load
-from voltape.plans.research.features import deadline_states
+from voltape.plans.research.features import FEATURES, deadline_states
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.plans.spot.hourly import hourly_spot_price
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 LEARNING_JOBS = {name: job for name, job in all_jobs().items() if ".learning." in job.__module__}
 
@@ -63,6 +63,20 @@ def test_the_latest_fifth_of_the_hours_is_held_out(spark, n_hours, n_test):
     assert rows_of(test.distinct()) == hours[n_hours - n_test :]
 
 
+@pytest.mark.parametrize("moves", [[], [5.0], [-5.0, -5.0], [5.0, -5.0]])
+def test_models_survive_training_rows_with_nothing_to_learn(spark, moves):
+    def states(moves):
+        rows = spark.createDataFrame([(move,) for move in moves], "price_move double")
+        known = {"datetime_begin": F.lit(hour(0)), "vwap_short": F.lit(100.0)}
+        rows = rows.withColumns(dict.fromkeys(FEATURES, F.lit(None).cast("double")) | known)
+        return materialize(rows.withColumn("closing_price", 100 + F.col("price_move")))
+
+    models = [model.fit(states(moves)) for model in (DirectionModel, ClosingPriceModel)]
+    probability, price = states([0.0]).select(*(model.predict() for model in models)).first()
+    assert 0 <= probability <= 1
+    assert price == pytest.approx(100 + np.mean(moves or 0))
+
+
 def test_load_examples_hold_the_forecast_known_at_the_deadline(spark, odd_dir):
     sql = f"""
         SELECT power_grid, datetime_begin, k.forecast, actual

@@ -20,7 +20,7 @@ from voltape.operators.indicators import weighted_average_price, with_ema, with_
 from voltape.operators.medians import exact_median
 from voltape.operators.neighbours import nearest_earlier
 from voltape.operators.spans import count_in_ranges, instalments
-from voltape.sources.files import session_settings
+from voltape.workspace.files import session_settings
 
 ORDER = Ordering(["key"], ["time", "id"])
 whole_and_in_pieces = pytest.mark.parametrize("limit", [10_000, 40], ids=["whole", "in_pieces"])

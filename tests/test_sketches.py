@@ -3,7 +3,9 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import at
 from tests.comparing import run_sql
 from voltape.catalog import sql_definition
 from voltape.plans.market import sketches
@@ -69,6 +71,13 @@ def test_active_contracts(spark, data_dir, daily_rows):
             assert estimate == pytest.approx(daily_rows[recent].contract_id.nunique(), 0.05, 2)
 
 
+def test_repeating_or_reordering_rows_changes_no_estimate(spark):
+    trades = spark.range(0, 30_000, 1, 1).select("id", F.lit(at("12:00")))
+    trades = trades.toDF("contract_id", "trade_exec_time")
+    variants = trades, trades.union(trades).repartition(5), trades.sortWithinPartitions(F.rand(1))
+    assert len({sketches.active_contracts(rows).first()[2:] for rows in variants}) == 1
+
+
 def test_heavy_contracts(spark, data_dir, daily_rows):
     found = {row[:2]: row for row in sketches.approx_heavy_contracts(spark, data_dir).collect()}
     totals = daily_rows.groupby("day").n.sum().to_dict()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.builders import at, rows_of
 from voltape.operators.spans import time_span
 from voltape.sources.schemas import BIGINT, TIME, schema_of
-from voltape.sources.scratch import CHECKPOINT_DIR, scratch_folder
 from voltape.sources.store import AppendTable, KeyedTable
+from voltape.workspace.scratch import CHECKPOINT_DIR, scratch_folder
 
 SCHEMA = schema_of(key=BIGINT, time=TIME, value=BIGINT)
 TODAY, TOMORROW = at("23:30"), at("23:30") + timedelta(days=1)

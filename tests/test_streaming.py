@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, load, one_delivery, price, rows_of, small_dimensions, table, trade
 from tests.comparing import assert_same_rows, run_sql
 from voltape.catalog import sql_definition
-from voltape.sources.files import Folder
 from voltape.sources.schemas import SCHEMAS
-from voltape.sources.scratch import materialize
 from voltape.sources.store import scratch_table
 from voltape.streaming.feeds import END_OF_FEED, Feed
 from voltape.streaming.monitors import publish_bars, publish_scores
@@ -21,6 +19,8 @@ from voltape.streaming.signals import (
     with_fixed_conditions,
 )
 from voltape.streaming.tables import ingest_trades, update_load_errors, update_spot
+from voltape.workspace.files import Folder
+from voltape.workspace.scratch import materialize
 
 OUTCOME = ["outcome", "closed_at", "trade_id", "n_trades"]
 
@@ -132,7 +132,7 @@ def test_scoring_releases_rows_that_can_no_longer_match(desk):
     forecast = desk.send("load_forecast", load(1, "03:00", 4500), until=END_OF_FEED)
     readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59")
     actual = desk.send("load_actual", *readings, until=END_OF_FEED)
-    scores = publish_scores(forecast, actual, desk.folder)
+    scores = publish_scores(forecast, actual, desk.folder, n_salts=3)
     assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == [(1, -500, -10)]
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
 

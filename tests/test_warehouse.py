@@ -3,9 +3,11 @@
 import random
 from datetime import timedelta
 from itertools import groupby
+from uuid import uuid4
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import at, one_delivery, rows_of, small_dimensions
@@ -20,6 +22,7 @@ from voltape.plans.warehouse.maintenance import (
     register_new_labels,
     without_idle_revisions,
 )
+from voltape.sources.jdbc import Database, DatabaseTable
 from voltape.sources.schemas import AUDIT_COLUMNS, BIGINT, DOUBLE, FLOAT, TEXT, TIME, schema_of
 from voltape.sources.store import scratch_table
 from voltape.sources.tables import read_table
@@ -30,7 +33,7 @@ from voltape.warehouse.loader import append_all, append_changed_facts, insert_ab
 
 FACTS = schema_of(
     fact_id=BIGINT,
-    case=TEXT,
+    scenario=TEXT,
     datetime_begin=TIME,
     dim_power_price_area_sk=BIGINT,
     fact_value=FLOAT,
@@ -38,7 +41,7 @@ FACTS = schema_of(
     **AUDIT_COLUMNS,
 )
 BATCH = schema_of(
-    case=TEXT,
+    scenario=TEXT,
     datetime_begin=TIME,
     dim_power_price_area_sk=TEXT,
     fact_value=DOUBLE,
@@ -48,7 +51,28 @@ PAIRS = schema_of(key=BIGINT, value=TEXT)
 NOON = at("12:00")
 
 
-def test_only_changes_are_appended(spark):
+@pytest.fixture
+def database_table(spark):
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    definition = """
+        CREATE TABLE star.fact_power_flow (
+            fact_id BIGINT, scenario VARCHAR(40), datetime_begin TIMESTAMP,
+            dim_power_price_area_sk BIGINT, fact_value REAL CHECK (fact_value < 1000),
+            datetime_forecast TIMESTAMP,
+            row_insert_datetime TIMESTAMP, row_update_datetime TIMESTAMP
+        )
+    """
+    database.execute(spark, definition)
+    return DatabaseTable(spark, database, "star.fact_power_flow", "datetime_begin", "fact_id")
+
+
+@pytest.fixture
+def parquet_table(spark):
+    return scratch_table(spark, "fact_power_flow", FACTS, "datetime_begin")
+
+
+@pytest.mark.parametrize("target", ["parquet_table", "database_table"])
+def test_only_changes_are_appended(spark, request, target):
     # Per case: the stored (value, hour of insert), the offered values, and how many are new.
     cases = {
         "new": ([], [10], 1),
@@ -59,7 +83,7 @@ def test_only_changes_are_appended(spark):
         "equal in 32 bits": ([(0.1, 1)], [0.1], 0),
         "stamped in the future": ([(10, 900_000)], [20], 1),
     }
-    table = scratch_table(spark, "fact_power_flow", FACTS, "datetime_begin")
+    table = request.getfixturevalue(target)
     dimensions = small_dimensions(spark)
     stored = [
         (7, case, NOON, 1, float(value), at("01:00"), NOON + timedelta(hours=hour), None)
@@ -76,16 +100,32 @@ def test_only_changes_are_appended(spark):
 
     report = append_changed_facts(batch, table, dimensions)
     expected = {case: n_new for case, (_, _, n_new) in cases.items() if n_new}
-    assert dict(rows_of(report.rows.groupBy("case").count())) == expected | {"unknown member": 1}
+    appended = dict(rows_of(report.rows.groupBy("scenario").count()))
+    assert appended == expected | {"unknown member": 1}
     assert (report.n_offered, report.n_appended) == (9, 6)
     assert report.rows.where("row_insert_datetime = row_update_datetime").count() == 6
 
     rerun = append_changed_facts(batch, table, dimensions)
-    assert rows_of(rerun.rows, "case") == [("unknown member",)]
+    assert rows_of(rerun.rows, "scenario") == [("unknown member",)]
     assert append_changed_facts(batch, table, dimensions, null_safe=True).n_appended == 0
     assert table.read().where("fact_id > 7").select("fact_id").distinct().count() == 7
 
 
+def test_a_database_load_is_stored_once_or_not_at_all(spark, database_table, monkeypatch):
+    write, calls = Database.append, []
+
+    def write_twice_at_first(database, rows, name):
+        calls.append(name)
+        write(database, rows.union(rows) if name == calls[0] else rows, name)
+
+    monkeypatch.setattr(Database, "append", write_twice_at_first)
+    values = spark.range(995, 1001, 1, 3).toDF("fact_value")
+    assert append_all(values.where("fact_value < 1000"), database_table).n_appended == 5
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        append_all(values, database_table)
+    assert rows_of(database_table.read(), "fact_value") == [(value,) for value in range(995, 1000)]
+
+
 @pytest.mark.parametrize("limit", [10_000, 60], ids=["whole", "in_pieces"])
 def test_many_batches_at_once_store_what_one_at_a_time_would(spark, group_limit, limit):
     group_limit(limit)

@@ -9,13 +9,13 @@ from pyspark.sql import SparkSession
 from voltape.catalog import all_jobs
 from voltape.names import PERIOD
 from voltape.session import build_session
-from voltape.sources.files import write_parquet
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import AppendTable
 from voltape.sources.tables import read_tables
 from voltape.streaming.feeds import Feed
 from voltape.streaming.signals import SIGNAL_FEEDS, publish_outcomes, watch_all_feeds
 from voltape.warehouse.dimensions import Dimensions
+from voltape.workspace.files import write_parquet
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -14,7 +14,7 @@ from voltape.operators.running import row_number, with_running
 from voltape.plans.market.validation import read_trading, trades_of
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import product_contracts
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 PATTERNS = ["activity", "price_spike", "small_trade_premium", "large_trade", "burst"]
 

@@ -13,7 +13,7 @@ from voltape.operators.groups import apply_to_groups, join_groups, max_group_row
 from voltape.plans.load.error import LOAD_SERIES, SIDES, read_load
 from voltape.plans.load.series import both_sides, side_by_side
 from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 LINES = schema_of(
     power_grid=TEXT, n_periods=BIGINT, intercept=DOUBLE, slope=DOUBLE, mean_loss=DOUBLE

@@ -18,7 +18,7 @@ from voltape.learning.fitting import (
 from voltape.names import GRID, PERIOD
 from voltape.plans.load.as_known import DEADLINE, hours_as_seen, just_before
 from voltape.plans.load.error import hourly_load, load_revisions, read_load
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 # Each input is the median excess over the metered hours that lie at most this many hours back.
 MEMORIES = {"recent_excess": 6, "daily_excess": 26}

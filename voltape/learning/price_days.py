@@ -11,8 +11,8 @@ from voltape.names import AREA, PERIOD
 from voltape.operators.groups import join_groups
 from voltape.operators.neighbours import nearest_earlier
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import read_table
+from voltape.workspace.scratch import materialize
 
 AREA_DAY = [AREA, "price_date"]
 HOURS = 24

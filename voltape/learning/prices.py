@@ -21,8 +21,8 @@ from voltape.learning.fitting import (
 )
 from voltape.names import DELIVERY
 from voltape.plans.research.features import FEATURES, deadline_states
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 
 def went_up() -> Column:

@@ -16,8 +16,8 @@ from voltape.learning.fitting import (
 from voltape.names import AREA, DELIVERY
 from voltape.operators.revisions import tagged_union
 from voltape.plans.research.features import deadline_states
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 TRAITS = ["trend", "spot_distance", "choppiness", "load_surprise"]
 CALM, TRENDING, STRESSED = "calm", "trending", "stressed"

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltape.functions.columns import all_of
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.voltape.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -120,12 +120,19 @@ def find_large_groups(
     """
     spark, size = rows.sparkSession, F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    table_rows, largest = sizes.agg(F.sum(size), F.max(size)).first()
-    limit = max_group_rows(spark, 0 if held_in_memory else table_rows or 0)
-    if (largest or 0) <= limit:
-        return None
-    large = materialize(sizes.where(size > limit))
-    return LargeGroups(large.select(*keys), large.agg(F.sum(size)).first()[0])
+    # The small groups merge into one row without a key. Keeping this census spares a second scan.
+    key_if_sizeable = F.when(size > max_group_rows(spark), F.struct(*keys)).alias("_key")
+    census = sizes.groupBy(key_if_sizeable).agg(F.sum(size).alias("_size")).persist()
+    try:
+        sizeable = F.when(F.col("_key").isNotNull(), size)
+        table_rows, largest = census.agg(F.sum(size), F.max(sizeable)).first()
+        limit = max_group_rows(spark, 0 if held_in_memory else table_rows or 0)
+        if largest is None or largest <= limit:
+            return None
+        large = census.where(sizeable > limit)
+        return LargeGroups(materialize(large.select("_key.*")), large.agg(F.sum(size)).first()[0])
+    finally:
+        census.unpersist()
 
 
 def cut_into_pieces(rows: DataFrame, ordering: Ordering, n_rows: int) -> DataFrame:

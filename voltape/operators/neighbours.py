@@ -18,7 +18,7 @@ from voltape.kernels.batches import stretches, with_group_starts
 from voltape.kernels.cells import Cells, distances
 from voltape.operators.groups import Ordering, apply_to_groups, join_groups
 from voltape.operators.scanning import sort_groups
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 MAX_PIVOTS = 2048
 BLOCK_ROWS = 1024

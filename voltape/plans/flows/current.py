@@ -11,9 +11,9 @@ from voltape.names import AREA, DELIVERY, INSERTED, PERIOD, VALUE
 from voltape.operators.revisions import latest_revision
 from voltape.operators.spans import instalments, time_span
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import scratch_folder
 from voltape.sources.store import KeyedTable
 from voltape.sources.tables import read_table, read_tables
+from voltape.workspace.scratch import scratch_folder
 
 FLOW = [PERIOD, "from_area", "to_area"]
 

@@ -20,8 +20,8 @@ from voltape.plans.market.validation import complete_rows, read_trading, usable_
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.plans.signal.tape import TAPE_ORDER, product_contracts
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import read_table
+from voltape.workspace.scratch import materialize
 
 QUARTER_PRODUCT = "Quarter_Power"
 QUARTERS_PER_HOUR = 4

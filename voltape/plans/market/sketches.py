@@ -58,8 +58,8 @@ def active_contracts(trades: DataFrame, days: int = 7) -> DataFrame:
         .groupBy(F.date_add("trade_date", "age").alias("trade_date"))
         .agg(
             F.max(F.when(own_day, F.col("n_rows"))).alias("n_rows"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("contracts_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("contracts_week"),
+            F.max(F.when(own_day, _distinct_count(F.col("sketch")))).alias("contracts_day"),
+            _distinct_count(F.hll_union_agg("sketch")).alias("contracts_week"),
         )
         .where(all_present("n_rows"))
     )
@@ -110,6 +110,11 @@ def _quantiles(value: Column, levels: Mapping[str, float], rank_error: float) ->
     return [estimates[nth].alias(name) for nth, name in enumerate(levels)]
 
 
+def _distinct_count(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order of its updates, too.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _by_trade_date(trades: DataFrame) -> GroupedData:
     dated = trades.where(all_present("contract_id", EXECUTED))
     return dated.groupBy(utc_date(EXECUTED).alias("trade_date"))

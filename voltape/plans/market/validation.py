@@ -11,9 +11,9 @@ from voltape.functions.times import shift, utc_date
 from voltape.functions.units import in_market_units
 from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
-from voltape.sources.scratch import scratch_folder
 from voltape.sources.store import AppendTable, Load
 from voltape.sources.tables import read_tables
+from voltape.workspace.scratch import scratch_folder
 
 TRADE_FACTS = ["trade_id", "contract_id", EXECUTED, "px", "qty"]
 VALID_COLUMNS = ["trade_id", "contract_id", *DELIVERY, "prod", EXECUTED, "price", "qt", RECEIVED]

@@ -26,8 +26,8 @@ from voltape.plans.signal.momentum import (
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import TAPE_ORDER, flagged_tape, product_contracts, read_tape_inputs
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 
 def funnel(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:

@@ -18,8 +18,8 @@ from voltape.plans.market.validation import TRADE_FACTS, complete_rows, trades_o
 from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import product_contracts
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 # A position is entered no later than this before delivery, and closed over the time left.
 EXIT_PERIOD = HOUR

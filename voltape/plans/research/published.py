@@ -11,9 +11,9 @@ from voltape.operators.groups import join_groups
 from voltape.plans.market.prices import hourly_prints
 from voltape.plans.market.validation import read_trading
 from voltape.plans.signal.publish import FLAG, LIMIT_PRICE
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import read_table
 from voltape.warehouse.dimensions import Dimensions
+from voltape.workspace.scratch import materialize
 
 SIGNAL_LABELS = ["strategy", "direction", "product_type", "granularity", "data_provider"]
 HOURLY_SIGNALS = {"product_type": "XBID", "granularity": "60_MIN"}

@@ -16,8 +16,8 @@ from voltape.plans.load.error import MEASURES, by_area, forecast_error
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.plans.signal.tape import TRADE, product_contracts, select_tape, with_momentum
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 SIGNAL_COLUMNS = [
     *DELIVERY,

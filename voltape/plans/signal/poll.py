@@ -13,8 +13,8 @@ from voltape.plans.signal.momentum import candidate_contracts, delivery_errors,
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import product_contracts, select_tape
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize
 
 # Unless told otherwise, the job looks at the scarcity hour of 26 October near its deadline.
 DEFAULT_START = datetime(2025, 10, 26, 13, 10, tzinfo=UTC)

@@ -9,11 +9,11 @@ from voltape.catalog import job
 from voltape.names import AREA, DELIVERY, PERIOD, VALUE
 from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
-from voltape.sources.scratch import materialize
 from voltape.sources.store import AppendTable
 from voltape.sources.tables import Market
 from voltape.warehouse.dimensions import Dimensions, key_column
 from voltape.warehouse.loader import LoadReport, append_changed_facts, working_copy
+from voltape.workspace.scratch import materialize
 
 # The two values of a published signal, and the signal type that goes with each.
 LIMIT_PRICE, FLAG = "price", "REGULATION_STATE"

@@ -17,9 +17,9 @@ from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import product_contracts, select_tape
 from voltape.plans.spot.hourly import spot_revisions
-from voltape.sources.scratch import materialize, scratch_folder
 from voltape.sources.store import KeyedTable
 from voltape.sources.tables import Market
+from voltape.workspace.scratch import materialize, scratch_folder
 
 # Per feed: the column of its arrival time, the column it is due by, and the delay allowed.
 PUNCTUALITY = {

@@ -12,8 +12,8 @@ from voltape.operators.indicators import with_indicators
 from voltape.operators.running import row_number, with_running
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, HOURLY_PRODUCT, INDICATORS, Strategy
 from voltape.plans.spot.hourly import hourly_spot
-from voltape.sources.scratch import materialize
 from voltape.sources.tables import read_tables
+from voltape.workspace.scratch import materialize
 
 TAPE_ORDER = Ordering(DELIVERY, EXECUTION_ORDER)
 TRADE = ["trade_id", EXECUTED, "price", "qt"]

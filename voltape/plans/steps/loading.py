@@ -14,13 +14,13 @@ from voltape.plans.warehouse.exchange import TAPE_EXPORT
 from voltape.plans.warehouse.loads import DAY_AHEAD_DIMENSIONS, keyed_flows
 from voltape.sources.csv import parse_lines, read_csv, write_csv
 from voltape.sources.schemas import AUDIT_COLUMNS, BIGINT, DECIMAL, FLOAT, TEXT, TIME, schema_of
-from voltape.sources.scratch import materialize, scratch_folder
 from voltape.sources.store import scratch_table
 from voltape.sources.tables import read_table, read_tables
 from voltape.warehouse import loader
 from voltape.warehouse.changes import identity_of, new_or_changed
 from voltape.warehouse.conform import conform_batch
 from voltape.warehouse.dimensions import Dimensions, as_key_columns, key_column
+from voltape.workspace.scratch import materialize, scratch_folder
 
 METERED_FACTS = schema_of(
     datetime_begin=TIME,

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltape.catalog import job
 from voltape.sources.csv import parse_lines, read_csv, write_csv
 from voltape.sources.schemas import DOUBLE, TEXT, TIME, schema_of
-from voltape.sources.scratch import scratch_folder
 from voltape.sources.store import AppendTable
 from voltape.sources.tables import read_table
+from voltape.workspace.scratch import scratch_folder
 
 TAPE_EXPORT = schema_of(
     power_price_area=TEXT,

@@ -24,7 +24,6 @@ from voltape.sources.schemas import (
     TIME,
     schema_of,
 )
-from voltape.sources.scratch import materialize
 from voltape.sources.store import AppendTable, scratch_table
 from voltape.sources.tables import read_table
 from voltape.warehouse.changes import changed_in_turn, identity_of
@@ -38,6 +37,7 @@ from voltape.warehouse.loader import (
     store,
     working_copy,
 )
+from voltape.workspace.scratch import materialize
 
 DAY_AHEAD_DIMENSIONS = [AREA, *DAY_AHEAD_LABELS]
 # The first of the two auction loads takes what was known this long before each period.

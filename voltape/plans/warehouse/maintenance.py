@@ -18,12 +18,12 @@ from voltape.operators.running import previous, with_running
 from voltape.operators.spans import count_in_ranges, time_span
 from voltape.plans.spot.reports import DAY_AHEAD_LABELS
 from voltape.plans.warehouse.loads import keyed_flows
-from voltape.sources.scratch import materialize
 from voltape.sources.store import LOAD, AppendTable, scratch_table
 from voltape.sources.tables import read_table, read_tables
 from voltape.warehouse.changes import identity_of, new_or_changed
 from voltape.warehouse.dimensions import Dimensions, dimension_columns
 from voltape.warehouse.loader import FACT_ID, LoadReport, insert_absent, working_copy
+from voltape.workspace.scratch import materialize
 
 # The columns of each feed that hold members of the small dimensions.
 LABEL_COLUMNS = {

@@ -6,6 +6,7 @@ or none of it. Stored files are never changed or removed.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from voltape.functions.times import utc_date
 from voltape.operators.groups import Ordering, differing_rows, join_groups
 from voltape.operators.picking import last_row
 from voltape.operators.spans import TimeSpan
-from voltape.sources.files import Folder, write_parquet
-from voltape.sources.scratch import scratch_folder
+from voltape.workspace.files import Folder, write_parquet
+from voltape.workspace.scratch import scratch_folder
 
 LOAD = "load"
 DATE = "period_date"
@@ -33,6 +34,27 @@ class Load:
     n_rows: int
 
 
+class Table(Protocol):
+    """What the fact loader needs of a stored table. ``AppendTable`` describes the methods."""
+
+    name: str
+    schema: StructType
+    period: str | None
+
+    def read(self, within: TimeSpan | None = None) -> DataFrame: ...
+
+    def read_newest(self) -> DataFrame: ...
+
+    def append(self, rows: DataFrame, generated: Mapping[str, Column] | None = None) -> Load: ...
+
+
+def as_rows_of(table: Table, rows: DataFrame, generated: Mapping[str, Column] | None) -> DataFrame:
+    """The rows with their generated columns, in the order and types of the table."""
+    complete = rows.withColumns(dict(generated or {}))
+    require_columns(complete, table.schema.names, f"the load for {table.name}")
+    return complete.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows.
@@ -68,6 +90,10 @@ class AppendTable:
         """The rows stored so far; optionally only those of some periods, or of later loads."""
         return self.read_with_load(within).where(F.col(LOAD) > after_load).drop(LOAD)
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the newest load, which has the greatest of whatever rises with each load."""
+        return self.read(after_load=self.last_load() - 1)
+
     def read_with_load(self, within: TimeSpan | None = None) -> DataFrame:
         """Like ``read``, with the number of each row's load in the column ``LOAD``."""
         newest = self.last_load()
@@ -85,24 +111,22 @@ class AppendTable:
         The ``generated`` columns are computed by the tasks that write, after the last shuffle,
         so that row ids stay unique even if earlier tasks are run again.
         """
-        generated = dict(generated or {})
-        given = [name for name in self.schema.names if name not in generated]
-        require_columns(rows, given, f"the load for {self.name}")
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        layout = [] if self.period is None else [DATE]
-        if self.period is not None:
-            # Rebalancing gathers each date in few files, yet splits a date that is very large.
-            rows = rows.withColumn(DATE, utc_date(self.period)).hint("rebalance", F.col(DATE))
-        rows = rows.withColumns(generated).select(*typed, *layout)
-
         target = Folder(self.spark, f"{self.path}/{LOAD}={self.last_load() + 1}")
         workspace = Folder(self.spark, f"{self.path}/_staging-{uuid4().hex}")
         workspace.create_for_this_run()
         staged = Folder(self.spark, f"{workspace.path}/rows")
-        write_parquet(rows, staged.path, layout)
-        n_rows = self._read_folder(staged).count()
+        if self.period is None:
+            write_parquet(as_rows_of(self, rows, generated), staged.path)
+        else:
+            # Rebalancing gathers each date in few files, yet splits a date that is very large.
+            date = utc_date(self.period)
+            gathered = rows.withColumn(DATE, date).hint("rebalance", F.col(DATE))
+            dated = as_rows_of(self, gathered, generated).withColumn(DATE, date)
+            write_parquet(dated, staged.path, [DATE])
+        written = self._read_folder(staged)
+        n_rows = written.count()
         if not n_rows:
-            return Load(rows.drop(*layout).limit(0), 0)
+            return Load(written, 0)
         Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
         staged.rename_to(target)
         return Load(self._read_folder(target), n_rows)

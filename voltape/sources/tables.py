@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from voltape.functions.columns import require_columns
-from voltape.sources.files import Folder
 from voltape.sources.schemas import SCHEMAS
+from voltape.workspace.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,9 +13,9 @@ from voltape.functions.times import from_micros, instant
 from voltape.names import INSERTED, RECEIVED
 from voltape.operators.spans import instalments
 from voltape.sources.schemas import SCHEMAS
-from voltape.sources.scratch import scratch_folder
 from voltape.sources.store import AppendTable
 from voltape.sources.tables import read_table
+from voltape.workspace.scratch import scratch_folder
 
 Result = TypeVar("Result")
 
@@ -89,10 +89,7 @@ class Feed:
 
 def common_clock(feeds: Sequence[Feed]) -> datetime | None:
     """The time before which all the feeds are complete; None while any hasn't shown its time."""
-    latest = (
-        feed.table.read(after_load=feed.table.last_load() - 1).agg(F.max(F.unix_micros(feed.clock)))
-        for feed in feeds
-    )
+    latest = (feed.table.read_newest().agg(F.max(F.unix_micros(feed.clock))) for feed in feeds)
     clocks = [row[0] for row in reduce(DataFrame.union, latest).collect()]
     return None if None in clocks else from_micros(min(clocks))
 

@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -64,24 +64,30 @@ def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
     return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
 
 
-def live_scores(forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR) -> DataFrame:
+def live_scores(
+    forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR, n_salts: int = 1
+) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
-    The bounds on the two insert times let Spark release the rows that can no longer match.
+    The bounds on the two insert times let Spark release the rows that can no longer match. Where
+    single periods are revised en masse, ``n_salts`` spreads each one's forecasts over that many
+    keys, at the cost of holding every reading as often.
     """
 
-    def side(feed: Feed, name: str) -> DataFrame:
+    def side(feed: Feed, name: str, salt: Column) -> DataFrame:
         usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        period = F.struct(*SERIES_PERIOD).alias("period")
-        return feed.on_the_clock(usable.select(period, "revision_id", INSERTED, VALUE)).alias(name)
+        period = F.struct(*SERIES_PERIOD, F.col("salt").cast("int").alias("salt")).alias("period")
+        keyed = usable.withColumn("salt", salt).select(period, "revision_id", INSERTED, VALUE)
+        return feed.on_the_clock(keyed).alias(name)
 
+    forecasts = side(forecast, "forecast", F.pmod(F.xxhash64("revision_id"), F.lit(n_salts)))
+    readings = side(actual, "actual", F.explode(F.lit(list(range(n_salts)))))
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
     # From a plain equality Spark would infer null checks that drop the heartbeats too early.
     same_period = F.col("forecast.period").eqNullSafe(F.col("actual.period"))
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")
-    pairs = side(forecast, "forecast").join(side(actual, "actual"), same_period & in_time)
-    return pairs.select(
+    return forecasts.join(readings, same_period & in_time).select(
         F.col("forecast.revision_id").alias("forecast_revision_id"),
         F.col("actual.revision_id").alias("actual_revision_id"),
         f"forecast.period.{GRID}",
@@ -91,9 +97,9 @@ def live_scores(forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR) -
     )
 
 
-def publish_scores(forecast: Feed, actual: Feed, folder: str) -> DataFrame:
+def publish_scores(forecast: Feed, actual: Feed, folder: str, n_salts: int = 1) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    return drain(live_scores(forecast, actual), f"{folder}/scores")
+    return drain(live_scores(forecast, actual, n_salts=n_salts), f"{folder}/scores")
 
 
 def live_silences(

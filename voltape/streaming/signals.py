@@ -19,7 +19,6 @@ from voltape.plans.signal.publish import publish_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.plans.signal.tape import product_contracts
 from voltape.plans.spot.hourly import hourly_spot, spot_revisions, spot_timeline
-from voltape.sources.scratch import materialize
 from voltape.sources.store import DATE, AppendTable
 from voltape.sources.tables import Market, read_tables
 from voltape.streaming.feeds import Feed, common_clock, replay
@@ -27,6 +26,7 @@ from voltape.streaming.sinks import drain, stage
 from voltape.streaming.watch import CONDITION_CHANGES, Watch
 from voltape.warehouse.dimensions import Dimensions
 from voltape.warehouse.loader import GENERATED, LoadReport, working_copy
+from voltape.workspace.scratch import materialize
 
 SIGNAL_FEEDS = ["trades", "day_ahead", "load_forecast", "load_actual"]
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from voltape.functions.times import utc_date
 from voltape.operators.spans import TimeSpan
-from voltape.sources.files import PARQUET_SETTINGS, session_settings
 from voltape.sources.store import DATE, AppendTable, KeyedTable
+from voltape.workspace.files import PARQUET_SETTINGS, session_settings
 
 _INCREMENT = "increment"
 

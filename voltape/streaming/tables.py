@@ -25,7 +25,6 @@ from voltape.plans.signal.tape import TAPE_ORDER, TRADE, product_contracts, sele
 from voltape.plans.spot.hourly import current_hourly_means, spot_revisions
 from voltape.plans.warehouse.loads import keyed_flows
 from voltape.sources.schemas import BIGINT, DOUBLE, SCHEMAS, TEXT, TIME, schema_of
-from voltape.sources.scratch import materialize
 from voltape.sources.store import AppendTable, KeyedTable, scratch_table
 from voltape.sources.tables import read_table
 from voltape.streaming.feeds import Feed, replay
@@ -33,6 +32,7 @@ from voltape.streaming.sinks import stage
 from voltape.warehouse.changes import changed_in_turn, identity_of
 from voltape.warehouse.dimensions import Dimensions
 from voltape.warehouse.loader import GENERATED, LoadReport, insert_absent, store
+from voltape.workspace.scratch import materialize
 
 BOARD = schema_of(
     power_price_area=TEXT,

@@ -33,11 +33,11 @@ from voltape.plans.signal.poll_replay import (
 )
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
-from voltape.sources.scratch import materialize
 from voltape.sources.store import AppendTable
 from voltape.streaming.feeds import Feed, common_clock
 from voltape.streaming.sinks import stage
 from voltape.warehouse.loader import insert_absent
+from voltape.workspace.scratch import materialize
 
 Frames = Iterator[pd.DataFrame]
 
@@ -181,10 +181,9 @@ class Watch:
 
     def _latest_closing(self) -> datetime:
         """The stream has taken in every trade of the deliveries with a deadline up to this."""
-        newest = self.outcomes.last_load()
-        if not newest:
+        if not self.outcomes.last_load():
             return EPOCH
-        return from_micros(time_span(self.outcomes.read(after_load=newest - 1), "closed_at").last)
+        return from_micros(time_span(self.outcomes.read_newest(), "closed_at").last)
 
     def _stored_tape(self, watched: DataFrame, first_deadline: datetime) -> DataFrame:
         """The tape so far, reading no trade executed before that deadline's watch opened."""

@@ -17,7 +17,7 @@ from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups
 from voltape.operators.revisions import latest_revisions_with_ties
 from voltape.operators.running import last_known
 from voltape.operators.scanning import sort_groups
-from voltape.sources.scratch import materialize
+from voltape.workspace.scratch import materialize
 
 # Stored with a fact, but never compared.
 UNCOMPARED = (INSERTED, UPDATED, "datetime_forecast", "forecast_datetime")

@@ -32,7 +32,7 @@ def conform_batch(
         "datetime": TIME,
         "dim_": TEXT,
         "block_id": DECIMAL,
-        VALUE: FLOAT if table_name in SINGLE_PRECISION_FACTS else DECIMAL,
+        VALUE: FLOAT if table_name.rpartition(".")[2] in SINGLE_PRECISION_FACTS else DECIMAL,
     }
     matches = {name: [word for word in by_word if word in name] for name in batch.columns}
     by_name = {name: by_word[words[0]] for name, words in matches.items() if words}

@@ -21,7 +21,7 @@ from voltape.operators.picking import first_row
 from voltape.operators.spans import time_span
 from voltape.sources.csv import NULL_TEXT
 from voltape.sources.schemas import SCHEMAS, TEXT, types_of
-from voltape.sources.store import AppendTable, scratch_table
+from voltape.sources.store import AppendTable, Table, scratch_table
 from voltape.sources.tables import read_table
 from voltape.warehouse.changes import identity_of, new_or_changed
 from voltape.warehouse.conform import conform_batch
@@ -58,7 +58,7 @@ def working_copy(spark: SparkSession, data_dir: str, name: str) -> AppendTable:
 
 def store(
     rows: DataFrame,
-    table: AppendTable,
+    table: Table,
     n_offered: int,
     key: str = FACT_ID,
     revision: Column | int = 0,
@@ -83,7 +83,7 @@ def store(
 
 def append_changed_facts(
     batch: DataFrame,
-    table: AppendTable,
+    table: Table,
     dimensions: Dimensions,
     *,
     by_eic: bool = False,
@@ -112,7 +112,7 @@ def append_changed_facts(
 
 def insert_absent(
     batch: DataFrame,
-    table: AppendTable,
+    table: Table,
     conflict_key: Sequence[str],
     offered_by: Sequence[str] = (),
     key: str = FACT_ID,
@@ -134,7 +134,7 @@ def insert_absent(
     return store(once.unionByName(batch.where(~complete)), table, n_offered, key)
 
 
-def append_all(batch: DataFrame, table: AppendTable) -> LoadReport:
+def append_all(batch: DataFrame, table: Table) -> LoadReport:
     """Append every row, typed like the table. Columns match by name; absent ones are null.
 
     The exact text ``None`` means null, as it does in batches handed over as CSV.
@@ -148,18 +148,15 @@ def append_all(batch: DataFrame, table: AppendTable) -> LoadReport:
     return store(typed, table, batch.count())
 
 
-def _reject_unknown_columns(batch: DataFrame, table: AppendTable) -> None:
+def _reject_unknown_columns(batch: DataFrame, table: Table) -> None:
     unknown = [name for name in batch.columns if name not in table.schema.names]
     if unknown:
         raise ValueError(f"{table.name} has no columns named {', '.join(unknown)}")
 
 
-def _high_water_marks(table: AppendTable, key: str) -> tuple[int, int]:
-    """The greatest key and insert time. Both rise from load to load, so the newest has them."""
-    newest = table.last_load()
-    if not newest:
-        return 0, 0
+def _high_water_marks(table: Table, key: str) -> tuple[int, int]:
+    """The greatest stored key and insert time, or 0 for either if there is none."""
     marks = {key: F.max(key), INSERTED: F.unix_micros(F.max(INSERTED))}
     present = [mark.alias(name) for name, mark in marks.items() if name in table.schema.names]
-    found = table.read(after_load=newest - 1).agg(F.count("*"), *present).first().asDict()
+    found = table.read_newest().agg(F.count("*"), *present).first().asDict()
     return found.get(key) or 0, found.get(INSERTED) or 0

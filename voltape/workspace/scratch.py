@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltape.sources.files import Folder, write_parquet
+from voltape.workspace.files import Folder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
