@@ -16,6 +16,7 @@ def spark():
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
             "spark.sql.codegen.cache.maxEntries": "2000",

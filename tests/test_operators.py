@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import at, rows_of
+from tests.builders import at, rows_of, table
 from voltape.functions.columns import MissingColumnsError
 from voltape.operators import running
 from voltape.operators.asof import asof_join
@@ -20,6 +20,7 @@ from voltape.operators.indicators import weighted_average_price, with_ema, with_
 from voltape.operators.medians import exact_median
 from voltape.operators.neighbours import nearest_earlier
 from voltape.operators.spans import count_in_ranges, instalments
+from voltape.plans.market.validation import trades_of, validate
 from voltape.workspace.files import session_settings
 
 ORDER = Ordering(["key"], ["time", "id"])
@@ -135,20 +136,39 @@ def test_the_default_limit_grows_to_a_partitions_even_share(spark):
     assert max_group_rows(spark, 8_000_000) == 1_000_000
 
 
-def test_spark_can_split_a_skewed_join_between_two_aggregates(spark):
+def splits_a_skewed_join(rows):
+    """Whether Spark does so when nothing may be broadcast and small partitions count as large."""
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
-    rows = spark.range(100_000).withColumn("key", key)
-    with session_settings(spark, eager_to_split):
-        means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
-        spread = join_groups(rows, means, ["key"]).groupBy("key").agg(F.max(F.expr("id - mean")))
-        spread.collect()
-    assert "skew=true" in spread._jdf.queryExecution().executedPlan().toString()
+    with session_settings(rows.sparkSession, eager_to_split):
+        rows.toArrow()
+    return "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def skewed(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
+    return spark.range(0, 100_000, 1, 8).withColumn("contract_id", key)
+
+
+def test_a_skewed_join_between_two_aggregates_is_split(skewed):
+    means = skewed.groupBy("contract_id").agg(F.avg("id").alias("mean"))
+    centred = join_groups(skewed, means, ["contract_id"])
+    assert splits_a_skewed_join(centred.groupBy("contract_id").agg(F.max(F.expr("id - mean"))))
+
+
+def test_dropping_repeated_trades_does_not_keep_a_busy_contract_whole(spark, skewed):
+    values = {"px": F.col("id"), "qty": F.lit(1), "trade_id": F.col("id")}
+    times = dict.fromkeys(["trade_exec_time", "received_at"], F.timestamp_seconds("id"))
+    trades = skewed.withColumns(values | times)
+    listing = [(nth, f"area {nth}", "hour", at("10:00")) for nth in range(1000)]
+    contracts = table(spark, "contract_info", listing)
+    assert splits_a_skewed_join(trades_of(trades, contracts))
+    assert splits_a_skewed_join(validate(trades, contracts)[0])
 
 
 def test_weighted_average_counts_unpriced_volume(spark):

@@ -132,7 +132,7 @@ def test_scoring_releases_rows_that_can_no_longer_match(desk):
     forecast = desk.send("load_forecast", load(1, "03:00", 4500), until=END_OF_FEED)
     readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59")
     actual = desk.send("load_actual", *readings, until=END_OF_FEED)
-    scores = publish_scores(forecast, actual, desk.folder, n_salts=3)
+    scores = publish_scores(forecast, actual, desk.folder, salts=(3, 2))
     assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == [(1, -500, -10)]
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
 

@@ -47,17 +47,26 @@ def described_contracts(contracts: DataFrame) -> DataFrame:
 
 
 def trades_of(trades: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The usable trades of some contracts, each once, with all the contracts' columns."""
-    return complete_rows(trades).select(*TRADE_FACTS).join(contracts, "contract_id").distinct()
+    """The usable trades of some contracts, each once, with their columns in place of the id.
+
+    If the id stayed, Spark would look for repeats within the join's partitions, and so couldn't
+    split a busy contract's.
+    """
+    listed = complete_rows(trades).select(*TRADE_FACTS).join(contracts, "contract_id")
+    return listed.drop("contract_id").distinct()
 
 
 def validate(trades: DataFrame, contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each trade once: the valid ones in market units, and the others with a ``reason``."""
     require_columns(trades, [*TRADE_FACTS, RECEIVED], "trades")
-    judged = trades.join(_listing(contracts), "contract_id", "left").withColumn("reason", _reason())
-    valid = in_market_units(judged.where(F.isnull("reason"))).select(*VALID_COLUMNS)
-    invalid = judged.where(all_present("reason")).select(*TRADE_FACTS, RECEIVED, "reason")
-    return valid.distinct(), invalid.distinct()
+    rows = trades.select(*TRADE_FACTS, RECEIVED)
+
+    def judge(some: DataFrame) -> DataFrame:
+        return some.join(_listing(contracts), "contract_id", "left").withColumn("reason", _reason())
+
+    valid = in_market_units(judge(rows.distinct()).where(F.isnull("reason")))
+    invalid = judge(rows).where(all_present("reason")).dropDuplicates(["trade_id"])
+    return valid.select(*VALID_COLUMNS), invalid.select(*rows.columns, "reason")
 
 
 def store_validated(trades: DataFrame, contracts: DataFrame, folder: str) -> tuple[Load, Load]:

@@ -9,7 +9,7 @@ from voltape.catalog import job
 from voltape.names import AREA, DELIVERY, PERIOD, VALUE
 from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
-from voltape.sources.store import AppendTable
+from voltape.sources.store import Table
 from voltape.sources.tables import Market
 from voltape.warehouse.dimensions import Dimensions, key_column
 from voltape.warehouse.loader import LoadReport, append_changed_facts, working_copy
@@ -59,7 +59,7 @@ def signal_facts(
 
 def publish_signals(
     signals: DataFrame,
-    table: AppendTable,
+    table: Table,
     dimensions: Dimensions,
     strategy: Strategy = DEFAULT_STRATEGY,
     labels: Mapping[str, str] = DESK_LABELS,

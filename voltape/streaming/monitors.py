@@ -1,5 +1,6 @@
 """Live views of the feeds that need only a little state: bars, forecast scores and silences."""
 
+import math
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
@@ -26,6 +27,8 @@ from voltape.functions.times import (
     whole_steps,
 )
 from voltape.names import AREA, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED, VALUE
+from voltape.operators.groups import max_group_rows
+from voltape.plans.load.error import read_load
 from voltape.plans.load.series import SERIES_PERIOD, attributable
 from voltape.plans.market.bars import bar_measures
 from voltape.plans.market.validation import complete_rows
@@ -65,23 +68,25 @@ def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def live_scores(
-    forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR, n_salts: int = 1
+    forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR, salts: tuple[int, int] = (1, 1)
 ) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
-    The bounds on the two insert times let Spark release the rows that can no longer match. Where
-    single periods are revised en masse, ``n_salts`` spreads each one's forecasts over that many
-    keys, at the cost of holding every reading as often.
+    The bounds on the two insert times let Spark release the rows that can no longer match.
+    ``salts`` says into how many parts a period's forecasts and its readings are divided; each part
+    meets each of the other side's under a key of its own. They can't change after the first run.
     """
 
-    def side(feed: Feed, name: str, salt: Column) -> DataFrame:
-        usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        period = F.struct(*SERIES_PERIOD, F.col("salt").cast("int").alias("salt")).alias("period")
-        keyed = usable.withColumn("salt", salt).select(period, "revision_id", INSERTED, VALUE)
-        return feed.on_the_clock(keyed).alias(name)
+    def side(feed: Feed, name: str, own: int) -> DataFrame:
+        rows = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
+        for nth, n_parts in enumerate(salts):
+            one = F.pmod(F.hash("revision_id"), F.lit(n_parts))
+            each = F.explode(F.lit(list(range(n_parts))))
+            rows = rows.withColumn(f"salt_{nth}", one if nth == own else each)
+        period = F.struct(*SERIES_PERIOD, "salt_0", "salt_1").alias("period")
+        return feed.on_the_clock(rows.select(period, "revision_id", INSERTED, VALUE)).alias(name)
 
-    forecasts = side(forecast, "forecast", F.pmod(F.xxhash64("revision_id"), F.lit(n_salts)))
-    readings = side(actual, "actual", F.explode(F.lit(list(range(n_salts)))))
+    forecasts, readings = side(forecast, "forecast", own=0), side(actual, "actual", own=1)
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
     # From a plain equality Spark would infer null checks that drop the heartbeats too early.
@@ -97,9 +102,17 @@ def live_scores(
     )
 
 
-def publish_scores(forecast: Feed, actual: Feed, folder: str, n_salts: int = 1) -> DataFrame:
+def salts_needed(history: DataFrame) -> int:
+    """The parts it takes to keep the most revised period of a load table within the group limit."""
+    largest = attributable(history).groupBy(*SERIES_PERIOD).count().agg(F.max("count")).first()[0]
+    return math.ceil((largest or 1) / max_group_rows(history.sparkSession))
+
+
+def publish_scores(
+    forecast: Feed, actual: Feed, folder: str, salts: tuple[int, int] = (1, 1)
+) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    return drain(live_scores(forecast, actual, n_salts=n_salts), f"{folder}/scores")
+    return drain(live_scores(forecast, actual, salts=salts), f"{folder}/scores")
 
 
 def live_silences(
@@ -161,7 +174,8 @@ def stream_trade_bars(spark: SparkSession, data_dir: str, n_loads: int = 2) -> D
 @job
 def stream_forecast_scoring(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """Replay both load feeds, scoring forecasts as their meter readings arrive."""
-    return replay(spark, data_dir, ["load_forecast", "load_actual"], publish_scores, n_loads)
+    advance = partial(publish_scores, salts=tuple(map(salts_needed, read_load(spark, data_dir))))
+    return replay(spark, data_dir, ["load_forecast", "load_actual"], advance, n_loads)
 
 
 @job
@@ -172,14 +186,16 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, n_loads: int = 2) -
 
 
 def _ends_of_slots(arrivals: DataFrame, key: str) -> DataFrame:
-    """Merge the rows of a key and slot within each Arrow batch, with no shuffle and no state."""
+    """Merge the rows of a key and slot within each task, with no shuffle and no state."""
     slots = arrivals.select(key, "slot", "earliest", "latest")
     names = slots.columns
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by([key, "slot"], use_threads=False)
-            ends = grouped.aggregate([("earliest", "min"), ("latest", "max")])
-            yield from ends.rename_columns(names).to_batches()
+    def merge(rows: pa.Table) -> pa.Table:
+        grouped = rows.group_by([key, "slot"], use_threads=False)
+        return grouped.aggregate([("earliest", "min"), ("latest", "max")]).rename_columns(names)
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if merged := [merge(pa.table(batch)) for batch in batches]:
+            yield from merge(pa.concat_tables(merged)).to_batches()
 
-    return slots.mapInArrow(merge, slots.schema)
+    return slots.mapInArrow(merge_all, slots.schema)

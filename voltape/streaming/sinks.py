@@ -36,10 +36,10 @@ def drain(
             .option("checkpointLocation", f"{folder}/checkpoint")
             .start(f"{folder}/rows", "parquet", "append", list(partition_by))
         )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -127,11 +127,11 @@ def insert_absent(
     _reject_unknown_columns(batch, table)
     span = time_span(batch, table.period) if table.period else None
     complete = all_present(*conflict_key)
-    absent = batch.where(complete).join(table.read(span), list(conflict_key), "left_anti")
-    in_turn = Ordering(conflict_key, offered_by)
-    once = first_row(absent, in_turn) if offered_by else absent.distinct()
+    keyed = batch.where(complete)
+    once = first_row(keyed, Ordering(conflict_key, offered_by)) if offered_by else keyed.distinct()
+    absent = once.join(table.read(span), list(conflict_key), "left_anti")
     n_offered = span.n_rows if span else batch.count()
-    return store(once.unionByName(batch.where(~complete)), table, n_offered, key)
+    return store(absent.unionByName(batch.where(~complete)), table, n_offered, key)
 
 
 def append_all(batch: DataFrame, table: Table) -> LoadReport:
