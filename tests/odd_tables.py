@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ ODD_TEXTS = ["", " ", "None", "NA", "#x", 'a "b", c', "\\", '\\"', "a\r\nb", "\r
 ODD_TEXTS += ["\N{SLIGHTLY SMILING FACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
 ODD_VALUES = [math.nan, math.inf, -math.inf, 0.0, -0.0, -250.5, 1e-3]
 ODD_SHIFTS = [timedelta.resolution, *(timedelta(minutes=shift) for shift in (-7, 30, -2880))]
+PLACEHOLDER_TIMES = [datetime(1970, 1, 1, tzinfo=UTC), datetime(2099, 12, 31, tzinfo=UTC)]
 ODD_LINES = [
     "A,2025-10-26,2025/10/26T01:30-02:30,,+.5,5.",
     "A,2025-02-29,2025-10-26 24:00,None,1e999,1d",
@@ -78,7 +79,7 @@ def _odd_value(field: pa.Field, value, chance: random.Random):
     if pa.types.is_floating(field.type):
         return chance.choice(ODD_VALUES)
     if pa.types.is_timestamp(field.type):
-        return value + chance.choice(ODD_SHIFTS)
+        return chance.choice([*(value + shift for shift in ODD_SHIFTS), *PLACEHOLDER_TIMES])
     if field.name in ("px", "qty"):
         return chance.choice([0, 1, -value, 100 * value, 20_000_000])
     return value

@@ -1,7 +1,7 @@
 """Feeds: folders into which rows arrive, and the replay of recorded tables through them."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from typing import Self, TypeVar
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltape.functions.times import from_micros, instant
+from voltape.functions.times import EPOCH, from_micros, instant
 from voltape.names import INSERTED, RECEIVED
 from voltape.operators.spans import instalments
 from voltape.sources.schemas import SCHEMAS
@@ -27,7 +27,7 @@ CLOCKS = {
     "load_actual": INSERTED,
     "flow_batches": None,
 }
-END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
+END_OF_FEED = datetime.max.replace(tzinfo=UTC)
 # How far a load's rows may lie behind the clock that earlier loads set.
 WATERMARK_DELAY = "1 second"
 
@@ -71,9 +71,8 @@ class Feed:
 
     def on_the_clock(self, events: DataFrame) -> DataFrame:
         """Watermark a stream derived from this feed, so that all the feed's rows move its time."""
-        ticking = events.withColumn("_is_event", F.lit(True)).unionByName(
-            self.clock_stream(), allowMissingColumns=True
-        )
+        marked = events.withColumn("_is_event", F.lit(True))
+        ticking = after_epoch(marked.unionByName(self.clock_stream(), True), self.clock)
         # Naming the clock in the filter keeps Spark from moving it in front of the watermark.
         is_event = F.when(F.col(self.clock).isNotNull(), F.col("_is_event")).eqNullSafe(True)
         return ticking.withWatermark(self.clock, WATERMARK_DELAY).where(is_event).drop("_is_event")
@@ -87,6 +86,13 @@ class Feed:
         return self.table.spark.range(0, 1, 1, 1).select(*(v.alias(k) for k, v in values.items()))
 
 
+def after_epoch(events: DataFrame, clock: str) -> DataFrame:
+    """Move placeholder times to just after 1970, where the watermark starts and would drop them."""
+    is_placeholder = F.col(clock) <= instant(EPOCH)
+    earliest = instant(EPOCH + timedelta.resolution)
+    return events.withColumn(clock, F.when(is_placeholder, earliest).otherwise(F.col(clock)))
+
+
 def common_clock(feeds: Sequence[Feed]) -> datetime | None:
     """The time before which all the feeds are complete; None while any hasn't shown its time."""
     latest = (feed.table.read_newest().agg(F.max(F.unix_micros(feed.clock))) for feed in feeds)

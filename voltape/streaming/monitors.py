@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -72,7 +72,6 @@ def live_scores(
 ) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
-    The bounds on the two insert times let Spark release the rows that can no longer match.
     ``salts`` says into how many parts a period's forecasts and its readings are divided; each part
     meets each of the other side's under a key of its own. They can't change after the first run.
     """
@@ -84,11 +83,17 @@ def live_scores(
             each = F.explode(F.lit(list(range(n_parts))))
             rows = rows.withColumn(f"salt_{nth}", one if nth == own else each)
         period = F.struct(*SERIES_PERIOD, "salt_0", "salt_1").alias("period")
-        return feed.on_the_clock(rows.select(period, "revision_id", INSERTED, VALUE)).alias(name)
+        stamp = F.unix_micros(INSERTED).alias("stamp")
+        events = rows.select(period, "revision_id", INSERTED, stamp, VALUE)
+        return feed.on_the_clock(events).alias(name)
 
     forecasts, readings = side(forecast, "forecast", own=0), side(actual, "actual", own=1)
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
-    in_time = metered.between(issued, issued + elapsed(F.lit(micros(max_wait))))
+    waited = F.col("actual.stamp") - F.col("forecast.stamp")
+    # The stamps decide a match. The same bound on the watermarked clocks releases the state.
+    in_time = waited.between(0, micros(max_wait)) & metered.between(
+        issued, issued + elapsed(F.lit(micros(max_wait)))
+    )
     # From a plain equality Spark would infer null checks that drop the heartbeats too early.
     same_period = F.col("forecast.period").eqNullSafe(F.col("actual.period"))
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")

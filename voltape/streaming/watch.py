@@ -34,7 +34,7 @@ from voltape.plans.signal.poll_replay import (
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
 from voltape.sources.store import AppendTable
-from voltape.streaming.feeds import Feed, common_clock
+from voltape.streaming.feeds import Feed, after_epoch, common_clock
 from voltape.streaming.sinks import stage
 from voltape.warehouse.loader import insert_absent
 from voltape.workspace.scratch import materialize
@@ -205,7 +205,7 @@ class Watch:
             # Zeros, because pandas would turn whole numbers with nulls among them into floats.
             no_trade = {"is_trade": F.lit(False), "trade_id": F.lit(0), "executed": F.lit(0)}
             changes = self.changes.on_the_clock(self.changes.stream().withColumns(no_trade))
-            events = changes.unionByName(events, allowMissingColumns=True)
+            events = changes.unionByName(after_epoch(events, RECEIVED), allowMissingColumns=True)
         closings = watch_events(events, self.strategy)
         return stage(closings, f"{self.folder}/closings", self.outcomes).new
 
