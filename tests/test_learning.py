@@ -177,6 +177,13 @@ def test_planted_regimes_are_found_and_the_held_out_hours_teach_nothing(spark):
     assert [row[1:] for row in found] == [(kind, float(kind == "trending")) for kind in planted]
 
 
+def test_the_regimes_of_recorded_trading_deserve_their_names(deliveries):
+    training, _ = deliveries
+    typical = label_regimes(training).toPandas().groupby("regime").median(numeric_only=True)
+    assert typical.trend["trending"] > 2 * typical.trend["calm"]
+    assert typical.load_surprise["stressed"] > 2 * typical.load_surprise.drop("stressed").max()
+
+
 def test_planted_manipulations_rank_first(spark):
     chance = np.random.default_rng(1)
     contracts = [(nth, "A", HOURLY_PRODUCT, hour(nth + 4), None, None) for nth in range(80)]

@@ -19,7 +19,8 @@ from voltape.plans.research.features import deadline_states
 from voltape.sources.tables import Market
 from voltape.workspace.scratch import materialize
 
-TRAITS = ["trend", "spot_distance", "choppiness", "load_surprise"]
+PRICE_TRAITS = ["trend", "spot_distance", "choppiness"]
+TRAITS = [*PRICE_TRAITS, "load_surprise"]
 CALM, TRENDING, STRESSED = "calm", "trending", "stressed"
 
 # Scores are held within this many spreads, or a handful of spikes would claim a cluster.
@@ -29,9 +30,10 @@ _SCORE_LIMIT = 2.0
 def label_regimes(states: DataFrame) -> DataFrame:
     """Give each of the ``deadline_states`` a ``regime``, and that regime's record in its area.
 
-    Traits are scored against the area's own history and clustered by k-means. The record is the
-    share of flagged deliveries that closed above their flagged price, ``hit_rate``, and their
-    number. All of this is learned without the latest fifth of the hours, marked ``is_test``.
+    Traits are scored against the area's own history. The price traits move together, so k-means
+    clusters their mean against the load surprise. The record is the share of flagged deliveries
+    that closed above their flagged price, ``hit_rate``, and their number. All of this is learned
+    without the latest fifth of the hours, marked ``is_test``.
     """
     traits = {
         "trend": F.abs("ema_gap"),
@@ -42,13 +44,13 @@ def label_regimes(states: DataFrame) -> DataFrame:
     described = materialize(states.withColumns(traits).select(*DELIVERY, *TRAITS, "paid"))
     training, test = split_in_time(described)
     marked = tagged_union({False: training, True: test}, "is_test")
-    limited = F.transform("scores", lambda score: clamp(score, _SCORE_LIMIT))
-    standardized = standardize_by(marked, training, AREA, TRAITS)
-    scored = materialize(standardized.withColumn("scores", limited))
+    *price, load = (clamp(F.col("scores")[nth], _SCORE_LIMIT) for nth in range(len(TRAITS)))
+    state = F.array(sum(price) / len(price), load)
+    placed = materialize(standardize_by(marked, training, AREA, TRAITS).withColumn("state", state))
 
-    centres = fit_centres(scored.where(~F.col("is_test")), "scores", k=3)
+    centres = fit_centres(placed.where(~F.col("is_test")), "state", k=3)
     names = _name_clusters(np.array(centres)) if centres else [CALM]
-    labelled = scored.withColumn("regime", F.get(F.lit(names), nearest_centre("scores", centres)))
+    labelled = placed.withColumn("regime", F.get(F.lit(names), nearest_centre("state", centres)))
     records = (
         labelled.where(~F.col("is_test"))
         .groupBy(AREA, "regime")
@@ -70,8 +72,8 @@ def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _name_clusters(centres: np.ndarray) -> list[str]:
     """The quietest is calm. Of the others, the one led by the load surprise is stressed."""
     names = np.full(len(centres), TRENDING, dtype=object)
-    calm = centres.sum(axis=1).argmin()
-    stress = centres[:, TRAITS.index("load_surprise")] - centres[:, TRAITS.index("trend")]
+    price, load = centres.T
+    calm, stress = (price + load).argmin(), load - price
     stress[calm] = -np.inf
     names[stress.argmax()] = STRESSED
     names[calm] = CALM

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltape.functions.columns import all_present
 from voltape.functions.times import EPOCH, from_micros, instant
 from voltape.names import INSERTED, RECEIVED
 from voltape.operators.spans import instalments
@@ -71,11 +72,17 @@ class Feed:
 
     def on_the_clock(self, events: DataFrame) -> DataFrame:
         """Watermark a stream derived from this feed, so that all the feed's rows move its time."""
-        marked = events.withColumn("_is_event", F.lit(True))
-        ticking = after_epoch(marked.unionByName(self.clock_stream(), True), self.clock)
-        # Naming the clock in the filter keeps Spark from moving it in front of the watermark.
-        is_event = F.when(F.col(self.clock).isNotNull(), F.col("_is_event")).eqNullSafe(True)
-        return ticking.withWatermark(self.clock, WATERMARK_DELAY).where(is_event).drop("_is_event")
+        others = [name for name in events.columns if name != self.clock]
+        packed = events.select(self.clock, F.struct(*others).alias("event"))
+        ticking = after_epoch(packed.unionByName(self.clock_stream(), True), self.clock)
+        # Spark moves a filter in front of the watermark unless it depends on the clock. Unpacked
+        # like this, every column does, so no later filter can drop the bare ticks too early.
+        return (
+            ticking.withWatermark(self.clock, WATERMARK_DELAY)
+            .withColumn("event", F.when(all_present(self.clock), F.col("event")))
+            .where(all_present("event"))
+            .select(self.clock, "event.*")
+        )
 
     def _read_stream(self) -> DataFrame:
         reader = self.table.spark.readStream.schema(self.table.schema)

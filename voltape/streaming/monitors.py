@@ -94,8 +94,7 @@ def live_scores(
     in_time = waited.between(0, micros(max_wait)) & metered.between(
         issued, issued + elapsed(F.lit(micros(max_wait)))
     )
-    # From a plain equality Spark would infer null checks that drop the heartbeats too early.
-    same_period = F.col("forecast.period").eqNullSafe(F.col("actual.period"))
+    same_period = F.col("forecast.period") == F.col("actual.period")
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")
     return forecasts.join(readings, same_period & in_time).select(
         F.col("forecast.revision_id").alias("forecast_revision_id"),
