@@ -9,7 +9,7 @@ from voltape.catalog import sql_definition
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import scratch_table
 from voltape.streaming.feeds import END_OF_FEED, Feed
-from voltape.streaming.monitors import publish_bars, publish_scores
+from voltape.streaming.monitors import crowded_periods, publish_bars, publish_scores
 from voltape.streaming.signals import (
     SIGNAL_FEEDS,
     stream_signal_live_revisions,
@@ -128,12 +128,17 @@ def test_bars_close_by_arrival_time_and_late_trades_go_aside(desk):
     assert step(just_in_time, too_late, until="06:16") == ([(at("06:00"), 90, 2)], [(4,)])
 
 
-def test_scoring_releases_rows_that_can_no_longer_match(desk):
-    forecast = desk.send("load_forecast", load(1, "03:00", 4500), until=END_OF_FEED)
-    readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59")
+@pytest.mark.parametrize("limit", [1000, 1], ids=["plain", "salted"])
+def test_scoring_releases_rows_that_can_no_longer_match(desk, group_limit, limit):
+    group_limit(limit)
+    issues = load(1, "03:00", 4500), load(2, "03:00", 5500)
+    readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59"), load(3, "03:00", 0, "06:00")
+    forecast = desk.send("load_forecast", *issues, until=END_OF_FEED)
     actual = desk.send("load_actual", *readings, until=END_OF_FEED)
-    scores = publish_scores(forecast, actual, desk.folder, salts=(3, 2))
-    assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == [(1, -500, -10)]
+    crowded = crowded_periods(forecast.arrived(), actual.arrived())
+    scores = publish_scores(forecast, actual, desk.folder, crowded)
+    expected = [(1, -500, -10), (1, 500, 10), (3, 4500, None), (3, 5500, None)]
+    assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == expected
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
 
 

@@ -1,6 +1,5 @@
 """Live views of the feeds that need only a little state: bars, forecast scores and silences."""
 
-import math
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
@@ -28,13 +27,14 @@ from voltape.functions.times import (
 )
 from voltape.names import AREA, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED, VALUE
 from voltape.operators.groups import max_group_rows
-from voltape.plans.load.error import read_load
-from voltape.plans.load.series import SERIES_PERIOD, attributable
+from voltape.plans.load.error import SIDES, of_side, read_load
+from voltape.plans.load.series import SERIES_PERIOD, attributable, both_sides
 from voltape.plans.market.bars import bar_measures
 from voltape.plans.market.validation import complete_rows
 from voltape.sources.tables import read_table
 from voltape.streaming.feeds import Feed, replay
 from voltape.streaming.sinks import drain
+from voltape.workspace.scratch import materialize
 
 
 def live_bars(
@@ -67,27 +67,38 @@ def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
     return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
 
 
+def crowded_periods(forecast: DataFrame, actual: DataFrame) -> DataFrame:
+    """The load periods with more revisions than the group limit, and the parts each side needs."""
+    limit = max_group_rows(forecast.sparkSession)
+    counts = (F.count(of_side(side, "revision_id")).alias(side) for side in SIDES)
+    periods = both_sides(forecast, actual).groupBy(*SERIES_PERIOD).agg(*counts)
+    parts = (F.ceil(F.col(side) / limit).alias(f"{side}_parts") for side in SIDES)
+    return materialize(periods.where(F.greatest(*SIDES) > limit).select(*SERIES_PERIOD, *parts))
+
+
 def live_scores(
-    forecast: Feed, actual: Feed, max_wait: timedelta = 48 * HOUR, salts: tuple[int, int] = (1, 1)
+    forecast: Feed, actual: Feed, crowded: DataFrame, max_wait: timedelta = 48 * HOUR
 ) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
-    ``salts`` says into how many parts a period's forecasts and its readings are divided; each part
-    meets each of the other side's under a key of its own. They can't change after the first run.
+    The ``crowded_periods`` are salted: each part of their forecasts meets each part of their
+    readings under a key of its own. A period's parts mustn't change while it has rows in state.
     """
 
-    def side(feed: Feed, name: str, own: int) -> DataFrame:
-        rows = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        for nth, n_parts in enumerate(salts):
-            one = F.pmod(F.hash("revision_id"), F.lit(n_parts))
-            each = F.explode(F.lit(list(range(n_parts))))
-            rows = rows.withColumn(f"salt_{nth}", one if nth == own else each)
-        period = F.struct(*SERIES_PERIOD, "salt_0", "salt_1").alias("period")
+    def side(feed: Feed, name: str) -> DataFrame:
+        usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
+        rows = usable.join(crowded, SERIES_PERIOD, "left")
+        for salted in SIDES:
+            n_parts = F.greatest(f"{salted}_parts", F.lit(1))
+            own_part = F.pmod(F.xxhash64("revision_id"), n_parts)
+            each_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+            rows = rows.withColumn(f"{salted}_part", own_part if salted == name else each_part)
+        period = F.struct(*SERIES_PERIOD, "forecast_part", "actual_part").alias("period")
         stamp = F.unix_micros(INSERTED).alias("stamp")
         events = rows.select(period, "revision_id", INSERTED, stamp, VALUE)
         return feed.on_the_clock(events).alias(name)
 
-    forecasts, readings = side(forecast, "forecast", own=0), side(actual, "actual", own=1)
+    forecasts, readings = side(forecast, "forecast"), side(actual, "actual")
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
     waited = F.col("actual.stamp") - F.col("forecast.stamp")
     # The stamps decide a match. The same bound on the watermarked clocks releases the state.
@@ -106,17 +117,9 @@ def live_scores(
     )
 
 
-def salts_needed(history: DataFrame) -> int:
-    """The parts it takes to keep the most revised period of a load table within the group limit."""
-    largest = attributable(history).groupBy(*SERIES_PERIOD).count().agg(F.max("count")).first()[0]
-    return math.ceil((largest or 1) / max_group_rows(history.sparkSession))
-
-
-def publish_scores(
-    forecast: Feed, actual: Feed, folder: str, salts: tuple[int, int] = (1, 1)
-) -> DataFrame:
+def publish_scores(forecast: Feed, actual: Feed, folder: str, crowded: DataFrame) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    return drain(live_scores(forecast, actual, salts=salts), f"{folder}/scores")
+    return drain(live_scores(forecast, actual, crowded), f"{folder}/scores")
 
 
 def live_silences(
@@ -178,7 +181,7 @@ def stream_trade_bars(spark: SparkSession, data_dir: str, n_loads: int = 2) -> D
 @job
 def stream_forecast_scoring(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """Replay both load feeds, scoring forecasts as their meter readings arrive."""
-    advance = partial(publish_scores, salts=tuple(map(salts_needed, read_load(spark, data_dir))))
+    advance = partial(publish_scores, crowded=crowded_periods(*read_load(spark, data_dir)))
     return replay(spark, data_dir, ["load_forecast", "load_actual"], advance, n_loads)
 
 
