@@ -12,7 +12,8 @@ from tests.builders import at, rows_of
 from voltape.operators.spans import time_span
 from voltape.sources.schemas import BIGINT, TIME, schema_of
 from voltape.sources.store import AppendTable, KeyedTable
-from voltape.workspace.scratch import CHECKPOINT_DIR, scratch_folder
+from voltape.workspace.files import Folder
+from voltape.workspace.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 
 SCHEMA = schema_of(key=BIGINT, time=TIME, value=BIGINT)
 TODAY, TOMORROW = at("23:30"), at("23:30") + timedelta(days=1)
@@ -36,7 +37,7 @@ def test_a_failed_or_empty_load_leaves_no_trace(spark, tmp_path, frame, period):
     with pytest.raises(SparkRuntimeException, match="made to fail"):
         table.append(failing_at_the_end(spark))
     assert table.append(frame()).n_rows == 0
-    assert table.last_load() == 1
+    assert [entry.name for entry in tmp_path.iterdir()] == ["load=1"]
     as_plain_parquet = spark.read.parquet(str(tmp_path))
     assert rows_of(as_plain_parquet, *SCHEMA.names) == [(1, TODAY, 1), (2, None, 2)]
 
@@ -76,6 +77,14 @@ def test_working_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(root)
 
 
+def test_a_scope_discards_only_the_folders_made_in_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

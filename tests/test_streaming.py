@@ -1,11 +1,14 @@
 """The live jobs step by step. Every step is a restart from the checkpoint."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, load, one_delivery, price, rows_of, small_dimensions, table, trade
 from tests.comparing import assert_same_rows, run_sql
 from voltape.catalog import sql_definition
+from voltape.cli import main
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import scratch_table
 from voltape.streaming.feeds import END_OF_FEED, Feed
@@ -116,6 +119,21 @@ def test_facts_with_null_keys_are_stored_once_despite_a_failed_write(
     assert rows_of(facts.read(), "fact_value", "dim_strategy_sk") == [(1, None), (140, None)]
 
 
+def test_the_live_command_publishes_a_signal_once(spark, desk, tmp_path, monkeypatch):
+    market, data, facts = one_delivery(spark), tmp_path / "data", str(tmp_path / "fact_signal")
+    for name, feed in desk.feeds.items():
+        feed.publish(getattr(market, name), heartbeat=at("07:00"))
+    for name in ("contract_info", "dim_power_price_area", "dim_labels"):
+        getattr(market, name, table(spark, name, [])).write.parquet(f"{data}/{name}.parquet")
+
+    monkeypatch.setattr("voltape.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("voltape.cli.time", Mock(sleep=Mock(side_effect=[None, InterruptedError])))
+    folders = ["--data", str(data), "--feeds", str(tmp_path), "--work", desk.folder]
+    with pytest.raises(InterruptedError):
+        main(["live", *folders, "--facts", facts, "--pause", "30"])
+    assert rows_of(spark.read.parquet(facts), "fact_value") == [(1,), (140,)]
+
+
 def test_bars_close_by_arrival_time_and_late_trades_go_aside(desk):
     def step(*trades, until):
         bars, late = publish_bars(desk.send("trades", *trades, until=at(until)), desk.folder)

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from voltape.streaming.feeds import Feed
 from voltape.streaming.signals import SIGNAL_FEEDS, publish_outcomes, watch_all_feeds
 from voltape.warehouse.dimensions import Dimensions
 from voltape.workspace.files import write_parquet
+from voltape.workspace.scratch import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "run":
         _run(build_session(options.master), options)
     else:
-        _advance_live_signal(build_session(options.master), options)
+        _run_live(build_session(options.master), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -41,6 +43,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
+    while True:
+        with scratch_scope():
+            _advance_live_signal(spark, options)
+        if options.pause is None:
+            return
+        time.sleep(options.pause)
+
+
 def _advance_live_signal(spark: SparkSession, options: argparse.Namespace) -> None:
     feeds = [Feed.of(spark, options.feeds, name) for name in SIGNAL_FEEDS]
     contracts, areas = read_tables(spark, options.data, "contract_info", "dim_power_price_area")
@@ -67,4 +78,5 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--feeds", required=True, help="the folder of the four feeds")
     live.add_argument("--work", required=True, help="the folder of the job's checkpoints and state")
     live.add_argument("--facts", required=True, help="the table of signal facts to append to")
+    live.add_argument("--pause", type=float, help="keep running, with these seconds between steps")
     return parser

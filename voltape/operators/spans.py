@@ -1,12 +1,14 @@
 """Ranges of a table along one column: measuring them, counting within them, cutting by them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltape.functions.times import DAY, utc_date, whole_steps
+from voltape.functions.times import DAY, micros, utc_date, whole_steps
 from voltape.operators.groups import Ordering
 from voltape.operators.running import total, with_running
 
@@ -28,6 +30,12 @@ class TimeSpan:
         """``covers`` for the UTC dates of those times."""
         return self._between(date, *map(utc_date, self._bounds()))
 
+    def moved(self, first_by: timedelta, last_by: timedelta) -> Self:
+        """The span with each end shifted in time."""
+        if self.first is None:
+            return self
+        return replace(self, first=self.first + micros(first_by), last=self.last + micros(last_by))
+
     def _bounds(self) -> list[Column]:
         return [F.timestamp_micros(F.lit(end).cast("bigint")) for end in (self.first, self.last)]
 

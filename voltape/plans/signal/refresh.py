@@ -67,11 +67,17 @@ def refresh_signals(
     ``market`` holds everything known now, and ``arrivals`` the part that the table hasn't seen.
     """
     affected = materialize(affected_deliveries(market, arrivals, strategy))
-    contracts = market.contract_info.join(
-        affected.withColumnRenamed(PERIOD, "dlvrystart"), [AREA, "dlvrystart"], "left_semi"
+    span = time_span(affected, PERIOD)
+    listed = affected.withColumnRenamed(PERIOD, "dlvrystart")
+    # Load stays whole, since an error is carried however far.
+    concerned = replace(
+        market,
+        contract_info=market.contract_info.join(listed, listed.columns, "left_semi"),
+        trades=market.trades.where(span.moved(-strategy.opens, -strategy.closes).covers(EXECUTED)),
+        day_ahead=market.day_ahead.where(span.moved(timedelta(0), HOUR).covers(PERIOD)),
     )
-    signals = materialize(find_signals(replace(market, contract_info=contracts), strategy))
-    return table.merge(signals, replacing=affected, within=time_span(affected, PERIOD))
+    signals = materialize(find_signals(concerned, strategy))
+    return table.merge(signals, replacing=affected, within=span)
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

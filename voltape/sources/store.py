@@ -7,7 +7,6 @@ or none of it. Stored files are never changed or removed.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from voltape.functions.times import utc_date
 from voltape.operators.groups import Ordering, differing_rows, join_groups
 from voltape.operators.picking import last_row
 from voltape.operators.spans import TimeSpan
-from voltape.workspace.files import Folder, write_parquet
+from voltape.workspace.files import Folder, OwnFolder, write_parquet
 from voltape.workspace.scratch import scratch_folder
 
 LOAD = "load"
@@ -112,25 +111,28 @@ class AppendTable:
         so that row ids stay unique even if earlier tasks are run again.
         """
         target = Folder(self.spark, f"{self.path}/{LOAD}={self.last_load() + 1}")
-        workspace = Folder(self.spark, f"{self.path}/_staging-{uuid4().hex}")
-        workspace.create_for_this_run()
+        workspace = OwnFolder(self.spark, self.path, "_staging")
         staged = Folder(self.spark, f"{workspace.path}/rows")
-        if self.period is None:
-            write_parquet(as_rows_of(self, rows, generated), staged.path)
-        else:
-            # Rebalancing gathers each date in few files, yet splits a date that is very large.
-            date = utc_date(self.period)
-            gathered = rows.withColumn(DATE, date).hint("rebalance", F.col(DATE))
-            dated = as_rows_of(self, gathered, generated).withColumn(DATE, date)
-            write_parquet(dated, staged.path, [DATE])
-        written = self._read_folder(staged)
-        n_rows = written.count()
-        if not n_rows:
-            return Load(written, 0)
-        Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
-        staged.rename_to(target)
+        try:
+            self._write(rows, generated, staged.path)
+            n_rows = self._read_folder(staged).count()
+            if not n_rows:
+                return Load(self.spark.createDataFrame([], self.schema), 0)
+            Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
+            staged.rename_to(target)
+        finally:
+            workspace.discard()
         return Load(self._read_folder(target), n_rows)
 
+    def _write(self, rows: DataFrame, generated: Mapping[str, Column] | None, path: str) -> None:
+        if self.period is None:
+            write_parquet(as_rows_of(self, rows, generated), path)
+            return
+        # Rebalancing gathers each date in few files, yet splits a date that is very large.
+        date = utc_date(self.period)
+        gathered = rows.withColumn(DATE, date).hint("rebalance", F.col(DATE))
+        write_parquet(as_rows_of(self, gathered, generated).withColumn(DATE, date), path, [DATE])
+
     def _read_folder(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,13 +50,6 @@ class Folder:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._location)
 
-    def create_for_this_run(self) -> None:
-        """Make a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._system.deleteOnExit(self._location)
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
@@ -70,3 +64,19 @@ class Folder:
             raise FileExistsError(target.path)
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class OwnFolder(Folder):
+    """A new folder with a name that nothing else has. No other kind is ever removed.
+
+    It goes when the application ends, unless it is discarded before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,22 +1,41 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltape.workspace.files import Folder, write_parquet
+from voltape.workspace.files import OwnFolder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    folder = Folder(spark, f"{_shared_root(spark)}/voltape-{purpose}-{uuid4().hex}")
-    folder.create_for_this_run()
+    """A new, empty folder that all executors can reach.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
+    folder = OwnFolder(spark, _shared_root(spark), f"voltape-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at the end of a block, the working folders made in it. For long-lived sessions.
+
+    DataFrames built in the block may read those folders, so they must be used up inside it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and continue from a written copy.
 
