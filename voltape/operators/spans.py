@@ -71,10 +71,13 @@ def count_in_ranges(
         .groupBy(day(time).alias("_day"), F.col(time).alias("_time"))
         .agg(F.count("*").alias("_count"), F.lit(0).alias("_sign"))
     )
+    # Only days with rows are visited, or a placeholder year would make a range of millions.
+    days = F.lit(counts.agg(F.collect_set("_day")).first()[0]).cast("array<bigint>")
+    touched = F.filter(days, lambda each: each.between(day(first), day(last)))
     ends = (
         ranges.select(first, last)
         .distinct()
-        .withColumn("_day", F.explode(F.sequence(day(first), day(last))))
+        .withColumn("_day", F.explode(touched))
         .select("*", F.inline(F.array(end(first, -1), end(last, 1))))
     )
     counted = with_running(
