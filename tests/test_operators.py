@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import at, rows_of, table
+from tests.comparing import assert_same_rows
 from voltape.functions.columns import MissingColumnsError
 from voltape.operators import running
 from voltape.operators.asof import asof_join
@@ -23,6 +24,7 @@ from voltape.operators.spans import count_in_ranges, instalments
 from voltape.plans.market.validation import trades_of, validate
 from voltape.workspace.files import session_settings
 
+ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ORDER = Ordering(["key"], ["time", "id"])
 whole_and_in_pieces = pytest.mark.parametrize("limit", [10_000, 40], ids=["whole", "in_pieces"])
 
@@ -97,6 +99,19 @@ def test_indicators(frame, ticks, group_limit, limit):
         np.testing.assert_allclose(values, np.array(sorted(expected), dtype=float), rtol=1e-11)
 
 
+def test_indicators_can_be_chained_even_in_batches_of_one_row(spark, frame, group_limit):
+    def chained():
+        return with_ema(with_volume_vwap(frame, ORDER, {"vwap": 5}), ORDER, {"ema": 5}).toArrow()
+
+    expected, batch_size = chained(), spark.conf.get(ARROW_BATCH_SIZE)
+    group_limit(100)
+    spark.conf.set(ARROW_BATCH_SIZE, "1")
+    try:
+        assert_same_rows(chained(), expected)
+    finally:
+        spark.conf.set(ARROW_BATCH_SIZE, batch_size)
+
+
 @whole_and_in_pieces
 def test_asof_join(frame, ticks, group_limit, limit):
     group_limit(limit)

@@ -25,16 +25,11 @@ SUMMARY = "_summary"
 Batches = Iterator[pa.RecordBatch]
 
 
-def with_scans(
-    rows: DataFrame,
-    ordering: Ordering,
-    columns: Mapping[str, Scan],
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add one column per scan, all in one pass. See ``split_groups`` for ``sized_by``."""
-    scans = ScanSet(dict(columns))
+def with_scans(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Scan]) -> DataFrame:
+    """Add or replace one column per scan, all in one pass."""
+    rows, scans = rows.drop(*columns), ScanSet(dict(columns))
     require_columns(rows, [*ordering.columns, *scans.inputs], "the input of an indicator")
-    ordinary, pieces = split_groups(rows, ordering, sized_by)
+    ordinary, pieces = split_groups(rows, ordering)
     result = _scan(sort_groups(ordinary, ordering), ordering.keys, scans)
     if pieces is None:
         return result

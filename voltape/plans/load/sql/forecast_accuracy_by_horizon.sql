@@ -5,7 +5,8 @@ WITH issues AS (
     ORDER BY row_insert_datetime DESC NULLS FIRST, revision_id DESC
 )
 SELECT power_grid, issues.data_provider,
-       floor((epoch_us(datetime_begin) - epoch_us(datetime_forecast)) / 36e8)::BIGINT AS horizon_hours,
+       floor((epoch_us(datetime_begin) - epoch_us(datetime_forecast)) / 36e8)::BIGINT
+           AS horizon_hours,
        count(*) AS n_forecasts,
        avg(fact_value - actual) AS bias,
        avg(abs(fact_value - actual)) AS mae,

@@ -5,7 +5,8 @@ SELECT revision_id, power_grid, data_provider, value_type, datetime_begin,
        fact_value,
        fact_value - lag(fact_value) OVER history AS value_change
 FROM (
-    SELECT DISTINCT ON (power_grid, data_provider, value_type, datetime_begin, row_insert_datetime) *
+    SELECT DISTINCT ON (power_grid, data_provider, value_type, datetime_begin,
+           row_insert_datetime) *
     FROM ${load_sides}
     WHERE side = 'forecast' AND row_insert_datetime IS NOT NULL
     ORDER BY revision_id DESC

@@ -1,5 +1,6 @@
 WITH traded AS (
-    SELECT power_price_area, prod, datetime_begin, sum(qt) AS volume, sum(price * qt) / sum(qt) AS price
+    SELECT power_price_area, prod, datetime_begin, sum(qt) AS volume,
+           sum(price * qt) / sum(qt) AS price
     FROM ${validated_trades}
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ SELECT timezone('UTC', received_at)::DATE AS received_date,
        count(DISTINCT trade_id) FILTER (trade_exec_time IS NULL OR px IS NULL OR qty IS NULL)
            AS n_incomplete,
        count(DISTINCT trade_id) FILTER (qty <= 0) AS n_bad_quantity,
-       count(DISTINCT trade_id) FILTER (received_at > trade_exec_time + INTERVAL 30 SECOND) AS n_late,
+       count(DISTINCT trade_id) FILTER (received_at > trade_exec_time + INTERVAL 30 SECOND)
+           AS n_late,
        count(DISTINCT trade_id) FILTER (received_at < trade_exec_time) AS n_early,
        count(DISTINCT trade_id) FILTER (
            prod = 'XBID_Hour_Power' AND received_at >= dlvrystart - INTERVAL 2 HOUR

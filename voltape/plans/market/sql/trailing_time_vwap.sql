@@ -1,4 +1,5 @@
-SELECT trade_id, contract_id, count(*) OVER recent AS n_trades, sum(qty) OVER recent / 1000 AS volume,
+SELECT trade_id, contract_id, count(*) OVER recent AS n_trades,
+       sum(qty) OVER recent / 1000 AS volume,
        sum(px::HUGEINT * qty) OVER recent / sum(qty) OVER recent / 100 AS vwap
 FROM ${usable_trades}
 WINDOW recent AS (

@@ -3,10 +3,12 @@ WITH end_to_end AS (
                   AS reached
     FROM ${usable_trades}
 ), parts AS (
-    SELECT *, least(reached, 100000 * bar_number) - greatest(reached - qty, 100000 * (bar_number - 1))
+    SELECT *, least(reached, 100000 * bar_number)
+        - greatest(reached - qty, 100000 * (bar_number - 1))
                   AS lots
     FROM (
-        SELECT *, unnest(generate_series((reached - qty) // 100000, reached // 100000 + 1)) AS bar_number
+        SELECT *, unnest(generate_series((reached - qty) // 100000, reached // 100000 + 1))
+            AS bar_number
         FROM end_to_end
     )
 )

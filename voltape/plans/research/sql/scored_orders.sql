@@ -7,7 +7,8 @@ SELECT variant, power_price_area, datetime_begin, limit_price,
        exit_price - entry_price AS profit
 FROM (
     SELECT *,
-           trade_exec_time > signalled_at AND lead_us >= 36e8 AND price - limit_price <= 1e-9 AS enters,
+           trade_exec_time > signalled_at AND lead_us >= 36e8 AND price - limit_price <= 1e-9
+               AS enters,
            lead_us >= 0 AND lead_us < 36e8 AS exits
     FROM buy_orders LEFT JOIN ${hourly_trades} USING (power_price_area, datetime_begin)
 )

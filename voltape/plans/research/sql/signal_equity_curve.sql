@@ -1,4 +1,5 @@
-SELECT *, greatest(0, max(cumulative_profit) OVER (PARTITION BY power_price_area ORDER BY delivery_date))
+SELECT *, greatest(0, max(cumulative_profit) OVER (PARTITION BY power_price_area
+    ORDER BY delivery_date))
               - cumulative_profit AS drawdown
 FROM (
     SELECT power_price_area, timezone('UTC', datetime_begin)::DATE AS delivery_date,

@@ -1,4 +1,5 @@
-SELECT power_price_area, datetime_begin, count(seq) AS n_trades, count(*) FILTER (signal) AS n_flagged,
+SELECT power_price_area, datetime_begin, count(seq) AS n_trades,
+       count(*) FILTER (signal) AS n_flagged,
        CASE WHEN n_trades = 0 THEN 'no_trades'
             WHEN max(vwap_long) IS NULL THEN 'thin_volume'
             WHEN max(spot) IS NULL THEN 'no_spot'

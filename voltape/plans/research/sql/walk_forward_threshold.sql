@@ -21,4 +21,5 @@ WITH settings AS MATERIALIZED (
         PARTITION BY power_price_area, delivery_date
     ) - 1e-6
 )
-SELECT DISTINCT ON (power_price_area, delivery_date) * EXCLUDE (variant) FROM choices ORDER BY variant
+SELECT DISTINCT ON (power_price_area, delivery_date) * EXCLUDE (variant)
+FROM choices ORDER BY variant

@@ -10,7 +10,8 @@ WITH offered AS (
            label_keys[['signal_type', unnest(['LIMIT_PRICE', 'DIRECTION'])]] AS dim_signal_type_sk,
            label_keys[['direction', 'BUY']] AS dim_direction_sk
     FROM signals LEFT JOIN dim_power_price_area USING (power_price_area),
-         (SELECT map_from_entries(list(([dim_name, label], label_sk))) AS label_keys FROM dim_labels)
+         (SELECT map_from_entries(list(([dim_name, label], label_sk))) AS label_keys
+             FROM dim_labels)
 ), latest AS (
     FROM fact_signal
     QUALIFY rank() OVER (

@@ -7,7 +7,8 @@ WITH local_hours AS (
 )
 SELECT power_price_area, local_date, count(*) AS n_hours,
        ((epoch(timezone('Europe/Copenhagen', (local_date + 1)::TIMESTAMP))
-         - epoch(timezone('Europe/Copenhagen', local_date::TIMESTAMP))) / 3600)::INT AS hours_in_day,
+         - epoch(timezone('Europe/Copenhagen', local_date::TIMESTAMP))) / 3600)::INT
+             AS hours_in_day,
        avg(spot) AS base_price,
        avg(spot) FILTER (is_peak) AS peak_price,
        avg(spot) FILTER (NOT is_peak) AS offpeak_price,

@@ -3,7 +3,8 @@
 WITH ticks AS MATERIALIZED (
     SELECT * EXCLUDE (seq),
            dense_rank() OVER (ORDER BY power_price_area, datetime_begin, emitted_at) AS grp,
-           row_number() OVER (PARTITION BY power_price_area, datetime_begin, emitted_at ORDER BY t.seq)
+           row_number() OVER (PARTITION BY power_price_area, datetime_begin,
+               emitted_at ORDER BY t.seq)
                AS seq
     FROM polls JOIN ${tape_with_polls} t USING (power_price_area, datetime_begin)
     WHERE first_seen <= emitted_at AND forecasted_delta + 300 < -1e-9

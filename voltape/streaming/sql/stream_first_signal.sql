@@ -1,6 +1,7 @@
 -- Only a poll that sees a new trade can differ from the one before.
 WITH polls AS (
-    SELECT DISTINCT power_price_area, datetime_begin, first_seen AS emitted_at, spot, forecasted_delta
+    SELECT DISTINCT power_price_area, datetime_begin, first_seen AS emitted_at, spot,
+           forecasted_delta
     FROM ${tape_with_polls}
     JOIN ${hourly_spot_price} USING (power_price_area, datetime_begin)
     JOIN dim_power_price_area USING (power_price_area)

@@ -18,12 +18,14 @@ WITH deliveries AS MATERIALIZED (
     ) USING (power_grid)
     WHERE first_seen < delivery - INTERVAL 2 HOUR
 ), looks AS (
-    SELECT power_price_area, delivery, look FROM load_looks JOIN deliveries USING (power_grid, delivery)
+    SELECT power_price_area, delivery, look FROM load_looks
+    JOIN deliveries USING (power_grid, delivery)
     UNION
     SELECT power_price_area, datetime_begin, first_seen FROM ${tape_with_polls}
     UNION
     SELECT power_price_area, delivery,
-           time_bucket(INTERVAL 30 SECOND, row_insert_datetime + INTERVAL 29999999 MICROSECOND) AS look
+           time_bucket(INTERVAL 30 SECOND, row_insert_datetime + INTERVAL 29999999 MICROSECOND)
+               AS look
     FROM prices
     WHERE look >= delivery - INTERVAL 4 HOUR AND look < delivery - INTERVAL 2 HOUR
 ), seen_spot AS (
@@ -37,7 +39,8 @@ WITH deliveries AS MATERIALIZED (
     )
     GROUP BY ALL
 ), polls AS MATERIALIZED (
-    SELECT power_price_area, delivery AS datetime_begin, s.look AS emitted_at, spot, forecasted_delta
+    SELECT power_price_area, delivery AS datetime_begin, s.look AS emitted_at, spot,
+           forecasted_delta
     FROM (FROM seen_spot JOIN deliveries USING (power_price_area, delivery)) s
     ASOF JOIN ${load_error_at_looks} e
         ON e.power_grid = s.power_grid AND e.datetime_begin = delivery AND s.look >= e.look
