@@ -5,7 +5,8 @@ WITH split AS (
     FROM tape_lines
 ), unquoted AS (
     SELECT line_id,
-           list_transform(raw, lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ''))
+           list_transform(raw, lambda f: nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f),
+               ''))
                AS texts
     FROM split
     WHERE len(raw) = 6 AND array_to_string(raw, ',') = line_text
@@ -22,7 +23,8 @@ SELECT line_id, texts,
                replace(p.date, '/', '-') || ' ' || coalesce(nullif(p.clock, ''), '00:00')
                || coalesce(nullif(p.seconds, ''), ':00') AS TIMESTAMP
            )) - to_minutes(
-               if(p.sign = '-', -1, 1) * (60 * ('0' || p.east_hours)::INT + ('0' || p.east_minutes)::INT)
+               if(p.sign = '-', -1, 1)
+                   * (60 * ('0' || p.east_hours)::INT + ('0' || p.east_minutes)::INT)
            )
        ) AS times,
        list_transform(texts, lambda f: if(

@@ -17,4 +17,5 @@ WITH RECURSIVE turns AS MATERIALIZED (
 )
 SELECT o.* EXCLUDE (fact, turn)
 FROM offers o JOIN history USING (fact, turn)
-WHERE o.fact_value IS NULL OR list_count(o.fact) < len(o.fact) OR NOT list_contains(held, o.fact_value)
+WHERE o.fact_value IS NULL OR list_count(o.fact) < len(o.fact)
+    OR NOT list_contains(held, o.fact_value)
