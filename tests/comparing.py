@@ -13,7 +13,7 @@ from voltape.sources.schemas import SCHEMAS
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables in a folder."""
     with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'; SET asof_loop_join_threshold = 0")
+        database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

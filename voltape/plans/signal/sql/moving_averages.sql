@@ -13,6 +13,8 @@ WITH RECURSIVE priced AS MATERIALIZED (
            (pow(1 - a, steps) * ema + a * price) / (pow(1 - a, steps) + a)
     FROM smoothed s JOIN priced p ON p.grp = s.grp AND p.nth = s.nth + 1
 )
-SELECT t.grp, t.seq, t.span, ema
-FROM (SELECT grp, seq, span FROM ticks, spans) t
-ASOF JOIN smoothed s ON t.grp = s.grp AND t.span = s.span AND t.seq >= s.seq
+SELECT grp, seq, span,
+       last_value(s.ema IGNORE NULLS) OVER so_far AS ema
+FROM (SELECT grp, seq, span FROM ticks, spans) LEFT JOIN smoothed s USING (grp, seq, span)
+WINDOW so_far AS (PARTITION BY grp, span ORDER BY seq)
+QUALIFY count(s.ema) OVER so_far > 0

@@ -9,10 +9,20 @@ WITH stretches AS (
     FROM stretches
     WHERE usable
     WINDOW so_far AS (PARTITION BY grp, stretch ORDER BY seq)
+), positions AS (
+    -- Along the volume, each window's start follows the start of its oldest trade.
+    SELECT grp, stretch, volume - qty AS begins, struct_pack(px, volume, turnover) AS trade
+    FROM laid_out
+    WHERE qty > 0
+    UNION ALL BY NAME
+    SELECT grp, stretch, volume - mw * 1000 AS begins, seq, mw, turnover
+    FROM laid_out, volume_windows
 )
-SELECT newest.grp, newest.seq, mw,
-       (newest.turnover - oldest.turnover + oldest.px * (oldest.volume - edge)) / (mw * 100000)
-           AS vwap
-FROM (SELECT *, volume - mw * 1000 AS edge FROM laid_out, volume_windows) newest
-ASOF JOIN (SELECT *, volume - qty AS begins FROM laid_out WHERE qty > 0) oldest
-    ON newest.grp = oldest.grp AND newest.stretch = oldest.stretch AND edge >= begins
+SELECT grp, seq, mw,
+       (turnover - oldest.turnover + oldest.px * (oldest.volume - begins)) / (mw * 100000) AS vwap
+FROM (
+    SELECT *, last_value(trade IGNORE NULLS) OVER along AS oldest
+    FROM positions
+    WINDOW along AS (PARTITION BY grp, stretch ORDER BY begins, seq NULLS FIRST)
+)
+WHERE seq IS NOT NULL AND begins >= 0
