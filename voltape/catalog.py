@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_JOB_PACKAGES = ("learning", "plans", "streaming")
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 _jobs: dict[str, Job] = {}
 
@@ -23,9 +24,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every market job by name."""
+    for package in _JOB_PACKAGES:
+        folder = str(_PACKAGE_FOLDER / package)
+        for module in pkgutil.walk_packages([folder], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
 
 
