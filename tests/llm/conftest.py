@@ -19,5 +19,6 @@ def corpus_dir(data_root, tmp_path_factory) -> Path:
             column.take(pa.array(rows, mask=random.random(len(rows)) < 0.02))
             for column in table.columns[1:]
         ]
-        pq.write_table(pa.table([table[0], *damaged], table.column_names), folder / f"{name}.parquet")
+        table = pa.table([table[0], *damaged], table.column_names)
+        pq.write_table(table, folder / f"{name}.parquet")
     return folder

@@ -43,18 +43,24 @@ def test_the_better_answer_is_formatted_with_its_loss_span(spark):
     rows = [(1, 1, None, None, "user", "Hi </s>"), (1, 2, 1, 1.0, "assistant", "No")]
     rows += [(1, 3, 1, 4.0, "assistant", "Yes\\")]
     found = format_conversations(frame(spark, rows, MESSAGES))
-    text = r"<|im_start|>user<|im_sep|>Hi <\/s><|im_end|><|im_start|>assistant<|im_sep|>Yes\\<|im_end|>"
+    text = r"<|im_start|>user<|im_sep|>Hi <\/s><|im_end|>"
+    text += r"<|im_start|>assistant<|im_sep|>Yes\\<|im_end|>"
     assert rows_of(found) == [(1, 1, 2.0, 2, text, [{"start": text.index("Yes"), "length": 5}])]
     assert not runs_python(found)
 
 
 def test_broken_trees_have_defined_results(spark):
     rows = [(1, 5, 404, float("nan"), "user", "orphan"), (1, 6, 5, None, None, None)]
-    rows += [(2, 1, 3, 9.0, "user", "in"), (2, 2, 1, 9.0, "user", "a"), (2, 3, 2, 9.0, "user", "cycle")]
+    rows += [(2, 1, 3, 9.0, "user", "in"), (2, 2, 1, 9.0, "user", "a")]
+    rows += [(2, 3, 2, 9.0, "user", "cycle")]
     rows += [(2, 4, 3, 9.0, "user", "below it"), (2, 5, 5, 9.0, "user", "its own parent")]
-    rows += [(None, 1, None, 0.0, "user", text) for text in "baa"] + [(None, None, 1, 0.0, "x", "y")]
+    rows += [(None, 1, None, 0.0, "user", text) for text in "baa"]
+    rows += [(None, None, 1, 0.0, "x", "y")]
     found = read_back(format_conversations(with_clashing_columns(frame(spark, rows, MESSAGES))))
-    assert found == {1: ([("user", "orphan"), ("", "")], ""), None: ([("user", "a"), ("x", "y")], "")}
+    assert found == {
+        1: ([("user", "orphan"), ("", "")], ""),
+        None: ([("user", "a"), ("x", "y")], ""),
+    }
 
 
 def test_hostile_content_is_read_back_exactly(spark):
@@ -75,7 +81,7 @@ def test_hostile_content_is_read_back_exactly(spark):
 
 def test_transcripts_keep_repeated_and_unnumbered_turns(spark, group_limit):
     group_limit(2)
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a")]
+    rows = [(1, None, "user", "last"), *((1, 7, "user", text) for text in "baa")]
     chains = as_reply_chains(with_clashing_columns(frame(spark, rows, TRANSCRIPTS)))
     expected = [(1, None, "a"), (2, 1, "a"), (3, 2, "b"), (4, 3, "last")]
     assert rows_of(chains, "message_id", "parent_id", "text") == expected

@@ -74,7 +74,8 @@ def test_a_model_is_the_same_however_the_rows_are_partitioned(training, model):
 def test_a_model_without_languages_rejects_only_texts_without_a_letter(spark):
     model = fit_languages(frame(spark, []))
     found = identify_languages(frame(spark, [(1, "word"), (2, "?")]), model)
-    assert rows_of(found, "doc_id", "lang_pred", "accepted") == [(1, "und", True), (2, "und", False)]
+    assert rows_of(found, "doc_id", "accepted") == [(1, True), (2, False)]
+    assert rows_of(found, "lang_pred", "score") == [("und", 0)] * 2
     assert identify_languages(frame(spark, []), model).isEmpty()
 
 

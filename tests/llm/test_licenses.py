@@ -64,8 +64,8 @@ def test_every_odd_row_is_scanned(spark):
     rows = [(None, "cc by"), (1, None), (2, ""), (3, long), (4, "cc by cc by"), (4, "cc by cc by")]
     scanned = scan_licenses(with_clashing_columns(frame(spark, rows)))
     found = rows_of(scanned.selectExpr("doc_id", "n_words", "phrases.first_word AS at", "spans"))
-    assert found[:4] == [(None, 2, [0], []), (1, 0, [], []), (2, 0, [], []), (3, 400_003, [400_000], [])]
-    assert found[4:] == [(4, 4, [0, 2], [])] * 2
+    assert found[:3] == [(None, 2, [0], []), (1, 0, [], []), (2, 0, [], [])]
+    assert found[3:] == [(3, 400_003, [400_000], []), (4, 4, [0, 2], []), (4, 4, [0, 2], [])]
     assert scan_licenses(frame(spark, [])).isEmpty()
 
 

@@ -111,4 +111,4 @@ def test_targets_match_their_definition_and_are_met(spark, corpus_dir):
     by_source = found.groupBy("source", "target").agg(
         F.sum("taken").alias("taken"), F.max(F.col("taken") - 3 * F.col("size")).alias("excess")
     )
-    assert all(abs(row.taken - row.target) <= 0.5 and row.excess <= 0 for row in by_source.collect())
+    assert rows_of(by_source.where("abs(taken - target) > 0.5 OR excess > 0")) == []

@@ -18,8 +18,8 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 def clustered(n_rows: int) -> np.ndarray:
     random = np.random.default_rng(0)
     centres = random.standard_normal((16, 24))[np.arange(n_rows) % 16]
-    points = (centres + 0.2 * random.standard_normal(centres.shape)) * random.uniform(1, 1.5, (n_rows, 1))
-    return points.astype(np.float32).astype(float)
+    points = centres + 0.2 * random.standard_normal(centres.shape)
+    return (points * random.uniform(1, 1.5, (n_rows, 1))).astype(np.float32).astype(float)
 
 
 def index_of(spark, rows):

@@ -9,7 +9,7 @@ from tests.builders import rows_of
 from tests.llm.samples import frame, junk, prose, with_clashing_columns
 from voltape.llm.corpus import bounded_sample, read_corpus
 from voltape.llm.jobs import QUALITY_HOLDOUT, quality_model, quality_scores
-from voltape.llm.quality import QualityModel, fit_quality, keep_good, score_quality
+from voltape.llm.quality import fit_quality, keep_good, score_quality
 from voltape.llm.text_statistics import STATISTICS, text_statistics
 
 LABELS = "doc_id long, quality int"

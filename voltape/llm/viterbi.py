@@ -13,6 +13,7 @@ gives those two pieces again. That path is the one that merging the whole text g
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Self
 
 import numpy as np
@@ -48,7 +49,10 @@ class StreamingViterbi:
         ids_of: Callable[[str], Sequence[int]],
         max_steps: int = 400_000,
     ):
-        self._scores, self._ids_of, self._max_steps = scores, ids_of, max_steps
+        self._scores, self._max_steps = scores, max_steps
+        remembered = lru_cache(max_steps // 4)
+        self._bytes_of = remembered(lambda piece: np.array(ids_of(piece), np.int32).tobytes())
+        self._last_merged = remembered(lambda text: _last_merged(text, scores))
         self._choose = self._choose_by_merges if by_merges else self._choose_by_score
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
@@ -92,7 +96,7 @@ class StreamingViterbi:
             return b"", self._windows[-1]
         meeting = _meeting_point(survivors)
         later_ids, window = self._read("".join(_pieces(newest, meeting.position)))
-        return self._packed(_pieces(meeting)) + later_ids, window
+        return self._packed(_pieces(meeting)) + bytes(later_ids), window
 
     def _choose_by_score(self, arcs: list[tuple[_Boundary, str]]) -> tuple[_Boundary, str, float]:
         def total(start: _Boundary, piece: str) -> float:
@@ -103,23 +107,12 @@ class StreamingViterbi:
 
     def _choose_by_merges(self, arcs: list[tuple[_Boundary, str]]) -> tuple[_Boundary, str, float]:
         for start, piece in arcs[:-1]:
-            if piece in self._scores and self._may_follow(start.piece, piece):
+            if piece in self._scores and self._last_merged(start.piece + piece) == piece:
                 return start, piece, 0.0
         return *arcs[-1], 0.0
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best rank first, ends with ``right`` whole."""
-        symbols, score_of = list(left + right), self._scores.get
-        while len(symbols) > 1:
-            ranks = [score_of(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(ranks)) == _NEVER:
-                break
-            at = ranks.index(best)
-            symbols[at] += symbols.pop(at + 1)
-        return symbols[-1] == right
-
     def _packed(self, pieces: list[str]) -> bytes:
-        return np.array([i for piece in pieces for i in self._ids_of(piece)], np.int32).tobytes()
+        return b"".join(map(self._bytes_of, pieces))
 
     def _forget(self) -> None:
         """Windows refer to each other in cycles, so they are emptied to free them at once."""
@@ -130,6 +123,19 @@ class StreamingViterbi:
         self._windows, self._n_steps = [], 0
 
 
+def _last_merged(text: str, scores: Mapping[str, float]) -> str:
+    """The last piece left by merging a short text's characters, best and then leftmost first."""
+    symbols = list(text)
+    ranks = [scores.get(left + right, _NEVER) for left, right in zip(text, text[1:])]
+    while (best := max(ranks, default=_NEVER)) > _NEVER:
+        at = ranks.index(best)
+        symbols[at] += symbols.pop(at + 1)
+        del ranks[at]
+        for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
+            ranks[pair] = scores.get(symbols[pair] + symbols[pair + 1], _NEVER)
+    return symbols[-1]
+
+
 def _meeting_point(survivors: Sequence[_Boundary]) -> _Boundary:
     """The latest boundary on the paths of all the survivors."""
     meeting = survivors[0]
