@@ -1,8 +1,10 @@
 """Small tables written out by hand."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,9 +32,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def table(spark: SparkSession, name: str, rows: list[dict | tuple]) -> DataFrame:
     """An input table. Columns that a row leaves out are null."""
-    schema = SCHEMAS[name]
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict | tuple]]) -> str:
+    """Write a data folder. The tables that aren't given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def trade(
@@ -84,7 +91,13 @@ def small_dimensions(spark: SparkSession) -> Dimensions:
         "dim_power_grid": [(20, "G", "EIC-G")],
         "dim_labels": [(100, "data_provider", "FEED")],
     }
-    return Dimensions(lambda name: table(spark, name, rows[name]))
+    return Dimensions(lambda name: table(spark, name, rows[name]), rows.__contains__)
+
+
+def _arrow_table(name: str, rows: list[dict | tuple]) -> pa.Table:
+    schema = SCHEMAS[name]
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def _revision(revision_id: int, period: str, value: float | None, inserted: str | None) -> dict:

@@ -86,3 +86,10 @@ def test_a_run_watches_the_hour_four_hours_on(check):
 def test_a_time_without_zone_is_refused():
     with pytest.raises(ValueError, match="no time zone"):
         times.instant(datetime(2025, 10, 26, 2, 30))
+
+
+def test_further_time_formats_are_in_utc_unless_they_have_an_offset(check):
+    formats = ["dd.MM.yyyy HH:mm 'MEZ'", "yyyy-MM-dd HH:mmxx"]
+    cases = {"26.10.2025 12:00 MEZ": at("12:00"), " 2025-10-26 14:00+0200": at("12:00")}
+    check(parse_time("x", formats), "string", {**cases, "2025-10-26": at("00:00"), "31.02.": None})
+    check(parse_time("x"), "string", dict.fromkeys(cases))

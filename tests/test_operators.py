@@ -243,3 +243,18 @@ def test_nearest_neighbours_are_exact_among_many_copies(spark):
         assert len(set(matched)) == len(matched) and set(matched) <= set(eligible)
         assert [row.distance for row in matches] == pytest.approx(apart[row_id, matched])
         assert apart[row_id, matched] == pytest.approx(np.sort(apart[row_id, eligible])[:5])
+
+
+def test_splitting_a_group_computes_the_input_only_twice(spark, group_limit):
+    group_limit(100)
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS time", "1d AS price")
+    counted = rows.mapInArrow(count, rows.schema)
+    assert with_ema(counted, Ordering(["key"], ["time"]), {"ema": 5}).toArrow().num_rows == 900
+    assert n_computed.value == 2 * 900

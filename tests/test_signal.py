@@ -135,7 +135,8 @@ def test_a_revised_reading_withdraws_a_later_signal_once(spark, tmp_path):
     arrivals = Market(**nothing | {"load_actual": reading})
     after = replace(before, load_actual=before.load_actual.union(reading))
 
-    assert affected_deliveries(before, Market(**nothing), DEFAULT_STRATEGY).isEmpty()
+    errors = forecast_error(before.load_forecast, before.load_actual)
+    assert affected_deliveries(before, Market(**nothing), errors, DEFAULT_STRATEGY).isEmpty()
     assert stored.read().count() == 1
     assert refresh_signals(stored, after, arrivals) == 1
     assert stored.read().isEmpty()

@@ -1,5 +1,7 @@
 """The live jobs step by step. Every step is a restart from the checkpoint."""
 
+from datetime import timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,10 +11,11 @@ from tests.builders import at, load, one_delivery, price, rows_of, small_dimensi
 from tests.comparing import assert_same_rows, run_sql
 from voltape.catalog import sql_definition
 from voltape.cli import main
+from voltape.operators.spans import time_span
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import scratch_table
 from voltape.streaming.feeds import END_OF_FEED, Feed
-from voltape.streaming.monitors import crowded_periods, publish_bars, publish_scores
+from voltape.streaming.monitors import publish_bars, publish_scores
 from voltape.streaming.signals import (
     SIGNAL_FEEDS,
     stream_signal_live_revisions,
@@ -54,7 +57,7 @@ def watched(spark):
     return materialize(with_fixed_conditions(one_delivery(spark)))
 
 
-@pytest.mark.parametrize("limit", [1000, 1], ids=["in_state", "crowded_midway"])
+@pytest.mark.parametrize("limit", [1000, 1], ids=["whole", "in_pieces"])
 def test_a_late_trade_releases_an_earlier_signal_once(desk, watched, group_limit, limit):
     def step(*trades, until):
         feed = desk.send("trades", *trades, until=at(until))
@@ -64,9 +67,24 @@ def test_a_late_trade_releases_an_earlier_signal_once(desk, watched, group_limit
     signal = [("signal", at("06:45"), 2, 2)]
     assert step(trade(2, "06:30", 120, 5), until="06:40") == []
     assert step(trade(1, "06:00", 100, 20, received="06:44:31"), until="06:44:59") == []
-    assert step(until="06:46") == signal
+    assert step(until="06:45") == []
+    assert step(until="06:45:00.000001") == signal
     assert step(trade(3, "06:10", 500, 5, received="07:00"), until="08:01") == signal
-    assert desk.n_state_rows("closings") == 0
+
+
+def test_a_step_touches_neither_old_loads_nor_closed_deliveries(spark, desk, watched, tmp_path):
+    def step(*trades, until):
+        feed = desk.send("trades", *trades, until=until)
+        return rows_of(watch_trades(feed, desk.folder, watched).read(), *OUTCOME)
+
+    tomorrow, expired = at("12:00") + timedelta(days=1), [("expired", at("08:00"), None, 1)]
+    desk.send("trades", trade(1, "06:00", 100, 20))
+    assert step(until=tomorrow) == expired
+    filed = list(Path(desk.folder).glob("tape/rows/*/*.parquet"))
+    for file in [*filed, tmp_path / "trades" / "load=1" / "unread.parquet"]:
+        file.write_text("Deliberately corrupted for this test: opening the file would fail.")
+    too_late = trade(2, "06:30", 120, 5)
+    assert filed and step(too_late, until=tomorrow + timedelta(seconds=30)) == expired
 
 
 def test_a_trade_that_arrives_at_the_deadline_does_not_count(spark, desk):
@@ -146,15 +164,13 @@ def test_bars_close_by_arrival_time_and_late_trades_go_aside(desk):
     assert step(just_in_time, too_late, until="06:16") == ([(at("06:00"), 90, 2)], [(4,)])
 
 
-@pytest.mark.parametrize("limit", [1000, 1], ids=["plain", "salted"])
-def test_scoring_releases_rows_that_can_no_longer_match(desk, group_limit, limit):
-    group_limit(limit)
+@pytest.mark.parametrize("n_parts", [1, 3], ids=["plain", "salted"])
+def test_scoring_releases_rows_that_can_no_longer_match(desk, n_parts):
     issues = load(1, "03:00", 4500), load(2, "03:00", 5500)
     readings = load(1, "03:00", 5000), load(2, "03:00", 0, "04:59"), load(3, "03:00", 0, "06:00")
     forecast = desk.send("load_forecast", *issues, until=END_OF_FEED)
     actual = desk.send("load_actual", *readings, until=END_OF_FEED)
-    crowded = crowded_periods(forecast.arrived(), actual.arrived())
-    scores = publish_scores(forecast, actual, desk.folder, crowded)
+    scores = publish_scores(forecast, actual, desk.folder, n_parts)
     expected = [(1, -500, -10), (1, 500, 10), (3, 4500, None), (3, 5500, None)]
     assert rows_of(scores, "actual_revision_id", "error_mw", "pct_delta") == expected
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
@@ -186,3 +202,17 @@ def test_a_withdrawn_reading_corrects_the_hours_it_filled(desk):
     forecast = desk.send("load_forecast", *hours)
     assert step(load(1, "02:00", 9000), load(2, "03:00", 5000)) == -10
     assert step(load(3, "03:00", None, "06:00")) == -50
+
+
+def test_an_error_is_carried_into_new_hours_without_reading_old_days(desk):
+    def step(n_days):
+        later = load(n_days, "03:00", 900) | {"datetime_begin": at("03:00") + timedelta(n_days)}
+        errors = update_load_errors(desk.send("load_forecast", later), actual, desk.folder)
+        its_hour = time_span(table(desk.spark, "load_forecast", [later]), "datetime_begin")
+        return rows_of(errors.read(its_hour), "pct_delta_filled")
+
+    actual = desk.send("load_actual", load(1, "03:00", 1000))
+    assert step(0) == step(5) == [(-10,)]
+    [old] = Path(desk.folder).glob("errors/load=1/*/*.parquet")
+    old.write_text("Deliberately corrupted for this test: opening the file would fail.")
+    assert step(6) == [(-10,)]

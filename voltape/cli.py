@@ -1,18 +1,22 @@
-"""The command line: list the jobs, run one, or advance the live signal."""
+"""The command line: list the jobs, run one, watch one hour, or advance the live signal."""
 
 import argparse
 import logging
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from voltape.arguments import read_arguments, read_duration, read_strategy, read_time
 from voltape.catalog import all_jobs
 from voltape.names import PERIOD
+from voltape.plans.signal.poll import DEFAULT_LOOKBACK
+from voltape.plans.signal.run import Run
+from voltape.plans.signal.strategy import Strategy
 from voltape.session import build_session
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import AppendTable
-from voltape.sources.tables import read_tables
+from voltape.sources.tables import Market, read_tables
 from voltape.streaming.feeds import Feed
 from voltape.streaming.signals import SIGNAL_FEEDS, publish_outcomes, watch_all_feeds
 from voltape.warehouse.dimensions import Dimensions
@@ -24,59 +28,97 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:30}{job.__doc__}")
-    elif options.command == "run":
-        _run(build_session(options.master), options)
-    else:
-        _run_live(build_session(options.master), options)
+    options.command(options)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](spark, options.data)
-    if options.explain:
-        result.explain("formatted")
-    elif options.output:
-        write_parquet(result, options.output)
-    else:
-        result.show(truncate=False)
+def _list(options: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:30}{job.__doc__}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    arguments = read_arguments(job, dict(options.settings))
+    _hand_over(job(build_session(options.master), options.data, **arguments), options)
 
 
-def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
+def _watch(options: argparse.Namespace) -> None:
+    run = Run(options.start, options.lookback, read_strategy(dict(options.settings)))
+    spark = build_session(options.master)
+    facts, dimensions = _signal_facts(spark, options), Dimensions.read(spark, options.data)
+    closings = run.watch(spark, lambda: Market.read(spark, options.data), facts, dimensions)
+    _hand_over(closings, options)
+
+
+def _live(options: argparse.Namespace) -> None:
+    strategy, spark = read_strategy(dict(options.settings)), build_session(options.master)
     while True:
         with scratch_scope():
-            _advance_live_signal(spark, options)
+            _advance_live_signal(spark, options, strategy)
         if options.pause is None:
             return
         time.sleep(options.pause)
 
 
-def _advance_live_signal(spark: SparkSession, options: argparse.Namespace) -> None:
+def _advance_live_signal(
+    spark: SparkSession, options: argparse.Namespace, strategy: Strategy
+) -> None:
     feeds = [Feed.of(spark, options.feeds, name) for name in SIGNAL_FEEDS]
     contracts, areas = read_tables(spark, options.data, "contract_info", "dim_power_price_area")
-    outcomes = watch_all_feeds(*feeds, options.work, contracts, areas)
-    facts = AppendTable(spark, options.facts, SCHEMAS["fact_signal"], PERIOD)
-    publish_outcomes(outcomes, options.work, facts, Dimensions.read(spark, options.data))
+    outcomes = watch_all_feeds(*feeds, options.work, contracts, areas, strategy)
+    facts, dimensions = _signal_facts(spark, options), Dimensions.read(spark, options.data)
+    publish_outcomes(outcomes, options.work, facts, dimensions, strategy)
+
+
+def _signal_facts(spark: SparkSession, options: argparse.Namespace) -> AppendTable:
+    return AppendTable(spark, options.facts, SCHEMAS["fact_signal"], PERIOD)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.explain:
+        result.explain("formatted")
+    elif options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltape", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
     run = commands.add_parser("run", help="run a job on a folder of input tables")
+    watch = commands.add_parser("watch", help="poll one target hour and store its signals")
     live = commands.add_parser("live", help="hold the polls that are due and publish their signals")
-    for command in (run, live):
+    for command, function in (run, _run), (watch, _watch), (live, _live):
+        command.set_defaults(command=function)
         command.add_argument("--data", required=True, help="the folder of the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--set",
+            dest="settings",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a job's argument or a field of the strategy, such as as_of=now or poll_pause=1m",
+        )
+    for command in run, watch:
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--output", help="a new folder for the result; else a few rows show")
+        result.add_argument("--explain", action="store_true", help="show the plan of the last step")
+    for command in watch, live:
+        command.add_argument("--facts", required=True, help="the signal facts to append to")
 
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    result = run.add_mutually_exclusive_group()
-    result.add_argument("--output", help="a new folder for the result; by default a few rows show")
-    result.add_argument("--explain", action="store_true", help="show the plan of the last step")
-
+    watch.add_argument("--start", type=read_time, default="now", help="a past time is replayed")
+    watch.add_argument("--lookback", type=read_duration, default=DEFAULT_LOOKBACK, help="as 24h")
     live.add_argument("--feeds", required=True, help="the folder of the four feeds")
     live.add_argument("--work", required=True, help="the folder of the job's checkpoints and state")
-    live.add_argument("--facts", required=True, help="the table of signal facts to append to")
     live.add_argument("--pause", type=float, help="keep running, with these seconds between steps")
     return parser

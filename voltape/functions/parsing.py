@@ -3,7 +3,8 @@
 Spark's casts alone are too lenient: they take ``1d`` for a number and ``2025`` for a time.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _DATE = r"(?!0000)\d{4}(?:-\d\d-\d\d|/\d\d/\d\d)"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _OFFSET = r"Z|[+-]\d\d(?::[0-5]\d)?"
 _TIME = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:{_OFFSET})?)?\z"
+_ZONE_LETTERS = frozenset("OVXZxz")
 # Add the time of day, the seconds and the offset where they are left out.
 _COMPLETIONS = [
     (r"\A.{10}\z", "$0 00:00"),
@@ -39,22 +41,26 @@ def parse_number(text: Column | str, number_type: DataType | str = "double") ->
     return finite(F.when(text.rlike(_NUMBER), text).try_cast(number_type))
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
     """An instant from a date with optional time of day and offset, ignoring outer spaces.
 
-    The date is YYYY-MM-DD or YYYY/MM/DD. A time without an offset is in UTC.
+    The date is YYYY-MM-DD or YYYY/MM/DD. Other text is tried against the further ``formats``,
+    which are Spark datetime patterns. In any format, a time without an offset is in UTC.
     """
     text = F.trim(text)
     complete = F.replace(text, F.lit("/"), F.lit("-"))
     for pattern, replacement in _COMPLETIONS:
         complete = F.regexp_replace(complete, pattern, replacement)
-    return F.when(text.rlike(_TIME), complete).try_cast("timestamp")
+    standard = F.when(text.rlike(_TIME), complete).try_cast("timestamp")
+    return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in formats))
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
+def convert(
+    value: Column, source: DataType, target: DataType, time_formats: Sequence[str] = ()
+) -> Column:
     """The value in another type; null if it is malformed, not finite or too large for it."""
     if isinstance(source, StringType) and isinstance(target, TimestampType):
-        return parse_time(value)
+        return parse_time(value, time_formats)
     if isinstance(source, StringType) and isinstance(target, NumericType):
         return parse_number(value, target)
     if isinstance(source, TimestampNTZType) and isinstance(target, TimestampType):
@@ -63,12 +69,25 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return finite(converted) if isinstance(target, FloatType | DoubleType) else converted
 
 
-def with_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+def conversions(
+    rows: DataFrame, types: Mapping[str, DataType], time_formats: Sequence[str] = ()
+) -> dict[str, Column]:
+    """Those of the named columns that are present, each converted to its type."""
+    return {
+        field.name: convert(F.col(field.name), field.dataType, types[field.name], time_formats)
+        for field in rows.schema
+        if field.name in types
+    }
+
+
+def with_types(
+    rows: DataFrame, types: Mapping[str, DataType], time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Convert those of the named columns that are present. Unfit values become null."""
-    return rows.withColumns(
-        {
-            field.name: convert(F.col(field.name), field.dataType, types[field.name])
-            for field in rows.schema
-            if field.name in types
-        }
-    )
+    return rows.withColumns(conversions(rows, types, time_formats))
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    if not _ZONE_LETTERS.intersection(re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return F.try_to_timestamp(text, F.lit(pattern))

@@ -61,7 +61,7 @@ def max_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     Unless the user has set a limit, a group of a table with ``table_rows`` may also be as large
     as a shuffle partition's even share, which its task would have to read in any case.
     """
-    even_share = table_rows // _shuffle_partitions(spark)
+    even_share = table_rows // shuffle_partitions(spark)
     return int(spark.conf.get(MAX_GROUP_ROWS, str(max(DEFAULT_MAX_GROUP_ROWS, even_share))))
 
 
@@ -105,7 +105,7 @@ def apply_to_groups(
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by the keys. Pieces are dealt out in turn, since hashing would pile some up."""
-    n_partitions = _shuffle_partitions(rows.sparkSession)
+    n_partitions = shuffle_partitions(rows.sparkSession)
     if PIECE in keys:
         return rows.repartitionById(n_partitions, PIECE)
     return rows.repartition(n_partitions, *keys)
@@ -135,37 +135,45 @@ def find_large_groups(
         census.unpersist()
 
 
-def cut_into_pieces(rows: DataFrame, ordering: Ordering, n_rows: int) -> DataFrame:
+def _cut_into_pieces(rows: DataFrame, ordering: Ordering, n_pieces: int) -> DataFrame:
     """Add ``PIECE``, a number that never falls along a group's order.
 
-    Range partitioning evens out the pieces however the rows bunch in time, and the partition
-    that a row came from parts even exact copies. Its bounds differ from run to run, so the
-    result is written down before anything builds on it.
+    Range partitioning evens out the pieces however the rows bunch in time, and a row's place in
+    the written input parts even exact copies. The bounds differ from run to run, so the result
+    is written down before anything builds on it.
     """
-    spark = rows.sparkSession
-    most_pieces = _PIECES_PER_PARTITION * _shuffle_partitions(spark)
-    n_pieces = min(math.ceil(2 * n_rows / max_group_rows(spark)), most_pieces) or 1
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        n_pieces, *ordering.keys, *ordering.sort_order(), "_origin"
-    )
-    return materialize(ranged.drop("_origin").withColumn(PIECE, F.spark_partition_id()))
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(n_pieces, *ordering.keys, *ordering.sort_order(), "_place")
+    return materialize(ranged.drop("_place").withColumn(PIECE, F.spark_partition_id()))
 
 
 def split_groups(
-    rows: DataFrame, ordering: Ordering, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    ordering: Ordering,
+    sized_by: DataFrame | None = None,
+    held_in_memory: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and the pieces of the large ones if there are any.
 
+    The input is computed twice either way: once to count it, and once for its rows.
     ``sized_by`` is a cheaper table with the same keys and groups of about the same size or
-    larger, to count in place of ``rows``. It never affects a result.
+    larger, to count in place of ``rows``. It never affects a result. Pieces that a task streams
+    may outgrow the limit once all tasks have a few; those ``held_in_memory`` never do.
     """
-    large = find_large_groups(rows if sized_by is None else sized_by, ordering.keys)
+    spark, keys = rows.sparkSession, ordering.keys
+    large = find_large_groups(rows if sized_by is None else sized_by, keys, held_in_memory)
     if large is None:
         return rows, None
-    ordinary = join_groups(rows, large.keys, ordering.keys, "left_anti")
-    oversized = join_groups(rows, large.keys, ordering.keys, "left_semi")
-    return ordinary, cut_into_pieces(oversized, ordering, large.n_rows)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
+    marked = join_groups(rows, large.keys.withColumn("is_large", F.lit(True)), keys, "left")
+    parted = materialize(marked.fillna(False, "is_large"), partition_by=["is_large"])
+    ordinary, oversized = (parted.where(F.col("is_large") == side) for side in (False, True))
+    n_pieces = math.ceil(2 * large.n_rows / max_group_rows(spark))
+    if not held_in_memory:
+        n_pieces = min(n_pieces, _PIECES_PER_PARTITION * shuffle_partitions(spark))
+    pieces = _cut_into_pieces(oversized.drop("is_large"), ordering, n_pieces)
+    return ordinary.drop("is_large"), pieces
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

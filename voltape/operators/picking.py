@@ -26,6 +26,8 @@ def first_match(rows: DataFrame, ordering: Ordering, condition: Column) -> DataF
 
 def _pick(rows: DataFrame, ordering: Ordering, extreme_by: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in ordering.keys]
+    if not others:
+        return rows.distinct()
     picked = extreme_by(F.struct(*others), ordering.position()).alias("_picked")
     columns = [f"_picked.{name}" if name in others else name for name in rows.columns]
     return rows.groupBy(*ordering.keys).agg(picked).select(*columns)

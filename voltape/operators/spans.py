@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltape.functions.times import DAY, micros, utc_date, whole_steps
+from voltape.functions.times import DAY, END_OF_TIME, EPOCH, micros, utc_date, whole_steps
 from voltape.operators.groups import Ordering
 from voltape.operators.running import total, with_running
 
@@ -36,6 +36,10 @@ class TimeSpan:
             return self
         return replace(self, first=self.first + micros(first_by), last=self.last + micros(last_by))
 
+    def onward(self) -> Self:
+        """The span from the same first time, without an end."""
+        return replace(self, last=micros(END_OF_TIME - EPOCH))
+
     def _bounds(self) -> list[Column]:
         return [F.timestamp_micros(F.lit(end).cast("bigint")) for end in (self.first, self.last)]
 
@@ -46,9 +50,13 @@ class TimeSpan:
 
 def time_span(rows: DataFrame, time: str) -> TimeSpan:
     """Measure the rows now."""
-    at = F.unix_micros(time)
-    n_rows = F.count("*")
-    return TimeSpan(*rows.agg(n_rows, F.min(at), F.max(at), F.count(at) < n_rows).first())
+    return TimeSpan(*rows.agg(*span_measures(time)).first())
+
+
+def span_measures(time: str) -> list[Column]:
+    """Aggregates: the fields of a ``TimeSpan``."""
+    at, n_rows = F.unix_micros(time), F.count("*")
+    return [n_rows, F.min(at), F.max(at), F.count(at) < n_rows]
 
 
 def count_in_ranges(

@@ -19,8 +19,8 @@ _NEVER = 2**62
 class Looks:
     """Each delivery is looked at ``count`` times, ``step`` apart, from ``lead`` before its start.
 
-    A look sees the rows stamped at or before it. The looks at all whole hours share one grid of
-    times, and are numbered along it.
+    A look sees the rows stamped at or before it. If the step divides an hour, the looks at all
+    whole hours share one grid of times, and can be numbered along it.
     """
 
     lead: timedelta
@@ -28,11 +28,13 @@ class Looks:
     count: int = 1
 
     def __post_init__(self):
-        if self.count < 1 or self.step <= timedelta(0) or HOUR % self.step:
-            raise ValueError("there must be at least one look, at a step that divides an hour")
+        if self.count < 1 or self.step <= timedelta(0):
+            raise ValueError("there must be at least one look, and a positive step")
 
     def first_at(self, delivery: Column | str) -> Column:
         """The number of a delivery's first look."""
+        if HOUR % self.step:
+            raise ValueError("to follow many deliveries at once, the step must divide an hour")
         return whole_steps(F.unix_micros(delivery), self.step)
 
     def first_to_see(self, stamp: Column | str) -> Column:

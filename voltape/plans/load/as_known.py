@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
 from voltape.functions.columns import all_present
 from voltape.functions.forecasts import percent_error
 from voltape.functions.times import HOUR, floor_time, micros, shift
-from voltape.names import GRID, INSERTED, PERIOD
+from voltape.names import GRID, INSERTED, PERIOD, VALUE
 from voltape.operators.revisions import latest_revision
 from voltape.operators.timeline import SINCE, UNTIL, Looks, at_each_change, with_until
 from voltape.plans.load.error import (
@@ -27,6 +27,9 @@ DEADLINE = timedelta(hours=2)
 # An error is carried to a delivery only from hours that start at most this long before it.
 HORIZON = timedelta(hours=26)
 
+_HOUR_KEY = [GRID, "hour"]
+_QUARTER_KEY = [*_HOUR_KEY, PERIOD, SIDE]
+
 
 def just_before(deadline: timedelta) -> Looks:
     """One look per delivery, which sees what was stamped strictly before the deadline."""
@@ -59,18 +62,25 @@ def error_timeline(revisions: DataFrame, looks: Looks, horizon: timedelta = HORI
     ``source_hour`` is the hour whose error was carried. An hour has rows from the first look
     that sees a revision of the hour itself.
     """
-    states = hours_as_seen(revisions, looks, horizon)
-    if looks.count > 1:
-        states = at_each_change(states, [GRID, PERIOD])
-    is_own = F.col("hours_ahead") == 0
-    measured_hour = F.when(all_present("pct_delta"), F.col("hour"))
-    projected = states.groupBy(GRID, PERIOD, SINCE).agg(
-        F.bool_or(is_own).alias("is_known"),
-        F.max(F.when(is_own, F.col("forecast"))).alias("forecast"),
-        F.max(measured_hour).alias("source_hour"),
-        F.max_by("pct_delta", measured_hour).alias("pct_delta_filled"),
+    return _projected(hours_as_seen(revisions, looks, horizon), looks)
+
+
+def error_within_lookback(
+    revisions: DataFrame, delivery: Column, looks: Looks, lookback: timedelta
+) -> DataFrame:
+    """``error_timeline`` for one literal hour, with periods cut off by a moving look-back."""
+    first_too_late = looks.missed(shift(PERIOD, lookback + timedelta.resolution), delivery)
+    earliest = shift(looks.time_of(0, delivery), -lookback)
+    seen = (
+        revisions.where((F.col(PERIOD) >= earliest) & (F.col(PERIOD) < shift(delivery, HOUR)))
+        .where(all_present(INSERTED))
+        .withColumns({"hour": floor_time(PERIOD, HOUR), SINCE: looks.missed(INSERTED, delivery)})
+        .where(F.col(SINCE) < first_too_late)
     )
-    return with_correction(projected.where("is_known").drop("is_known"))
+    # A period leaves the look-back as if a last revision had withdrawn its value.
+    withdrawn = seen.withColumns({SINCE: first_too_late, VALUE: F.lit(None)})
+    versions = seen.unionByName(withdrawn).where(F.col(SINCE) < looks.count)
+    return _projected(_changing_means(versions).withColumn(PERIOD, delivery), looks)
 
 
 def error_at_deadline(
@@ -92,18 +102,34 @@ def load_error_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hour_versions(revisions: DataFrame, looks: Looks, horizon: timedelta) -> DataFrame:
     """Each hour's means from every look on at which they change, while any delivery needs them."""
-    hour = [GRID, "hour"]
-    quarter = [*hour, PERIOD, SIDE]
     seen = (
         revisions.where(all_present(INSERTED))
         .withColumn("hour", floor_time(PERIOD, HOUR))
         .withColumn(SINCE, F.greatest(looks.first_to_see(INSERTED), looks.first_at("hour")))
         .where(F.col(SINCE) < looks.first_at(shift("hour", horizon)) + looks.count)
     )
-    versions = latest_revision(seen, [*quarter, SINCE]).repartition(*hour)
+    return _changing_means(seen)
+
+
+def _changing_means(seen: DataFrame) -> DataFrame:
+    versions = latest_revision(seen, [*_QUARTER_KEY, SINCE]).repartition(*_HOUR_KEY)
     means = (
-        at_each_change(with_until(versions, quarter), hour)
-        .groupBy(*hour, SINCE)
+        at_each_change(with_until(versions, _QUARTER_KEY), _HOUR_KEY)
+        .groupBy(*_HOUR_KEY, SINCE)
         .agg(*(F.avg(of_side(side)).alias(side) for side in SIDES))
     )
-    return with_until(means, hour).withColumn("pct_delta", percent_error("forecast", "actual"))
+    return with_until(means, _HOUR_KEY).withColumn("pct_delta", percent_error("forecast", "actual"))
+
+
+def _projected(states: DataFrame, looks: Looks) -> DataFrame:
+    if looks.count > 1:
+        states = at_each_change(states, [GRID, PERIOD])
+    is_own = F.col("hour") == F.col(PERIOD)
+    measured_hour = F.when(all_present("pct_delta"), F.col("hour"))
+    projected = states.groupBy(GRID, PERIOD, SINCE).agg(
+        F.bool_or(is_own).alias("is_known"),
+        F.max(F.when(is_own, F.col("forecast"))).alias("forecast"),
+        F.max(measured_hour).alias("source_hour"),
+        F.max_by("pct_delta", measured_hour).alias("pct_delta_filled"),
+    )
+    return with_correction(projected.where("is_known").drop("is_known"))

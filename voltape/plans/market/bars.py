@@ -14,6 +14,8 @@ from voltape.plans.market.averages import CONTRACT_ORDER
 from voltape.plans.market.validation import complete_rows, usable_trades
 from voltape.sources.tables import read_table
 
+_BARS_PER_RUN = 4_096
+
 
 def bar_measures() -> list[Column]:
     """Aggregates of usable trades: open, high, low, close, count, volume and average price."""
@@ -45,8 +47,12 @@ def bars_by_volume(trades: DataFrame, megawatts: float = 100) -> DataFrame:
     )
     begin, end, bar = F.col("end") - F.col("qty"), F.col("end"), F.col("bar_number")
     first_bar, last_bar = (F.call_function("div", lot, F.lit(size)) + 1 for lot in (begin, end - 1))
+    # A huge trade's bars are listed a run at a time, since all of them might not fit one array.
+    runs = F.sequence(first_bar, last_bar, F.lit(_BARS_PER_RUN))
+    bars = F.sequence("run", F.least(F.col("run") + (_BARS_PER_RUN - 1), last_bar))
     return (
-        laid_out.withColumn("bar_number", F.explode(F.sequence(first_bar, last_bar)))
+        laid_out.withColumn("run", F.explode(runs))
+        .withColumn("bar_number", F.explode(bars))
         .withColumn("qty", F.least(end, bar * size) - F.greatest(begin, (bar - 1) * size))
         .groupBy("contract_id", "bar_number")
         .agg(

@@ -45,6 +45,11 @@ def candidate_contracts(
     )
 
 
+def first_flagged(tape: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each delivery's first trade with momentum, on a tape that carries ``spot``."""
+    return first_match(with_momentum(tape, strategy), Ordering(DELIVERY, ["seq"]), F.col("signal"))
+
+
 def first_signals(
     trades: DataFrame, candidates: DataFrame, strategy: Strategy, seen: Column | None = None
 ) -> DataFrame:
@@ -56,15 +61,19 @@ def first_signals(
     tape = select_tape(trades, watched, strategy)
     if seen is not None:
         tape = tape.where(seen)
-    flagged = with_momentum(tape.select(*watched.columns, *TRADE), strategy)
-    first = first_match(flagged, Ordering(DELIVERY, ["seq"]), F.col("signal"))
+    first = first_flagged(tape.select(*watched.columns, *TRADE), strategy)
     return first.join(candidates.drop(*DELIVERY, "spot"), "contract_id")
 
 
-def find_signals(market: Market, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
-    """The signals over all history, by the current revisions."""
+def find_signals(
+    market: Market, strategy: Strategy = DEFAULT_STRATEGY, errors: DataFrame | None = None
+) -> DataFrame:
+    """The signals over all history, by the current revisions.
+
+    ``errors`` are the market's ``delivery_errors``, if the caller already has them.
+    """
     spot = hourly_spot(market.day_ahead, strategy.spot_series)
-    errors = delivery_errors(market, strategy)
+    errors = delivery_errors(market, strategy) if errors is None else errors
     candidates = candidate_contracts(market.contract_info, spot, errors, strategy)
     signals = first_signals(market.trades, candidates, strategy)
     return signals.withColumn("prod", F.lit(strategy.product)).select(*SIGNAL_COLUMNS)

@@ -3,15 +3,15 @@
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
-from voltape.functions.times import instant, shift, within_lookback
-from voltape.names import DELIVERY, EXECUTED, INSERTED, PERIOD, RECEIVED
-from voltape.plans.signal.momentum import candidate_contracts, delivery_errors, first_signals
+from voltape.functions.times import HOUR, instant, shift, within_lookback
+from voltape.names import DELIVERY, INSERTED, PERIOD, RECEIVED
+from voltape.plans.signal.momentum import delivery_errors, first_flagged
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
-from voltape.plans.signal.tape import product_contracts, select_tape
+from voltape.plans.signal.tape import TRADE, target_tape
 from voltape.plans.spot.hourly import hourly_spot
 from voltape.sources.tables import Market
 from voltape.workspace.scratch import materialize
@@ -48,23 +48,23 @@ def poll_once(
     """
     seen = seen_at(market, polled_at, lookback)
     target = strategy.target_delivery(instant(started_at))
-    # The tape implies this range; as literals, its bounds let the scan skip all other trading.
-    opening, deadline = shift(target, -strategy.opens), strategy.deadline(target)
-    trades = seen.trades.where(F.col(EXECUTED).between(opening, deadline))
-    contracts = seen.contract_info.where(F.col("dlvrystart") == target)
-    spot = hourly_spot(seen.day_ahead, strategy.spot_series).where(F.col(PERIOD) == target)
-    errors = materialize(delivery_errors(seen, strategy).where(F.col(PERIOD) == target))
-
-    candidates = candidate_contracts(contracts, spot, errors, strategy)
-    signals = first_signals(trades, candidates, strategy)
-    return (
-        select_tape(trades, product_contracts(contracts, strategy.product), strategy)
-        .groupBy(*DELIVERY)
+    spot = hourly_spot(of_hour(seen.day_ahead, target), strategy.spot_series)
+    errors = delivery_errors(seen, strategy).where(F.col(PERIOD) == target)
+    tape = materialize(target_tape(seen.trades, seen.contract_info, target, strategy))
+    standings = materialize(
+        tape.groupBy(*DELIVERY)
         .agg(strategy.deadline().alias("deadline"), F.count("*").alias("n_trades"))
         .join(spot, DELIVERY, "left")
         .join(errors.select(*DELIVERY, "forecasted_delta"), DELIVERY, "left")
-        .join(signals.select(*DELIVERY, "trade_id", "vwap_short"), DELIVERY, "left")
     )
+    candidates = standings.where(strategy.opens_gate()).select(*DELIVERY, "spot")
+    signals = first_flagged(tape.select(*DELIVERY, *TRADE).join(candidates, DELIVERY), strategy)
+    return standings.join(signals.select(*DELIVERY, "trade_id", "vwap_short"), DELIVERY, "left")
+
+
+def of_hour(revisions: DataFrame, hour: Column) -> DataFrame:
+    """The revisions of the periods that start within one hour."""
+    return revisions.where((F.col(PERIOD) >= hour) & (F.col(PERIOD) < shift(hour, HOUR)))
 
 
 @job
@@ -74,6 +74,7 @@ def poll_target_delivery(
     started_at: datetime = DEFAULT_START,
     polled_at: datetime = DEFAULT_POLL,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    strategy: Strategy = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """One live evaluation: every area's trades, spot, load error and signal for the target hour."""
-    return poll_once(Market.read(spark, data_dir), started_at, polled_at, lookback)
+    return poll_once(Market.read(spark, data_dir), started_at, polled_at, lookback, strategy)

@@ -1,13 +1,14 @@
-"""What the live polls find, worked out from stored trades with any number in one delivery.
+"""What a series of polls finds, worked out from stored trades with any number in one delivery.
 
-A delivery's tape is cut into pieces. Each piece learns, poll by poll, the summary of the pieces
-before it, and reports its own first signal; the earliest report is the delivery's.
+A delivery's tape is one piece, or several if it is too large for a task. Each piece learns, poll
+by poll, the summary of the pieces before it, and reports its own first signal; the earliest
+report is the delivery's.
 """
 
 import pickle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,25 +17,39 @@ from voltape.functions.columns import all_present
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, PollRule, records
 from voltape.kernels.scans import ScanSet
 from voltape.names import DELIVERY, EXECUTED, PERIOD, RECEIVED
-from voltape.operators.groups import PIECE, Ordering, apply_to_groups, cut_into_pieces, join_groups
+from voltape.operators.groups import (
+    PIECE,
+    Ordering,
+    apply_to_groups,
+    shuffle_partitions,
+    split_groups,
+)
 from voltape.operators.picking import first_row
 from voltape.operators.scanning import SUMMARY, summaries_before, summary_schema
+from voltape.operators.timeline import SINCE, Looks
 from voltape.plans.signal.strategy import INDICATORS, Strategy
-from voltape.plans.signal.tape import select_tape
-from voltape.sources.schemas import BIGINT, DOUBLE, schema_of
+from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
+from voltape.workspace.scratch import materialize
 
 CONDITIONS = ["spot", "forecasted_delta"]
-FINDING = schema_of(
+OUTCOMES = schema_of(
+    power_price_area=TEXT,
+    datetime_begin=TIME,
+    outcome=TEXT,
+    closed_at=TIME,
+    trade_id=BIGINT,
+    n_trades=BIGINT,
+    trade_exec_time=TIME,
+    **dict.fromkeys([*INDICATORS, *CONDITIONS], DOUBLE),
+)
+
+_FINDING = schema_of(
     poll=BIGINT,
     trade_id=BIGINT,
     executed=BIGINT,
     **dict.fromkeys([*INDICATORS, *CONDITIONS], DOUBLE),
 )
-
-
-def poll_rule(strategy: Strategy) -> PollRule:
-    """The strategy's rule in the form that runs inside tasks."""
-    return PollRule(ScanSet(strategy.indicators()), strategy.threshold, strategy.polls().count)
+_PIECE_KEY = [*DELIVERY, PIECE]
 
 
 def while_open(strategy: Strategy) -> list[Column]:
@@ -43,21 +58,50 @@ def while_open(strategy: Strategy) -> list[Column]:
     return [F.when(is_open, F.col(name)).alias(name) for name in CONDITIONS]
 
 
-def polled_tape(trades: DataFrame, watched: DataFrame, strategy: Strategy) -> DataFrame:
-    """The tape rows that any poll sees, with ``poll``, the first that does."""
-    polls = strategy.polls()
-    tape = select_tape(trades, watched, strategy)
+def condition_changes(spot: DataFrame, errors: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each delivery's ``while_open`` values from every ``poll`` on at which a timeline changes."""
+    # The structs tell a value that was revised to null from one that wasn't revised.
+    spot = spot.select(*DELIVERY, SINCE, F.struct("spot").alias("price"))
+    errors = errors.select(*DELIVERY, SINCE, F.struct("forecasted_delta").alias("error"))
+    so_far = Window.partitionBy(*DELIVERY).orderBy(SINCE)
+    states = spot.unionByName(errors, allowMissingColumns=True).withColumns(
+        {
+            "spot": F.last("price", True).over(so_far)["spot"],
+            "forecasted_delta": F.last("error", True).over(so_far)["forecasted_delta"],
+        }
+    )
+    return states.select(*DELIVERY, F.col(SINCE).alias("poll"), *while_open(strategy))
+
+
+def polled(tape: DataFrame, polls: Looks) -> DataFrame:
+    """The tape rows that any of the polls sees, with ``poll``, the first that does."""
     timed = {"poll": polls.missed(RECEIVED, PERIOD), "executed": F.unix_micros(EXECUTED)}
     return tape.withColumns(timed).where(F.col("poll") < polls.count)
 
 
-def as_outcomes(findings: DataFrame, strategy: Strategy) -> DataFrame:
-    """Describe how each watch ended, from its ``n_trades`` and its ``FINDING`` or nulls."""
-    emitted_at = strategy.polls().time_of(F.col("poll"), PERIOD)
-    return findings.select(
+def replay_polls(
+    tape: DataFrame, conditions: DataFrame, strategy: Strategy, polls: Looks
+) -> DataFrame:
+    """The ``OUTCOMES`` of the deliveries of a ``polled`` tape, if no further rows arrive.
+
+    ``conditions`` holds each delivery's ``while_open`` values from each ``poll`` on. The trades
+    of a delivery that is never open are only counted.
+    """
+    # A delivery's conditions change at most once per poll, which bounds the list.
+    listed = F.collect_set(F.struct(*CONDITION_RECORD.names)).alias("changes")
+    changes = conditions.groupBy(*DELIVERY).agg(listed, F.count("spot").alias("n_open"))
+    changes = materialize(changes.where(F.col("n_open") > 0).drop("n_open"))
+    hopeful = tape.select(*DELIVERY, *TRADE_RECORD.names).join(changes, DELIVERY, "left_semi")
+    rule = PollRule(ScanSet(strategy.indicators()), strategy.threshold, polls.count)
+    findings = _search(*_pieces_in_context(hopeful, changes, rule), rule)
+
+    arrivals = tape.groupBy(*DELIVERY, F.col("poll").alias("arrival")).count()
+    seen = F.isnull("poll") | (F.col("arrival") <= F.col("poll"))
+    counted = arrivals.join(findings, DELIVERY, "left").where(seen).groupBy(*findings.columns)
+    return counted.agg(F.sum("count").alias("n_trades")).select(
         *DELIVERY,
         F.when(F.isnull("poll"), "expired").otherwise("signal").alias("outcome"),
-        F.coalesce(emitted_at, strategy.deadline()).alias("closed_at"),
+        F.coalesce(polls.time_of(F.col("poll"), PERIOD), strategy.deadline()).alias("closed_at"),
         *("trade_id", "n_trades"),
         F.timestamp_micros("executed").alias(EXECUTED),
         *INDICATORS,
@@ -65,39 +109,41 @@ def as_outcomes(findings: DataFrame, strategy: Strategy) -> DataFrame:
     )
 
 
-def replay_polls(tape: DataFrame, conditions: DataFrame, strategy: Strategy) -> DataFrame:
-    """The outcome of each delivery of a ``polled_tape``, if no further rows arrive.
-
-    ``conditions`` holds each delivery's ``while_open`` values from each ``poll`` on.
-    """
-    rule, piece_key = poll_rule(strategy), [*DELIVERY, PIECE]
-    tape = tape.select(*DELIVERY, *TRADE_RECORD.names)
-    pieces = cut_into_pieces(tape, Ordering(DELIVERY, ["executed", "trade_id"]), tape.count())
-    report = StructType([*pieces.select(*piece_key).schema, *FINDING])
-    arrow_report = to_arrow_schema(report)
+def _pieces_in_context(
+    tape: DataFrame, changes: DataFrame, rule: PollRule
+) -> tuple[DataFrame, DataFrame]:
+    """The tape's pieces, and for each its conditions and the summary of any earlier pieces."""
 
     def summarize(piece: pa.Table) -> pa.Table:
         timeline = pickle.dumps(rule.summarize(records(piece, TRADE_RECORD)))
-        return piece.select(piece_key)[:1].append_column(SUMMARY, pa.array([timeline]))
+        return piece.select(_PIECE_KEY)[:1].append_column(SUMMARY, pa.array([timeline]))
+
+    execution_order = Ordering(DELIVERY, ["executed", "trade_id"])
+    whole, cut = split_groups(tape, execution_order, held_in_memory=True)
+    pieces = whole.withColumn(PIECE, F.lit(0))
+    if cut is None:
+        return pieces, changes.withColumns({PIECE: F.lit(0), SUMMARY: F.lit(None).cast("binary")})
+    summaries = apply_to_groups(cut, _PIECE_KEY, summarize, summary_schema(cut, _PIECE_KEY))
+    earlier = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades)
+    return pieces.unionByName(cut), changes.join(earlier, DELIVERY, "left").fillna(0, PIECE)
 
-    def search(piece: pa.Table, contexts: pa.Table) -> pa.Table:
-        [context] = contexts.to_pylist()
-        changes = pa.Table.from_struct_array(contexts["changes"].combine_chunks().flatten())
-        trades, in_force = records(piece, TRADE_RECORD), records(changes, CONDITION_RECORD)
-        found = rule.first_signal(trades, in_force, pickle.loads(context[SUMMARY]))
-        return pa.Table.from_pylist([context | (found or {})], arrow_report)
 
-    summaries = apply_to_groups(pieces, piece_key, summarize, summary_schema(pieces, piece_key))
-    earlier = summaries_before(summaries, DELIVERY, rule.combine, rule.no_trades)
-    # A delivery's conditions change at most once per poll, which bounds the list.
-    changes = conditions.groupBy(*DELIVERY).agg(
-        F.collect_set(F.struct(*CONDITION_RECORD.names)).alias("changes")
-    )
-    contexts = earlier.join(changes, DELIVERY, "left")
-    paired = pieces.groupBy(*piece_key).cogroup(contexts.groupBy(*piece_key))
-    findings = first_row(paired.applyInArrow(search, report), Ordering(DELIVERY, ["poll", PIECE]))
+def _search(pieces: DataFrame, contexts: DataFrame, rule: PollRule) -> DataFrame:
+    """The first signal of each delivery that has one."""
+    report = StructType([*pieces.select(*_PIECE_KEY).schema, *_FINDING])
+    arrow_report = to_arrow_schema(report)
 
-    arrivals = pieces.groupBy(*DELIVERY, F.col("poll").alias("arrival")).count()
-    seen = F.isnull("poll") | (F.col("arrival") <= F.col("poll"))
-    counted = join_groups(arrivals, findings, DELIVERY).where(seen).groupBy(*findings.columns)
-    return as_outcomes(counted.agg(F.sum("count").alias("n_trades")), strategy)
+    def search(piece: pa.Table, context: pa.Table) -> pa.Table:
+        earlier = context[SUMMARY][0].as_py()
+        changes = pa.Table.from_struct_array(context["changes"][0].values)
+        trades, in_force = records(piece, TRADE_RECORD), records(changes, CONDITION_RECORD)
+        found = rule.first_signal(trades, in_force, earlier and pickle.loads(earlier))
+        rows = [context.select(_PIECE_KEY).to_pylist()[0] | found] if found else []
+        return pa.Table.from_pylist(rows, arrow_report)
+
+    # Searching costs more than its bytes suggest, so Spark mustn't merge the partitions.
+    n_partitions = shuffle_partitions(pieces.sparkSession)
+    sides = (side.repartition(n_partitions, *_PIECE_KEY) for side in (pieces, contexts))
+    trades, known = (side.groupBy(*_PIECE_KEY) for side in sides)
+    found = trades.cogroup(known).applyInArrow(search, report)
+    return first_row(found, Ordering(DELIVERY, ["poll", PIECE]))

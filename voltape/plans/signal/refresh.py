@@ -12,7 +12,14 @@ from voltape.functions.times import HOUR, floor_time, shift
 from voltape.names import AREA, DELIVERY, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED
 from voltape.operators.groups import differing_rows, join_groups
 from voltape.operators.spans import time_span
-from voltape.plans.load.error import SIDE, by_area, hourly_load, load_revisions, project_errors
+from voltape.plans.load.error import (
+    SIDE,
+    by_area,
+    forecast_error,
+    hourly_load,
+    load_revisions,
+    project_errors,
+)
 from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.plans.signal.tape import product_contracts, select_tape
@@ -48,14 +55,17 @@ def store_signals(market: Market, path: str, strategy: Strategy = DEFAULT_STRATE
     return table
 
 
-def affected_deliveries(market: Market, arrivals: Market, strategy: Strategy) -> DataFrame:
-    """The deliveries whose tape, spot price or load error the arrivals may have changed."""
+def affected_deliveries(
+    market: Market, arrivals: Market, errors: DataFrame, strategy: Strategy
+) -> DataFrame:
+    """The deliveries whose tape, spot price or load ``errors`` the arrivals may have changed."""
     watched = product_contracts(market.contract_info, strategy.product)
     traded = select_tape(arrivals.trades, watched, strategy).select(*DELIVERY)
     repriced = spot_revisions(arrivals.day_ahead, strategy.spot_series).select(
         AREA, floor_time(PERIOD, HOUR).alias(PERIOD)
     )
-    reloaded = by_area(_revised_load_hours(market, arrivals, strategy), market.dim_power_price_area)
+    revised = _revised_load_hours(market, arrivals, errors, strategy)
+    reloaded = by_area(revised, market.dim_power_price_area)
     return traded.unionByName(repriced).unionByName(reloaded).distinct()
 
 
@@ -66,18 +76,20 @@ def refresh_signals(
 
     ``market`` holds everything known now, and ``arrivals`` the part that the table hasn't seen.
     """
-    affected = materialize(affected_deliveries(market, arrivals, strategy))
+    # Load stays whole, since an error is carried however far.
+    load = market.load_forecast, market.load_actual
+    errors = materialize(forecast_error(*load, strategy.load_series))
+    affected = materialize(affected_deliveries(market, arrivals, errors, strategy))
     span = time_span(affected, PERIOD)
     listed = affected.withColumnRenamed(PERIOD, "dlvrystart")
-    # Load stays whole, since an error is carried however far.
     concerned = replace(
         market,
         contract_info=market.contract_info.join(listed, listed.columns, "left_semi"),
         trades=market.trades.where(span.moved(-strategy.opens, -strategy.closes).covers(EXECUTED)),
         day_ahead=market.day_ahead.where(span.moved(timedelta(0), HOUR).covers(PERIOD)),
     )
-    signals = materialize(find_signals(concerned, strategy))
-    return table.merge(signals, replacing=affected, within=span)
+    signals = find_signals(concerned, strategy, by_area(errors, market.dim_power_price_area))
+    return table.merge(materialize(signals), replacing=affected, within=span)
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -106,14 +118,16 @@ def signal_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_changes(before, table.read())
 
 
-def _revised_load_hours(market: Market, arrivals: Market, strategy: Strategy) -> DataFrame:
+def _revised_load_hours(
+    market: Market, arrivals: Market, errors: DataFrame, strategy: Strategy
+) -> DataFrame:
     """The grid-hours whose measures differ, which includes those that a revised hour fills."""
     arrived = load_revisions(arrivals.load_forecast, arrivals.load_actual, strategy.load_series)
     known = load_revisions(market.load_forecast, market.load_actual, strategy.load_series)
-    now = join_groups(known, arrived.select(GRID).distinct(), [GRID], "left_semi")
-    earlier = now.join(arrived, [SIDE, "revision_id"], "left_anti")
-    errors = [project_errors(hourly_load(revisions)) for revisions in (now, earlier)]
-    return differing_rows(*errors, [GRID, PERIOD]).select(GRID, PERIOD)
+    grids = arrived.select(GRID).distinct()
+    now, known = (join_groups(rows, grids, [GRID], "left_semi") for rows in (errors, known))
+    earlier = project_errors(hourly_load(known.join(arrived, [SIDE, "revision_id"], "left_anti")))
+    return differing_rows(now, earlier, [GRID, PERIOD]).select(GRID, PERIOD)
 
 
 def _change_type() -> Column:

@@ -1,10 +1,11 @@
 """The tape: the trades that the strategy watches, in execution order, with their indicators."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
 from voltape.functions.columns import all_present, require_columns
+from voltape.functions.times import shift
 from voltape.functions.units import in_market_units
 from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD
 from voltape.operators.groups import Ordering
@@ -43,6 +44,21 @@ def select_tape(
     return in_market_units(trades.join(watched, "contract_id").where(strategy.in_watched_trading()))
 
 
+def target_contracts(contracts: DataFrame, target: Column, strategy: Strategy) -> DataFrame:
+    """The strategy's contracts for one delivery hour."""
+    return product_contracts(contracts, strategy.product).where(F.col(PERIOD) == target)
+
+
+def target_tape(
+    trades: DataFrame, contracts: DataFrame, target: Column, strategy: Strategy = DEFAULT_STRATEGY
+) -> DataFrame:
+    """The tape of one delivery hour, given as a literal, in every area."""
+    # The tape implies this range; as literals, its bounds let the scan skip all other trading.
+    in_range = F.col(EXECUTED).between(shift(target, -strategy.opens), strategy.deadline(target))
+    watched = target_contracts(contracts, target, strategy)
+    return select_tape(trades.where(in_range), watched, strategy)
+
+
 def numbered_tape(
     trades: DataFrame, contracts: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
 ) -> DataFrame:

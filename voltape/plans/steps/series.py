@@ -1,5 +1,7 @@
 """Steps from revised series to hourly spot prices and load errors."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,14 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The auction results for the year before a poll, and for all periods after it."""
-    recent = within_lookback(PERIOD, DEFAULT_POLL, HOURS_PER_YEAR * HOUR)
+def lookback_filter(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_POLL,
+    total_hours: int = HOURS_PER_YEAR,
+) -> DataFrame:
+    """The auction results within a look-back from a given time, and for all periods after it."""
+    recent = within_lookback(PERIOD, as_of, total_hours * HOUR)
     return read_table(spark, data_dir, "day_ahead").where(recent)
 
 
@@ -91,4 +98,5 @@ def bias_corrected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid's forecast corrected by its last error, and whether that error was carried."""
     corrected = ["forecast", "estimated_actual", "forecasted_delta"]
     errors = forecast_error(*read_load(spark, data_dir))
-    return errors.select(GRID, PERIOD, *corrected, F.isnull("pct_delta").alias("is_carried"))
+    is_carried = F.isnull("pct_delta") & all_present("pct_delta_filled")
+    return errors.select(GRID, PERIOD, *corrected, is_carried.alias("is_carried"))

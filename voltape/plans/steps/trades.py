@@ -1,5 +1,7 @@
 """Steps from the raw trade feed to the tape."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from voltape.operators.running import row_number, with_running
 from voltape.plans.market.averages import CONTRACT_ORDER
 from voltape.plans.market.validation import read_trading
 from voltape.plans.signal.poll import DEFAULT_LOOKBACK, DEFAULT_POLL, DEFAULT_START
-from voltape.plans.signal.strategy import DEFAULT_STRATEGY
-from voltape.plans.signal.tape import TRADE, product_contracts, select_tape
+from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
+from voltape.plans.signal.tape import TRADE, target_tape
 from voltape.sources.queries import fetch
 from voltape.sources.tables import read_table
 
@@ -47,12 +49,15 @@ def lead_time_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def target_delivery_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_delivery_filter(
+    spark: SparkSession,
+    data_dir: str,
+    started_at: datetime = DEFAULT_START,
+    strategy: Strategy = DEFAULT_STRATEGY,
+) -> DataFrame:
     """The tape of the one hour that a run watches, in every area."""
-    trades, contracts = read_trading(spark, data_dir)
-    target = DEFAULT_STRATEGY.target_delivery(instant(DEFAULT_START))
-    watched = product_contracts(contracts).where(F.col(PERIOD) == target)
-    return select_tape(trades, watched).select(*DELIVERY, *TRADE)
+    target = strategy.target_delivery(instant(started_at))
+    return target_tape(*read_trading(spark, data_dir), target, strategy).select(*DELIVERY, *TRADE)
 
 
 @job
@@ -80,8 +85,14 @@ def local_time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def parameterized_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last year's trades, fetched by SQL text with a bound look-back."""
+def parameterized_query(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_POLL,
+    total_hours: int = HOURS_PER_YEAR,
+    sql: str = RECENT_TRADES,
+) -> DataFrame:
+    """Recent trades, fetched by SQL text with a bound look-back."""
     trades, contracts = read_trading(spark, data_dir)
     tables = {"trades": trades, "contracts": contracts}
-    return fetch(spark, RECENT_TRADES, tables, DEFAULT_POLL, HOURS_PER_YEAR)
+    return fetch(spark, sql, tables, as_of, total_hours)

@@ -1,5 +1,7 @@
 """CSV: lossless hand-over of batches as files, and strict parsing of other parties' exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,12 +43,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return reader.csv(path, header=header, enforceSchema=not header)
 
 
-def parse_lines(lines: DataFrame, text: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def parse_lines(
+    lines: DataFrame, text: str, schema: StructType, time_formats: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Parse a column of CSV records: the typed rows, and the rejected lines with a ``reason``.
 
     Null lines, empty lines and headers are skipped. A line is rejected only for its shape; a
     value that is empty or unfit for its type becomes null. Spark's own parser is not used here,
-    because it repairs stray quotes instead of reporting them.
+    because it repairs stray quotes instead of reporting them. See ``parse_time`` for formats.
     """
     require_columns(lines, [text], "the CSV lines")
     line, first_name = F.col(text), schema.names[0]
@@ -63,7 +67,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> tuple[DataFr
     texts = split.withColumns(
         {name: _unquote(F.get("_fields", nth)) for nth, name in enumerate(schema.names)}
     )
-    return with_types(texts, types_of(schema)).drop("_fields", text), rejected
+    return with_types(texts, types_of(schema), time_formats).drop("_fields", text), rejected
 
 
 def _unquote(field: Column) -> Column:

@@ -1,22 +1,24 @@
 """Stored tables: plain Parquet folders that change by whole loads, with one writer at a time.
 
 A load is written to a hidden folder and then renamed to ``load=<n>``, so readers see all of it
-or none of it. Stored files are never changed or removed.
+or none of it. Stored files are never changed or removed. Each load carries a note of the table's
+running totals, so that loading needn't list or read all the earlier ones.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
-from voltape.functions.columns import require_columns
 from voltape.functions.times import utc_date
 from voltape.operators.groups import Ordering, differing_rows, join_groups
 from voltape.operators.picking import last_row
 from voltape.operators.spans import TimeSpan
+from voltape.sources.schemas import BIGINT, TIME
 from voltape.workspace.files import Folder, OwnFolder, write_parquet
 from voltape.workspace.scratch import scratch_folder
 
@@ -24,42 +26,54 @@ LOAD = "load"
 DATE = "period_date"
 DELETED = "is_deleted"
 
+_TOTALS = "_totals.json"
+
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that one append stored, read back, and their number."""
+    """The rows that one append stored, and their number."""
 
     rows: DataFrame
     n_rows: int
 
 
 class Table(Protocol):
-    """What the fact loader needs of a stored table. ``AppendTable`` describes the methods."""
+    """What the fact loader needs of a stored table. ``AppendTable`` describes the methods.
+
+    ``defaults`` names the columns that the table fills by itself when a load lacks them.
+    """
 
     name: str
     schema: StructType
     period: str | None
+    defaults: Collection[str]
 
     def read(self, within: TimeSpan | None = None) -> DataFrame: ...
 
-    def read_newest(self) -> DataFrame: ...
+    def greatest(self, column: str) -> int | None: ...
 
     def append(self, rows: DataFrame, generated: Mapping[str, Column] | None = None) -> Load: ...
 
 
 def as_rows_of(table: Table, rows: DataFrame, generated: Mapping[str, Column] | None) -> DataFrame:
     """The rows with their generated columns, in the order and types of the table."""
-    complete = rows.withColumns(dict(generated or {}))
-    require_columns(complete, table.schema.names, f"the load for {table.name}")
-    return complete.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+    given = rows.withColumns(dict(generated or {}))
+    own = (column for column in table.schema if column.name in given.columns)
+    return given.select(*(F.col(column.name).cast(column.dataType) for column in own))
+
+
+def as_number(column: StructField) -> Column:
+    """A column of whole numbers as it is, or one of times as microseconds since the epoch."""
+    return F.unix_micros(column.name) if column.dataType == TIME else F.col(column.name)
 
 
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows.
 
-    With ``period``, it is partitioned by that column's UTC date. Each load is marked with the
+    With ``period``, it is partitioned by that column's UTC date. Each load is counted under the
     name of its ``writer``, so jobs that take turns on a table can each tell how far they got.
+    A column that a load lacks takes its value from ``defaults``, or else is null.
     """
 
     spark: SparkSession
@@ -67,6 +81,7 @@ class AppendTable:
     schema: StructType
     period: str | None = None
     writer: str = "loader"
+    defaults: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self):
         Folder(self.spark, self.path).create()
@@ -76,65 +91,108 @@ class AppendTable:
         """The last part of the table's path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def last_load(self) -> int:
+        """The number of the newest load; 0 for an empty table. Numbers have no gaps."""
+        folder, beyond = Folder(self.spark, self.path), 1
+        while folder.holds(f"{LOAD}={beyond}"):
+            beyond *= 2
+        loads = range(1, beyond)
+        return bisect_left(loads, True, beyond // 2, key=lambda n: not folder.holds(f"{LOAD}={n}"))
+
     def own_loads(self) -> int:
         """How many loads this writer has stored."""
-        return Folder(self.spark, self.path).count(f"{LOAD}=*/_by-{self.writer}")
+        return self._totals(self.last_load())["loads"].get(self.writer, 0)
 
-    def last_load(self) -> int:
-        """The number of the newest load; 0 for an empty table."""
-        names = (name.partition("=") for name in Folder(self.spark, self.path).names())
-        return max((int(number) for prefix, _, number in names if prefix == LOAD), default=0)
+    def greatest(self, column: str) -> int | None:
+        """The greatest stored whole number, or time in microseconds; None without any."""
+        return self._totals(self.last_load())["greatest"].get(column)
+
+    def path_of(self, loads: range) -> str:
+        """A pattern for the folders of some loads, which spares a reader listing the others."""
+        return f"{self.path}/{LOAD}={{{','.join(map(str, loads))}}}"
 
     def read(self, within: TimeSpan | None = None, after_load: int = 0) -> DataFrame:
         """The rows stored so far; optionally only those of some periods, or of later loads."""
-        return self.read_with_load(within).where(F.col(LOAD) > after_load).drop(LOAD)
+        return self.read_with_load(within, after_load).drop(LOAD)
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the newest load, which has the greatest of whatever rises with each load."""
-        return self.read(after_load=self.last_load() - 1)
-
-    def read_with_load(self, within: TimeSpan | None = None) -> DataFrame:
+    def read_with_load(self, within: TimeSpan | None = None, after_load: int = 0) -> DataFrame:
         """Like ``read``, with the number of each row's load in the column ``LOAD``."""
-        newest = self.last_load()
-        layout = [StructField(LOAD, LongType()), StructField(DATE, DateType())]
-        rows = self.spark.read.schema(StructType([*self.schema, *layout])).parquet(self.path)
-        # Spark takes two reads of one path for the same data; the bound keeps snapshots apart.
-        rows = rows.where(F.col(LOAD) <= newest)
+        loads, wanted = range(after_load + 1, self.last_load() + 1), F.lit(True)
         if within is not None and self.period is not None:
-            rows = rows.where(within.covers_date(DATE) & within.covers(self.period))
-        return rows.select(*self.schema.names, LOAD)
+            loads = self._loads_reaching(loads, within)
+            wanted = within.covers_date(DATE) & within.covers(self.period)
+        numbered = StructType([*self.schema, StructField(LOAD, BIGINT)])
+        if not loads:
+            return _no_rows(self.spark, numbered)
+        reader = self.spark.read.schema(StructType([*numbered, StructField(DATE, DateType())]))
+        path = self.path if loads.start == 1 else self.path_of(loads)
+        rows = reader.option("basePath", self.path).parquet(path)
+        # Spark takes two reads of one path for the same data; the bound keeps snapshots apart.
+        return rows.where(wanted & (F.col(LOAD) < loads.stop)).select(*numbered.names)
 
     def append(self, rows: DataFrame, generated: Mapping[str, Column] | None = None) -> Load:
-        """Store all the rows, or none if anything fails. No rows make no load.
+        """Store all the rows, or none if anything fails, and read them back. No rows make no load.
 
         The ``generated`` columns are computed by the tasks that write, after the last shuffle,
         so that row ids stay unique even if earlier tasks are run again.
         """
-        target = Folder(self.spark, f"{self.path}/{LOAD}={self.last_load() + 1}")
+        previous = self.last_load()
         workspace = OwnFolder(self.spark, self.path, "_staging")
         staged = Folder(self.spark, f"{workspace.path}/rows")
         try:
-            self._write(rows, generated, staged.path)
-            n_rows = self._read_folder(staged).count()
-            if not n_rows:
-                return Load(self.spark.createDataFrame([], self.schema), 0)
-            Folder(self.spark, f"{staged.path}/_by-{self.writer}").create()
-            staged.rename_to(target)
+            n_rows, greatest = self._write(rows, generated or {}, staged.path)
+            if n_rows:
+                staged.write_note(_TOTALS, self._totals_after(previous, greatest))
+                staged.rename_to(Folder(self.spark, f"{self.path}/{LOAD}={previous + 1}"))
         finally:
             workspace.discard()
-        return Load(self._read_folder(target), n_rows)
-
-    def _write(self, rows: DataFrame, generated: Mapping[str, Column] | None, path: str) -> None:
-        if self.period is None:
-            write_parquet(as_rows_of(self, rows, generated), path)
-            return
-        # Rebalancing gathers each date in few files, yet splits a date that is very large.
-        date = utc_date(self.period)
-        gathered = rows.withColumn(DATE, date).hint("rebalance", F.col(DATE))
-        write_parquet(as_rows_of(self, gathered, generated).withColumn(DATE, date), path, [DATE])
-
-    def _read_folder(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
+        return Load(self.read(after_load=previous), n_rows)
+
+    def _write(
+        self, rows: DataFrame, generated: Mapping[str, Column], path: str
+    ) -> tuple[int, dict[str, int]]:
+        """Write the rows; return their number and maxima, which are observed on the way."""
+        absent = set(self.schema.names) - {*rows.columns, *generated}
+        rows = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in absent})
+        layout = {DATE: utc_date(self.period)} if self.period else {}
+        if layout:
+            # Rebalancing gathers each date in few files, yet splits a date that is very large.
+            rows = rows.withColumns(layout).hint("rebalance", F.col(DATE))
+        ordered = [column for column in self.schema if column.dataType in (BIGINT, TIME)]
+        maxima = (F.max(as_number(column)).alias(column.name) for column in ordered)
+        seen = Observation()
+        typed = as_rows_of(self, rows, generated).observe(seen, F.count("*").alias(LOAD), *maxima)
+        write_parquet(typed.withColumns(layout), path, list(layout))
+        found = {name: value for name, value in seen.get.items() if value is not None}
+        return found.pop(LOAD, 0), found
+
+    def _totals(self, load: int) -> dict[str, dict[str, int]]:
+        """The loads by writer, and the columns' maxima, up to and including a load."""
+        note = Folder(self.spark, self.path).read_note(f"{LOAD}={load}/{_TOTALS}")
+        if load and not note:
+            raise FileNotFoundError(f"load {load} of {self.name} has no {_TOTALS}")
+        return note or {"loads": {}, "greatest": {}}
+
+    def _totals_after(self, previous: int, greatest: Mapping[str, int]) -> dict:
+        totals = self._totals(previous)
+        totals["loads"][self.writer] = totals["loads"].get(self.writer, 0) + 1
+        for name, value in greatest.items():
+            totals["greatest"][name] = max(value, totals["greatest"].get(name, value))
+        return totals
+
+    def _loads_reaching(self, loads: range, span: TimeSpan) -> range:
+        """The loads without the early ones whose periods all lie before the span."""
+
+        def reaches(load: int) -> bool:
+            latest = self._totals(load)["greatest"].get(self.period)
+            return None not in (latest, span.first) and latest >= span.first
+
+        return loads if span.has_nulls else loads[bisect_left(loads, True, key=reaches) :]
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(1).select(*columns).limit(0)
 
 
 def scratch_table(

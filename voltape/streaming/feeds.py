@@ -1,21 +1,22 @@
 """Feeds: folders into which rows arrive, and the replay of recorded tables through them."""
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from typing import Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voltape.functions.columns import all_present
-from voltape.functions.times import EPOCH, from_micros, instant
+from voltape.functions.times import END_OF_TIME, EPOCH, from_micros, instant
 from voltape.names import INSERTED, RECEIVED
 from voltape.operators.spans import instalments
 from voltape.sources.schemas import SCHEMAS
 from voltape.sources.store import AppendTable
 from voltape.sources.tables import read_table
+from voltape.workspace.files import Folder
 from voltape.workspace.scratch import scratch_folder
 
 Result = TypeVar("Result")
@@ -28,27 +29,31 @@ CLOCKS = {
     "load_actual": INSERTED,
     "flow_batches": None,
 }
-END_OF_FEED = datetime.max.replace(tzinfo=UTC)
+END_OF_FEED = END_OF_TIME
 # How far a load's rows may lie behind the clock that earlier loads set.
 WATERMARK_DELAY = "1 second"
+FILES_PER_PORTION = 1_000
 
+_BOOKMARK = "bookmark.json"
 
+
+@dataclass(frozen=True)
 class Feed:
     """Rows that arrive load by load. Each load appears at once, and follows the last in time.
 
     A real row always has its first column. A row with nothing but the clock is a heartbeat: it
     says that everything stamped earlier has arrived, so that time passes on a quiet feed too.
+    Streams of the feed begin after its first ``n_read`` loads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, clock: str | None):
-        self.table = AppendTable(spark, path, schema)
-        self.clock = clock
-        self._is_real = F.col(schema.names[0]).isNotNull()
+    table: AppendTable
+    clock: str | None
+    n_read: int = 0
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, name: str) -> Self:
         """The feed of an input table, in the subfolder of that name."""
-        return cls(spark, f"{folder}/{name}", SCHEMAS[name], CLOCKS[name])
+        return cls(AppendTable(spark, f"{folder}/{name}", SCHEMAS[name]), CLOCKS[name])
 
     def publish(self, rows: DataFrame, heartbeat: datetime | None = None) -> None:
         """Let the rows arrive, optionally together with a heartbeat."""
@@ -58,9 +63,17 @@ class Feed:
         """Move the clock on. ``END_OF_FEED`` closes the feed, and settles all that still waits."""
         self.table.append(self._beat(at))
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream."""
-        return self._read_stream().where(self._is_real)
+    def has_news(self) -> bool:
+        return self.table.last_load() > self.n_read
+
+    def stream(self, in_portions: bool = False) -> DataFrame:
+        """The rows as a stream.
+
+        A backlog ``in_portions`` is taken in by several micro-batches. They may split a load, so
+        that suits only jobs without a watermark.
+        """
+        options = {"maxFilesPerTrigger": FILES_PER_PORTION} if in_portions else {}
+        return self._read_stream(**options).where(self._is_real())
 
     def clock_stream(self) -> DataFrame:
         """The arrival times of all rows and heartbeats as a stream."""
@@ -68,7 +81,7 @@ class Feed:
 
     def arrived(self) -> DataFrame:
         """The rows that have arrived so far."""
-        return self.table.read().where(self._is_real)
+        return self.table.read().where(self._is_real())
 
     def on_the_clock(self, events: DataFrame) -> DataFrame:
         """Watermark a stream derived from this feed, so that all the feed's rows move its time."""
@@ -84,9 +97,15 @@ class Feed:
             .select(self.clock, "event.*")
         )
 
-    def _read_stream(self) -> DataFrame:
-        reader = self.table.spark.readStream.schema(self.table.schema)
-        return reader.parquet(self.table.path, recursiveFileLookup=True)
+    def _is_real(self) -> Column:
+        return all_present(self.table.schema.names[0])
+
+    def _read_stream(self, **options: object) -> DataFrame:
+        # The last load that was read stays in the pattern, since Spark wants it to match something.
+        loads = range(self.n_read, self.table.last_load() + 1)
+        path = self.table.path_of(loads) if self.n_read else self.table.path
+        reader = self.table.spark.readStream.schema(self.table.schema).options(**options)
+        return reader.parquet(path, recursiveFileLookup=True)
 
     def _beat(self, at: datetime) -> DataFrame:
         values = {name: F.lit(None) for name in self.table.schema.names} | {self.clock: instant(at)}
@@ -102,11 +121,24 @@ def after_epoch(events: DataFrame, clock: str) -> DataFrame:
 
 def common_clock(feeds: Sequence[Feed]) -> datetime | None:
     """The time before which all the feeds are complete; None while any hasn't shown its time."""
-    latest = (feed.table.read_newest().agg(F.max(F.unix_micros(feed.clock))) for feed in feeds)
-    clocks = [row[0] for row in reduce(DataFrame.union, latest).collect()]
+    clocks = [feed.table.greatest(feed.clock) for feed in feeds]
     return None if None in clocks else from_micros(min(clocks))
 
 
+@contextmanager
+def unread(feeds: Sequence[Feed], folder: str) -> Iterator[list[Feed]]:
+    """The feeds without the loads that an earlier, successful block with this folder has read.
+
+    Spark would list every load that has ever arrived at each start of a stream. The bookmark
+    only spares it that; the stream's checkpoint still decides which files are new.
+    """
+    place = Folder(feeds[0].table.spark, folder)
+    read = place.read_note(_BOOKMARK)
+    arrived = {feed.table.name: feed.table.last_load() for feed in feeds}
+    yield [replace(feed, n_read=read.get(feed.table.name, 0)) for feed in feeds]
+    place.write_note(_BOOKMARK, arrived)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,

@@ -26,15 +26,15 @@ from voltape.functions.times import (
     whole_steps,
 )
 from voltape.names import AREA, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED, VALUE
-from voltape.operators.groups import max_group_rows
-from voltape.plans.load.error import SIDES, of_side, read_load
-from voltape.plans.load.series import SERIES_PERIOD, attributable, both_sides
+from voltape.plans.load.error import SIDES
+from voltape.plans.load.series import SERIES_PERIOD, attributable
 from voltape.plans.market.bars import bar_measures
 from voltape.plans.market.validation import complete_rows
 from voltape.sources.tables import read_table
-from voltape.streaming.feeds import Feed, replay
+from voltape.streaming.feeds import Feed, replay, unread
 from voltape.streaming.sinks import drain
-from voltape.workspace.scratch import materialize
+
+SCORING_PARTS = 3
 
 
 def live_bars(
@@ -63,35 +63,26 @@ def live_bars(
 
 def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write both streams of ``live_bars``; return all the bars and late trades so far."""
-    bars, late = live_bars(trades)
-    return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
-
-
-def crowded_periods(forecast: DataFrame, actual: DataFrame) -> DataFrame:
-    """The load periods with more revisions than the group limit, and the parts each side needs."""
-    limit = max_group_rows(forecast.sparkSession)
-    counts = (F.count(of_side(side, "revision_id")).alias(side) for side in SIDES)
-    periods = both_sides(forecast, actual).groupBy(*SERIES_PERIOD).agg(*counts)
-    parts = (F.ceil(F.col(side) / limit).alias(f"{side}_parts") for side in SIDES)
-    return materialize(periods.where(F.greatest(*SIDES) > limit).select(*SERIES_PERIOD, *parts))
+    with unread([trades], f"{folder}/bars") as [feed]:
+        bars, late = live_bars(feed)
+        return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
 
 
 def live_scores(
-    forecast: Feed, actual: Feed, crowded: DataFrame, max_wait: timedelta = 48 * HOUR
+    forecast: Feed, actual: Feed, n_parts: int = SCORING_PARTS, max_wait: timedelta = 48 * HOUR
 ) -> DataFrame:
     """Score each forecast against every reading of its period that follows within ``max_wait``.
 
-    The ``crowded_periods`` are salted: each part of their forecasts meets each part of their
-    readings under a key of its own. A period's parts mustn't change while it has rows in state.
+    No one knows beforehand which period will turn busy, so all are salted. Each side's revisions
+    fall into ``n_parts`` parts, and each part meets each of the other side under a key of its own.
+    The state is that many times larger, and a job must keep the number that it started with.
     """
 
     def side(feed: Feed, name: str) -> DataFrame:
-        usable = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        rows = usable.join(crowded, SERIES_PERIOD, "left")
+        rows = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
+        own_part = F.pmod(F.xxhash64("revision_id"), F.lit(n_parts)).cast("int")
+        each_part = F.explode(F.lit(list(range(n_parts))))
         for salted in SIDES:
-            n_parts = F.greatest(f"{salted}_parts", F.lit(1))
-            own_part = F.pmod(F.xxhash64("revision_id"), n_parts)
-            each_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
             rows = rows.withColumn(f"{salted}_part", own_part if salted == name else each_part)
         period = F.struct(*SERIES_PERIOD, "forecast_part", "actual_part").alias("period")
         stamp = F.unix_micros(INSERTED).alias("stamp")
@@ -117,9 +108,12 @@ def live_scores(
     )
 
 
-def publish_scores(forecast: Feed, actual: Feed, folder: str, crowded: DataFrame) -> DataFrame:
+def publish_scores(
+    forecast: Feed, actual: Feed, folder: str, n_parts: int = SCORING_PARTS
+) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    return drain(live_scores(forecast, actual, crowded), f"{folder}/scores")
+    with unread([forecast, actual], f"{folder}/scores") as feeds:
+        return drain(live_scores(*feeds, n_parts), f"{folder}/scores")
 
 
 def live_silences(
@@ -168,7 +162,8 @@ def live_silences(
 
 def publish_silences(trades: Feed, folder: str, contracts: DataFrame) -> DataFrame:
     """Write ``live_silences``; return all the silences so far."""
-    return drain(live_silences(trades.stream(), contracts), f"{folder}/silences")
+    with unread([trades], f"{folder}/silences") as [feed]:
+        return drain(live_silences(feed.stream(), contracts), f"{folder}/silences")
 
 
 @job
@@ -181,8 +176,7 @@ def stream_trade_bars(spark: SparkSession, data_dir: str, n_loads: int = 2) -> D
 @job
 def stream_forecast_scoring(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFrame:
     """Replay both load feeds, scoring forecasts as their meter readings arrive."""
-    advance = partial(publish_scores, crowded=crowded_periods(*read_load(spark, data_dir)))
-    return replay(spark, data_dir, ["load_forecast", "load_actual"], advance, n_loads)
+    return replay(spark, data_dir, ["load_forecast", "load_actual"], publish_scores, n_loads)
 
 
 @job

@@ -3,27 +3,27 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
 from voltape.functions.columns import all_present
-from voltape.functions.times import EPOCH, instant, shift, utc_date
-from voltape.names import DELIVERY, EXECUTED, INSERTED, PERIOD, RECEIVED
-from voltape.operators.timeline import SINCE
+from voltape.functions.times import HOUR, utc_date
+from voltape.names import DELIVERY, EXECUTED, INSERTED, PERIOD
+from voltape.operators.spans import TimeSpan
 from voltape.plans.load.as_known import HORIZON, error_timeline
 from voltape.plans.load.error import SIDE, by_area, load_revisions
 from voltape.plans.signal.momentum import delivery_errors
-from voltape.plans.signal.poll_replay import CONDITIONS, while_open
+from voltape.plans.signal.poll_replay import CONDITIONS, condition_changes, while_open
 from voltape.plans.signal.publish import publish_signals
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.plans.signal.tape import product_contracts
 from voltape.plans.spot.hourly import hourly_spot, spot_revisions, spot_timeline
 from voltape.sources.store import DATE, AppendTable
 from voltape.sources.tables import Market, read_tables
-from voltape.streaming.feeds import Feed, common_clock, replay
+from voltape.streaming.feeds import Feed, common_clock, replay, unread
 from voltape.streaming.sinks import drain, stage
-from voltape.streaming.watch import CONDITION_CHANGES, Watch
+from voltape.streaming.watch import Watch
 from voltape.warehouse.dimensions import Dimensions
 from voltape.warehouse.loader import GENERATED, LoadReport, working_copy
 from voltape.workspace.scratch import materialize
@@ -45,7 +45,11 @@ def watch_trades(
     trades: Feed, folder: str, watched: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
 ) -> AppendTable:
     """Poll the watched contracts under fixed conditions; return the table of outcomes."""
-    return Watch(trades, watched, folder, strategy).advance()
+
+    def conditions(span: TimeSpan) -> DataFrame:
+        return watched.where(span.covers(PERIOD)).withColumn("poll", F.lit(0))
+
+    return Watch(trades, watched, folder, strategy).advance(common_clock([trades]), conditions)
 
 
 def emitted_signals(outcomes: DataFrame) -> DataFrame:
@@ -65,10 +69,12 @@ def publish_outcomes(
 
     Jobs that publish to the same table in turn each need a ``writer`` name of their own.
     """
-    closings = Feed(outcomes.spark, outcomes.path, outcomes.schema, clock=None)
-    facts = replace(facts, writer=writer)
-    signals = stage(emitted_signals(closings.stream()), f"{folder}/signals", facts).new
-    return publish_signals(signals, facts, dimensions, strategy)
+    facts, folder = replace(facts, writer=writer), f"{folder}/signals"
+    with unread([Feed(outcomes, clock=None)], folder) as [closings]:
+        if not closings.has_news():
+            return LoadReport(0, 0, facts.read(after_load=facts.last_load()))
+        signals = stage(emitted_signals(closings.stream(in_portions=True)), folder, facts).new
+        return publish_signals(signals, facts, dimensions, strategy)
 
 
 def watch_and_publish(
@@ -84,33 +90,6 @@ def watch_and_publish(
     return publish_outcomes(outcomes, folder, facts, dimensions, strategy)
 
 
-def condition_changes(
-    prices: DataFrame, load: DataFrame, areas: DataFrame, strategy: Strategy
-) -> DataFrame:
-    """``CONDITION_CHANGES``: the polls at which revisions change a delivery's open conditions."""
-    polls = strategy.polls()
-    spot = spot_timeline(prices, polls).select(*DELIVERY, SINCE, F.struct("spot").alias("price"))
-    errors = by_area(error_timeline(load, polls), areas).select(
-        *DELIVERY, SINCE, F.struct("forecasted_delta").alias("error")
-    )
-    # The structs tell a value that was revised to null from one that wasn't revised.
-    so_far = Window.partitionBy(*DELIVERY).orderBy(SINCE)
-    states = spot.join(errors, [*DELIVERY, SINCE], "full").withColumns(
-        {
-            "spot": F.last("price", True).over(so_far)["spot"],
-            "forecasted_delta": F.last("error", True).over(so_far)["forecasted_delta"],
-        }
-    )
-    is_open = all_present("spot")
-    return (
-        states.select(*DELIVERY, SINCE, *while_open(strategy))
-        .withColumn("matters", is_open | F.lag(is_open).over(so_far))
-        .where("matters")
-        .withColumns({"poll": F.col(SINCE), RECEIVED: polls.time_of(F.col(SINCE), PERIOD)})
-        .select(*CONDITION_CHANGES.names)
-    )
-
-
 def watch_all_feeds(
     trades: Feed,
     day_ahead: Feed,
@@ -124,25 +103,26 @@ def watch_all_feeds(
     """Poll with spot prices and load arriving too, on the clock of the slowest feed.
 
     One load revision bears on a day of deliveries. It is turned into changes of their conditions
-    by hourly aggregates first, so that no delivery has to keep load history in its state.
+    by hourly aggregates first, so that no delivery has to hold load history.
     """
-    changes = Feed(contracts.sparkSession, f"{folder}/conditions", CONDITION_CHANGES, RECEIVED)
-    settled = common_clock([changes]) or EPOCH
-    clock = max(settled, common_clock([trades, day_ahead, forecast, actual]) or settled)
-
-    prices = spot_revisions(day_ahead.stream(), strategy.spot_series)
-    load = load_revisions(forecast.stream(), actual.stream(), strategy.load_series)
-    arriving = prices.unionByName(load, allowMissingColumns=True).where(all_present(INSERTED))
-    landed = drain(arriving, f"{folder}/revisions", {DATE: utc_date(PERIOD)})
-    if clock > settled:
-        recent = landed.where(F.col(DATE) >= utc_date(shift(instant(settled), -HORIZON)))
-        is_load = all_present(SIDE)
-        found = condition_changes(recent.where(~is_load), recent.where(is_load), areas, strategy)
-        newly_due = (F.col(RECEIVED) >= instant(settled)) & (F.col(RECEIVED) < instant(clock))
-        changes.publish(found.where(newly_due), heartbeat=clock)
+    # Read before the streams run, the clock can't be ahead of what they take in.
+    clock = common_clock([trades, day_ahead, forecast, actual])
+    with unread([day_ahead, forecast, actual], f"{folder}/revisions") as feeds:
+        auctions, *sides = (feed.stream(in_portions=True) for feed in feeds)
+        prices = spot_revisions(auctions, strategy.spot_series)
+        load = load_revisions(*sides, strategy.load_series)
+        arriving = prices.unionByName(load, allowMissingColumns=True).where(all_present(INSERTED))
+        landed = drain(arriving, f"{folder}/revisions", {DATE: utc_date(PERIOD)})
+
+    def conditions(span: TimeSpan) -> DataFrame:
+        needed, polls = span.moved(-HORIZON, HOUR), strategy.polls()
+        recent = landed.where(needed.covers_date(DATE) & needed.covers(PERIOD))
+        spot = spot_timeline(recent.where(F.isnull(SIDE)), polls)
+        errors = by_area(error_timeline(recent.where(all_present(SIDE)), polls), areas)
+        return condition_changes(spot, errors, strategy).where(span.covers(PERIOD))
 
     watched = product_contracts(contracts, strategy.product)
-    return Watch(trades, watched, folder, strategy, changes).advance()
+    return Watch(trades, watched, folder, strategy).advance(clock, conditions)
 
 
 @job

@@ -5,6 +5,7 @@ date, and each step reads and recomputes only what the new rows touch.
 """
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from voltape.catalog import job
-from voltape.functions.times import HOUR, floor_time
+from voltape.functions.times import DAY, HOUR, floor_time
 from voltape.names import AREA, DELIVERY, EXECUTED, GRID, PERIOD, RECEIVED
 from voltape.operators.groups import Ordering, join_groups
 from voltape.operators.indicators import with_indicators
 from voltape.operators.picking import last_row
 from voltape.operators.running import row_number, with_running
 from voltape.operators.spans import time_span
-from voltape.plans.load.error import MEASURES, hourly_load, load_revisions, project_errors
+from voltape.plans.load.error import (
+    MEASURES,
+    hourly_load,
+    load_revisions,
+    project_errors,
+    with_correction,
+)
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
 from voltape.plans.signal.tape import TAPE_ORDER, TRADE, product_contracts, select_tape
 from voltape.plans.spot.hourly import current_hourly_means, spot_revisions
@@ -27,7 +34,7 @@ from voltape.plans.warehouse.loads import keyed_flows
 from voltape.sources.schemas import BIGINT, DOUBLE, SCHEMAS, TEXT, TIME, schema_of
 from voltape.sources.store import AppendTable, KeyedTable, scratch_table
 from voltape.sources.tables import read_table
-from voltape.streaming.feeds import Feed, replay
+from voltape.streaming.feeds import Feed, replay, unread
 from voltape.streaming.sinks import stage
 from voltape.warehouse.changes import changed_in_turn, identity_of
 from voltape.warehouse.dimensions import Dimensions
@@ -53,11 +60,12 @@ def ingest_trades(trades: Feed, folder: str, contracts: DataFrame) -> AppendTabl
     A copy carries the time its trade was first received, so it is looked for on that date only.
     """
     details = contracts.select("contract_id", AREA, "prod", "dlvrystart")
-    arriving = trades.stream()
-    described = arriving.join(details, "contract_id", "left")
-    described = described.select(*arriving.columns, *details.columns[1:])
-    table = AppendTable(contracts.sparkSession, f"{folder}/trades", described.schema, RECEIVED)
-    insert_absent(stage(described, f"{folder}/arrivals", table).new, table, ["trade_id"])
+    columns = [*trades.table.schema, *details.drop("contract_id").schema]
+    table = AppendTable(contracts.sparkSession, f"{folder}/trades", StructType(columns), RECEIVED)
+    with unread([trades], f"{folder}/arrivals") as [feed]:
+        described = feed.stream(in_portions=True).join(details, "contract_id", "left")
+        arrived = stage(described, f"{folder}/arrivals", table).new
+    insert_absent(arrived, table, ["trade_id"], same_period=True)
     return table
 
 
@@ -67,8 +75,9 @@ def update_board(
     """Keep each delivery's last tape trade and its indicators, with late trades put in place."""
     board = KeyedTable(contracts.sparkSession, f"{folder}/board", BOARD, DELIVERY, PERIOD)
     watched = product_contracts(contracts, strategy.product)
-    arriving = select_tape(trades.stream(), watched, strategy)
-    staged = stage(arriving.select(*DELIVERY, *TRADE), f"{folder}/tape", board, PERIOD)
+    with unread([trades], f"{folder}/tape") as [feed]:
+        arriving = select_tape(feed.stream(in_portions=True), watched, strategy)
+        staged = stage(arriving.select(*DELIVERY, *TRADE), f"{folder}/tape", board, PERIOD)
 
     span = time_span(staged.new, PERIOD)
     touched = staged.new.select(*DELIVERY).distinct()
@@ -82,9 +91,10 @@ def update_board(
 
 def update_spot(day_ahead: Feed, folder: str) -> KeyedTable:
     """Keep each area's hourly spot price current."""
-    revisions = spot_revisions(day_ahead.stream())
-    table = KeyedTable(revisions.sparkSession, f"{folder}/spot", SPOT_HOURS, DELIVERY, PERIOD)
-    staged = stage(_with_hour(revisions), f"{folder}/revisions", table, PERIOD)
+    table = KeyedTable(day_ahead.table.spark, f"{folder}/spot", SPOT_HOURS, DELIVERY, PERIOD)
+    with unread([day_ahead], f"{folder}/revisions") as [feed]:
+        revisions = spot_revisions(feed.stream(in_portions=True))
+        staged = stage(_with_hour(revisions), f"{folder}/revisions", table, PERIOD)
 
     span = time_span(staged.new, "hour")
     touched = staged.new.select(AREA, "hour").distinct()
@@ -96,20 +106,28 @@ def update_spot(day_ahead: Feed, folder: str) -> KeyedTable:
 def update_load_errors(forecast: Feed, actual: Feed, folder: str) -> KeyedTable:
     """Keep each grid's projected load error current.
 
-    Means are taken anew for the touched hours only. An error is carried however far, so it is
-    then projected over all the stored hours of the touched grids, and what differs is merged.
+    Means are taken anew for the touched hours only. Errors are then projected from each grid's
+    earliest touched hour on, starting with the one carried into it, and what differs is merged.
     """
-    revisions = load_revisions(forecast.stream(), actual.stream())
     key = [GRID, PERIOD]
-    table = KeyedTable(revisions.sparkSession, f"{folder}/errors", LOAD_HOURS, key, PERIOD)
-    staged = stage(_with_hour(revisions), f"{folder}/revisions", table, PERIOD)
+    table = KeyedTable(forecast.table.spark, f"{folder}/errors", LOAD_HOURS, key, PERIOD)
+    with unread([forecast, actual], f"{folder}/revisions") as feeds:
+        revisions = load_revisions(*(feed.stream(in_portions=True) for feed in feeds))
+        staged = stage(_with_hour(revisions), f"{folder}/revisions", table, PERIOD)
 
+    span = time_span(staged.new, "hour")
+    if not span.n_rows:
+        return table
     touched = staged.new.select(GRID, "hour").distinct()
-    history = staged.history(time_span(staged.new, "hour"))
-    revised = materialize(hourly_load(join_groups(history, touched, touched.columns, "left_semi")))
-    stored = table.read().select(*revised.columns)
-    untouched = stored.join(revised.select(GRID).distinct(), GRID).join(revised, key, "left_anti")
-    table.merge(project_errors(revised.unionByName(untouched)))
+    history = join_groups(staged.history(span), touched, touched.columns, "left_semi")
+    revised = materialize(hourly_load(history))
+    starts = revised.groupBy(GRID).agg(F.min(PERIOD).alias("start"))
+    recent = materialize(table.read(span.moved(-DAY, timedelta(0)).onward()).join(starts, GRID))
+    later = recent.where(F.col(PERIOD) > F.col("start")).join(revised, key, "left_anti")
+    hours = project_errors(revised.unionByName(later.select(*revised.columns)))
+    hours = hours.join(_errors_carried_in(table, recent, starts), GRID, "left")
+    filled = hours.withColumn("pct_delta_filled", F.coalesce("pct_delta_filled", "carried"))
+    table.merge(with_correction(filled), within=span.onward())
     return table
 
 
@@ -118,7 +136,8 @@ def load_arriving_flows(
 ) -> LoadReport:
     """Apply the arriving flow batches to a table of ``FLOWS_BY_BATCH``, as if one at a time."""
     table = replace(table, writer="flow-feed")
-    arrived = stage(batches.stream(), f"{folder}/batches", table).new
+    with unread([batches], f"{folder}/batches") as [feed]:
+        arrived = stage(feed.stream(in_portions=True), f"{folder}/batches", table).new
     keyed = materialize(keyed_flows(arrived, dimensions))
     span = time_span(keyed, PERIOD)
     identity = identity_of(keyed, ["batch_id"])
@@ -170,5 +189,18 @@ def stream_load_flow_facts(spark: SparkSession, data_dir: str, n_loads: int = 2)
     return table.read(after_load=copied).drop(*GENERATED)
 
 
+def _errors_carried_in(table: KeyedTable, recent: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each grid's filled error in its last stored hour before its ``start``, as ``carried``.
+
+    Older days are searched only for a grid that has no such hour among the ``recent`` ones.
+    """
+    is_before = F.col(PERIOD) < F.col("start")
+    before = recent.where(is_before)
+    silent = starts.join(before, GRID, "left_anti")
+    if not silent.isEmpty():
+        before = before.unionByName(table.read().join(silent, GRID).where(is_before))
+    return before.groupBy(GRID).agg(F.max_by("pct_delta_filled", PERIOD).alias("carried"))
+
+
 def _with_hour(revisions: DataFrame) -> DataFrame:
     return revisions.withColumn("hour", floor_time(PERIOD, HOUR))

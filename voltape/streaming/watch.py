@@ -1,136 +1,33 @@
 """The live watch: every open delivery is polled until it signals or reaches its deadline.
 
-Polls follow the feed's clock, not the wall clock: one takes place when the watermark has passed
-it, and sees exactly the rows stamped by then. Batch boundaries and restarts change nothing.
+Polls follow the feeds' clock, not the wall clock: one takes place when that clock has passed it,
+and sees exactly the rows stamped by then. Batch boundaries and restarts change nothing.
 
-A delivery's trades are kept in keyed state until it closes. One that grows beyond the limit for
-a single task leaves the stream, and is evaluated in pieces from the stored feed.
+A stream files each arriving tape row once, under its delivery's date. That tape is the watch's
+state. Each step polls the part that is still open, with a large delivery in many pieces and a
+small one in a single piece. A delivery past its deadline is released: no step reads it again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from voltape.functions.times import EPOCH, from_micros, instant, micros, utc_date
-from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, records
-from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
-from voltape.operators.groups import find_large_groups
-from voltape.operators.spans import time_span
-from voltape.plans.signal.poll_replay import (
-    CONDITIONS,
-    FINDING,
-    as_outcomes,
-    poll_rule,
-    polled_tape,
-    replay_polls,
-)
-from voltape.plans.signal.strategy import DEFAULT_STRATEGY, INDICATORS, Strategy
-from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
-from voltape.sources.store import AppendTable
-from voltape.streaming.feeds import Feed, after_epoch, common_clock
-from voltape.streaming.sinks import stage
-from voltape.warehouse.loader import insert_absent
-from voltape.workspace.scratch import materialize
+from voltape.functions.times import EPOCH, instant, micros, shift, utc_date
+from voltape.kernels.polling import TRADE_RECORD
+from voltape.names import DELIVERY, PERIOD
+from voltape.operators.spans import TimeSpan, time_span
+from voltape.plans.signal.poll_replay import OUTCOMES, polled, replay_polls
+from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
+from voltape.plans.signal.tape import select_tape
+from voltape.sources.store import DATE, AppendTable
+from voltape.streaming.feeds import Feed, unread
+from voltape.streaming.sinks import drain
+from voltape.workspace.files import Folder
 
-Frames = Iterator[pd.DataFrame]
-
-DELIVERIES = schema_of(power_price_area=TEXT, datetime_begin=TIME)
-OUTCOMES = schema_of(
-    power_price_area=TEXT,
-    datetime_begin=TIME,
-    outcome=TEXT,
-    closed_at=TIME,
-    trade_id=BIGINT,
-    n_trades=BIGINT,
-    trade_exec_time=TIME,
-    **dict.fromkeys([*INDICATORS, *CONDITIONS], DOUBLE),
-)
-CONDITION_CHANGES = schema_of(
-    power_price_area=TEXT,
-    datetime_begin=TIME,
-    poll=BIGINT,
-    **dict.fromkeys(CONDITIONS, DOUBLE),
-    received_at=TIME,
-)
-
-_EVENT = np.dtype(
-    [("begin", "i8"), ("is_trade", "?")]
-    + TRADE_RECORD.descr
-    + [(name, "f8") for name in CONDITIONS]
-)
-_STATE = schema_of(open_events=BinaryType(), signalled=ArrayType(BIGINT))
-_CLOSING = StructType([*schema_of(power_price_area=TEXT, begin=BIGINT, n_trades=BIGINT), *FINDING])
-
-
-def watch_events(events: DataFrame, strategy: Strategy) -> DataFrame:
-    """The stream of ``OUTCOMES``, one per delivery that any poll saw a trade of.
-
-    A watermarked event with ``is_trade`` is a row of a ``polled_tape``; if it has a ``spot``,
-    its conditions hold throughout. Any other event changes them from its ``poll`` on.
-
-    State is keyed by area and day, because calling into Python costs more than evaluating a
-    typical delivery. It holds the events of the open deliveries, and remembers those that have
-    signalled until their deadline.
-    """
-    rule, lead, pause = poll_rule(strategy), micros(strategy.opens), micros(strategy.poll_pause)
-    last_poll, columns = rule.n_polls - 1, _CLOSING.names
-
-    def due_after(begin: int, poll: int) -> int:
-        """The poll takes place once the watermark, in milliseconds, is beyond this."""
-        return -((lead - begin - int(poll) * pause) // 1000)
-
-    def review(begin: int, own: np.ndarray, watermark: int) -> tuple[int, dict]:
-        """When a delivery can close at the earliest, and how it would on these events."""
-        earliest = due_after(begin, own["poll"].min())
-        if earliest >= watermark:
-            return earliest, {}
-        trades = own[own["is_trade"]]
-        signal = rule.first_signal(trades, _conditions(own)) or {}
-        poll = signal.get("poll", last_poll)
-        return due_after(begin, poll), {"n_trades": np.sum(trades["poll"] <= poll), **signal}
-
-    def step(key: tuple, frames: Frames, state: GroupState) -> Frames:
-        watermark = state.getCurrentWatermarkMs()
-        packed, signalled = state.get if state.exists else (b"", [])
-        arrived = [] if state.hasTimedOut else [records(frame, _EVENT) for frame in frames]
-        known = np.concatenate([np.frombuffer(packed, _EVENT), *arrived])
-
-        closed, closings, alarms = set(signalled), [], []
-        for begin in set(np.unique(known["begin"]).tolist()) - closed:
-            closes_after, closing = review(begin, known[known["begin"] == begin], watermark)
-            if closes_after >= watermark:
-                alarms.append(closes_after)
-                continue
-            closed.add(begin)
-            if closing["n_trades"]:
-                closings.append([key[0], begin, *map(closing.get, columns[2:])])
-
-        signalled = [begin for begin in closed if due_after(begin, last_poll) >= watermark]
-        alarms += [due_after(begin, last_poll) for begin in signalled]
-        if alarms:
-            state.update((known[~np.isin(known["begin"], list(closed))].tobytes(), signalled))
-            state.setTimeoutTimestamp(min(alarms))
-        else:
-            state.remove()
-        if closings:
-            yield pd.DataFrame(closings, columns=columns, dtype=object)
-
-    closings = (
-        events.withColumns({"begin": F.unix_micros(PERIOD), "day": F.unix_date(utc_date(PERIOD))})
-        .select(AREA, "day", RECEIVED, *_EVENT.names)
-        .groupBy(AREA, "day")
-        .applyInPandasWithState(
-            step, _CLOSING, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    return as_outcomes(closings.withColumn(PERIOD, F.timestamp_micros("begin")), strategy)
+_PROGRESS = "progress.json"
 
 
 @dataclass(frozen=True)
@@ -138,93 +35,56 @@ class Watch:
     """A restartable watch over a trade feed.
 
     Attributes:
-        watched: The contracts to watch, with their deliveries. Without ``changes``, they also
-            carry the ``while_open`` conditions that hold at every poll.
-        folder: Where the watch keeps its checkpoint and its outcomes.
-        changes: A feed of ``CONDITION_CHANGES``. It then sets the clock, and must not run ahead
-            of the trades.
+        watched: The contracts to watch, with their deliveries.
+        folder: Where the watch keeps its checkpoint, its tape and its outcomes.
     """
 
     trades: Feed
     watched: DataFrame
     folder: str
     strategy: Strategy = DEFAULT_STRATEGY
-    changes: Feed | None = None
 
     @property
     def outcomes(self) -> AppendTable:
-        """One row per closed delivery."""
-        return AppendTable(self.watched.sparkSession, f"{self.folder}/outcomes", OUTCOMES)
-
-    @property
-    def crowded(self) -> AppendTable:
-        """The deliveries that have left the stream because of their size."""
-        return AppendTable(self.watched.sparkSession, f"{self.folder}/crowded", DELIVERIES)
-
-    def advance(self) -> AppendTable:
-        """Hold all polls that have become due, and return the ``outcomes``."""
-        closed_until = self._latest_closing()
-        unsettled = self.watched.where(self.strategy.deadline() > instant(closed_until))
-        self._set_aside_crowded(unsettled, closed_until)
-        trades = self.trades.stream()
-        if not self.crowded.last_load():
-            closed = self._poll_in_state(trades, unsettled)
-        else:
-            # Read before the stream runs, the clock can't be ahead of what the stream takes in.
-            clock = common_clock([self.changes or self.trades]) or EPOCH
-            crowded = materialize(self.watched.join(self.crowded.read(), DELIVERY, "left_semi"))
-            others = trades.join(crowded.select("contract_id"), "contract_id", "left_anti")
-            in_state = self._poll_in_state(others, unsettled).join(crowded, DELIVERY, "left_anti")
-            closed = materialize(in_state.unionByName(self._poll_in_pieces(crowded, clock)))
-        insert_absent(closed, self.outcomes, DELIVERY)
-        return self.outcomes
-
-    def _latest_closing(self) -> datetime:
-        """The stream has taken in every trade of the deliveries with a deadline up to this."""
-        if not self.outcomes.last_load():
-            return EPOCH
-        return from_micros(time_span(self.outcomes.read_newest(), "closed_at").last)
-
-    def _stored_tape(self, watched: DataFrame, first_deadline: datetime) -> DataFrame:
-        """The tape so far, reading no trade executed before that deadline's watch opened."""
-        opening = first_deadline - (self.strategy.opens - self.strategy.closes)
-        recent = self.trades.arrived().where(F.col(EXECUTED) >= instant(opening))
-        return polled_tape(recent, watched, self.strategy)
-
-    def _set_aside_crowded(self, watched: DataFrame, first_deadline: datetime) -> None:
-        tape = self._stored_tape(watched, first_deadline)
-        if large := find_large_groups(tape, DELIVERY, held_in_memory=True):
-            insert_absent(large.keys, self.crowded, DELIVERY)
-
-    def _poll_in_state(self, trades: DataFrame, watched: DataFrame) -> DataFrame:
-        """Run the stream; return those of its outcomes that haven't been stored."""
-        events = polled_tape(trades, watched, self.strategy).withColumn("is_trade", F.lit(True))
-        if self.changes is None:
-            events = self.trades.on_the_clock(events)
-        else:
-            # Zeros, because pandas would turn whole numbers with nulls among them into floats.
-            no_trade = {"is_trade": F.lit(False), "trade_id": F.lit(0), "executed": F.lit(0)}
-            changes = self.changes.on_the_clock(self.changes.stream().withColumns(no_trade))
-            events = changes.unionByName(after_epoch(events, RECEIVED), allowMissingColumns=True)
-        closings = watch_events(events, self.strategy)
-        return stage(closings, f"{self.folder}/closings", self.outcomes).new
-
-    def _poll_in_pieces(self, crowded: DataFrame, clock: datetime) -> DataFrame:
-        """The outcomes of the open crowded deliveries that a poll before ``clock`` decides."""
-        watched = materialize(crowded.join(self.outcomes.read(), DELIVERY, "left_anti"))
-        span = time_span(watched, PERIOD)
-        if not span.n_rows:
-            return self.outcomes.read().limit(0)
-        tape = self._stored_tape(watched, from_micros(span.first) - self.strategy.closes)
-        fixed = watched.withColumn("poll", F.lit(0))
-        conditions = self.changes.arrived() if self.changes else fixed
+        """One row per closed delivery that any poll saw a trade of."""
+        return AppendTable(self.watched.sparkSession, f"{self.folder}/outcomes", OUTCOMES, PERIOD)
+
+    def advance(
+        self, clock: datetime | None, conditions: Callable[[TimeSpan], DataFrame]
+    ) -> AppendTable:
+        """Hold all polls before ``clock``, up to which the feeds are complete; see ``outcomes``.
+
+        ``conditions`` gives, for the deliveries in a span, the ``while_open`` values that hold
+        from each ``poll`` on.
+        """
+        folder = Folder(self.watched.sparkSession, self.folder)
+        settled = folder.read_note(_PROGRESS).get("settled")
+        if clock is None or micros(clock - EPOCH) == settled:
+            return self.outcomes
+        polls, outcomes = self.strategy.polls(), self.outcomes
+        is_seen = polls.time_of(F.col("poll"), PERIOD) < instant(clock)
+        tape = self._filed_tape().where(is_seen & self._is_open_at(settled))
+        span = time_span(tape, PERIOD)
+        if span.n_rows:
+            unsignalled = tape.join(outcomes.read(span), DELIVERY, "left_anti")
+            found = replay_polls(unsignalled, conditions(span), self.strategy, polls)
+            decided_at = F.least("closed_at", polls.time_of(polls.count - 1, PERIOD))
+            outcomes.append(found.where(decided_at < instant(clock)))
+        folder.write_note(_PROGRESS, {"settled": micros(clock - EPOCH)})
+        return outcomes
+
+    def _filed_tape(self) -> DataFrame:
+        folder, watched = f"{self.folder}/tape", self.watched.select("contract_id", *DELIVERY)
+        with unread([self.trades], folder) as [trades]:
+            tape = select_tape(trades.stream(in_portions=True), watched, self.strategy)
+            rows = polled(tape, self.strategy.polls()).select(*DELIVERY, *TRADE_RECORD.names)
+            return drain(rows, folder, {DATE: utc_date(PERIOD)})
+
+    def _is_open_at(self, settled: int | None) -> Column:
+        """True for the deliveries whose last poll was still to come at that time."""
+        if settled is None:
+            return F.lit(True)
         polls = self.strategy.polls()
-        decided_at = F.least("closed_at", polls.time_of(polls.count - 1, PERIOD))
-        return replay_polls(tape, conditions, self.strategy).where(decided_at < instant(clock))
-
-
-def _conditions(events: np.ndarray) -> np.ndarray:
-    """A delivery's changes of conditions, or the fixed ones that its trades carry."""
-    fixed = events[events["is_trade"] & ~np.isnan(events["spot"])][:1]
-    fixed["poll"] = 0
-    return records(np.concatenate([fixed, events[~events["is_trade"]]]), CONDITION_RECORD)
+        lead_of_last = polls.lead - (polls.count - 1) * polls.step
+        earliest = shift(F.timestamp_micros(F.lit(settled)), lead_of_last)
+        return (F.col(DATE) >= utc_date(earliest)) & (F.col(PERIOD) >= earliest)

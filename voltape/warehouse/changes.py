@@ -15,7 +15,7 @@ from voltape.kernels.batches import with_group_starts
 from voltape.names import INSERTED, UPDATED, VALUE
 from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups
 from voltape.operators.revisions import latest_revisions_with_ties
-from voltape.operators.running import last_known
+from voltape.operators.running import last_known, previous, with_running
 from voltape.operators.scanning import sort_groups
 from voltape.workspace.scratch import materialize
 
@@ -64,26 +64,49 @@ def changed_in_turn(
     # Both signs of zero are one value, but two texts.
     text = F.when(F.col(VALUE) == 0, "0").otherwise(F.col(VALUE).cast("string"))
     token = F.coalesce(text, F.lit(_MISSING))
-    attributable = batches.where(all_present(*identity))
-    offers = attributable.groupBy(*identity, turn).agg(
-        F.collect_set(token).alias("_values"), F.lit(_OFFERED).alias("_stage")
-    )
+    offered = batches.where(all_present(*identity)).withColumn("_token", token)
+    offers = offered.select(*identity, turn, "_token", F.lit(_OFFERED).alias("_stage"))
     if stored is not None:
         current = current_values(stored.where(all_present(*identity)), identity)
-        history = current.groupBy(*identity).agg(
-            F.collect_set(token).alias("_values"), F.lit(_STORED).alias("_stage")
-        )
+        history = current.select(*identity, token.alias("_token"), F.lit(_STORED).alias("_stage"))
         offers = offers.unionByName(history, allowMissingColumns=True)
 
-    ordering = Ordering(identity, ["_stage", turn])
-    ordinary, pieces = split_groups(offers, ordering, sized_by=attributable)
+    offers, ordering = materialize(offers.distinct()), Ordering(identity, ["_stage", turn])
+    conflicts = offers.groupBy(*ordering.columns).count().where(F.col("count") > 1)
+    disputed = materialize(conflicts.select(*identity).distinct())
+    accepted = _changes_of_one_value(join_groups(offers, disputed, identity, "left_anti"), ordering)
+    if not disputed.isEmpty():
+        several = join_groups(offers, disputed, identity, "left_semi")
+        accepted = accepted.unionByName(_changes_of_several_values(several, ordering))
+    verdicts = accepted.where(F.col("_stage") == _OFFERED).drop("_stage")
+    changed = join_groups(offered, verdicts, verdicts.columns, "left_semi").drop("_token")
+    return changed.unionByName(batches.where(~all_present(*identity)))
+
+
+def _changes_of_one_value(offers: DataFrame, ordering: Ordering) -> DataFrame:
+    """Where every turn has one value, the one before is current whether it was stored or not."""
+    token = F.col("_token")
+    followed = with_running(offers, ordering, {"_before": previous(token)})
+    return followed.where((token == _MISSING) | ~token.eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def _changes_of_several_values(offers: DataFrame, ordering: Ordering) -> DataFrame:
+    """Follow histories in which some turn has conflicting values.
+
+    Values that occur in exactly the same turns share their fate, so they are followed as one
+    kind, named by a hash of those turns. A turn's million values are then still a few kinds.
+    """
+    value, offer = [*ordering.keys, "_token"], [*ordering.columns, "_kind"]
+    turns = F.bit_xor(F.xxhash64(*ordering.by)).cast("string")
+    kind = F.when(F.col("_token") == _MISSING, _MISSING).otherwise(turns).alias("_kind")
+    sorted_out = materialize(join_groups(offers, offers.groupBy(*value).agg(kind), value))
+    kinds = sorted_out.groupBy(*ordering.columns).agg(F.collect_set("_kind").alias("_values"))
+    ordinary, pieces = split_groups(kinds, ordering, sized_by=sorted_out)
     accepted = _accept_changes(ordinary, ordering)
     if pieces is not None:
         accepted = accepted.unionByName(_accept_in_pieces(pieces, ordering))
-    verdicts = accepted.select(*identity, turn, F.explode("_values").alias("_token"))
-    offered = attributable.withColumn("_token", token)
-    changed = join_groups(offered, verdicts, verdicts.columns, "left_semi").drop("_token")
-    return changed.unionByName(batches.where(~all_present(*identity)))
+    verdicts = accepted.select(*ordering.columns, F.explode("_values").alias("_kind"))
+    return join_groups(sorted_out, verdicts, offer, "left_semi").drop("_kind")
 
 
 def _accept_changes(offers: DataFrame, ordering: Ordering) -> DataFrame:

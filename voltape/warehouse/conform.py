@@ -22,18 +22,27 @@ SINGLE_PRECISION_FACTS = {
     "fact_consumption_actual",
 }
 
+# These columns hold times, as do all whose names end in _datetime.
+TIME_COLUMNS = {"datetime", "datetime_begin", "datetime_end", "datetime_forecast"}
 
-def conform_batch(
+
+def fact_types(
     batch: DataFrame, table_name: str, overrides: Mapping[str, DataType] | None = None
-) -> DataFrame:
-    """Type a batch by its column names. ``overrides`` win, and other columns stay as they are."""
-    # A column takes the type of the first word here that its name contains.
-    by_word = {
-        "datetime": TIME,
-        "dim_": TEXT,
+) -> dict[str, DataType]:
+    """The types that a batch's column names imply. ``overrides`` win."""
+    single = table_name.rpartition(".")[2] in SINGLE_PRECISION_FACTS
+    times = (name for name in batch.columns if name in TIME_COLUMNS or name.endswith("_datetime"))
+    return {
+        **dict.fromkeys(times, TIME),
+        **{name: TEXT for name in batch.columns if name.startswith("dim_")},
         "block_id": DECIMAL,
-        VALUE: FLOAT if table_name.rpartition(".")[2] in SINGLE_PRECISION_FACTS else DECIMAL,
+        VALUE: FLOAT if single else DECIMAL,
+        **(overrides or {}),
     }
-    matches = {name: [word for word in by_word if word in name] for name in batch.columns}
-    by_name = {name: by_word[words[0]] for name, words in matches.items() if words}
-    return with_types(batch, {**by_name, **(overrides or {})})
+
+
+def conform_batch(
+    batch: DataFrame, table_name: str, overrides: Mapping[str, DataType] | None = None
+) -> DataFrame:
+    """Give a batch its ``fact_types``. Other columns stay as they are."""
+    return with_types(batch, fact_types(batch, table_name, overrides))

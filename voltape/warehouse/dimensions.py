@@ -1,20 +1,23 @@
 """Looking up dimension members and their surrogate keys.
 
 A fact column ``dim_<x>_sk`` refers to dimension x; a further suffix, such as ``_from``, names the
-role it plays. Areas and grids have a register each, and the small dimensions share one table.
+role it plays. The dimension is the table ``dim_<x>``, with the columns ``dim_<x>_sk`` and ``<x>``.
+Small dimensions without a table of their own may share the table ``dim_labels``.
 Nothing is broadcast by hint: Spark does so once it has checked a table's size.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.names import AREA, GRID
+from voltape.sources.schemas import SCHEMAS
 from voltape.sources.tables import read_table
+from voltape.workspace.files import Folder
 
 REGISTERS = (AREA, GRID)
 
@@ -37,26 +40,42 @@ def as_key_columns(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 class Dimensions:
-    """The dimension tables, given as a function from a table's name to its rows."""
+    """The dimension tables, given as a function from a table's name to its rows.
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    Unless ``has_table`` denies a name, every dimension is expected in its own table.
+    """
+
+    def __init__(
+        self, table: Callable[[str], DataFrame], has_table: Callable[[str], bool] | None = None
+    ):
         self._table = cache(table)
+        self._has_table = has_table or (lambda name: True)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The dimensions in a folder. Each table is opened when it is first needed."""
-        return cls(partial(read_table, spark, data_dir))
+
+        def table(name: str) -> DataFrame:
+            if name in SCHEMAS:
+                return read_table(spark, data_dir, name)
+            return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+        return cls(table, lambda name: Folder(spark, data_dir).holds(f"{name}.parquet"))
 
     def members(self, dimension: str, by_eic: bool = False) -> DataFrame:
         """Each ``member`` and its ``key``. With ``by_eic``, registers go by their EIC codes."""
-        if dimension in REGISTERS:
-            rows = self._table(f"dim_{dimension}")
-            member, key = "eic_code" if by_eic else dimension, key_column(dimension)
+        if dimension in REGISTERS or self._has_table(f"dim_{dimension}"):
+            rows, key = self._table(f"dim_{dimension}"), key_column(dimension)
+            member = "eic_code" if by_eic and dimension in REGISTERS else dimension
         else:
             rows = self._table("dim_labels").where(F.col("dim_name") == dimension)
             member, key = "label", "label_sk"
         return rows.select(F.col(member).alias("member"), F.col(key).alias("key"))
 
+    def key_of(self, dimension: str, member: str) -> int | None:
+        """The least key of one member, looked up now; None if it is unknown."""
+        return self.members(dimension).where(F.col("member") == member).agg(F.min("key")).first()[0]
+
     def resolve(self, batch: DataFrame, by_eic: bool = False) -> DataFrame:
         """Replace the members in all key columns by their keys, matching text exactly.
 
@@ -70,9 +89,12 @@ class Dimensions:
             resolved = keyed.drop(column).withColumnRenamed("_key", column)
         return resolved.select(*batch.columns)
 
-    def with_names(self, facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-        """Replace keys by columns of member names. Facts with an unknown key drop out."""
+    def with_names(
+        self, facts: DataFrame, dimensions: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Replace keys by member names. A "left" join keeps facts with an unknown key."""
         for dimension in dimensions:
             column = key_column(dimension)
-            facts = facts.join(self.members(dimension).toDF(dimension, column), column).drop(column)
+            names = self.members(dimension).toDF(dimension, column)
+            facts = facts.join(names, column, how).drop(column)
         return facts

@@ -5,7 +5,7 @@ None updates or deletes. Each load is stored whole or not at all, and failures p
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from voltape.functions.columns import all_present, require_columns
-from voltape.functions.parsing import with_types
+from voltape.functions.numbers import sum_or_zero
+from voltape.functions.parsing import conversions
 from voltape.functions.times import EPOCH, micros
 from voltape.names import INSERTED, PERIOD, UPDATED, VALUE
 from voltape.operators.groups import Ordering
 from voltape.operators.picking import first_row
-from voltape.operators.spans import time_span
+from voltape.operators.spans import TimeSpan, span_measures, time_span
 from voltape.sources.csv import NULL_TEXT
 from voltape.sources.schemas import SCHEMAS, TEXT, types_of
 from voltape.sources.store import AppendTable, Table, scratch_table
 from voltape.sources.tables import read_table
 from voltape.warehouse.changes import identity_of, new_or_changed
-from voltape.warehouse.conform import conform_batch
+from voltape.warehouse.conform import fact_types
 from voltape.warehouse.dimensions import Dimensions
 
 FACT_ID = "fact_id"
@@ -35,11 +36,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a load was offered and stored, and the stored ones as read back."""
+    """How many rows a load was offered and stored, and the stored ones as read back.
+
+    ``n_unfit`` counts the offered values that became null because they don't fit their type.
+    """
 
     n_offered: int
     n_appended: int
     rows: DataFrame
+    n_unfit: int = 0
 
     @property
     def facts(self) -> DataFrame:
@@ -66,16 +71,17 @@ def store(
     """Append the rows, giving them the table's ``key`` and audit stamps unless they have them.
 
     Keys are unique but not consecutive. Keys and stamps exceed all stored ones, whatever the
-    clock says. A row's stamp is ``revision`` microseconds later still.
+    clock says. A row's stamp is ``revision`` microseconds later still. Whatever the table fills
+    by itself is left to it.
     """
-    lacking = {key, INSERTED, UPDATED} & set(table.schema.names) - set(rows.columns)
+    lacking = set(table.schema.names) - {*rows.columns, *table.defaults}
     generated = {}
-    if lacking:
-        last_key, last_stamp = _high_water_marks(table, key)
-        now = max(micros(datetime.now(UTC) - EPOCH), last_stamp + 1)
-        stamp = F.timestamp_micros(F.lit(now) + revision)
-        new_key = F.monotonically_increasing_id() + (last_key + 1)
-        generated = {name: new_key if name == key else stamp for name in lacking}
+    if key in lacking:
+        generated[key] = F.monotonically_increasing_id() + ((table.greatest(key) or 0) + 1)
+    if stamps := lacking & {INSERTED, UPDATED}:
+        last_stamp = table.greatest(INSERTED) if INSERTED in table.schema.names else None
+        now = max(micros(datetime.now(UTC) - EPOCH), (last_stamp or 0) + 1)
+        generated |= dict.fromkeys(stamps, F.timestamp_micros(F.lit(now) + revision))
     load = table.append(rows, generated)
     log.info("%s: appended %d of %d offered rows", table.name, load.n_rows, n_offered)
     return LoadReport(n_offered, load.n_rows, load.rows)
@@ -103,11 +109,10 @@ def append_changed_facts(
     """
     require_columns(batch, [PERIOD, VALUE], f"the batch for {table.name}")
     _reject_unknown_columns(batch, table)
-    typed = conform_batch(batch, table.name, types)
-    span = time_span(typed, PERIOD)
+    typed, span, n_unfit = _typed(batch, fact_types(batch, table.name, types), table)
     keyed = dimensions.resolve(typed, by_eic)
     changed = new_or_changed(keyed, table.read(span), identity_of(keyed, uncompared), null_safe)
-    return store(changed, table, span.n_rows)
+    return replace(store(changed, table, span.n_rows), n_unfit=n_unfit)
 
 
 def insert_absent(
@@ -116,36 +121,36 @@ def insert_absent(
     conflict_key: Sequence[str],
     offered_by: Sequence[str] = (),
     key: str = FACT_ID,
+    same_period: bool = False,
 ) -> LoadReport:
-    """Insert each row unless its conflict key is stored or comes earlier in the batch.
+    """Insert one row for each conflict key that isn't stored: the first by ``offered_by``.
 
-    ``offered_by`` orders the batch; without it, rows that share a conflict key must be copies.
-    A key with a null part never conflicts. In a partitioned table, rows that conflict must share
-    their period, and only the batch's range of periods is read.
+    Among rows that tie on that, the least by its other columns is taken. A key with a null part
+    never conflicts. Only the batch's range of periods is searched if the table's period is part
+    of the key, or if ``same_period`` promises that rows with equal keys share it.
     """
     require_columns(batch, [*conflict_key, *offered_by], f"the batch for {table.name}")
     _reject_unknown_columns(batch, table)
-    span = time_span(batch, table.period) if table.period else None
+    by_period = table.period is not None and (same_period or table.period in conflict_key)
+    span = time_span(batch, table.period) if by_period else None
     complete = all_present(*conflict_key)
-    keyed = batch.where(complete)
-    once = first_row(keyed, Ordering(conflict_key, offered_by)) if offered_by else keyed.distinct()
+    others = [name for name in batch.columns if name not in (*conflict_key, *offered_by)]
+    once = first_row(batch.where(complete), Ordering(conflict_key, [*offered_by, *others]))
     absent = once.join(table.read(span), list(conflict_key), "left_anti")
     n_offered = span.n_rows if span else batch.count()
     return store(absent.unionByName(batch.where(~complete)), table, n_offered, key)
 
 
 def append_all(batch: DataFrame, table: Table) -> LoadReport:
-    """Append every row, typed like the table. Columns match by name; absent ones are null.
+    """Append every row, typed like the table. Columns match by name; the table fills absent ones.
 
     The exact text ``None`` means null, as it does in batches handed over as CSV.
     """
     _reject_unknown_columns(batch, table)
     texts = [field.name for field in batch.schema if field.dataType == TEXT]
-    absent = set(table.schema.names) - {*batch.columns, *GENERATED}
     cleaned = batch.withColumns({name: F.nullif(name, F.lit(NULL_TEXT)) for name in texts})
-    whole = cleaned.withColumns({name: F.lit(None) for name in absent})
-    typed = with_types(whole, types_of(table.schema))
-    return store(typed, table, batch.count())
+    typed, span, n_unfit = _typed(cleaned, types_of(table.schema), table)
+    return replace(store(typed, table, span.n_rows), n_unfit=n_unfit)
 
 
 def _reject_unknown_columns(batch: DataFrame, table: Table) -> None:
@@ -154,9 +159,16 @@ def _reject_unknown_columns(batch: DataFrame, table: Table) -> None:
         raise ValueError(f"{table.name} has no columns named {', '.join(unknown)}")
 
 
-def _high_water_marks(table: Table, key: str) -> tuple[int, int]:
-    """The greatest stored key and insert time, or 0 for either if there is none."""
-    marks = {key: F.max(key), INSERTED: F.unix_micros(F.max(INSERTED))}
-    present = [mark.alias(name) for name, mark in marks.items() if name in table.schema.names]
-    found = table.read_newest().agg(F.count("*"), *present).first().asDict()
-    return found.get(key) or 0, found.get(INSERTED) or 0
+def _typed(
+    batch: DataFrame, types: Mapping[str, DataType], table: Table
+) -> tuple[DataFrame, TimeSpan, int]:
+    """The typed batch, and from one pass over it, its span and the values that typing loses."""
+    converted = conversions(batch, types)
+    lost = (all_present(name) & value.isNull() for name, value in converted.items())
+    n_lost = sum((is_lost.cast("int") for is_lost in lost), F.lit(0))
+    period = converted.get(PERIOD, F.lit(None)).try_cast("timestamp")
+    measured = batch.select(period.alias(PERIOD), n_lost.alias("n_lost"))
+    *span, n_unfit = measured.agg(*span_measures(PERIOD), sum_or_zero("n_lost")).first()
+    if n_unfit:
+        log.warning("%s: %d offered values don't fit their type and are null", table.name, n_unfit)
+    return batch.withColumns(converted), TimeSpan(*span), n_unfit

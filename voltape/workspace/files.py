@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and Parquet output to them."""
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,21 @@ class Folder:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern below the folder."""
-        return len(self._system.globStatus(self._location.suffix(f"/{pattern}")) or ())
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies inside."""
+        return self._system.exists(self._location.suffix(f"/{name}"))
+
+    def read_note(self, name: str) -> dict:
+        """A small JSON file inside; empty if it is missing, or was left empty by a failure."""
+        if not self.holds(name):
+            return {}
+        with closing(self._system.open(self._location.suffix(f"/{name}"))) as stream:
+            return json.loads(stream.readAllBytes() or b"{}")
+
+    def write_note(self, name: str, content: Mapping) -> None:
+        """Write or replace a small JSON file inside."""
+        with closing(self._system.create(self._location.suffix(f"/{name}"), True)) as stream:
+            stream.write(json.dumps(content).encode())
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder another name, which must be free."""

@@ -1,7 +1,7 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -36,7 +36,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, now, and continue from a written copy.
 
     This cuts the lineage and pins values that would differ on recomputation. It also gives
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
