@@ -1,7 +1,12 @@
-"""The indicators straight from their definitions, slowly."""
+"""The indicators and the Huber line straight from their definitions, slowly."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+
+_HALVINGS = 50
+
 
 def volume_vwaps(trades: list[tuple], window: float) -> list[float | None]:
     """Each (price, MW) trade is weighted by its overlap with the last ``window`` MW."""
@@ -41,3 +46,36 @@ def first_flag(trades: list[tuple], spot: float) -> int | None:
         if None not in values and min(short - long - 5, short - spot, fast - slow) > 1e-9:
             return position
     return None
+
+
+def huber_line(x: np.ndarray, y: np.ndarray, delta: float) -> tuple[float, float, float]:
+    """The intercept, slope and mean loss. The values of ``x`` must not all be equal.
+
+    The loss is convex, so its derivatives change sign once, and bisection finds where. Unlike
+    reweighting, this takes no longer when a few wild points are all there is.
+    """
+    centred = x - x.mean()
+
+    def level_at(slope: float) -> float:
+        rest = y - slope * centred
+        return _root(lambda level: np.clip(rest - level, -delta, delta).sum(), np.median(rest))
+
+    def pull_on(slope: float) -> float:
+        return (np.clip(y - slope * centred - level_at(slope), -delta, delta) * centred).sum()
+
+    slope = _root(pull_on, 1.0)
+    intercept = level_at(slope) - slope * x.mean()
+    miss = np.abs(y - intercept - slope * x)
+    capped = np.minimum(miss, delta)
+    return intercept, slope, (capped * (miss - capped / 2)).mean()
+
+
+def _root(falling: Callable[[float], float], guess: float) -> float:
+    """Where a function that never rises passes through zero."""
+    reach = 1.0
+    while falling(guess - reach) < 0 or falling(guess + reach) > 0:
+        reach *= 4
+    for _ in range(_HALVINGS):
+        reach /= 2
+        guess += reach * np.sign(falling(guess))
+    return guess

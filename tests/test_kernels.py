@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from voltape.kernels.huber import huber_line
 from voltape.kernels.networks import imports_by_origin, least_connected
 from voltape.kernels.polling import CONDITION_RECORD, TRADE_RECORD, PollRule
 from voltape.kernels.scans import Ema, RowNumber, ScanSet, VolumeVwap
@@ -150,7 +149,7 @@ def test_no_nearby_line_beats_the_huber_line(n_points):
     chance = np.random.default_rng(n_points)
     x = chance.uniform(3000, 6000, n_points)
     y = 1.02 * x + 300 * chance.standard_cauchy(n_points)
-    intercept, slope, loss = huber_line(x, y, 200)
+    intercept, slope, loss = brute_force.huber_line(x, y, 200)
 
     def loss_of(intercept, slope):
         miss = np.abs(y - intercept - slope * x)

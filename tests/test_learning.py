@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import huber_line
 from tests.builders import at, rows_of, table
 from tests.comparing import assert_same_rows, run_sql
 from voltape.catalog import all_jobs, sql_definition
@@ -145,20 +146,25 @@ def test_shapes_form_six_tight_clusters(curves):
     assert (days.distance**2).sum() <= 0.8 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
-def test_calibration_ignores_faults_whether_a_grid_is_split_or_not(spark, group_limit):
+def test_calibration_reaches_the_least_loss_on_faulty_and_on_wild_grids(spark):
     chance = np.random.default_rng(1)
     forecast = chance.uniform(3000, 6000, 600)
     actual = 50 + 1.03 * forecast + chance.normal(0, 60, 600)
     actual[:20], actual[20:30] = 0, 90_000
-    rows = [("G", *pair) for pair in zip(actual.tolist(), forecast.tolist(), strict=True)]
-    rows += [("constant", 1.0, 5.0), ("constant", 2.0, 5.0), ("constant", None, 6.0)]
-    pairs = spark.createDataFrame(rows, "power_grid string, actual double, forecast double")
-
-    [whole] = calibrate(pairs).collect()
-    group_limit(100)
-    [split] = calibrate(pairs).collect()
-    assert whole.slope == pytest.approx(1.03, abs=0.01)
-    assert (split.n_periods, split.mean_loss) == (600, pytest.approx(whole.mean_loss, rel=1e-7))
+    grids = {"faulty": (forecast, actual)}
+    for nth, size in enumerate([2, 3, 4, 5, 8, 200] * 3):
+        wild = forecast[:size] + 300 * 10 ** (nth // 6) * chance.standard_cauchy(size)
+        grids[f"wild {nth}"] = forecast[:size], wild
+    rows = [(name, *pair) for name, xy in grids.items() for pair in np.transpose(xy).tolist()]
+    rows += [("constant", 5.0, 1.0), ("constant", 5.0, 2.0), ("constant", 6.0, None)]
+    pairs = spark.createDataFrame(rows, "power_grid string, forecast double, actual double")
+
+    lines = {line.power_grid: line for line in calibrate(pairs).collect()}
+    assert lines["faulty"].n_periods == 600
+    assert lines["faulty"].slope == pytest.approx(1.03, abs=0.01)
+    least = {name: huber_line(*points, 200)[2] for name, points in grids.items()}
+    found = {name: line.mean_loss for name, line in lines.items()}
+    assert found == pytest.approx(least, rel=1e-7, abs=1e-9)
 
 
 def test_planted_regimes_are_found_and_the_held_out_hours_teach_nothing(spark):

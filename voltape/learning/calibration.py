@@ -1,55 +1,49 @@
 """Each grid's line from forecast to metered load, fitted so that faulty readings can't bend it."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
 from voltape.functions.columns import all_present, has_labels
-from voltape.kernels.huber import huber_line
 from voltape.names import GRID
-from voltape.operators.groups import apply_to_groups, join_groups, max_group_rows
+from voltape.operators.groups import Ordering, join_groups
+from voltape.operators.picking import first_row
 from voltape.plans.load.error import LOAD_SERIES, SIDES, read_load
 from voltape.plans.load.series import both_sides, side_by_side
-from voltape.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from voltape.workspace.scratch import materialize
 
-LINES = schema_of(
-    power_grid=TEXT, n_periods=BIGINT, intercept=DOUBLE, slope=DOUBLE, mean_loss=DOUBLE
-)
-
-# Reweighting ends once a step lowers no grid's loss by more than this share.
-_SETTLED = 1e-9
+# The fit ends once a pass lowers no grid's loss by more than this share.
+_SETTLED = 1e-8
+_MOST_PASSES = 200
+# How much of their weight the outliers keep in a step. With all of it, the step is that of
+# reweighted least squares, which never raises the loss; with none, it is Newton's.
+_DAMPINGS = [4.0**-power for power in range(8)]
+_GRID_COLUMNS = [GRID, "n_periods", "pivot", "loss_before"]
 
 
 def calibrate(pairs: DataFrame, delta: float = 200) -> DataFrame:
     """Per grid with two different forecasts, the line of ``actual`` with the least Huber loss.
 
-    Residuals count squared up to ``delta`` MW and linearly beyond. A grid that fits one task is
-    solved there; a larger one is fitted by repeated aggregation.
+    Residuals count squared up to ``delta`` MW and linearly beyond. The fit starts from the line
+    on which forecasts are right. Each pass is one partial aggregate over all rows, so no grid is
+    ever gathered: it tries a few damped Newton steps side by side and keeps the best.
     """
-
-    def fit_whole(rows: pa.Table) -> pa.Table:
-        line = huber_line(np.asarray(rows["forecast"]), np.asarray(rows["actual"]), delta)
-        columns = [rows[GRID][:1], [rows.num_rows], *([value] for value in line)]
-        return pa.table(columns, LINES.names)
-
     pairs = materialize(pairs.where(all_present(*SIDES)).select(GRID, *SIDES))
-    grids = (
-        pairs.groupBy(GRID)
-        .agg(
-            F.count("*").alias("n_periods"),
-            F.avg("forecast").alias("pivot"),
-            (F.max("forecast") > F.min("forecast")).alias("varies"),
-        )
-        .where("varies")
+    grids = pairs.groupBy(GRID).agg(
+        F.count("*").alias("n_periods"),
+        F.avg("forecast").alias("pivot"),
+        F.lit(float("inf")).alias("loss_before"),
+        (F.max("forecast") > F.min("forecast")).alias("varies"),
     )
-    is_large = F.col("n_periods") > max_group_rows(pairs.sparkSession)
-    ordinary = join_groups(pairs, grids.where(~is_large), [GRID], "left_semi")
-    lines = apply_to_groups(ordinary, [GRID], fit_whole, LINES)
-    large = grids.where(is_large)
-    return lines if large.isEmpty() else lines.unionByName(_fit_by_reweighting(pairs, large, delta))
+    lines = grids.where("varies").withColumns({"level": F.col("pivot"), "slope": F.lit(1.0)})
+    for _ in range(_MOST_PASSES):
+        best = materialize(_best_lines(join_groups(pairs, lines, [GRID]), delta))
+        if best.where(F.col("mean_loss") < (1 - _SETTLED) * F.col("loss_before")).isEmpty():
+            intercept = (F.col("level") - F.col("slope") * F.col("pivot")).alias("intercept")
+            return best.select(GRID, "n_periods", intercept, "slope", "mean_loss")
+        tried = best.withColumn("loss_before", F.col("mean_loss"))
+        lines = tried.select(*_GRID_COLUMNS, F.inline(F.array_distinct("steps")))
+    raise ArithmeticError(f"the calibration has not settled after {_MOST_PASSES} passes")
 
 
 @job
@@ -59,31 +53,30 @@ def robust_load_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(side_by_side(revisions))
 
 
-def _fit_by_reweighting(pairs: DataFrame, grids: DataFrame, delta: float) -> DataFrame:
-    """Iteratively reweighted least squares, starting from the line on which forecasts are right."""
-    grid = [GRID, "n_periods", "pivot"]
-    residual = F.col("actual") - F.col("intercept") - F.col("slope") * F.col("forecast")
-    capped = F.least(F.abs(residual), F.lit(delta))
-    weight = delta / F.greatest(F.abs(residual), F.lit(delta))
+def _best_lines(tried: DataFrame, delta: float) -> DataFrame:
+    """Each grid's line with the least loss, and the ``steps`` to try next, itself among them."""
     x = F.col("forecast") - F.col("pivot")
-    mean_x, mean_r, mean_xx, mean_xr = (
-        F.sum(weight * term) / F.sum(weight) for term in (x, residual, x * x, x * residual)
+    residual = F.col("actual") - F.col("level") - F.col("slope") * x
+    miss = F.abs(residual)
+    capped, weight = F.least(miss, F.lit(delta)), delta / F.greatest(miss, F.lit(delta))
+
+    def moments(weights: Column) -> Column:
+        return F.array(*(F.zeroifnull(F.sum(weights * term)) for term in (1.0, x, x * x)))
+
+    sums = tried.groupBy(*_GRID_COLUMNS, "level", "slope").agg(
+        F.avg(capped * (miss - capped / 2)).alias("mean_loss"),
+        moments(weight * residual).alias("pull"),
+        moments(F.when(miss <= delta, weight)).alias("near"),
+        moments(F.when(miss > delta, weight)).alias("far"),
     )
-    tilt = F.zeroifnull(F.try_divide(mean_xr - mean_x * mean_r, mean_xx - mean_x * mean_x))
-    lift = mean_r - tilt * (mean_x + F.col("pivot"))
+    steps = F.array_append(F.transform(F.lit(_DAMPINGS), _step), F.struct("level", "slope"))
+    best = first_row(sums, Ordering([GRID], ["mean_loss", "level", "slope"]))
+    return best.withColumn("steps", steps)
+
 
-    start = {"intercept": F.lit(0.0), "slope": F.lit(1.0), "loss_before": F.lit(np.inf)}
-    lines = grids.select(*grid).withColumns(start)
-    while True:
-        step = materialize(
-            join_groups(pairs, lines, [GRID])
-            .groupBy(*lines.columns)
-            .agg(
-                F.avg(capped * (F.abs(residual) - capped / 2)).alias("mean_loss"),
-                (F.col("intercept") + lift).alias("next_intercept"),
-                (F.col("slope") + tilt).alias("next_slope"),
-            )
-        )
-        if step.where(F.col("mean_loss") < (1 - _SETTLED) * F.col("loss_before")).isEmpty():
-            return step.select(*LINES.names)
-        lines = step.select(*grid, "next_intercept", "next_slope", "mean_loss").toDF(*lines.columns)
+def _step(damping: Column) -> Column:
+    w, wx, wxx = (F.col("near")[power] + damping * F.col("far")[power] for power in range(3))
+    lift, turn = F.col("pull")[0], F.col("pull")[1]
+    tilt = F.zeroifnull(F.try_divide(w * turn - wx * lift, w * wxx - wx * wx))
+    level = F.col("level") + (lift - wx * tilt) / w
+    return F.struct(level.alias("level"), (F.col("slope") + tilt).alias("slope"))

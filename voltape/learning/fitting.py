@@ -5,6 +5,7 @@ stored as text and applied to a stream.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,6 +26,8 @@ PLAUSIBLE_RANGES = 4.0
 # Keeps a fit well-posed when features are constant or repeat each other.
 RIDGE = 1e-4
 
+_MOST_PASSES = 500
+
 _QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -140,7 +143,9 @@ def fit_centres(training: DataFrame, point: str, k: int, seed: int = 1) -> list[
         return []
     vectors = training.select(array_to_vector(F.col(point)).alias("features"))
     # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=k, seed=seed, maxIter=60, solver="row").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=_MOST_PASSES, solver="row").fit(vectors)
+    if model.summary.numIter == _MOST_PASSES:
+        warnings.warn(f"k-means has not converged after {_MOST_PASSES} passes", stacklevel=2)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
