@@ -11,7 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import at, one_delivery, rows_of, small_dimensions
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
+from voltape.catalog import sql_definition
 from voltape.plans.market.validation import read_trading, store_validated
 from voltape.plans.signal.momentum import find_signals
 from voltape.plans.signal.publish import publish_signals
@@ -22,6 +23,7 @@ from voltape.plans.warehouse.maintenance import (
     register_new_labels,
     without_idle_revisions,
 )
+from voltape.plans.warehouse.star import build_star_warehouse
 from voltape.sources.jdbc import Database, DatabaseTable
 from voltape.sources.schemas import AUDIT_COLUMNS, BIGINT, DOUBLE, FLOAT, TEXT, TIME, schema_of
 from voltape.sources.store import scratch_table
@@ -236,3 +238,73 @@ def test_every_trade_is_valid_or_quarantined_with_a_reason(spark, odd_dir, tmp_p
     stored = rows_of(valid.rows, "trade_id") + rows_of(quarantine.rows, "trade_id")
     assert sorted(stored) == sorted(set(rows_of(trades, "trade_id")))
     assert len(set(rows_of(quarantine.rows, "reason")) - {(None,)}) == 6
+
+
+def test_a_conflict_key_is_stored_once_whatever_its_other_columns_and_period(spark):
+    schema = schema_of(key=BIGINT, value=TEXT, datetime_begin=TIME)
+    table = scratch_table(spark, "pairs", schema, "datetime_begin")
+    for rows in [(1, "b", NOON), (1, "a", NOON)], [(1, "c", NOON + timedelta(days=3))]:
+        insert_absent(spark.createDataFrame(rows, schema), table, ["key"])
+    assert rows_of(table.read()) == [(1, "a", NOON)]
+
+
+@pytest.mark.parametrize("target", ["parquet_table", "database_table"])
+def test_generated_ids_and_stamps_exceed_those_of_all_earlier_loads(spark, request, target):
+    table, future = request.getfixturevalue(target), NOON + timedelta(days=40_000)
+    for rows in [(2, NOON), (3, future)], [(1, NOON)]:
+        append_all(spark.createDataFrame(rows, ["fact_id", "row_insert_datetime"]), table)
+    report = append_all(spark.createDataFrame([("no id",)], ["scenario"]), table)
+    [(fact_id, stamp)] = rows_of(report.rows, "fact_id", "row_insert_datetime")
+    assert fact_id > 3 and stamp > future
+
+
+def test_a_database_keeps_its_own_ids_and_defaults(spark):
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+    definition = """
+        CREATE TABLE readings (
+            fact_id BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 50),
+            "Unit" VARCHAR(9) DEFAULT 'MW',
+            row_insert_datetime TIMESTAMP DEFAULT '2001-06-01 00:00:00', fact_value DOUBLE
+        )
+    """
+    database.execute(spark, definition)
+    table = DatabaseTable(spark, database, "readings")
+    append_all(spark.createDataFrame([(1.0,)], ["fact_value"]), table)
+    append_all(spark.createDataFrame([(2.0, None)], "fact_value double, unit string"), table)
+    stored = table.read().withColumn("year", F.year("row_insert_datetime"))
+    assert rows_of(stored, "fact_id", "unit", "year") == [(50, "MW", 2001), (51, None, 2001)]
+
+
+def test_a_dimension_with_its_own_table_is_resolved_there(spark, tmp_path):
+    members = spark.createDataFrame([(7, "WIND"), (5, "WIND")], ["dim_fuel_type_sk", "fuel_type"])
+    members.write.parquet(f"{tmp_path}/dim_fuel_type.parquet")
+    batch = spark.createDataFrame([("WIND",), ("wind",)], ["dim_fuel_type_sk"])
+    resolved = Dimensions.read(spark, str(tmp_path)).resolve(batch, by_eic=True)
+    assert rows_of(resolved) == [(None,), (5,)]
+
+
+def test_typing_goes_by_whole_names_and_reports_what_it_loses(spark, parquet_table):
+    texts = [("MW", "meter", "x", "y")]
+    names = ["fact_value_unit", "datetime_source", "block_id_kind", "n_dim_rows"]
+    batch = spark.createDataFrame(texts, names)
+    assert rows_of(conform_batch(batch, "fact_signal")) == texts
+    rows = [("noon", "1"), ("2025-10-26", "12,5"), ("2025-10-26", None)]
+    batch = spark.createDataFrame(rows, ["datetime_begin", "fact_value"])
+    assert append_changed_facts(batch, parquet_table, small_dimensions(spark)).n_unfit == 2
+
+
+def test_a_batch_may_offer_very_many_values_for_one_fact(spark):
+    def batch(turn, first, end):
+        columns = "'hot' AS fact", f"{turn} AS turn", "id AS fact_value"
+        return spark.range(first, end).selectExpr(*columns)
+
+    batches = batch(1, 0, 40_000).union(batch(2, 10_000, 50_000)).union(batch(3, 0, 45_000))
+    changed = changed_in_turn(batches, ["fact"], "turn").groupBy("turn").count()
+    assert rows_of(changed) == [(1, 40_000), (2, 10_000), (3, 40_000)]
+
+
+def test_the_star_warehouse_serves_every_feed_row_under_a_new_id(spark, odd_dir):
+    facts = build_star_warehouse(spark, odd_dir).toArrow()
+    expected = run_sql(odd_dir, sql_definition("named_series_facts"))
+    assert_same_rows(facts.drop_columns("fact_id"), expected)
+    assert len(facts["fact_id"].drop_null().unique()) == facts.num_rows
