@@ -183,7 +183,8 @@ def mix_sources(
             yield pa.record_batch({**slots, "source": sources.take(slots["source"])})
 
     slots = streams.docs.sparkSession.range(schedule.n_shards()).mapInArrow(fill_shards, _SLOTS)
-    return Mixture(streams, dict(zip(names, targets)), slots, block_length)
+    # Unless they are written, Spark takes the slots for as few as the shards, and broadcasts them.
+    return Mixture(streams, dict(zip(names, targets)), materialize(slots), block_length)
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
