@@ -52,7 +52,8 @@ def test_all_stages_but_the_last_keep_the_columns(results):
 def test_mixing_repeats_some_documents_and_keeps_the_number_of_words(results):
     counted = r"sum(regexp_count(text, '\\S+'))", "count(DISTINCT doc_id)"
     before, after = (docs.selectExpr(*counted).first() for docs in results[3:5])
-    assert after[0] == before[0] and after[1] < before[1]
+    rounding = results[3].select("source").distinct().count() / 2
+    assert abs(after[0] - before[0]) <= rounding and after[1] < before[1]
     assert not results[4].groupBy("doc_id", "text").count().where("count > 1").isEmpty()
 
 
