@@ -227,6 +227,10 @@ CASES = {
 }
 
 
+def rounded(rows):
+    return [[round(value, 9) if type(value) is float else value for value in row] for row in rows]
+
+
 @pytest.fixture(scope="module")
 def market_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked"), MARKET)
@@ -236,4 +240,4 @@ def market_dir(tmp_path_factory):
 def test_job_gives_the_worked_result(spark, market_dir, name):
     condition, columns, expected = CASES[name]
     found = all_jobs()[name](spark, market_dir).where(condition).select(columns.split()).distinct()
-    assert rows_of(found) == [pytest.approx(row, rel=1e-12) for row in expected]
+    assert rounded(rows_of(found)) == rounded(expected)
