@@ -34,7 +34,7 @@ def test_subwords_ignore_case_and_never_span_a_word_boundary():
 
 
 def test_logits_are_the_mean_over_all_subwords_of_the_text(model):
-    texts = pa.array([prose(7, 300, "bb") + "\n" + prose(8, 100, "cc"), "ka"])
+    texts = pa.array([prose(7, 300, "bb") + "\n" + prose(8, 100, "cc"), "ka", "kitö" * 200_000])
     logits, counts, _ = model.evidence(texts)
     for row, (buckets, n) in enumerate(subword_bags(texts)):
         hidden = model.embeddings[:, buckets] @ n / n.sum()

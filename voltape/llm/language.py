@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltape.llm.arrays import segment_sums, softmax
+from voltape.llm.arrays import softmax
 from voltape.llm.corpus import uniform
-from voltape.llm.subwords import NO_SUBWORD, subword_bags, subword_buckets, train_softmax
+from voltape.llm.subwords import N_BUCKETS, NO_SUBWORD, subword_bags, subword_sums, train_softmax
 from voltape.llm.texts import Parts, map_texts, text_slices
 
 UNDETERMINED = "und"
@@ -62,15 +62,10 @@ class LanguageModel:
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's logits, its number of subwords, and the share of them seen in training."""
         words = Parts.words(texts)
-        buckets, lengths = subword_buckets(words.distinct)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return words.total(segment_sums(values.sum(axis=0, dtype=np.float32), lengths))
-
-        counts = total(buckets != NO_SUBWORD)
+        tables = np.arange(N_BUCKETS) != NO_SUBWORD, self.seen, *self.embeddings
+        counts, n_seen, *hidden = map(words.total, subword_sums(words.distinct, tables))
         base = np.maximum(counts, 1)
-        hidden = np.column_stack([total(row.take(buckets)) / base for row in self.embeddings])
-        return hidden @ self.output, counts, total(self.seen.take(buckets)) / base
+        return (hidden / base).T @ self.output, counts, n_seen / base
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         lettered = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))

@@ -1,51 +1,45 @@
 """Hashed character n-grams of words, and a softmax over their averaged embeddings."""
 
 import unicodedata
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voltape.llm.arrays import softmax
+from voltape.llm.arrays import segment_sums, softmax
 from voltape.llm.texts import map_characters
 
 N_BUCKETS = 1 << 18
 NO_SUBWORD = 0
 
 _LONGEST_SUBWORD = 4
+_POSITIONS_AT_ONCE = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.05
 
 
-def subword_buckets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams at each position of the strings, and each string's positions.
+def subword_sums(strings: pa.Array, tables: Sequence[np.ndarray]) -> np.ndarray:
+    """For each table of values by bucket, a row with the sum over each string's subwords.
 
-    There is one row of buckets for each n. Case is ignored, and anything but a letter is a word
-    boundary. An n-gram may begin or end with a boundary; one that spans it is ``NO_SUBWORD``.
+    The characters are read a stretch at a time, so even a huge word needs little memory.
     """
-    padded = pc.binary_join_element_wise(" ", strings.cast(pa.string()), " ", "")
-    codes = map_characters(padded, _letter_code).astype(np.uint64)
-    size = len(codes)
-    codes = np.pad(codes, (0, _LONGEST_SUBWORD))
-    letters = codes > 0
-    hashes, inside = np.ones(size, np.uint64), np.ones(size, bool)
-    buckets = np.empty((_LONGEST_SUBWORD, size), np.intp)
-    for last in range(_LONGEST_SUBWORD):
-        hashes = (hashes + codes[last : last + size]) * _MULTIPLIER
-        if last < 2:
-            valid = letters[:size] | letters[last : last + size]
-        else:
-            valid = inside = inside & letters[last - 1 : last - 1 + size]
-        scaled = ((hashes >> 32) * (N_BUCKETS - 1) >> 32) + 1
-        buckets[last] = np.where(valid, scaled, NO_SUBWORD)
-    return buckets, np.asarray(pc.utf8_length(padded), np.int64)
+    codes, lengths = _letter_codes(strings)
+    bounds, sums = np.append(0, np.cumsum(lengths)), np.zeros((len(tables), len(strings)))
+    for first in range(0, len(codes), _POSITIONS_AT_ONCE):
+        end = first + _POSITIONS_AT_ONCE
+        buckets = _buckets(codes[first : end + _LONGEST_SUBWORD])[:, :_POSITIONS_AT_ONCE].copy()
+        inside = np.diff(np.clip(bounds, first, end))
+        for row, table in zip(sums, tables):
+            row += segment_sums(table.take(buckets).sum(axis=0, dtype=np.float32), inside)
+    return sums
 
 
 def subword_bags(strings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each string's different buckets, and how many of its subwords fall into each."""
-    buckets, lengths = subword_buckets(strings)
-    found = (part[part != NO_SUBWORD] for part in np.split(buckets, np.cumsum(lengths)[:-1], 1))
-    counted = (np.unique(part, return_counts=True) for part in found)
+    codes, lengths = _letter_codes(strings)
+    by_string = np.split(_buckets(codes), np.cumsum(lengths)[:-1], axis=1)
+    counted = (np.unique(own[own != NO_SUBWORD], return_counts=True) for own in by_string)
     return [(distinct.astype(np.int32), counts.astype(np.float32)) for distinct, counts in counted]
 
 
@@ -77,5 +71,35 @@ def train_softmax(
     return embeddings, output
 
 
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    """For each n, a row with the bucket of the n-gram that starts at each position.
+
+    An n-gram may begin or end with a word boundary; one that spans it is ``NO_SUBWORD``.
+    """
+    size = len(codes)
+    codes = np.pad(codes, (0, _LONGEST_SUBWORD)).astype(np.uint64)
+    letters = codes > 0
+    hashes, inside = np.ones(size, np.uint64), np.ones(size, bool)
+    buckets = np.empty((_LONGEST_SUBWORD, size), np.intp)
+    for last in range(_LONGEST_SUBWORD):
+        hashes = (hashes + codes[last : last + size]) * _MULTIPLIER
+        if last < 2:
+            valid = letters[:size] | letters[last : last + size]
+        else:
+            valid = inside = inside & letters[last - 1 : last - 1 + size]
+        scaled = ((hashes >> 32) * (N_BUCKETS - 1) >> 32) + 1
+        buckets[last] = np.where(valid, scaled, NO_SUBWORD)
+    return buckets
+
+
+def _letter_codes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The strings end to end, each between two word boundaries, and their lengths with those.
+
+    A letter's code ignores its case. Anything but a letter is a boundary, with the code 0.
+    """
+    padded = pc.binary_join_element_wise(" ", strings.cast(pa.string()), " ", "")
+    return map_characters(padded, _letter_code), np.asarray(pc.utf8_length(padded), np.int64)
+
+
 def _letter_code(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0

@@ -41,7 +41,8 @@ def utf8(texts: pa.Array) -> list[bytes]:
 def map_characters(strings: pa.Array, code_of: Callable[[str], int]) -> np.ndarray:
     """A code for every character of the strings, end to end. Each distinct one is asked once."""
     points = np.frombuffer("".join(strings.to_numpy(False)).encode("utf-32-le"), np.uint32)
-    codes = np.bincount(points)
+    codes = np.zeros(points.max(initial=0) + 1, np.int32)
+    codes[points] = 1
     present = np.flatnonzero(codes)
     codes[present] = [code_of(chr(point)) for point in present]
     return codes[points]
