@@ -5,10 +5,11 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltape.llm.chat import as_reply_chains, format_conversations
 from voltape.llm.corpus import Fold, read_corpus
 from voltape.llm.language import LanguageModel, fit_languages, identify_languages
 from voltape.llm.licenses import scan_licenses
-from voltape.llm.minhash import as_hex
+from voltape.llm.minhash import as_hex, with_fingerprints
 from voltape.llm.mixing import Mixture, lay_out, mix_sources
 from voltape.llm.neighbours import build_index, nearest_neighbours, usable_vectors
 from voltape.llm.quality import QualityModel, fit_quality, score_quality
@@ -94,6 +95,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text, with the spans of its loss mask."""
+    return format_conversations(as_reply_chains(read_corpus(spark, data_dir, "conversations")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's packed MinHash."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict by the site rules or, where none fits, by the rules for junk."""
     pages = read_corpus(spark, data_dir, "pages")
