@@ -4,7 +4,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from tests.builders import rows_of
-from tests.llm.samples import frame, with_clashing_columns
+from tests.llm.samples import frame, prose, with_clashing_columns
 from voltape.llm.corpus import read_corpus
 from voltape.workspace.scratch import materialize
 
@@ -61,6 +61,24 @@ def test_every_mixed_row_is_encoded(results):
     assert results[5].where("round_trip AND n_tokens > 0").count() == results[4].count()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [None, 1, 1, 4]),
+        ("language_id", [None, 1, 1, 4]),
+        ("simhash_near_dedup", [None, 1, 2, 4]),
+        ("mix_sources", [None, 1, 1, 4]),
+        ("sentencepiece_encode", [None, None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(), (None, prose(0)), (1, prose(1)), (1, prose(1)), (2, None), (3, "")]
+    docs = with_clashing_columns(frame(spark, [*rows, (4, prose(4, 100_000))]))
+    found = dict(STAGES)[name](spark, docs, str(tmp_path))
+    assert rows_of(found, "doc_id") == [(doc_id,) for doc_id in kept]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
