@@ -23,10 +23,13 @@ def drain(
     """
     spark, partition_by = stream.sparkSession, partition_by or {}
     rows = stream.withColumns(dict(partition_by))
+    n_cores = str(spark.sparkContext.defaultParallelism)
     settings = {
         **PARQUET_SETTINGS,
         # State can't be repartitioned later, nor coalesced while it runs.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": n_cores,
+        # A backlog would otherwise be listed by one task for each load.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores,
         # Without this, all rows of a busy session would be shuffled to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
