@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.samples import frame, runs_python, with_clashing_columns
-from voltape.llm.chat import ChatTemplate, as_reply_chains, format_conversations
+from voltape.llm.chat import ChatTemplate, format_conversations, format_transcripts
 from voltape.llm.reply_trees import best_paths
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
@@ -49,7 +49,9 @@ def test_the_better_answer_is_formatted_with_its_loss_span(spark):
     assert not runs_python(found)
 
 
-def test_broken_trees_have_defined_results(spark):
+@pytest.mark.parametrize("limit", [1_000, 2], ids=["ordinary", "large"])
+def test_broken_trees_have_defined_results(spark, group_limit, limit):
+    group_limit(limit)
     rows = [(1, 5, 404, float("nan"), "user", "orphan"), (1, 6, 5, None, None, None)]
     rows += [(2, 1, 3, 9.0, "user", "in"), (2, 2, 1, 9.0, "user", "a")]
     rows += [(2, 3, 2, 9.0, "user", "cycle")]
@@ -74,7 +76,7 @@ def test_hostile_content_is_read_back_exactly(spark):
         texts[2] *= 1 if conv_id else 2_000
         rows += [(conv_id, turn, *said) for turn, said in enumerate(zip(roles, texts))]
         expected[conv_id] = list(zip(roles, texts)), texts[0] + texts[2] + texts[3]
-    found = format_conversations(as_reply_chains(frame(spark, rows, TRANSCRIPTS)))
+    found = format_transcripts(frame(spark, rows, TRANSCRIPTS))
     assert read_back(found) == expected
     assert found.where(F.col("formatted").rlike(r"</s>|\[INST]")).isEmpty()
 
@@ -82,13 +84,16 @@ def test_hostile_content_is_read_back_exactly(spark):
 def test_transcripts_keep_repeated_and_unnumbered_turns(spark, group_limit):
     group_limit(2)
     rows = [(1, None, "user", "last"), *((1, 7, "user", text) for text in "baa")]
-    chains = as_reply_chains(with_clashing_columns(frame(spark, rows, TRANSCRIPTS)))
-    expected = [(1, None, "a"), (2, 1, "a"), (3, 2, "b"), (4, 3, "last")]
-    assert rows_of(chains, "message_id", "parent_id", "text") == expected
+    rows += [(None, 1, None, "x"), (None, 1, "x", None)]
+    found = read_back(format_transcripts(with_clashing_columns(frame(spark, rows, TRANSCRIPTS))))
+    assert found == {
+        1: ([("user", text) for text in ("a", "a", "b", "last")], ""),
+        None: ([("x", ""), ("", "x")], ""),
+    }
 
 
 def test_no_messages_make_no_conversations(spark):
-    assert format_conversations(as_reply_chains(frame(spark, [], TRANSCRIPTS))).isEmpty()
+    assert format_transcripts(frame(spark, [], TRANSCRIPTS)).isEmpty()
 
 
 @pytest.mark.parametrize("end", ["#", "<\\end>", "</s><s>"])

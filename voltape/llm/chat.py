@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from voltape.llm.corpus import let
 from voltape.llm.reply_trees import best_paths
 from voltape.operators import running
-from voltape.operators.groups import Ordering, join_groups
+from voltape.operators.groups import Ordering, find_large_groups, join_groups
 from voltape.workspace.scratch import materialize
 
 _MESSAGE_KEY = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch", "branch_score"]
 _CHUNK = 1024
+_TIE_BREAKING_CHARACTERS = 16
 
 
 @dataclass(frozen=True)
@@ -91,26 +92,72 @@ def format_conversations(
     n_turns, ``formatted`` and ``loss_spans``: the start, from 0, and length in code points of
     each text of the trained role. A path becomes one string, and so must fit a row.
 
-    Null roles and texts are empty, and null ids are ids like any other. Of rows that repeat a
-    message id, the least by parent, score, role and text is taken.
+    Null roles and texts are empty, and null ids are ids like any other. Rows that repeat a
+    message id give it their least parent and score, and their least role and text.
     """
-    content = F.min(F.struct("parent_id", "score", "role", "text")).alias("content")
-    unique = messages.groupBy(_MESSAGE_KEY).agg(content).select(*_MESSAGE_KEY, "content.*")
-    unique = materialize(unique)
-    head = F.concat(F.lit(template.begin), template.escape("role"), F.lit(template.divider))
-    turns = join_groups(best_paths(unique, n_branches), unique, _MESSAGE_KEY).select(
-        *_BRANCH,
-        "position",
-        F.col("role").eqNullSafe(template.trained_role).alias("trained"),
-        head.alias("head"),
-        template.escape("text").alias("body"),
+    link = F.min(F.struct("parent_id", "score")).alias("link")
+    links = materialize(messages.groupBy(_MESSAGE_KEY).agg(link).select(*_MESSAGE_KEY, "link.*"))
+    return _formatted(_with_content(best_paths(links, n_branches), messages), template)
+
+
+def format_transcripts(
+    transcripts: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """``format_conversations`` for rows (conv_id, turn, role, text) that each answer the last.
+
+    Every row stays, repeats included. Rows that tie on the turn go by role, by how their texts
+    begin and then by a hash of them, so that no text is moved to be sorted. Nulls come last.
+    """
+    named = transcripts.select("conv_id", "turn", "role", "text")
+    named = named.withColumn("content_id", F.xxhash64("role", F.isnull("role"), "text"))
+    opening = F.left("text", F.lit(_TIE_BREAKING_CHARACTERS))
+    numbered = running.with_running(
+        named.withColumn("text", opening),
+        Ordering(["conv_id"], ["turn", "role", "text", "content_id"]),
+        {"message_id": running.row_number()},
+    )
+    chains = materialize(numbered.select(*_MESSAGE_KEY, "content_id"))
+    previous = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
+    paths = best_paths(chains.withColumns({"parent_id": previous, "score": F.lit(0.0)}))
+    by_content = (
+        rows.withColumn("message_id", F.col("content_id"))
+        for rows in (join_groups(paths, chains, _MESSAGE_KEY), named)
     )
+    return _formatted(_with_content(*by_content), template)
+
+
+def _with_content(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """The paths' turns with their role and text, partitioned by conversation.
+
+    That is the one shuffle of the texts. Only those of very large trees are first narrowed to
+    the chosen paths, message by message, so that no task receives such a tree whole.
+    """
+    said = messages.select(*_MESSAGE_KEY, F.struct("role", "text").alias("said"))
+    if large := find_large_groups(said, ["conv_id"]):
+        paths = materialize(paths)
+        crowded = join_groups(said, large.keys, ["conv_id"], "left_semi")
+        once = crowded.groupBy(_MESSAGE_KEY).agg(F.min("said").alias("said"))
+        ordinary = join_groups(said, large.keys, ["conv_id"], "left_anti")
+        said = ordinary.unionByName(join_groups(once, paths, _MESSAGE_KEY, "left_semi"))
+    return (
+        paths.unionByName(said, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("said", F.min("said").over(Window.partitionBy(_MESSAGE_KEY)))
+        .where(F.col("position").isNotNull())
+        .select(*_BRANCH, "position", "said.*")
+    )
+
+
+def _formatted(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    head = F.concat(F.lit(template.begin), template.escape("role"), F.lit(template.divider))
     written, length = F.concat("head", "body", F.lit(template.end)), F.length("body")
     path = Window.partitionBy("conv_id", "branch").orderBy("position")
     start = (F.sum(F.length(written)).over(path) - len(template.end) - length).cast("int")
-    span = F.when(F.col("trained"), F.struct(start.alias("start"), length.alias("length")))
+    is_trained = F.col("role") == template.trained_role
+    span = F.when(is_trained, F.struct(start.alias("start"), length.alias("length")))
     return (
-        turns.withColumns({"written": written, "span": span})
+        turns.withColumns({"head": head, "body": template.escape("text")})
+        .withColumns({"written": written, "span": span})
         .groupBy(_BRANCH)
         .agg(F.sort_array(F.collect_list(F.struct("position", "written", "span"))).alias("turns"))
         .select(
@@ -120,18 +167,3 @@ def format_conversations(
             F.array_compact("turns.span").alias("loss_spans"),
         )
     )
-
-
-def as_reply_chains(transcripts: DataFrame) -> DataFrame:
-    """Transcripts (conv_id, turn, role, text) as messages that each reply to the one before.
-
-    Every row stays, repeats included. Rows that tie on the turn go by role and then text, and
-    nulls come last in each.
-    """
-    numbered = running.with_running(
-        transcripts.select("conv_id", "turn", "role", "text"),
-        Ordering(["conv_id"], ["turn", "role", "text"]),
-        {"message_id": running.row_number()},
-    )
-    previous = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
-    return numbered.drop("turn").withColumns({"parent_id": previous, "score": F.lit(0.0)})

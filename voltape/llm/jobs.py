@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltape.llm.chat import as_reply_chains, format_conversations
+from voltape.llm.chat import format_transcripts
 from voltape.llm.corpus import Fold, read_corpus
 from voltape.llm.language import LanguageModel, fit_languages, identify_languages
 from voltape.llm.licenses import scan_licenses
@@ -97,7 +97,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one text, with the spans of its loss mask."""
-    return format_conversations(as_reply_chains(read_corpus(spark, data_dir, "conversations")))
+    return format_transcripts(read_corpus(spark, data_dir, "conversations"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
