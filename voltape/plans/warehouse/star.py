@@ -45,7 +45,8 @@ def write_dimensions(
 ) -> Dimensions:
     """Write a table ``dim_<x>`` for each register and each dimension of the labels, keys unchanged.
 
-    A dimension of the series facts that has no labels gets an empty table.
+    A dimension of the series facts that has no labels gets an empty table. One whose name is no
+    identifier gets none, since no key column could refer to it.
     """
     names = {*SERIES_DIMENSIONS, *labels.agg(F.collect_set("dim_name")).first()[0]}
     for name in sorted(filter(str.isidentifier, names - set(registers))):
