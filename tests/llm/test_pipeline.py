@@ -6,6 +6,7 @@ from corpus_pipeline import STAGES, run
 from tests.builders import rows_of
 from tests.llm.samples import frame, prose, with_clashing_columns
 from voltape.llm.corpus import read_corpus
+from voltape.workspace.files import session_settings
 from voltape.workspace.scratch import materialize
 
 COPY, NEAR_COPY, SHOUTING, FOREIGN, EMPTY, TWICE, LONG = range(10_001, 10_008)
@@ -57,6 +58,17 @@ def test_mixing_repeats_some_documents_and_keeps_the_number_of_words(results):
     assert not results[4].groupBy("doc_id", "text").count().where("count > 1").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "mix_sources"])
+def test_texts_are_shuffled_only_once(spark, corpus_dir, results, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = dict(STAGES)[name](spark, results[3], str(corpus_dir))
+        step, n_shuffles = found._jdf.queryExecution().executedPlan().executedPlan(), 0
+    # The texts are on the left of each join.
+    while step.children().nonEmpty():
+        step, n_shuffles = step.children().head(), n_shuffles + (step.nodeName() == "Exchange")
+    assert "text" in step.schema().fieldNames() and n_shuffles == 1
+
+
 def test_every_mixed_row_is_encoded(results):
     assert results[5].where("round_trip AND n_tokens > 0").count() == results[4].count()
 

@@ -58,7 +58,10 @@ def documents_by_key(docs: DataFrame, *also: str) -> DataFrame:
     """
     attributes = [quoted(name) for name in docs.columns if name != "text"]
     document = F.min_by(F.struct(*map(quoted, docs.columns)), F.to_json(F.struct(*attributes)))
-    return docs.groupBy(document_key(*also).alias("key")).agg(document.alias("document"))
+    # A key that was written has nullable fields. If this one's differed, Spark would shuffle again.
+    key = document_key(*also)
+    key = key.cast(docs.select(key).schema[0].dataType.toNullable())
+    return docs.groupBy(key.alias("key")).agg(document.alias("document"))
 
 
 def quoted(name: str) -> Column:
