@@ -134,7 +134,8 @@ class Mixture:
     def _with_texts(self, pieces: DataFrame, *kept: str) -> DataFrame:
         """The pieces' ``kept`` columns, ``text`` and ``document``, which is split only once."""
         whole = (F.col("n_words") == F.col("size")).alias("whole")
-        wanted = pieces.groupBy("key").agg(
+        # Each repeat of a row has its own offset, so a list is bounded by its document's length.
+        wanted = pieces.groupBy("key", "offset").agg(
             F.collect_list(F.struct("first_word", "n_words", whole, *kept)).alias("pieces")
         )
         text = F.col("document.text")
