@@ -46,34 +46,36 @@ def hamming_links(
         raise ValueError("max_distance must be from 0 to 6; beyond that the balls are too large")
     reach = math.ceil(max_distance / 2)
     n_buckets = _HEADROOM * fingerprints.count() * _ball_size(_BITS, reach) // max_bucket_variants
-    depth = min(max(_FEWEST_LEADING_BITS, n_buckets.bit_length()), _BITS)
-    folded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("flips"))
-    folded, links = _unfold(folded, 0, depth, reach), []
-    while depth < _BITS:
-        sizes = [_ball_size(_BITS - depth, reach - spent) for spent in range(reach + 1)]
-        load = folded.groupBy("bucket").agg(F.sum(_by_flips_spent(sizes)).alias("n"))
-        crowded = materialize(load.where(F.col("n") > max_bucket_variants).select("bucket"))
-        if crowded.isEmpty():
-            break
-        fitting = join_groups(folded, crowded, ["bucket"], "left_anti")
-        links.append(_Meeting(depth, max_distance).links(fitting))
-        overflow = materialize(join_groups(folded, crowded, ["bucket"], "left_semi"))
-        deeper = min(depth + _FURTHER_BITS, _BITS)
-        folded, depth = _unfold(overflow, depth, deeper, reach), deeper
-    return reduce(DataFrame.unionByName, links, _Meeting(depth, max_distance).links(folded))
-
-
-def _unfold(folded: DataFrame, depth: int, new_depth: int, reach: int) -> DataFrame:
+    depth, deeper = 0, min(max(_FEWEST_LEADING_BITS, n_buckets.bit_length()), _BITS)
+    folded, links = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("flips")), []
+    while True:
+        meeting, bucketed = _Meeting(deeper, max_distance), _unfold(folded, depth, deeper, reach)
+        loads = _bucket_loads(folded, depth, deeper, reach)
+        crowded = materialize(loads.where(F.col("load") > max_bucket_variants).select("bucket"))
+        if deeper == _BITS or crowded.isEmpty():
+            return reduce(DataFrame.unionByName, links, meeting.links(bucketed))
+        links.append(meeting.links(join_groups(bucketed, crowded, ["bucket"], "left_anti")))
+        folded = materialize(join_groups(bucketed, crowded, ["bucket"], "left_semi"))
+        depth, deeper = deeper, min(deeper + _FURTHER_BITS, _BITS)
+
+
+def _unfold(folded: DataFrame, depth: int, deeper: int, reach: int) -> DataFrame:
     """One row for each way to spend the remaining flips on the bits between the two depths."""
-    bits = range(_BITS - new_depth, _BITS - depth)
+    bits = range(_BITS - deeper, _BITS - depth)
     choices = [_masks(bits, reach - spent).view(np.int64) for spent in range(reach + 1)]
     flips = F.col("flips").bitwiseOR(F.col("more"))
-    variant = F.col("fingerprint").bitwiseXOR(flips)
-    return folded.withColumn("more", F.explode(_by_flips_spent(choices))).select(
-        "fingerprint",
-        flips.alias("flips"),
-        F.shiftrightunsigned(variant, _BITS - new_depth).alias("bucket"),
-    )
+    bucket = F.shiftrightunsigned(F.col("fingerprint").bitwiseXOR(flips), _BITS - deeper)
+    unfolded = folded.withColumn("more", F.explode(_by_flips_spent(choices)))
+    return unfolded.withColumns({"flips": flips, "bucket": bucket}).drop("more")
+
+
+def _bucket_loads(folded: DataFrame, depth: int, deeper: int, reach: int) -> DataFrame:
+    """The variants that each bucket would hold. Fingerprints that begin alike are counted first."""
+    leading = F.col("fingerprint").bitwiseAND(F.lit(-1 << _BITS - deeper).cast("long"))
+    alike = folded.groupBy(leading.alias("fingerprint"), "flips").count()
+    sizes = [_ball_size(_BITS - deeper, reach - spent) for spent in range(reach + 1)]
+    load = F.sum(F.col("count") * _by_flips_spent(sizes)).alias("load")
+    return _unfold(alike, depth, deeper, reach).groupBy("bucket").agg(load)
 
 
 def _by_flips_spent(values: list) -> Column:
