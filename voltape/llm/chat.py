@@ -134,7 +134,6 @@ def _with_content(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """
     said = messages.select(*_MESSAGE_KEY, F.struct("role", "text").alias("said"))
     if large := find_large_groups(said, ["conv_id"]):
-        paths = materialize(paths)
         crowded = join_groups(said, large.keys, ["conv_id"], "left_semi")
         once = crowded.groupBy(_MESSAGE_KEY).agg(F.min("said").alias("said"))
         ordinary = join_groups(said, large.keys, ["conv_id"], "left_anti")

@@ -19,8 +19,8 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """One row for each message on each of a conversation's best ``n_branches`` paths.
 
     ``messages`` has conv_id, message_id, parent_id and score, with one row per id in each
-    conversation. The result has conv_id, ``branch`` (1 is the best), ``branch_score``,
-    ``position`` (1 is the root) and message_id.
+    conversation. The result has conv_id, message_id, ``branch`` (1 is the best),
+    ``branch_score`` and ``position`` (1 is the root).
 
     A branch's score is its messages' mean, in which null and NaN count as 0. Ties go to the
     longer branch, then to the lesser leaf id. A message whose parent is null or absent is a
@@ -41,7 +41,7 @@ def best_paths(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     paths = paths.where(F.col("branch") <= n_branches)
     for height, level in reversed(list(enumerate(levels[:-1]))):
         paths = _add_ancestors(paths, level, 2**height)
-    return paths.select("node.conv_id", "branch", "branch_score", "position", "node.message_id")
+    return materialize(paths.select("node.*", "branch", "branch_score", "position"))
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:
