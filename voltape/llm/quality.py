@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voltape.llm.corpus import bounded_sample
 from voltape.llm.text_statistics import STATISTICS, text_statistics
-from voltape.llm.texts import map_texts, text_slices
+from voltape.llm.texts import bound_batches, map_texts, text_slices
 
 THRESHOLD = 0.3
 
@@ -97,6 +97,7 @@ def fit_quality(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be from 0 to 1, and shrinkage above 0 and at most 1")
+    bound_batches(docs.sparkSession)
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).dropna()
     sample = bounded_sample(usable, "doc_id", usable.count(), max_examples).distinct()
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

@@ -7,12 +7,22 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from voltape.llm.arrays import runs, segment_sums
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time, unless the user has chosen a size.
+
+    Every task holds several copies of a batch outside the JVM's heap, and keeps that memory.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 2 * SLICE_BYTES)
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
@@ -24,6 +34,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in text_slices(texts)])
 
+    bound_batches(SparkSession.active())
     # The mark keeps Spark from copying the call into each filter and column that uses it.
     return F.arrow_udf(over_slices, result).asNondeterministic()(text)
 

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from voltape.llm.arrays import runs
-from voltape.llm.texts import SLICE_BYTES, text_slices
+from voltape.llm.texts import SLICE_BYTES, bound_batches, text_slices
 from voltape.llm.viterbi import StreamingViterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -106,6 +106,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
                 added = [token_ids, pa.array(map(len, ids), pa.int64()), same]
                 yield pa.record_batch([*part.select(keep).columns, *added], schema.names)
 
+    bound_batches(docs.sparkSession)
     schema = _schema_of(docs, keep).add("token_ids", ArrayType(IntegerType()))
     schema.add("n_tokens", "long").add("round_trip", "boolean")
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode_batches, schema)
