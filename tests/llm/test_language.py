@@ -71,6 +71,12 @@ def test_a_model_is_the_same_however_the_rows_are_partitioned(training, model):
     assert (again.languages, again.calibration) == (("aa", "bb", "cc"), model.calibration)
 
 
+def test_a_repeated_row_teaches_once(spark):
+    rows = [(n, prose(n, 20, lang), lang) for n, lang in enumerate(LANGUAGES[:6])]
+    once, often = (fit_languages(frame(spark, rows + rows[:1] * n)) for n in (0, 20))
+    np.testing.assert_array_equal(often.embeddings, once.embeddings)
+
+
 def test_a_model_without_languages_rejects_only_texts_without_a_letter(spark):
     model = fit_languages(frame(spark, []))
     found = identify_languages(frame(spark, [(1, "word"), (2, "?")]), model)
@@ -90,3 +96,11 @@ def test_held_out_languages_are_predicted(spark, corpus_dir):
     found = document_languages(spark, str(corpus_dir)).where("held_out").join(docs, "doc_id")
     right = (F.col("lang_pred") == F.col("lang")) & F.col("accepted")
     assert found.agg(F.avg(right.cast("double"))).first()[0] > 0.98
+
+
+@pytest.mark.parametrize("doc_id", [None, 7], ids=["null", "repeated"])
+def test_languages_are_learned_from_documents_that_share_one_id(spark, doc_id):
+    rows = [(doc_id, prose(n, 40, lang), lang) for n in range(3_000) for lang in SYLLABLES]
+    model = fit_languages(frame(spark, rows), max_examples=600)
+    unseen = pa.array([prose(-1, 80, lang) for lang in SYLLABLES])
+    assert model.judge(unseen).field("lang_pred").to_pylist() == list(SYLLABLES)

@@ -95,14 +95,15 @@ def fit_languages(
     """Learn the ``lang`` of ``docs`` (doc_id, text, lang) from at most ``max_examples`` passages.
 
     Every language gets an equal share of the passages. They have 8 to 512 characters and come
-    from anywhere in documents picked by a hash of the id. Those of every fifth document are kept
-    back to calibrate the probabilities, and to set the score that rejects about the share
-    ``false_rejections`` of right answers; that score is held between 0.5 and 0.9.
+    from anywhere in documents picked by a hash of the id and the text. Those of every fifth
+    document are kept back to calibrate the probabilities, and to set the score that rejects about
+    the share ``false_rejections`` of right answers; that score is held between 0.5 and 0.9.
 
-    Rows with a null language, ``und`` or no letter teach nothing. A model without any language
-    answers ``und`` throughout, and rejects only texts without a letter.
+    Ids may be null or shared, and a repeated row teaches once. Rows with a null language, ``und``
+    or no letter teach nothing. A model without any language answers ``und`` throughout, and
+    rejects only texts without a letter.
     """
-    examples = _passages(_sample_by_language(docs, max_examples))
+    examples = _sample_passages(docs, max_examples)
     names, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
     passages, kept_back = examples["passage"].combine_chunks(), np.asarray(examples["kept_back"])
     training = passages.filter(~kept_back)
@@ -139,39 +140,41 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(model.verdict()["accepted"])
 
 
-def _sample_by_language(docs: DataFrame, max_examples: int) -> DataFrame:
-    """Documents with their ``place`` in their language's sample, and their ``n_passages``."""
+def _sample_passages(docs: DataFrame, max_examples: int) -> pa.Table:
+    """Each language's share of the passages, in a fixed order, with those ``kept_back`` marked.
+
+    Passages are cut and their repeats merged before the shuffle, so what a language's task
+    receives is bounded however long or often repeated its documents are.
+    """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang") != UNDETERMINED)
     census = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if census.num_rows > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     quota, n_docs = max_examples // max(census.num_rows, 1), F.col("count")
-    draw = uniform("doc_id", F.lit("sample"))
     even_share = F.greatest(F.floor(quota / n_docs), F.lit(1))
-    return (
+    numbers = F.sequence(F.lit(1), F.least(even_share, F.lit(_PASSAGES_PER_DOCUMENT)))
+    passages = (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(census)), "lang")
-        .where(draw * n_docs < quota)
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
+        .withColumn("identity", F.xxhash64("doc_id", "text"))
+        .where(uniform("identity", F.lit("sample")) * n_docs < quota)
+        .withColumn("n", F.explode(numbers))
+        .select("lang", "identity", "n", _passage("identity", "n").alias("passage"))
+        .where(F.col("passage").rlike(_LETTER))
+        .distinct()
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("lang").orderBy("identity")))
         .where(F.col("place") <= quota)
-        .withColumn("n_passages", F.least(even_share, F.lit(_PASSAGES_PER_DOCUMENT)))
+        .withColumn("kept_back", F.col("place") % _CALIBRATION_STRIDE == 0)
     )
+    return passages.toArrow().sort_by([(name, "ascending") for name in ("lang", "place", "n")])
 
 
-def _passages(sample: DataFrame) -> pa.Table:
-    """Passages whose lengths are spread evenly on a log scale, so that short texts are learned."""
-    growth = F.lit(_LONGEST_PASSAGE / _SHORTEST_PASSAGE) ** uniform("doc_id", "n", F.lit("size"))
+def _passage(*seed: str) -> Column:
+    """A stretch of the text. Lengths are even on a log scale, so that short texts are learned."""
+    growth = F.lit(_LONGEST_PASSAGE / _SHORTEST_PASSAGE) ** uniform(*seed, F.lit("size"))
     length = (_SHORTEST_PASSAGE * growth).cast("int")
     n_starts = F.greatest(F.length("text") - length + 1, F.lit(1))
-    start = (uniform("doc_id", "n", F.lit("start")) * n_starts).cast("int") + 1
-    passages = sample.withColumn("n", F.explode(F.sequence(F.lit(1), "n_passages"))).select(
-        "lang",
-        "place",
-        "n",
-        F.substr("text", start, length).alias("passage"),
-        (F.col("place") % _CALIBRATION_STRIDE == 0).alias("kept_back"),
-    )
-    examples = passages.where(F.col("passage").rlike(_LETTER)).toArrow()
-    return examples.sort_by([(name, "ascending") for name in ("lang", "place", "n")])
+    start = (uniform(*seed, F.lit("start")) * n_starts).cast("int") + 1
+    return F.substr("text", start, length)
 
 
 def _calibrate(
