@@ -20,6 +20,7 @@ from voltape.llm.viterbi import StreamingViterbi
 # Made up for the test. Sums of these scores are exact, and some of them tie.
 UNIGRAM_SCORES = {"▁": -2, "a": -3, "b": -3, "c": -4, "aa": -5, "ab": -4.5, "bc": -5, "▁a": -4}
 UNIGRAM_SCORES |= {"abc": -8.25, "cab": -6, "aaab": -7, "▁cabca": -9}
+USER_DEFINED = ["<tag>", "<tag>>", "\n\n", "▁(x)"]
 AWKWARD = st.lists(
     st.one_of(
         st.sampled_from([" ", " " * 17, "\n", "the", "ing", "a", "-", "--", "</s>", "é", "梦", "😀"]),
@@ -27,6 +28,9 @@ AWKWARD = st.lists(
     ),
     max_size=30,
 ).map("".join)
+TAGGED = st.lists(
+    st.sampled_from(["<tag>", "<tag", ">", "\n", " ", "(x)", "a", "bc", "the"]), max_size=30
+).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -55,17 +59,17 @@ def unigram_model() -> ModelProto:
 @settings(max_examples=500, deadline=None)
 @given(text=AWKWARD)
 def test_bpe_ids_are_those_of_the_library(library, vocabulary, encoder, text):
-    ids = encoder.encode(vocabulary.normalize(text))
+    ids = vocabulary.encode(text, encoder)
     assert ids.tolist() == library.encode(text)
     assert vocabulary.decode(pa.array([ids])).to_pylist() == [text]
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text("abc ", max_size=40))
+@given(text=st.text("abc xé", max_size=40))
 def test_unigram_ids_are_those_of_the_library(text):
     serialized = unigram_model().SerializeToString()
     vocabulary = Vocabulary(serialized)
-    ids = vocabulary.new_encoder().encode(vocabulary.normalize(text))
+    ids = vocabulary.encode(text, vocabulary.new_encoder())
     assert ids.tolist() == SentencePieceProcessor(model_proto=serialized).encode(text)
 
 
@@ -109,10 +113,34 @@ def test_decoding_skips_control_ids_and_marks_what_it_cannot_read(library, vocab
     assert vocabulary.decode(ids).to_pylist() == ["word", "word ⁇  ⁇ ", "\ufffd", None]
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_pieces_get_the_ids_of_the_library(library, kind):
+    bpe = ModelProto.FromString(library.serialized_model_proto())
+    model = bpe if kind == "bpe" else unigram_model()
+    for piece in USER_DEFINED:
+        model.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    vocabulary = Vocabulary(model.SerializeToString())
+    encoder = vocabulary.new_encoder()
+    expected = SentencePieceProcessor(model_proto=model.SerializeToString())
+
+    @settings(max_examples=300, deadline=None)
+    @given(text=TAGGED)
+    def agrees(text):
+        ids = vocabulary.encode(text, encoder)
+        assert vocabulary.decode(pa.array([ids])).to_pylist() == [expected.decode(ids.tolist())]
+        paths = ids.tolist(), expected.encode(text)
+        if kind == "unigram" and "\n\n\n" in text:
+            # The odd line break is unknown, and scores the same on either side of the pair.
+            paths = [[n for n in path if n != expected.unk_id()] for path in paths]
+        assert paths[0] == paths[1]
+
+    agrees()
+
+
+def test_a_model_with_spaces_as_suffixes_is_refused():
     model = unigram_model()
-    model.pieces.add(piece="<tag>", type=ModelProto.SentencePiece.USER_DEFINED)
-    with pytest.raises(ValueError, match="user-defined"):
+    model.trainer_spec.treat_whitespace_as_suffix = True
+    with pytest.raises(ValueError, match="ends of pieces"):
         Vocabulary(model.SerializeToString())
 
 

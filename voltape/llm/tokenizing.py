@@ -5,6 +5,7 @@ tasks, so only the process that plans the job needs the model file.
 """
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import Self
@@ -24,13 +25,20 @@ from voltape.llm.viterbi import StreamingViterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
+# What SentencePiece scores each byte but the first of a unigram model's user-defined piece.
+_USER_BYTE_BONUS = float(np.float32(0.1))
 
 
 class Vocabulary:
     """A unigram or BPE SentencePiece model, with real spaces in place of its space mark.
 
     A space mark in a text is thus an unknown character like any other. With byte fallback it
-    survives a round trip, where the SentencePiece library would return a space.
+    survives a round trip, where the SentencePiece library would return a space. Without byte
+    fallback, a run of unknown characters is one unknown id. A user-defined piece outscores all
+    ordinary ones in a unigram model. In a BPE model it is cut out first and never merged.
+
+    Of unigram paths that tie, that with the longer last piece wins. The library adds up a whole
+    text's scores in single precision, so its rounding may now and then prefer the other.
     """
 
     def __init__(self, serialized: bytes):
@@ -38,14 +46,20 @@ class Vocabulary:
         spec, kinds = model.trainer_spec, model.SentencePiece
         if spec.model_type not in (spec.UNIGRAM, spec.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if any(entry.type == kinds.USER_DEFINED for entry in model.pieces):
-            raise ValueError("models with user-defined pieces are not supported")
+        if spec.treat_whitespace_as_suffix:
+            raise ValueError("models that put spaces at the ends of pieces are not supported")
         self.by_merges = spec.model_type == spec.BPE
-        self.scores, self._ids, self._byte_ids, surfaces = {}, {}, {}, []
+        self.scores, self._ids, self._byte_ids, surfaces, fixed = {}, {}, {}, [], []
         for number, entry in enumerate(model.pieces):
             piece, surface = entry.piece.replace(_SPACE_MARK, " "), b""
             if entry.type == kinds.NORMAL:
                 self.scores[piece], self._ids[piece], surface = entry.score, number, piece.encode()
+            elif entry.type == kinds.USER_DEFINED:
+                self._ids[piece], surface = number, piece.encode()
+                if self.by_merges:
+                    fixed.append(piece)
+                else:
+                    self.scores[piece] = _USER_BYTE_BONUS * (len(entry.piece.encode()) - 1)
             elif entry.type == kinds.BYTE:
                 surface = bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
                 self._byte_ids[surface[0]] = number
@@ -53,6 +67,8 @@ class Vocabulary:
                 self._unknown_id, surface = number, spec.unk_surface.encode()
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.binary())
+        longest_first = "|".join(map(re.escape, sorted(fixed, key=len, reverse=True)))
+        self._fixed_pieces = re.compile(longest_first) if fixed else None
         rules = model.normalizer_spec
         self._prefix = " " if rules.add_dummy_prefix else ""
         rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
@@ -77,6 +93,14 @@ class Vocabulary:
             return self._normalizer.normalize(text).replace(_SPACE_MARK, " ")
         return text and self._prefix + text
 
+    def encode(self, text: str, encoder: StreamingViterbi) -> np.ndarray:
+        """The ids of a whole text, by one of this vocabulary's encoders."""
+        ids = np.concatenate(list(self._stretches(self.normalize(text), encoder)), dtype=np.int32)
+        if self._byte_ids:
+            return ids
+        unknown = ids == self._unknown_id
+        return np.delete(ids, np.flatnonzero(unknown[:-1] & unknown[1:]))
+
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = np.asarray(token_ids.flatten().fill_null(-1))
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
@@ -86,6 +110,15 @@ class Vocabulary:
         texts = [raw.decode(errors="replace").removeprefix(self._prefix) for raw in joined]
         return pa.array(texts, pa.string(), mask=np.asarray(token_ids.is_null()))
 
+    def _stretches(self, text: str, encoder: StreamingViterbi) -> Iterator[Sequence[int]]:
+        """The ids of the pieces that are cut out, and of the text around them."""
+        start = 0
+        for found in self._fixed_pieces.finditer(text) if self._fixed_pieces else ():
+            yield encoder.encode(text[start : found.start()])
+            yield self.ids_of(found[0])
+            start = found.end()
+        yield encoder.encode(text[start:])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For every row, the ``keep`` columns and its whole text's ``token_ids`` and ``n_tokens``.
@@ -99,7 +132,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
         with vocabulary.new_encoder() as encoder:
             for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
                 texts = part["text"].to_pylist()
-                ids = [encoder.encode(vocabulary.normalize(text or "")) for text in texts]
+                ids = [vocabulary.encode(text or "", encoder) for text in texts]
                 missing = np.asarray(part["text"].is_null())
                 token_ids = pa.array(ids, pa.list_(pa.int32()), mask=missing)
                 same = pc.equal(vocabulary.decode(token_ids), part["text"]).fill_null(True)
