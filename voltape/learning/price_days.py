@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voltape.catalog import job
 from voltape.functions.columns import all_present
 from voltape.functions.times import utc_date
+from voltape.learning.analogue_search import search_analogues
 from voltape.learning.fitting import fit_centres, nearest_centre, squared_distance
 from voltape.names import AREA, PERIOD
 from voltape.operators.groups import join_groups
@@ -31,10 +32,18 @@ def price_curves(spot: DataFrame) -> DataFrame:
     )
 
 
-def analogues(curves: DataFrame, count: int = 5) -> DataFrame:
-    """Each curve's nearest others, of any area, from the same or an earlier date."""
-    numbered = curves.withColumn("day", F.unix_date("price_date"))
-    return nearest_earlier(numbered, AREA_DAY, "day", "curve", count).select(
+def analogues(curves: DataFrame, count: int = 5, exact: bool = True) -> DataFrame:
+    """Each curve's nearest others, of any area, from the same or an earlier date.
+
+    The work of the ``exact`` search grows almost with the square of the curves. The other one
+    grows about in step with them, and now and then takes a day that is not quite the nearest.
+    """
+    if exact:
+        numbered = curves.withColumn("day", F.unix_date("price_date"))
+        matches = nearest_earlier(numbered, AREA_DAY, "day", "curve", count)
+    else:
+        matches = search_analogues(curves, count)
+    return matches.select(
         *AREA_DAY,
         "match_rank",
         F.col("match")[AREA].alias("match_area"),
@@ -59,9 +68,10 @@ def typical_shapes(curves: DataFrame, n_clusters: int = 6) -> DataFrame:
 
 
 @job
-def similar_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_price_days(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """For each area and day, the five area-days so far with the most similar spot prices."""
-    return analogues(price_curves(hourly_spot(read_table(spark, data_dir, "day_ahead"))))
+    curves = price_curves(hourly_spot(read_table(spark, data_dir, "day_ahead")))
+    return analogues(curves, exact=exact)
 
 
 @job
