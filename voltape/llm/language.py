@@ -127,8 +127,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text is rejected if its score is too low, or if too few of its subwords are familiar, as
     in a script that the model never saw. Null texts and those without a letter are ``und``,
-    score 0 and are rejected. Ties go to the language that sorts first. Every row stays, repeats
-    included, and columns that already have these names are replaced.
+    score 0 and are rejected; bytes that aren't UTF-8 are no letters. Ties go to the language that
+    sorts first. Every row stays, repeats included, and columns that have these names are replaced.
     """
     return docs.withColumn("lang_pred", model.verdict()).withColumns(
         {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "accepted")}
@@ -174,7 +174,7 @@ def _passage(*seed: str) -> Column:
     length = (_SHORTEST_PASSAGE * growth).cast("int")
     n_starts = F.greatest(F.length("text") - length + 1, F.lit(1))
     start = (uniform(*seed, F.lit("start")) * n_starts).cast("int") + 1
-    return F.substr("text", start, length)
+    return F.make_valid_utf8(F.substr("text", start, length))
 
 
 def _calibrate(

@@ -101,6 +101,7 @@ def fit_quality(
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).dropna()
     sample = bounded_sample(usable, "doc_id", usable.count(), max_examples).distinct()
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = examples.withColumn("text", F.make_valid_utf8("text"))
     partial = examples.mapInArrow(_task_moments, "cell int, total double")
     moments = np.zeros((2, _SIDE, _SIDE))
     for cell, total in partial.groupBy("cell").sum("total").collect():
@@ -111,7 +112,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from the threshold up) to every row, repeats included.
 
-    Columns that already have these names are replaced.
+    Columns that already have these names are replaced. Bytes that aren't UTF-8 count as symbols.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -28,7 +28,8 @@ def bound_batches(spark: SparkSession) -> None:
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column of type ``result``, computed from about ``SLICE_BYTES`` of whole texts at a time.
 
-    Only the text crosses into Python; the row's other columns wait in the JVM.
+    Only the text crosses into Python; the row's other columns wait in the JVM. Spark lets a
+    string hold bytes that aren't UTF-8, as crawled ones do. They arrive as replacement characters.
     """
 
     def over_slices(texts: pa.Array) -> pa.Array:
@@ -36,7 +37,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
 
     bound_batches(SparkSession.active())
     # The mark keeps Spark from copying the call into each filter and column that uses it.
-    return F.arrow_udf(over_slices, result).asNondeterministic()(text)
+    return F.arrow_udf(over_slices, result).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:

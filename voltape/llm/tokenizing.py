@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from voltape.llm.arrays import runs
-from voltape.llm.texts import SLICE_BYTES, bound_batches, text_slices
+from voltape.llm.texts import SLICE_BYTES, bound_batches, text_slices, utf8
 from voltape.llm.viterbi import StreamingViterbi
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -125,14 +125,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
 
     ``round_trip`` tells whether decoding the ids gives exactly the text. An empty text has no
     ids. A null text has null ids and 0 tokens, and decodes to null. Control strings such as
-    ``</s>`` are ordinary text. Repeated rows are each encoded, and other columns are left out.
+    ``</s>`` are ordinary text. Bytes that aren't UTF-8 are encoded as replacement characters, and
+    so fail the round trip. Repeated rows are each encoded, and other columns are left out.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with vocabulary.new_encoder() as encoder:
             for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
-                texts = part["text"].to_pylist()
-                ids = [vocabulary.encode(text or "", encoder) for text in texts]
+                texts = (raw.decode(errors="replace") for raw in utf8(part["text"]))
+                ids = [vocabulary.encode(text, encoder) for text in texts]
                 missing = np.asarray(part["text"].is_null())
                 token_ids = pa.array(ids, pa.list_(pa.int32()), mask=missing)
                 same = pc.equal(vocabulary.decode(token_ids), part["text"]).fill_null(True)
