@@ -176,6 +176,19 @@ def test_scoring_releases_rows_that_can_no_longer_match(desk, n_parts):
     assert [desk.n_state_rows("scores", joinSide=side) for side in ("left", "right")] == [0, 0]
 
 
+def test_waiting_forecasts_share_their_state_yet_each_keeps_its_own_deadline(desk):
+    issues = [load(nth, "03:00", 4500, f"00:{nth:02}") for nth in range(60)]
+    forecast = desk.send("load_forecast", *issues, until=at("00:00") + timedelta(days=2))
+    actual = desk.send("load_actual", until=at("00:57") + timedelta(days=2))
+    assert publish_scores(forecast, actual, desk.folder).isEmpty()
+    assert desk.n_state_rows("scores", joinSide="left") == 9
+
+    last_moment = {"row_insert_datetime": at("00:58") + timedelta(days=2)}
+    desk.send("load_actual", *(load(1, start, 5000) | last_moment for start in ("03:00", "03:15")))
+    scores = publish_scores(forecast, actual, desk.folder)
+    assert rows_of(scores, "forecast_revision_id", "error_mw") == [(58, -500), (59, -500)]
+
+
 def test_a_trade_sent_again_after_a_restart_is_stored_once(spark, desk):
     contracts, first = one_delivery(spark).contract_info, trade(1, "06:00", 100, 1)
     for rows in ([first, first, trade(2, "23:00", 1, 1)], [first, trade(3, "01:00", 1, 1)]):

@@ -15,6 +15,7 @@ from voltape.catalog import job
 from voltape.functions.columns import all_present
 from voltape.functions.forecasts import percent_error
 from voltape.functions.times import (
+    DAY,
     HOUR,
     QUARTER_HOUR,
     SECOND,
@@ -32,10 +33,13 @@ from voltape.plans.market.bars import bar_measures
 from voltape.plans.market.validation import complete_rows
 from voltape.sources.tables import read_table
 from voltape.streaming.feeds import Feed, replay, unread
-from voltape.streaming.sinks import drain
+from voltape.streaming.sinks import STATE_ON_DISK, drain
+from voltape.workspace.files import session_settings
 
 SCORING_PARTS = 3
 
+_SERIES = [name for name in SERIES_PERIOD if name != PERIOD]
+
 
 def live_bars(
     trades: Feed, length: timedelta = timedelta(minutes=5), wait: timedelta = timedelta(minutes=10)
@@ -76,33 +80,40 @@ def live_scores(
     No one knows beforehand which period will turn busy, so all are salted. Each side's revisions
     fall into ``n_parts`` parts, and each part meets each of the other side under a key of its own.
     The state is that many times larger, and a job must keep the number that it started with.
+
+    The streams are joined in bundles of a day's revisions, so a backlog makes far fewer entries of
+    state than it has rows. A bundle is released a day after the last of its rows could match.
     """
 
     def side(feed: Feed, name: str) -> DataFrame:
-        rows = attributable(feed.stream()).where(all_present(INSERTED, VALUE))
-        own_part = F.pmod(F.xxhash64("revision_id"), F.lit(n_parts)).cast("int")
+        rows = _bundled(attributable(feed.stream()).where(all_present(INSERTED, VALUE)), n_parts)
         each_part = F.explode(F.lit(list(range(n_parts))))
         for salted in SIDES:
-            rows = rows.withColumn(f"{salted}_part", own_part if salted == name else each_part)
-        period = F.struct(*SERIES_PERIOD, "forecast_part", "actual_part").alias("period")
-        stamp = F.unix_micros(INSERTED).alias("stamp")
-        events = rows.select(period, "revision_id", INSERTED, stamp, VALUE)
-        return feed.on_the_clock(events).alias(name)
+            rows = rows.withColumn(f"{salted}_part", F.col("part") if salted == name else each_part)
+        periods = F.struct(*_SERIES, "day", "forecast_part", "actual_part").alias("periods")
+        return feed.on_the_clock(rows.select(periods, INSERTED, "revisions")).alias(name)
 
     forecasts, readings = side(forecast, "forecast"), side(actual, "actual")
     issued, metered = F.col(f"forecast.{INSERTED}"), F.col(f"actual.{INSERTED}")
-    waited = F.col("actual.stamp") - F.col("forecast.stamp")
-    # The stamps decide a match. The same bound on the watermarked clocks releases the state.
-    in_time = waited.between(0, micros(max_wait)) & metered.between(
-        issued, issued + elapsed(F.lit(micros(max_wait)))
+    # The rows' stamps decide a match. This wider bound on the bundles' clocks releases the state.
+    within_reach = metered.between(
+        *(issued + elapsed(F.lit(micros(bound))) for bound in (-DAY, max_wait + DAY))
+    )
+    same_day = F.col("forecast.periods") == F.col("actual.periods")
+    pairs = (
+        forecasts.join(readings, same_day & within_reach)
+        .select(f"forecast.periods.{GRID}", *(F.col(f"{s}.revisions").alias(s) for s in SIDES))
+        .withColumn("forecast", F.explode("forecast"))
+        .withColumn("actual", F.explode("actual"))
     )
     same_period = F.col("forecast.period") == F.col("actual.period")
+    in_time = (F.col("actual.stamp") - F.col("forecast.stamp")).between(0, micros(max_wait))
     expected, measured = F.col(f"forecast.{VALUE}"), F.col(f"actual.{VALUE}")
-    return forecasts.join(readings, same_period & in_time).select(
+    return pairs.where(same_period & in_time).select(
         F.col("forecast.revision_id").alias("forecast_revision_id"),
         F.col("actual.revision_id").alias("actual_revision_id"),
-        f"forecast.period.{GRID}",
-        f"forecast.period.{PERIOD}",
+        GRID,
+        F.timestamp_micros("forecast.period").alias(PERIOD),
         (expected - measured).alias("error_mw"),
         percent_error(expected, measured).alias("pct_delta"),
     )
@@ -112,7 +123,10 @@ def publish_scores(
     forecast: Feed, actual: Feed, folder: str, n_parts: int = SCORING_PARTS
 ) -> DataFrame:
     """Write ``live_scores``; return all the scores so far."""
-    with unread([forecast, actual], f"{folder}/scores") as feeds:
+    with (
+        session_settings(forecast.table.spark, STATE_ON_DISK),
+        unread([forecast, actual], f"{folder}/scores") as feeds,
+    ):
         return drain(live_scores(*feeds, n_parts), f"{folder}/scores")
 
 
@@ -186,6 +200,38 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, n_loads: int = 2) -
     return replay(spark, data_dir, ["trades"], advance, n_loads)
 
 
+def _bundled(revisions: DataFrame, n_parts: int) -> DataFrame:
+    """A micro-batch's ``revisions`` as lists, by series, ``day``, ``part`` and day of arrival.
+
+    A list is stamped with its last arrival, and is never longer than an Arrow batch.
+    """
+    period, stamp = F.unix_micros(PERIOD), F.unix_micros(INSERTED)
+    keys, fields = [*_SERIES, "day", "part", "arrival"], ["revision_id", "period", "stamp", VALUE]
+    rows = revisions.select(
+        *(*_SERIES, "revision_id", VALUE),
+        period.alias("period"),
+        stamp.alias("stamp"),
+        whole_steps(period, 7 * DAY).alias("week"),
+        whole_steps(period, DAY).alias("day"),
+        F.pmod(F.xxhash64("revision_id"), F.lit(n_parts)).cast("int").alias("part"),
+        whole_steps(stamp, DAY).alias("arrival"),
+    )
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(keys, use_threads=False)
+            lists = grouped.aggregate([(name, "list") for name in fields])
+            yield from lists.rename_columns([*keys, *fields]).to_batches()
+
+    schema = rows.select(*keys, *(F.array(name).alias(name) for name in fields)).schema
+    bundles = rows.groupBy(GRID, "week").applyInArrow(bundle, schema.toNullable())
+    return bundles.select(
+        *keys,
+        F.timestamp_micros(F.array_max("stamp")).alias(INSERTED),
+        F.arrays_zip(*fields).alias("revisions"),
+    )
+
+
 def _ends_of_slots(arrivals: DataFrame, key: str) -> DataFrame:
     """Merge the rows of a key and slot within each task, with no shuffle and no state."""
     slots = arrivals.select(key, "slot", "earliest", "latest")

@@ -11,6 +11,18 @@ from voltape.operators.spans import TimeSpan
 from voltape.sources.store import DATE, AppendTable, KeyedTable
 from voltape.workspace.files import PARQUET_SETTINGS, session_settings
 
+# By default Spark holds all of a stream's state on the executors' heaps, which a backlog overruns.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "400",
+    # These two keep a small step cheap: it writes only its changes, and reserves no disk ahead.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _INCREMENT = "increment"
 
 
