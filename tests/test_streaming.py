@@ -164,6 +164,29 @@ def test_bars_close_by_arrival_time_and_late_trades_go_aside(desk):
     assert step(just_in_time, too_late, until="06:16") == ([(at("06:00"), 90, 2)], [(4,)])
 
 
+def test_open_bars_wait_on_disk_and_are_stored_once_despite_a_failed_write(
+    desk, group_limit, monkeypatch
+):
+    def step():
+        bars, _ = publish_bars(desk.feeds["trades"], desk.folder)
+        return rows_of(bars, "contract_id", "close_price", "n_trades")
+
+    group_limit(2)
+    first, tomorrow = trade(1, "06:00", 100, 1), at("06:00") + timedelta(days=1)
+    times = dict.fromkeys(["trade_exec_time", "received_at"], tomorrow)
+    other = trade(3, "06:00", 70, 1) | times | {"contract_id": 2}
+    rows = first, first, trade(2, "06:01", 90, 1), other, other
+    desk.send("trades", *rows, until=tomorrow + timedelta(hours=1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(Folder, "rename_to", Mock(side_effect=OSError("made to fail")))
+        step()
+    assert step() == [(1, 90, 2), (2, 70, 1)]
+    released = list(Path(desk.folder).glob("bar_trades/rows/*=2025-10-26/*.parquet"))
+    for file in released:
+        file.write_text("Deliberately corrupted for this test: opening the file would fail.")
+    assert released and step() == [(1, 90, 2), (2, 70, 1)]
+
+
 @pytest.mark.parametrize("n_parts", [1, 3], ids=["plain", "salted"])
 def test_scoring_releases_rows_that_can_no_longer_match(desk, n_parts):
     issues = load(1, "03:00", 4500), load(2, "03:00", 5500)

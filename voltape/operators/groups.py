@@ -19,6 +19,8 @@ from voltape.workspace.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.voltape.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+TASK_ROWS = "spark.voltape.taskRows"
+DEFAULT_TASK_ROWS = 400_000
 PIECE = "_piece"
 
 _PIECES_PER_PARTITION = 4
@@ -111,6 +113,18 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(n_partitions, *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``n_rows`` by the keys, into more tasks the more rows there are.
+
+    Spark sizes tasks by compressed bytes, which lets one sort or hash millions of narrow rows.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    if n_tasks <= 1:
+        return rows
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def find_large_groups(
     rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False
 ) -> LargeGroups | None:

@@ -31,7 +31,8 @@ CLOCKS = {
 }
 END_OF_FEED = END_OF_TIME
 # How far a load's rows may lie behind the clock that earlier loads set.
-WATERMARK_DELAY = "1 second"
+CLOCK_TOLERANCE = timedelta(seconds=1)
+WATERMARK_DELAY = f"{CLOCK_TOLERANCE.seconds} seconds"
 FILES_PER_PORTION = 1_000
 
 _BOOKMARK = "bookmark.json"

@@ -21,18 +21,22 @@ from voltape.functions.times import (
     SECOND,
     elapsed,
     floor_time,
+    instant,
     micros,
     micros_between,
     shift,
+    utc_date,
     whole_steps,
 )
 from voltape.names import AREA, EXECUTED, GRID, INSERTED, PERIOD, RECEIVED, VALUE
+from voltape.operators.groups import find_large_groups, in_bounded_tasks, join_groups
 from voltape.plans.load.error import SIDES
 from voltape.plans.load.series import SERIES_PERIOD, attributable
-from voltape.plans.market.bars import bar_measures
-from voltape.plans.market.validation import complete_rows
+from voltape.plans.market.bars import bar_measures, bars_by_time
+from voltape.plans.market.validation import TRADE_FACTS, complete_rows
+from voltape.sources.store import DATE, AppendTable
 from voltape.sources.tables import read_table
-from voltape.streaming.feeds import Feed, replay, unread
+from voltape.streaming.feeds import CLOCK_TOLERANCE, END_OF_FEED, Feed, common_clock, replay, unread
 from voltape.streaming.sinks import STATE_ON_DISK, drain
 from voltape.workspace.files import session_settings
 
@@ -41,35 +45,47 @@ SCORING_PARTS = 3
 _SERIES = [name for name in SERIES_PERIOD if name != PERIOD]
 
 
-def live_bars(
-    trades: Feed, length: timedelta = timedelta(minutes=5), wait: timedelta = timedelta(minutes=10)
+def split_by_lateness(
+    trades: Feed, length: timedelta, wait: timedelta
 ) -> tuple[DataFrame, DataFrame]:
-    """Two streams: each bar once, ``wait`` after its end, and the trades that came later still.
-
-    Bars go by execution time, but close by arrival time. Each trade therefore opens a session
-    that lasts from its arrival to its bar's closing; a bar's sessions all merge into one, which
-    Spark emits and forgets when the feed's clock passes that moment.
-    """
+    """Two streams: the rows that arrived before their bar closed, and each later trade once."""
     complete = complete_rows(trades.stream()).withColumn("bar_start", floor_time(EXECUTED, length))
     time_left = micros_between(RECEIVED, shift("bar_start", length + wait))
+    late = trades.on_the_clock(complete.where(time_left <= 0))
+    timely = complete.where(time_left > 0).select(*TRADE_FACTS)
+    return timely, late.dropDuplicates(["trade_id", RECEIVED])
 
-    def once(rows: DataFrame) -> DataFrame:
-        return trades.on_the_clock(rows).dropDuplicates(["trade_id", RECEIVED])
-
-    bars = (
-        once(complete.where(time_left > 0))
-        .groupBy("contract_id", "bar_start", F.session_window(RECEIVED, elapsed(time_left)))
-        .agg(*bar_measures())
-        .drop("session_window")
-    )
-    return bars, once(complete.where(time_left <= 0))
 
+def publish_bars(
+    trades: Feed,
+    folder: str,
+    length: timedelta = timedelta(minutes=5),
+    wait: timedelta = timedelta(minutes=10),
+) -> tuple[DataFrame, DataFrame]:
+    """Write each bar once, ``wait`` after its end; return all the bars and late trades so far.
 
-def publish_bars(trades: Feed, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write both streams of ``live_bars``; return all the bars and late trades so far."""
-    with unread([trades], f"{folder}/bars") as [feed]:
-        bars, late = live_bars(feed)
-        return drain(bars, f"{folder}/bars"), drain(late, f"{folder}/late_trades")
+    Bars go by execution time, but close by arrival time. Their state is the timely trades, filed
+    by date, so a backlog of any size waits on disk. Each step stores, in one load, the bars that
+    have closed since the last stored one. That releases their trades: no step takes them up again.
+    """
+    spark = trades.table.spark
+    # Read before the streams run, the clock can't be ahead of what they take in.
+    clock = common_clock([trades])
+    with session_settings(spark, STATE_ON_DISK), unread([trades], f"{folder}/bar_trades") as [feed]:
+        timely, late = split_by_lateness(feed, length, wait)
+        filed = drain(timely, f"{folder}/bar_trades", {DATE: utc_date(EXECUTED)})
+        set_aside = drain(late, f"{folder}/late_trades")
+
+    bars = AppendTable(spark, f"{folder}/closed_bars", bars_by_time(filed, length).schema)
+    if (last_stored := bars.greatest("bar_start")) is not None:
+        since = F.timestamp_micros(F.lit(last_stored + micros(length)))
+        filed = filed.where((F.col(DATE) >= utc_date(since)) & (F.col(EXECUTED) >= since))
+    if clock is not None:
+        if clock != END_OF_FEED:
+            until = floor_time(shift(instant(clock), -wait - CLOCK_TOLERANCE), length)
+            filed = filed.where((F.col(DATE) <= utc_date(until)) & (F.col(EXECUTED) < until))
+        bars.append(_whole_bars(filed.drop(DATE), length))
+    return bars.read(), set_aside
 
 
 def live_scores(
@@ -200,6 +216,20 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, n_loads: int = 2) -
     return replay(spark, data_dir, ["trades"], advance, n_loads)
 
 
+def _whole_bars(trades: DataFrame, length: timedelta) -> DataFrame:
+    """The bars of complete rows. Only a busy contract's take a second shuffle, to spread them."""
+    contract, bar = ["contract_id"], ["contract_id", "bar_start"]
+    busy = find_large_groups(trades, contract)
+    ordinary = join_groups(trades, busy.keys, contract, "left_anti") if busy else trades
+    placed = ordinary.withColumn("bar_start", floor_time(EXECUTED, length))
+    once = in_bounded_tasks(placed, bar, trades.count()).distinct()
+    bars = once.groupBy(*bar).agg(*bar_measures())
+    if busy is None:
+        return bars
+    crowded = join_groups(trades, busy.keys, contract, "left_semi")
+    return bars.unionByName(bars_by_time(crowded, length))
+
+
 def _bundled(revisions: DataFrame, n_parts: int) -> DataFrame:
     """A micro-batch's ``revisions`` as lists, by series, ``day``, ``part`` and day of arrival.
 

@@ -42,8 +42,6 @@ def drain(
         "spark.sql.shuffle.partitions": n_cores,
         # A backlog would otherwise be listed by one task for each load.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_cores,
-        # Without this, all rows of a busy session would be shuffled to one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     with session_settings(spark, settings):
         query = (
