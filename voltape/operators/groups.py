@@ -81,6 +81,17 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def as_lookup(details: DataFrame) -> DataFrame:
+    """Mark the side of a join that has few rows per key, so that the other is never sorted.
+
+    Spark broadcasts it while it is small. Beyond that it would sort both sides, a busy key's rows
+    in one task. With a hash join, a task holds only its share of ``details``; the rest streams by.
+    """
+    size = details._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = details.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return details if int(str(size)) <= limit else details.hint("shuffle_hash")
+
+
 def differing_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``others``, with one row per key, lacks or holds other values for.
 

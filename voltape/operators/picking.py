@@ -1,6 +1,7 @@
 """Picking one row per group. Each task narrows its own rows first, so no group is gathered."""
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from voltape.functions.columns import all_present
 from voltape.operators.groups import Ordering
 
+_FIXED_WIDTH = frozenset({"boolean", "int", "bigint", "float", "double", "date", "timestamp"})
+_FARTHEST = 5 * 10**18
+
 
 def first_row(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """The first row of each group."""
@@ -21,7 +25,23 @@ def last_row(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 def first_match(rows: DataFrame, ordering: Ordering, condition: Column) -> DataFrame:
     """The earliest row that meets the condition, for each complete key that has one."""
-    return first_row(rows.where(condition & all_present(*ordering.keys)), ordering)
+    matches = rows.where(condition & all_present(*ordering.keys))
+    others = {name: kind for name, kind in rows.dtypes if name not in ordering.keys}
+    is_by_time_and_id = [others.get(name) for name in ordering.by] == ["timestamp", "bigint"]
+    if not (is_by_time_and_id and _FIXED_WIDTH.issuperset(others.values())):
+        return first_row(matches, ordering)
+    # To pick a struct, a task must sort all its rows. Of plain numbers it holds one set per key.
+    placed = matches.withColumn("_position", _time_then_id(*ordering.by))
+    firsts = (F.min_by(name, "_position").alias(name) for name in others)
+    return placed.groupBy(*ordering.keys).agg(*firsts).select(*rows.columns)
+
+
+def _time_then_id(time: str, row_id: str) -> Column:
+    """One number that orders like both, nulls last, for times within 100,000 years of today."""
+    at = F.least(F.greatest(F.unix_micros(time), F.lit(-_FARTHEST)), F.lit(_FARTHEST))
+    major = F.when(F.isnull(time), _FARTHEST + 1).otherwise(at).cast("decimal(19,0)")
+    minor = F.coalesce(F.col(row_id).cast("decimal(19,0)"), F.lit(Decimal(2**63)))
+    return major * F.lit(Decimal(2**64 + 1)) + minor
 
 
 def _pick(rows: DataFrame, ordering: Ordering, extreme_by: Callable) -> DataFrame:

@@ -10,6 +10,7 @@ from voltape.functions.columns import all_present, require_columns
 from voltape.functions.times import shift, utc_date
 from voltape.functions.units import in_market_units
 from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
+from voltape.operators.groups import as_lookup
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.sources.store import AppendTable, Load
 from voltape.sources.tables import read_tables
@@ -52,7 +53,7 @@ def trades_of(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     If the id stayed, Spark would look for repeats within the join's partitions, and so couldn't
     split a busy contract's.
     """
-    listed = complete_rows(trades).select(*TRADE_FACTS).join(contracts, "contract_id")
+    listed = complete_rows(trades).select(*TRADE_FACTS).join(as_lookup(contracts), "contract_id")
     return listed.drop("contract_id").distinct()
 
 

@@ -12,7 +12,7 @@ from voltape.functions.numbers import exceeds
 from voltape.functions.times import HOUR, shift, utc_date
 from voltape.functions.units import average_price, to_price
 from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD
-from voltape.operators.groups import Ordering, join_groups
+from voltape.operators.groups import Ordering, as_lookup, join_groups
 from voltape.operators.picking import first_match
 from voltape.plans.market.validation import TRADE_FACTS, complete_rows, trades_of
 from voltape.plans.signal.momentum import find_signals
@@ -44,13 +44,14 @@ def score_signals(
     orders = materialize(signals.select(*order, *terms))
     listed = product_contracts(market.contract_info, strategy.product)
     watched = listed.join(orders, DELIVERY, "left_semi")
-    prints = complete_rows(market.trades).select(*TRADE_FACTS).join(watched, "contract_id")
+    complete = complete_rows(market.trades).select(*TRADE_FACTS)
+    prints = complete.join(as_lookup(watched), "contract_id")
 
     in_time = (F.col(EXECUTED) > F.col("signalled_at")) & (
         F.col(EXECUTED) <= shift(PERIOD, -EXIT_PERIOD)
     )
     within_limit = ~exceeds(to_price("px"), F.col("limit_price"))
-    offers = join_groups(prints, orders, DELIVERY)
+    offers = join_groups(prints, as_lookup(orders), DELIVERY)
     entries = first_match(offers, Ordering(order, EXECUTION_ORDER), in_time & within_limit).select(
         *order, F.col("trade_id").alias("entry_trade_id"), to_price("px").alias("entry_price")
     )

@@ -8,7 +8,7 @@ from voltape.functions.columns import all_present, require_columns
 from voltape.functions.times import shift
 from voltape.functions.units import in_market_units
 from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD
-from voltape.operators.groups import Ordering
+from voltape.operators.groups import Ordering, as_lookup
 from voltape.operators.indicators import with_indicators
 from voltape.operators.running import row_number, with_running
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, HOURLY_PRODUCT, INDICATORS, Strategy
@@ -41,7 +41,8 @@ def select_tape(
     joined to ``watched`` first, so that the trades go through only this one join.
     """
     require_columns(trades, ["contract_id", *EXECUTION_ORDER, "px", "qty"], "trades")
-    return in_market_units(trades.join(watched, "contract_id").where(strategy.in_watched_trading()))
+    listed = trades.join(as_lookup(watched), "contract_id")
+    return in_market_units(listed.where(strategy.in_watched_trading()))
 
 
 def target_contracts(contracts: DataFrame, target: Column, strategy: Strategy) -> DataFrame:
