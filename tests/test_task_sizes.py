@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tests.builders import at, one_delivery, rows_of, write_tables
 from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
-from voltape.operators.groups import Ordering
+from voltape.operators.groups import Ordering, split_groups
 from voltape.operators.picking import first_match, first_row
 from voltape.workspace.files import session_settings
 
 JOINING_JOBS = [
     "signal_parameter_sweep",
+    "first_match_per_group",
 ]
 
 
@@ -62,3 +63,19 @@ def test_the_first_match_in_execution_order_is_found_without_a_sort(spark):
     assert rows_of(found, "key", "nth") == [(key, key) for key in range(20)]
     assert found.exceptAll(first_row(frame, ordering)).isEmpty()
     assert "Sort" not in plan_of(found)
+
+
+def test_large_groups_are_set_apart_with_both_files_open(spark, group_limit, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        if "is_large" in writer._df.columns:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    group_limit(10)
+    rows = spark.range(40).withColumn("key", F.least("id", F.lit(20)))
+    ordinary, pieces = split_groups(rows, Ordering(["key"], ["id"]))
+    assert (ordinary.count(), pieces.count()) == (20, 20)
+    assert min(open_files) > 2

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltape.functions.columns import all_of
+from voltape.workspace.files import FEW_SUBFOLDERS, session_settings
 from voltape.workspace.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.voltape.maxGroupRows"
@@ -190,7 +191,8 @@ def split_groups(
     if large is None:
         return rows, None
     marked = join_groups(rows, large.keys.withColumn("is_large", F.lit(True)), keys, "left")
-    parted = materialize(marked.fillna(False, "is_large"), partition_by=["is_large"])
+    with session_settings(spark, FEW_SUBFOLDERS):
+        parted = materialize(marked.fillna(False, "is_large"), partition_by=["is_large"])
     ordinary, oversized = (parted.where(F.col("is_large") == side) for side in (False, True))
     n_pieces = math.ceil(2 * large.n_rows / max_group_rows(spark))
     if not held_in_memory:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark's default encoding of timestamps has no statistics, so time filters would skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A task sorts all its rows before it writes them to subfolders, unless it may keep those all open.
+FEW_SUBFOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @contextmanager
