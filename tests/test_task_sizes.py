@@ -16,6 +16,7 @@ from voltape.workspace.files import session_settings
 JOINING_JOBS = [
     "signal_parameter_sweep",
     "first_match_per_group",
+    "join_load_error",
 ]
 
 
