@@ -17,6 +17,7 @@ JOINING_JOBS = [
     "signal_parameter_sweep",
     "first_match_per_group",
     "join_load_error",
+    "momentum_flag",
 ]
 
 
