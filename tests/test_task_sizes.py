@@ -18,6 +18,7 @@ JOINING_JOBS = [
     "first_match_per_group",
     "join_load_error",
     "momentum_flag",
+    "tape_indicators",
 ]
 
 
