@@ -19,6 +19,7 @@ JOINING_JOBS = [
     "join_load_error",
     "momentum_flag",
     "tape_indicators",
+    "momentum_episodes",
 ]
 
 
