@@ -20,6 +20,7 @@ JOINING_JOBS = [
     "momentum_flag",
     "tape_indicators",
     "momentum_episodes",
+    "signal_funnel",
 ]
 
 
