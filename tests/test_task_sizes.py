@@ -1,16 +1,18 @@
 """No task sorts or hashes a share of the feeds that grows with them, read off the jobs' plans."""
 
+from collections import Counter
 from dataclasses import fields
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, one_delivery, rows_of, write_tables
+from tests.builders import at, one_delivery, rows_of, table, trade, write_tables
 from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
-from voltape.operators.groups import Ordering, split_groups
+from voltape.operators.groups import TASK_ROWS, Ordering, split_groups
 from voltape.operators.picking import first_match, first_row
+from voltape.plans.market.validation import usable_trades
 from voltape.workspace.files import session_settings
 
 JOINING_JOBS = [
@@ -21,6 +23,7 @@ JOINING_JOBS = [
     "tape_indicators",
     "momentum_episodes",
     "signal_funnel",
+    "liquidity_by_lead_time",
 ]
 
 
@@ -28,11 +31,15 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(rows) -> int:
+    return max(Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist()).values())
+
+
 @pytest.fixture(scope="module")
 def market_dir(spark, tmp_path_factory):
     market = one_delivery(spark)
     tables = {each.name: getattr(market, each.name).toArrow() for each in fields(market)}
-    rows = {name: table.to_pylist() for name, table in tables.items()}
+    rows = {name: arrow.to_pylist() for name, arrow in tables.items()}
     return write_tables(tmp_path_factory.mktemp("market"), rows)
 
 
@@ -84,3 +91,11 @@ def test_large_groups_are_set_apart_with_both_files_open(spark, group_limit, mon
     ordinary, pieces = split_groups(rows, Ordering(["key"], ["id"]))
     assert (ordinary.count(), pieces.count()) == (20, 20)
     assert min(open_files) > 2
+
+
+def test_more_trades_are_freed_of_repeats_by_more_tasks(spark):
+    trades = table(spark, "trades", [trade(nth % 500, "06:00", 100, 1) for nth in range(1000)])
+    with session_settings(spark, {TASK_ROWS: "40"}):
+        usable = usable_trades(trades)
+    assert rows_of(usable, "trade_id") == [(nth,) for nth in range(500)]
+    assert largest_task(usable) <= 40

@@ -15,6 +15,7 @@ from voltape.functions.times import (
 )
 from voltape.functions.units import to_megawatts, to_price, traded_volume
 from voltape.names import AREA, EXECUTED, PERIOD
+from voltape.operators.groups import as_lookup
 from voltape.operators.indicators import trade_totals
 from voltape.plans.market.validation import described_contracts, read_trading, usable_trades
 
@@ -22,9 +23,10 @@ from voltape.plans.market.validation import described_contracts, read_trading, u
 def volume_by_lead_time(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per area, product and quarter-hour before delivery, the volume and the share done by then."""
     lead = whole_steps(micros_between(EXECUTED, PERIOD), QUARTER_HOUR) * (QUARTER_HOUR // MINUTE)
+    listing = described_contracts(contracts).select("contract_id", AREA, "prod", PERIOD)
     by_lead = (
         usable_trades(trades)
-        .join(described_contracts(contracts), "contract_id")
+        .join(as_lookup(listing), "contract_id")
         .groupBy(AREA, "prod", lead.alias("lead_minutes"))
         .agg(
             F.count("*").alias("n_trades"),

@@ -10,7 +10,7 @@ from voltape.functions.columns import all_present, require_columns
 from voltape.functions.times import shift, utc_date
 from voltape.functions.units import in_market_units
 from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
-from voltape.operators.groups import as_lookup
+from voltape.operators.groups import as_lookup, in_bounded_tasks
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.sources.store import AppendTable, Load
 from voltape.sources.tables import read_tables
@@ -37,7 +37,8 @@ def complete_rows(trades: DataFrame) -> DataFrame:
 
 def usable_trades(trades: DataFrame) -> DataFrame:
     """Each complete trade once, in the exchange's units. Its contract needn't be listed."""
-    return complete_rows(trades).select(*TRADE_FACTS).distinct()
+    complete = complete_rows(trades).select(*TRADE_FACTS)
+    return in_bounded_tasks(complete, TRADE_FACTS, trades.count()).distinct()
 
 
 def described_contracts(contracts: DataFrame) -> DataFrame:
