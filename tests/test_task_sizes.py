@@ -12,7 +12,9 @@ from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
 from voltape.operators.groups import TASK_ROWS, Ordering, split_groups
 from voltape.operators.picking import first_match, first_row
+from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
+from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.workspace.files import session_settings
 
 JOINING_JOBS = [
@@ -99,3 +101,25 @@ def test_more_trades_are_freed_of_repeats_by_more_tasks(spark):
         usable = usable_trades(trades)
     assert rows_of(usable, "trade_id") == [(nth,) for nth in range(500)]
     assert largest_task(usable) <= 40
+
+
+def test_only_a_busy_delivery_is_copied_for_its_neighbours(spark, group_limit, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    areas, hours = "AB", [at(f"{hour}:00") for hour in range(10, 20)]
+    listing = [(nth, areas[nth % 2], HOURLY_PRODUCT, hours[nth // 2]) for nth in range(20)]
+    traded = enumerate([*range(20), *[0] * 5])
+    rows = [trade(nth, "06:00", 100 + key % 2, 1) | {"contract_id": key} for nth, key in traded]
+    borders = spark.createDataFrame(["AB", "BA"], "string").selectExpr(
+        "left(value, 1) AS power_price_area", "right(value, 1) AS neighbour_area"
+    )
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    group_limit(4)
+    tables = table(spark, "trades", rows), table(spark, "contract_info", listing)
+    spreads = rows_of(border_spreads(*tables, borders), "n_trades", "mean_spread")
+    assert spreads == [*[(1, -1)] * 9, *[(1, 1)] * 10, (6, -1)]
+    assert max(sizes) == len(rows)

@@ -16,12 +16,13 @@ def asof_join(
     ordering: Ordering,
     values: Sequence[str],
     sized_by: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add to each probe ``quote``, a struct of the ``values`` of its group's last quote by then.
 
     ``ordering`` groups both tables and orders the quotes, time first. ``quote`` is null if none
     lies at or before the probe's time ``at``. Both tables are sorted into one sequence, so no
-    pairs are formed. See ``split_groups`` for ``sized_by``.
+    pairs are formed. See ``split_groups`` for ``sized_by`` and ``stored``.
     """
     time, *tie_breakers = ordering.by
     ties = {f"_tie_{name}": F.col(name) for name in tie_breakers}
@@ -35,6 +36,6 @@ def asof_join(
     asked = probes.withColumns({"_time": F.col(at), "_is_probe": F.lit(True)})
     merged = asked.unionByName(offered, allowMissingColumns=True)
     sequence = Ordering(ordering.keys, ["_time", "_is_probe", *ties])
-    answered = with_running(merged, sequence, {"quote": last_known("quote")}, sized_by)
+    answered = with_running(merged, sequence, {"quote": last_known("quote")}, sized_by, stored)
     quote = F.when(F.col(at).isNotNull(), F.col("quote"))
     return answered.where("_is_probe").select(*probes.columns, quote.alias("quote"))

@@ -130,11 +130,14 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
 
     Spark sizes tasks by compressed bytes, which lets one sort or hash millions of narrow rows.
     """
-    spark = rows.sparkSession
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows if n_tasks == 1 else rows.repartition(n_tasks, *keys)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks these rows need. If one won't do, every core gets one at least."""
     n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
-    if n_tasks <= 1:
-        return rows
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+    return 1 if n_tasks <= 1 else max(n_tasks, spark.sparkContext.defaultParallelism)
 
 
 def find_large_groups(
@@ -144,6 +147,13 @@ def find_large_groups(
 
     The limit for groups that are ``held_in_memory`` doesn't grow with the table.
     """
+    return _census(rows, keys, held_in_memory)[1]
+
+
+def _census(
+    rows: DataFrame, keys: Sequence[str], held_in_memory: bool
+) -> tuple[int, LargeGroups | None]:
+    """The number of rows in ordinary groups, and the large groups if there are any."""
     spark, size = rows.sparkSession, F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     # The small groups merge into one row without a key. Keeping this census spares a second scan.
@@ -154,9 +164,10 @@ def find_large_groups(
         table_rows, largest = census.agg(F.sum(size), F.max(sizeable)).first()
         limit = max_group_rows(spark, 0 if held_in_memory else table_rows or 0)
         if largest is None or largest <= limit:
-            return None
+            return table_rows or 0, None
         large = census.where(sizeable > limit)
-        return LargeGroups(materialize(large.select("_key.*")), large.agg(F.sum(size)).first()[0])
+        n_rows = large.agg(F.sum(size)).first()[0]
+        return table_rows - n_rows, LargeGroups(materialize(large.select("_key.*")), n_rows)
     finally:
         census.unpersist()
 
@@ -178,6 +189,7 @@ def split_groups(
     ordering: Ordering,
     sized_by: DataFrame | None = None,
     held_in_memory: bool = False,
+    stored: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and the pieces of the large ones if there are any.
 
@@ -185,20 +197,27 @@ def split_groups(
     ``sized_by`` is a cheaper table with the same keys and groups of about the same size or
     larger, to count in place of ``rows``. It never affects a result. Pieces that a task streams
     may outgrow the limit once all tasks have a few; those ``held_in_memory`` never do.
+    Rows that come from ``stored`` tables without a shuffle are read once more instead of copied.
     """
     spark, keys = rows.sparkSession, ordering.keys
-    large = find_large_groups(rows if sized_by is None else sized_by, keys, held_in_memory)
+    n_ordinary, large = _census(rows if sized_by is None else sized_by, keys, held_in_memory)
+
+    def for_sorting(ordinary: DataFrame) -> DataFrame:
+        return ordinary if held_in_memory else in_bounded_tasks(ordinary, keys, n_ordinary)
+
     if large is None:
-        return rows, None
+        return for_sorting(rows), None
     marked = join_groups(rows, large.keys.withColumn("is_large", F.lit(True)), keys, "left")
-    with session_settings(spark, FEW_SUBFOLDERS):
-        parted = materialize(marked.fillna(False, "is_large"), partition_by=["is_large"])
+    parted = marked.fillna(False, "is_large")
+    if not stored:
+        with session_settings(spark, FEW_SUBFOLDERS):
+            parted = materialize(parted, partition_by=["is_large"])
     ordinary, oversized = (parted.where(F.col("is_large") == side) for side in (False, True))
     n_pieces = math.ceil(2 * large.n_rows / max_group_rows(spark))
     if not held_in_memory:
         n_pieces = min(n_pieces, _PIECES_PER_PARTITION * shuffle_partitions(spark))
     pieces = _cut_into_pieces(oversized.drop("is_large"), ordering, n_pieces)
-    return ordinary.drop("is_large"), pieces
+    return for_sorting(ordinary.drop("is_large")), pieces
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

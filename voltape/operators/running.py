@@ -72,10 +72,11 @@ def with_running(
     ordering: Ordering,
     columns: Mapping[str, Running],
     sized_by: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
-    """Add running columns, all from one shuffle and sort. See ``split_groups`` for ``sized_by``."""
+    """Add running columns, all from one shuffle and sort. See ``split_groups`` for the options."""
     require_columns(rows, ordering.columns, "the input of a running value")
-    ordinary, pieces = split_groups(rows, ordering, sized_by)
+    ordinary, pieces = split_groups(rows, ordering, sized_by, stored=stored)
     group = Window.partitionBy(*ordering.keys).orderBy(*ordering.sort_order())
     result = ordinary.withColumns(
         {name: step.merge(step.within(group), F.lit(None)) for name, step in columns.items()}

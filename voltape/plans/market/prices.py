@@ -11,7 +11,7 @@ from voltape.functions.times import HOUR, QUARTER_HOUR, shift
 from voltape.functions.units import TICKS_PER_EUR, average_price, to_price, traded_volume
 from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD
 from voltape.operators.asof import asof_join
-from voltape.operators.groups import join_groups
+from voltape.operators.groups import join_groups, tasks_for
 from voltape.operators.medians import exact_median
 from voltape.operators.running import previous, with_running
 from voltape.plans.flows.current import neighbours, read_flow_revisions
@@ -115,14 +115,17 @@ def border_spreads(
     trades: DataFrame, contracts: DataFrame, borders: DataFrame, max_age: timedelta = QUARTER_HOUR
 ) -> DataFrame:
     """Per border and delivery, how trades were priced against the neighbour's latest trade."""
-    prints = materialize(hourly_prints(trades, contracts).distinct())
+    # Prints are shuffled once per neighbour below, and compress far better when they are in order.
+    n_tasks, order = tasks_for(trades.sparkSession, trades.count()), TAPE_ORDER.columns
+    ranged = hourly_prints(trades, contracts).repartitionByRange(n_tasks, *order)
+    prints = materialize(ranged.distinct().sortWithinPartitions(*order))
     # Each trade asks in its neighbours' markets; the area register bounds how many it has.
     probes = prints.join(borders, AREA).select(
         F.col(AREA).alias("home"),
         F.col("neighbour_area").alias(AREA),
         *(PERIOD, EXECUTED, "px", "qty"),
     )
-    quoted = asof_join(probes, EXECUTED, prints, TAPE_ORDER, [EXECUTED, "px"])
+    quoted = asof_join(probes, EXECUTED, prints, TAPE_ORDER, [EXECUTED, "px"], stored=True)
     spread = F.col("px").cast("double") - F.col("quote.px")
     return (
         quoted.where(F.col("quote")[EXECUTED] >= shift(EXECUTED, -max_age))
