@@ -26,6 +26,7 @@ JOINING_JOBS = [
     "momentum_episodes",
     "signal_funnel",
     "liquidity_by_lead_time",
+    "momentum_markouts",
 ]
 
 

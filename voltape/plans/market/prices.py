@@ -11,7 +11,7 @@ from voltape.functions.times import HOUR, QUARTER_HOUR, shift
 from voltape.functions.units import TICKS_PER_EUR, average_price, to_price, traded_volume
 from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD
 from voltape.operators.asof import asof_join
-from voltape.operators.groups import join_groups, tasks_for
+from voltape.operators.groups import as_lookup, join_groups, tasks_for
 from voltape.operators.medians import exact_median
 from voltape.operators.running import previous, with_running
 from voltape.plans.flows.current import neighbours, read_flow_revisions
@@ -31,7 +31,8 @@ def hourly_prints(
     trades: DataFrame, contracts: DataFrame, product: str = HOURLY_PRODUCT
 ) -> DataFrame:
     """The complete rows of the hourly product by delivery, at any lead time, repeats included."""
-    listed = complete_rows(trades).join(product_contracts(contracts, product), "contract_id")
+    deliveries = as_lookup(product_contracts(contracts, product))
+    listed = complete_rows(trades).join(deliveries, "contract_id")
     return listed.select(*DELIVERY, *EXECUTION_ORDER, "px", "qty")
 
 
