@@ -12,6 +12,7 @@ from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
 from voltape.operators.groups import TASK_ROWS, Ordering, split_groups
 from voltape.operators.picking import first_match, first_row
+from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
@@ -124,3 +125,11 @@ def test_only_a_busy_delivery_is_copied_for_its_neighbours(spark, group_limit, m
     spreads = rows_of(border_spreads(*tables, borders), "n_trades", "mean_spread")
     assert spreads == [*[(1, -1)] * 9, *[(1, 1)] * 10, (6, -1)]
     assert max(sizes) == len(rows)
+
+
+def test_trailing_windows_size_their_tasks_by_all_three_events_of_a_trade(spark):
+    rows = [trade(nth, "06:00", 100, 1) | {"contract_id": nth} for nth in range(1000)]
+    with session_settings(spark, {TASK_ROWS: "100"}):
+        averages = trailing_averages(table(spark, "trades", rows))
+    assert rows_of(averages, "n_trades", "vwap") == [(1, 100)] * 1000
+    assert largest_task(averages) <= 60

@@ -56,7 +56,7 @@ def trailing_averages(trades: DataFrame, window: timedelta = QUARTER_HOUR) -> Da
         usable_trades(trades).select("trade_id", "contract_id", "px", "qty", F.inline(events)),
         Ordering(["contract_id"], ["at", "reads"]),
         {"n_trades": total("sign"), "lots": total(lots), "turnover": total(lots * F.col("px"))},
-        sized_by=complete_rows(trades),
+        sized_by=complete_rows(trades).select("contract_id", F.inline(events)),
     )
     ticks = F.col("turnover").cast("double") / F.col("lots").cast("double")
     return totals.where("reads").select(
