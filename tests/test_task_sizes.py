@@ -28,6 +28,7 @@ JOINING_JOBS = [
     "signal_funnel",
     "liquidity_by_lead_time",
     "momentum_markouts",
+    "walk_forward_threshold",
 ]
 
 
