@@ -1,5 +1,6 @@
 """No task sorts or hashes a share of the feeds that grows with them, read off the jobs' plans."""
 
+import re
 from collections import Counter
 from dataclasses import fields
 
@@ -16,6 +17,8 @@ from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
+from voltape.streaming.feeds import Feed
+from voltape.streaming.tables import ingest_trades
 from voltape.workspace.files import session_settings
 
 JOINING_JOBS = [
@@ -134,3 +137,13 @@ def test_trailing_windows_size_their_tasks_by_all_three_events_of_a_trade(spark)
         averages = trailing_averages(table(spark, "trades", rows))
     assert rows_of(averages, "n_trades", "vwap") == [(1, 100)] * 1000
     assert largest_task(averages) <= 60
+
+
+def test_a_backlog_of_trades_is_ingested_by_more_tasks(spark, tmp_path, written):
+    feed, contracts = Feed.of(spark, str(tmp_path), "trades"), one_delivery(spark).contract_info
+    feed.publish(table(spark, "trades", [trade(nth % 500, "06:00", 1, 1) for nth in range(1000)]))
+    with session_settings(spark, {TASK_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored = ingest_trades(feed, str(tmp_path / "job"), contracts).read()
+    assert rows_of(stored, "trade_id", "power_price_area") == [(nth, "A") for nth in range(500)]
+    n_tasks = re.findall(r"hashpartitioning\(trade_id#\w+, (\d+)\)", written[-1])
+    assert min(map(int, n_tasks)) >= 25

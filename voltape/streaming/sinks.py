@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voltape.functions.times import utc_date
 from voltape.operators.spans import TimeSpan
 from voltape.sources.store import DATE, AppendTable, KeyedTable
-from voltape.workspace.files import PARQUET_SETTINGS, session_settings
+from voltape.workspace.files import FEW_SUBFOLDERS, PARQUET_SETTINGS, session_settings
 
 # By default Spark holds all of a stream's state on the executors' heaps, which a backlog overruns.
 STATE_ON_DISK = {
@@ -79,5 +79,6 @@ def stage(
     """
     increment = table.own_loads()
     layout = {_INCREMENT: F.lit(increment)} | ({DATE: utc_date(period)} if period else {})
-    landed = drain(stream, folder, layout)
+    with session_settings(stream.sparkSession, {} if period else FEW_SUBFOLDERS):
+        landed = drain(stream, folder, layout)
     return Staged(landed, landed.where(F.col(_INCREMENT) == increment).select(*stream.columns))

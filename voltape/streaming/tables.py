@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from voltape.catalog import job
 from voltape.functions.times import DAY, HOUR, floor_time
 from voltape.names import AREA, DELIVERY, EXECUTED, GRID, PERIOD, RECEIVED
-from voltape.operators.groups import Ordering, join_groups
+from voltape.operators.groups import Ordering, as_lookup, join_groups
 from voltape.operators.indicators import with_indicators
 from voltape.operators.picking import last_row
 from voltape.operators.running import row_number, with_running
@@ -63,7 +63,7 @@ def ingest_trades(trades: Feed, folder: str, contracts: DataFrame) -> AppendTabl
     columns = [*trades.table.schema, *details.drop("contract_id").schema]
     table = AppendTable(contracts.sparkSession, f"{folder}/trades", StructType(columns), RECEIVED)
     with unread([trades], f"{folder}/arrivals") as [feed]:
-        described = feed.stream(in_portions=True).join(details, "contract_id", "left")
+        described = feed.stream(in_portions=True).join(as_lookup(details), "contract_id", "left")
         arrived = stage(described, f"{folder}/arrivals", table).new
     insert_absent(arrived, table, ["trade_id"], same_period=True)
     return table

@@ -17,7 +17,7 @@ from voltape.functions.numbers import sum_or_zero
 from voltape.functions.parsing import conversions
 from voltape.functions.times import EPOCH, micros
 from voltape.names import INSERTED, PERIOD, UPDATED, VALUE
-from voltape.operators.groups import Ordering
+from voltape.operators.groups import Ordering, in_bounded_tasks
 from voltape.operators.picking import first_row
 from voltape.operators.spans import TimeSpan, span_measures, time_span
 from voltape.sources.csv import NULL_TEXT
@@ -135,9 +135,10 @@ def insert_absent(
     span = time_span(batch, table.period) if by_period else None
     complete = all_present(*conflict_key)
     others = [name for name in batch.columns if name not in (*conflict_key, *offered_by)]
-    once = first_row(batch.where(complete), Ordering(conflict_key, [*offered_by, *others]))
-    absent = once.join(table.read(span), list(conflict_key), "left_anti")
     n_offered = span.n_rows if span else batch.count()
+    keyed = in_bounded_tasks(batch.where(complete), conflict_key, n_offered)
+    once = first_row(keyed, Ordering(conflict_key, [*offered_by, *others]))
+    absent = once.join(table.read(span), list(conflict_key), "left_anti")
     return store(absent.unionByName(batch.where(~complete)), table, n_offered, key)
 
 
