@@ -76,7 +76,7 @@ def publish_bars(
         filed = drain(timely, f"{folder}/bar_trades", {DATE: utc_date(EXECUTED)})
         set_aside = drain(late, f"{folder}/late_trades")
 
-    bars = AppendTable(spark, f"{folder}/closed_bars", bars_by_time(filed, length).schema)
+    bars = AppendTable(spark, f"{folder}/closed_bars", bars_by_time(filed.limit(0), length).schema)
     if (last_stored := bars.greatest("bar_start")) is not None:
         since = F.timestamp_micros(F.lit(last_stored + micros(length)))
         filed = filed.where((F.col(DATE) >= utc_date(since)) & (F.col(EXECUTED) >= since))
