@@ -11,8 +11,7 @@ from voltape.functions.times import HOUR, micros, whole_steps
 
 SINCE = "since_look"
 UNTIL = "until_look"
-
-_NEVER = 2**62
+NEVER = 2**62
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def with_until(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key has at most one version per look, which bounds the window.
     """
     history = Window.partitionBy(*keys).orderBy(SINCE)
-    return versions.withColumn(UNTIL, F.lead(SINCE, default=_NEVER).over(history))
+    return versions.withColumn(UNTIL, F.lead(SINCE, default=NEVER).over(history))
 
 
 def at_each_change(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltape.catalog import job
@@ -12,7 +12,7 @@ from voltape.functions.forecasts import percent_error
 from voltape.functions.times import HOUR, floor_time, micros, shift
 from voltape.names import GRID, INSERTED, PERIOD, VALUE
 from voltape.operators.revisions import latest_revision
-from voltape.operators.timeline import SINCE, UNTIL, Looks, at_each_change, with_until
+from voltape.operators.timeline import NEVER, SINCE, UNTIL, Looks, at_each_change, with_until
 from voltape.plans.load.error import (
     LOAD_SERIES,
     SIDE,
@@ -43,17 +43,7 @@ def hours_as_seen(revisions: DataFrame, looks: Looks, horizon: timedelta = HORIZ
     delivery's look ``SINCE`` until its look ``UNTIL``, counted from 0. Means are taken once per
     change and only then handed to the deliveries.
     """
-    hours_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon // HOUR)))
-    delivery = F.timestamp_micros(F.unix_micros("hour") + F.col("hours_ahead") * micros(HOUR))
-    first = looks.first_at(PERIOD)
-    return (
-        _hour_versions(revisions, looks, horizon)
-        .withColumn("hours_ahead", hours_ahead)
-        .withColumn(PERIOD, delivery)
-        .withColumn(SINCE, F.greatest(F.col(SINCE) - first, F.lit(0)))
-        .withColumn(UNTIL, F.col(UNTIL) - first)
-        .where((F.col(SINCE) < looks.count) & (F.col(UNTIL) > 0))
-    )
+    return _handed_out(_hour_versions(revisions, looks, horizon), looks, horizon)
 
 
 def error_timeline(revisions: DataFrame, looks: Looks, horizon: timedelta = HORIZON) -> DataFrame:
@@ -62,7 +52,14 @@ def error_timeline(revisions: DataFrame, looks: Looks, horizon: timedelta = HORI
     ``source_hour`` is the hour whose error was carried. An hour has rows from the first look
     that sees a revision of the hour itself.
     """
-    return _projected(hours_as_seen(revisions, looks, horizon), looks)
+    # Once a later hour is measured for good, an hour's error is carried to no further delivery.
+    for_good = F.when(all_present("pct_delta") & (F.col(UNTIL) == NEVER), F.col(SINCE))
+    latest_first = Window.partitionBy(GRID).orderBy(F.unix_micros("hour").desc())
+    overtaken = F.min(for_good).over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    versions = _hour_versions(revisions, looks, horizon).withColumn("overtaken", overtaken)
+    may_be_carried = looks.first_at(PERIOD) < F.coalesce("overtaken", F.lit(NEVER))
+    seen = _handed_out(versions, looks, horizon).where(may_be_carried)
+    return _projected(seen.repartition(GRID, PERIOD), looks)
 
 
 def error_within_lookback(
@@ -111,6 +108,20 @@ def _hour_versions(revisions: DataFrame, looks: Looks, horizon: timedelta) -> Da
     return _changing_means(seen)
 
 
+def _handed_out(versions: DataFrame, looks: Looks, horizon: timedelta) -> DataFrame:
+    """Each version of an hour once for every delivery within the horizon whose looks see it."""
+    hours_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon // HOUR)))
+    delivery = F.timestamp_micros(F.unix_micros("hour") + F.col("hours_ahead") * micros(HOUR))
+    first = looks.first_at(PERIOD)
+    return (
+        versions.withColumn("hours_ahead", hours_ahead)
+        .withColumn(PERIOD, delivery)
+        .withColumn(SINCE, F.greatest(F.col(SINCE) - first, F.lit(0)))
+        .withColumn(UNTIL, F.col(UNTIL) - first)
+        .where((F.col(SINCE) < looks.count) & (F.col(UNTIL) > 0))
+    )
+
+
 def _changing_means(seen: DataFrame) -> DataFrame:
     versions = latest_revision(seen, [*_QUARTER_KEY, SINCE]).repartition(*_HOUR_KEY)
     means = (
