@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, one_delivery, rows_of, table, trade, write_tables
+from tests.builders import RISING_TAPE, at, one_delivery, price, rows_of, table, trade, write_tables
 from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
 from voltape.operators.groups import TASK_ROWS, Ordering, split_groups
@@ -17,6 +17,7 @@ from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
+from voltape.plans.signal.tape import flagged_tape
 from voltape.streaming.feeds import Feed
 from voltape.streaming.tables import ingest_trades
 from voltape.workspace.files import session_settings
@@ -147,3 +148,17 @@ def test_a_backlog_of_trades_is_ingested_by_more_tasks(spark, tmp_path, written)
     assert rows_of(stored, "trade_id", "power_price_area") == [(nth, "A") for nth in range(500)]
     n_tasks = re.findall(r"hashpartitioning\(trade_id#\w+, (\d+)\)", written[-1])
     assert min(map(int, n_tasks)) >= 25
+
+
+def test_a_longer_tape_gets_its_indicators_from_more_tasks(spark):
+    listing = [(key, f"area {key}", HOURLY_PRODUCT, at("10:00")) for key in range(500)]
+    rows = [
+        trade(3 * key + nth, *row) | {"contract_id": key}
+        for key in range(500)
+        for nth, row in enumerate(RISING_TAPE)
+    ]
+    tables = table(spark, "trades", rows), table(spark, "contract_info", listing)
+    with session_settings(spark, {TASK_ROWS: "50"}):
+        tape = flagged_tape(*tables, table(spark, "day_ahead", [price(1, "10:00", 75)]))
+    assert rows_of(tape, "seq", "vwap_long") == sorted([(1, 100), (2, 105), (3, 112.5)] * 500)
+    assert largest_task(tape) <= 100

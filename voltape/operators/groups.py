@@ -58,6 +58,16 @@ class LargeGroups:
     n_rows: int
 
 
+@dataclass(frozen=True)
+class Split:
+    """The rows of ordinary groups and the pieces of large ones, with the row count of each."""
+
+    ordinary: DataFrame
+    n_ordinary: int
+    pieces: DataFrame | None = None
+    n_in_pieces: int = 0
+
+
 def max_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     """The most rows that one group may bring to one task before it is split.
 
@@ -117,9 +127,12 @@ def apply_to_groups(
     return groups.applyInArrow(lambda group: function(group).cast(expected), schema)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by the keys. Pieces are dealt out in turn, since hashing would pile some up."""
-    n_partitions = shuffle_partitions(rows.sparkSession)
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
+    """Partition by the keys, into the session's partitions or as many more as ``n_rows`` need.
+
+    Pieces are dealt out in turn, since hashing would pile some up.
+    """
+    n_partitions = _partitions_for(rows.sparkSession, n_rows)
     if PIECE in keys:
         return rows.repartitionById(n_partitions, PIECE)
     return rows.repartition(n_partitions, *keys)
@@ -140,6 +153,10 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return 1 if n_tasks <= 1 else max(n_tasks, spark.sparkContext.defaultParallelism)
 
 
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    return max(shuffle_partitions(spark), tasks_for(spark, n_rows))
+
+
 def find_large_groups(
     rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False
 ) -> LargeGroups | None:
@@ -191,6 +208,18 @@ def split_groups(
     held_in_memory: bool = False,
     stored: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows and the pieces of ``count_and_split``, without their counts."""
+    split = count_and_split(rows, ordering, sized_by, held_in_memory, stored)
+    return split.ordinary, split.pieces
+
+
+def count_and_split(
+    rows: DataFrame,
+    ordering: Ordering,
+    sized_by: DataFrame | None = None,
+    held_in_memory: bool = False,
+    stored: bool = False,
+) -> Split:
     """The rows of ordinary groups, and the pieces of the large ones if there are any.
 
     The input is computed twice either way: once to count it, and once for its rows.
@@ -206,7 +235,7 @@ def split_groups(
         return ordinary if held_in_memory else in_bounded_tasks(ordinary, keys, n_ordinary)
 
     if large is None:
-        return for_sorting(rows), None
+        return Split(for_sorting(rows), n_ordinary)
     marked = join_groups(rows, large.keys.withColumn("is_large", F.lit(True)), keys, "left")
     parted = marked.fillna(False, "is_large")
     if not stored:
@@ -217,7 +246,7 @@ def split_groups(
     if not held_in_memory:
         n_pieces = min(n_pieces, _PIECES_PER_PARTITION * shuffle_partitions(spark))
     pieces = _cut_into_pieces(oversized.drop("is_large"), ordering, n_pieces)
-    return for_sorting(ordinary.drop("is_large")), pieces
+    return Split(for_sorting(ordinary.drop("is_large")), n_ordinary, pieces, large.n_rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from voltape.functions.columns import require_columns
 from voltape.kernels.batches import float_columns, stretches, with_group_starts
 from voltape.kernels.scans import Scan, ScanSet
-from voltape.operators.groups import PIECE, Ordering, apply_to_groups, split_groups, spread
+from voltape.operators.groups import PIECE, Ordering, apply_to_groups, count_and_split, spread
 
 SUMMARY = "_summary"
 
@@ -29,22 +29,23 @@ def with_scans(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Scan])
     """Add or replace one column per scan, all in one pass."""
     rows, scans = rows.drop(*columns), ScanSet(dict(columns))
     require_columns(rows, [*ordering.columns, *scans.inputs], "the input of an indicator")
-    ordinary, pieces = split_groups(rows, ordering)
-    result = _scan(sort_groups(ordinary, ordering), ordering.keys, scans)
-    if pieces is None:
+    split = count_and_split(rows, ordering)
+    result = _scan(sort_groups(split.ordinary, ordering, split.n_ordinary), ordering.keys, scans)
+    if split.pieces is None:
         return result
     piece_key = [*ordering.keys, PIECE]
-    summaries = _summarize(pieces, Ordering(piece_key, ordering.by), scans)
+    summaries = _summarize(split.pieces, Ordering(piece_key, ordering.by), scans)
     seeds = summaries_before(summaries, ordering.keys, scans.combine, scans.empty)
     # A piece's seed is the one row with a summary, so it sorts in front of the piece's rows.
-    seeded = pieces.unionByName(seeds, allowMissingColumns=True)
+    seeded = split.pieces.unionByName(seeds, allowMissingColumns=True)
     in_order = sort_groups(seeded, Ordering(piece_key, [SUMMARY, *ordering.by]))
     return result.unionByName(_scan(in_order, piece_key, scans).drop(PIECE, SUMMARY))
 
 
-def sort_groups(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Bring each group's rows together in one partition, in order."""
-    return spread(rows, ordering.keys).sortWithinPartitions(*ordering.keys, *ordering.sort_order())
+def sort_groups(rows: DataFrame, ordering: Ordering, n_rows: int = 0) -> DataFrame:
+    """Bring each group's rows together in one partition, in order. ``n_rows`` sizes the tasks."""
+    together = spread(rows, ordering.keys, n_rows)
+    return together.sortWithinPartitions(*ordering.keys, *ordering.sort_order())
 
 
 def summary_schema(pieces: DataFrame, piece_key: Sequence[str]) -> StructType:
