@@ -162,3 +162,25 @@ def test_a_longer_tape_gets_its_indicators_from_more_tasks(spark):
         tape = flagged_tape(*tables, table(spark, "day_ahead", [price(1, "10:00", 75)]))
     assert rows_of(tape, "seq", "vwap_long") == sorted([(1, 100), (2, 105), (3, 112.5)] * 500)
     assert largest_task(tape) <= 100
+
+
+def test_a_busier_delivery_is_flagged_by_more_tasks(spark, group_limit):
+    market = one_delivery(spark)
+    rows = [trade(nth, "06:00", 100 + 20 * (nth % 7), 5) for nth in range(2000)]
+    tables = table(spark, "trades", rows), market.contract_info, market.day_ahead
+    in_one_piece = rows_of(flagged_tape(*tables), "seq", "trade_id", "signal")
+    group_limit(20)
+    with session_settings(spark, {TASK_ROWS: "40"}):
+        tape = flagged_tape(*tables)
+    assert rows_of(tape, "seq", "trade_id", "signal") == in_one_piece
+    assert {signal for *_, signal in in_one_piece} == {False, True}
+    assert largest_task(tape) <= 60
+
+
+def test_a_group_too_large_for_a_task_is_split_however_small_its_share(spark):
+    key = F.when(F.col("id") < 120_000, -1).otherwise(F.col("id") % 100)
+    rows = spark.range(1_200_000).withColumn("key", key)
+    with session_settings(spark, {TASK_ROWS: "110000"}):
+        ordinary, pieces = split_groups(rows, Ordering(["key"], ["id"]))
+    assert ordinary.count() == 1_080_000
+    assert pieces.count() == 120_000

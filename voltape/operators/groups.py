@@ -149,10 +149,14 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataF
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks these rows need. If one won't do, every core gets one at least."""
-    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))))
+    n_tasks = math.ceil(n_rows / _task_rows(spark))
     return 1 if n_tasks <= 1 else max(n_tasks, spark.sparkContext.defaultParallelism)
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
 def _partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(shuffle_partitions(spark), tasks_for(spark, n_rows))
 
@@ -168,9 +172,12 @@ def find_large_groups(
 
 
 def _census(
-    rows: DataFrame, keys: Sequence[str], held_in_memory: bool
+    rows: DataFrame, keys: Sequence[str], held_in_memory: bool, ceiling: float = math.inf
 ) -> tuple[int, LargeGroups | None]:
-    """The number of rows in ordinary groups, and the large groups if there are any."""
+    """The number of rows in ordinary groups, and the large groups if there are any.
+
+    A group above ``ceiling`` is large whatever the size of the table.
+    """
     spark, size = rows.sparkSession, F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     # The small groups merge into one row without a key. Keeping this census spares a second scan.
@@ -179,7 +186,7 @@ def _census(
     try:
         sizeable = F.when(F.col("_key").isNotNull(), size)
         table_rows, largest = census.agg(F.sum(size), F.max(sizeable)).first()
-        limit = max_group_rows(spark, 0 if held_in_memory else table_rows or 0)
+        limit = min(max_group_rows(spark, 0 if held_in_memory else table_rows or 0), ceiling)
         if largest is None or largest <= limit:
             return table_rows or 0, None
         large = census.where(sizeable > limit)
@@ -229,7 +236,9 @@ def count_and_split(
     Rows that come from ``stored`` tables without a shuffle are read once more instead of copied.
     """
     spark, keys = rows.sparkSession, ordering.keys
-    n_ordinary, large = _census(rows if sized_by is None else sized_by, keys, held_in_memory)
+    counted = rows if sized_by is None else sized_by
+    ceiling = max(max_group_rows(spark), _task_rows(spark))
+    n_ordinary, large = _census(counted, keys, held_in_memory, ceiling)
 
     def for_sorting(ordinary: DataFrame) -> DataFrame:
         return ordinary if held_in_memory else in_bounded_tasks(ordinary, keys, n_ordinary)
@@ -244,7 +253,7 @@ def count_and_split(
     ordinary, oversized = (parted.where(F.col("is_large") == side) for side in (False, True))
     n_pieces = math.ceil(2 * large.n_rows / max_group_rows(spark))
     if not held_in_memory:
-        n_pieces = min(n_pieces, _PIECES_PER_PARTITION * shuffle_partitions(spark))
+        n_pieces = min(n_pieces, _PIECES_PER_PARTITION * _partitions_for(spark, large.n_rows))
     pieces = _cut_into_pieces(oversized.drop("is_large"), ordering, n_pieces)
     return Split(for_sorting(ordinary.drop("is_large")), n_ordinary, pieces, large.n_rows)
 

@@ -34,11 +34,11 @@ def with_scans(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Scan])
     if split.pieces is None:
         return result
     piece_key = [*ordering.keys, PIECE]
-    summaries = _summarize(split.pieces, Ordering(piece_key, ordering.by), scans)
+    summaries = _summarize(split.pieces, Ordering(piece_key, ordering.by), scans, split.n_in_pieces)
     seeds = summaries_before(summaries, ordering.keys, scans.combine, scans.empty)
     # A piece's seed is the one row with a summary, so it sorts in front of the piece's rows.
     seeded = split.pieces.unionByName(seeds, allowMissingColumns=True)
-    in_order = sort_groups(seeded, Ordering(piece_key, [SUMMARY, *ordering.by]))
+    in_order = sort_groups(seeded, Ordering(piece_key, [SUMMARY, *ordering.by]), split.n_in_pieces)
     return result.unionByName(_scan(in_order, piece_key, scans).drop(PIECE, SUMMARY))
 
 
@@ -67,7 +67,7 @@ def summaries_before(
     return apply_to_groups(summaries, keys, fold, summaries.schema)
 
 
-def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet) -> DataFrame:
+def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet, n_rows: int) -> DataFrame:
     keys = list(ordering.keys)
 
     def as_row(key: pa.RecordBatch, summary: dict) -> pa.RecordBatch:
@@ -86,7 +86,7 @@ def _summarize(pieces: DataFrame, ordering: Ordering, scans: ScanSet) -> DataFra
             yield as_row(key, summary)
 
     needed = pieces.select(*dict.fromkeys([*ordering.columns, *scans.inputs]))
-    return sort_groups(needed, ordering).mapInArrow(summarize, summary_schema(pieces, keys))
+    return sort_groups(needed, ordering, n_rows).mapInArrow(summarize, summary_schema(pieces, keys))
 
 
 def _scan(in_order: DataFrame, keys: Sequence[str], scans: ScanSet) -> DataFrame:
