@@ -8,11 +8,22 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import RISING_TAPE, at, one_delivery, price, rows_of, table, trade, write_tables
+from tests.builders import (
+    RISING_TAPE,
+    at,
+    load,
+    one_delivery,
+    price,
+    rows_of,
+    table,
+    trade,
+    write_tables,
+)
 from voltape.catalog import all_jobs
 from voltape.functions.times import END_OF_TIME, EPOCH
 from voltape.operators.groups import TASK_ROWS, Ordering, split_groups
 from voltape.operators.picking import first_match, first_row
+from voltape.plans.load.error import forecast_error
 from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
@@ -44,6 +55,12 @@ def largest_task(rows) -> int:
     return max(Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist()).values())
 
 
+def tasks_by(rows, *keys: str) -> list[int]:
+    """The number of tasks after each shuffle whose keys begin with these."""
+    leading = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(n) for n in re.findall(rf"hashpartitioning\({leading}[^)]*?(\d+)\)", plan_of(rows))]
+
+
 @pytest.fixture(scope="module")
 def market_dir(spark, tmp_path_factory):
     market = one_delivery(spark)
@@ -184,3 +201,19 @@ def test_a_group_too_large_for_a_task_is_split_however_small_its_share(spark):
         ordinary, pieces = split_groups(rows, Ordering(["key"], ["id"]))
     assert ordinary.count() == 1_080_000
     assert pieces.count() == 120_000
+
+
+def test_more_load_revisions_are_sorted_by_more_tasks(spark):
+    def revisions(name, values):
+        rows = [
+            load(2 * key + nth, "03:00", value) | {"power_grid": f"grid {key}"}
+            for key in range(300)
+            for nth, value in enumerate(values)
+        ]
+        return table(spark, name, rows)
+
+    tables = revisions("load_forecast", [4000, 4500]), revisions("load_actual", [5000])
+    with session_settings(spark, {TASK_ROWS: "30"}):
+        errors = forecast_error(*tables)
+    assert rows_of(errors, "forecast", "actual") == [(4500, 5000)] * 300
+    assert tasks_by(errors, "power_grid", "datetime_begin", "side") == [30]

@@ -11,6 +11,7 @@ from voltape.functions.forecasts import corrected_forecast, percent_error
 from voltape.functions.numbers import finite
 from voltape.functions.times import HOUR
 from voltape.names import AREA, GRID, INSERTED, PERIOD, VALUE
+from voltape.operators.groups import in_bounded_tasks
 from voltape.operators.revisions import latest_revision, resample, tagged_union
 from voltape.sources.tables import read_tables
 
@@ -75,7 +76,9 @@ def forecast_error(
     forecast: DataFrame, actual: DataFrame, series: Mapping[str, object] = LOAD_SERIES
 ) -> DataFrame:
     """The six ``MEASURES`` per grid and hour, by the current revisions."""
-    return project_errors(hourly_load(load_revisions(forecast, actual, series)))
+    revisions = load_revisions(forecast, actual, series)
+    by_period = in_bounded_tasks(revisions, [GRID, PERIOD, SIDE], forecast.count() + actual.count())
+    return project_errors(hourly_load(by_period))
 
 
 def by_area(per_grid: DataFrame, areas: DataFrame) -> DataFrame:
