@@ -27,6 +27,7 @@ from voltape.plans.load.error import forecast_error
 from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
 from voltape.plans.market.validation import usable_trades
+from voltape.plans.research.diagnostics import episodes
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.plans.signal.tape import flagged_tape
 from voltape.streaming.feeds import Feed
@@ -217,3 +218,14 @@ def test_more_load_revisions_are_sorted_by_more_tasks(spark):
         errors = forecast_error(*tables)
     assert rows_of(errors, "forecast", "actual") == [(4500, 5000)] * 300
     assert tasks_by(errors, "power_grid", "datetime_begin", "side") == [30]
+
+
+def test_a_busy_deliverys_flags_are_numbered_by_more_tasks(spark, group_limit):
+    times = dict.fromkeys(["datetime_begin", "trade_exec_time"], F.lit(at("10:00")))
+    values = dict.fromkeys(["qt", "vwap_short", "vwap_long"], F.lit(1.0))
+    flags = {"power_price_area": F.lit("A"), "seq": F.col("id"), "signal": F.col("id") % 501 > 0}
+    group_limit(20)
+    with session_settings(spark, {TASK_ROWS: "40"}):
+        found = episodes(spark.range(1, 1002).withColumns(times | values | flags))
+    assert rows_of(found, "first_seq", "n_trades") == [(1, 500), (502, 500)]
+    assert re.findall(r"direct_shuffle_partition_id\(_piece#\w+\), (\d+)", plan_of(found)) == ["25"]

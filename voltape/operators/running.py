@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltape.functions.columns import as_column, require_columns
-from voltape.operators.groups import PIECE, Ordering, join_groups, split_groups, spread
+from voltape.operators.groups import PIECE, Ordering, count_and_split, join_groups, spread
 
 
 @dataclass(frozen=True)
@@ -74,17 +74,21 @@ def with_running(
     sized_by: DataFrame | None = None,
     stored: bool = False,
 ) -> DataFrame:
-    """Add running columns, all from one shuffle and sort. See ``split_groups`` for the options."""
+    """Add running columns, all from one shuffle and sort. ``count_and_split`` has the options."""
     require_columns(rows, ordering.columns, "the input of a running value")
-    ordinary, pieces = split_groups(rows, ordering, sized_by, stored=stored)
+    split = count_and_split(rows, ordering, sized_by, stored=stored)
     group = Window.partitionBy(*ordering.keys).orderBy(*ordering.sort_order())
-    result = ordinary.withColumns(
+    result = split.ordinary.withColumns(
         {name: step.merge(step.within(group), F.lit(None)) for name, step in columns.items()}
     )
-    return result if pieces is None else result.unionByName(_run_pieces(pieces, ordering, columns))
+    if split.pieces is None:
+        return result
+    return result.unionByName(_run_pieces(split.pieces, ordering, columns, split.n_in_pieces))
 
 
-def _run_pieces(pieces: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
+def _run_pieces(
+    pieces: DataFrame, ordering: Ordering, columns: Mapping[str, Running], n_rows: int
+) -> DataFrame:
     piece_key = [*ordering.keys, PIECE]
     carried = {name: f"_carried_{name}" for name in columns}
     summaries = pieces.groupBy(*piece_key).agg(
@@ -98,7 +102,7 @@ def _run_pieces(pieces: DataFrame, ordering: Ordering, columns: Mapping[str, Run
     values = {
         name: step.merge(step.within(piece), F.col(carried[name])) for name, step in columns.items()
     }
-    joined = spread(join_groups(pieces, carries, piece_key), piece_key)
+    joined = spread(join_groups(pieces, carries, piece_key), piece_key, n_rows)
     return joined.withColumns(values).drop(PIECE, *carried.values())
 
 
