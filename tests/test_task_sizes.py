@@ -30,6 +30,7 @@ from voltape.plans.market.validation import usable_trades
 from voltape.plans.research.diagnostics import episodes
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.plans.signal.tape import flagged_tape
+from voltape.plans.spot.hourly import hourly_spot
 from voltape.streaming.feeds import Feed
 from voltape.streaming.tables import ingest_trades
 from voltape.workspace.files import session_settings
@@ -229,3 +230,15 @@ def test_a_busy_deliverys_flags_are_numbered_by_more_tasks(spark, group_limit):
         found = episodes(spark.range(1, 1002).withColumns(times | values | flags))
     assert rows_of(found, "first_seq", "n_trades") == [(1, 500), (502, 500)]
     assert re.findall(r"direct_shuffle_partition_id\(_piece#\w+\), (\d+)", plan_of(found)) == ["25"]
+
+
+def test_more_auction_results_are_sorted_by_more_tasks(spark):
+    rows = [
+        price(2 * key + nth, "10:00", value, inserted) | {"power_price_area": f"area {key}"}
+        for key in range(450)
+        for nth, (value, inserted) in enumerate([(75, "02:00"), (60, "01:00")])
+    ]
+    with session_settings(spark, {TASK_ROWS: "30"}):
+        spot = hourly_spot(table(spark, "day_ahead", rows))
+    assert rows_of(spot, "spot") == [(75,)] * 450
+    assert tasks_by(spot, "power_price_area", "datetime_begin")[1:] == [30]

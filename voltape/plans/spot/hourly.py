@@ -10,7 +10,7 @@ from voltape.functions.columns import all_present, has_labels, require_columns
 from voltape.functions.numbers import finite
 from voltape.functions.times import HOUR, floor_time
 from voltape.names import AREA, DELIVERY, INSERTED, PERIOD, VALUE
-from voltape.operators.groups import Ordering
+from voltape.operators.groups import Ordering, in_bounded_tasks
 from voltape.operators.picking import last_row
 from voltape.operators.timeline import SINCE, Looks, at_each_change, with_until
 from voltape.sources.tables import read_table
@@ -45,7 +45,8 @@ def current_hourly_means(revisions: DataFrame) -> DataFrame:
 
 def hourly_spot(day_ahead: DataFrame, series: Mapping[str, object] = SPOT_SERIES) -> DataFrame:
     """One current ``spot`` per area and UTC hour."""
-    return current_hourly_means(spot_revisions(day_ahead, series)).drop("n_values")
+    by_period = in_bounded_tasks(spot_revisions(day_ahead, series), DELIVERY, day_ahead.count())
+    return current_hourly_means(by_period).drop("n_values")
 
 
 def spot_timeline(revisions: DataFrame, looks: Looks) -> DataFrame:
