@@ -26,7 +26,7 @@ from voltape.operators.picking import first_match, first_row
 from voltape.plans.load.error import forecast_error
 from voltape.plans.market.averages import trailing_averages
 from voltape.plans.market.prices import border_spreads
-from voltape.plans.market.validation import usable_trades
+from voltape.plans.market.validation import trades_of, usable_trades
 from voltape.plans.research.diagnostics import episodes
 from voltape.plans.signal.strategy import HOURLY_PRODUCT
 from voltape.plans.signal.tape import flagged_tape
@@ -242,3 +242,11 @@ def test_more_auction_results_are_sorted_by_more_tasks(spark):
         spot = hourly_spot(table(spark, "day_ahead", rows))
     assert rows_of(spot, "spot") == [(75,)] * 450
     assert tasks_by(spot, "power_price_area", "datetime_begin")[1:] == [30]
+
+
+def test_a_busy_contracts_trades_are_freed_of_repeats_by_more_tasks(spark):
+    trades = table(spark, "trades", [trade(nth % 500, "09:30", 100, 1) for nth in range(1000)])
+    with session_settings(spark, {TASK_ROWS: "40"}):
+        listed = trades_of(trades, one_delivery(spark).contract_info)
+    assert rows_of(listed, "trade_id", "power_price_area") == [(nth, "A") for nth in range(500)]
+    assert largest_task(listed) <= 40

@@ -9,7 +9,7 @@ from voltape.catalog import job
 from voltape.functions.columns import all_present, require_columns
 from voltape.functions.times import shift, utc_date
 from voltape.functions.units import in_market_units
-from voltape.names import AREA, DELIVERY, EXECUTED, PERIOD, RECEIVED
+from voltape.names import AREA, DELIVERY, EXECUTED, EXECUTION_ORDER, PERIOD, RECEIVED
 from voltape.operators.groups import as_lookup, in_bounded_tasks
 from voltape.plans.signal.strategy import DEFAULT_STRATEGY, Strategy
 from voltape.sources.store import AppendTable, Load
@@ -52,10 +52,12 @@ def trades_of(trades: DataFrame, contracts: DataFrame) -> DataFrame:
     """The usable trades of some contracts, each once, with their columns in place of the id.
 
     If the id stayed, Spark would look for repeats within the join's partitions, and so couldn't
-    split a busy contract's.
+    split a busy contract's. A large feed is dealt out by trade first, so that the task that joins
+    a busy contract holds none of its trades.
     """
     listed = complete_rows(trades).select(*TRADE_FACTS).join(as_lookup(contracts), "contract_id")
-    return listed.drop("contract_id").distinct()
+    by_trade = in_bounded_tasks(listed.drop("contract_id"), EXECUTION_ORDER, trades.count())
+    return by_trade.distinct()
 
 
 def validate(trades: DataFrame, contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
